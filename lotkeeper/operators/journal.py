@@ -1,0 +1,85 @@
+"""All six feeds as one table of changes in one order."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lotkeeper import tables
+from lotkeeper.functions.domains import is_valid, rejection_reason
+from lotkeeper.operators.catalog import screen
+from lotkeeper.operators.imports import parse_lines
+from lotkeeper.operators.keyed import stack
+from lotkeeper.operators.ordered import OrderedGroups, running_sum
+from lotkeeper.operators.sales import first_deliveries
+from lotkeeper.sources.exports import conform
+from lotkeeper.sources.scratch import materialize
+from lotkeeper.tables import JOURNAL, Table
+
+# Changes apply by time of arrival; within one instant, by their feed's turn and then by id.
+ORDER = ("at", "turn", "row_id")
+TURNS = {
+    tables.PRODUCT_IMPORTS: 1,
+    tables.PRODUCT_REQUESTS: 2,
+    tables.PRODUCT_EDITS: 3,
+    tables.STOCK_UPDATES: 4,
+    tables.INCOMING_SALES: 5,
+    tables.SALE_REQUESTS: 6,
+}
+
+
+def comes_from(*feeds: Table) -> Column:
+    """Whether a journal row stems from one of these feeds."""
+    return F.col("turn").isin([TURNS[feed] for feed in feeds])
+
+
+def build_journal(
+    feeds: Mapping[Table, DataFrame], sales: DataFrame, last_product_id: int, last_lot_id: int
+) -> DataFrame:
+    """Each feed row once, with a ``reason`` if it is invalid whatever the inventory holds.
+
+    New products and their opening lots already have their ids. ``stated_at`` is the time that the
+    writer gave a sale or an imported product.
+    """
+
+    def entries(feed: Table, rows: DataFrame, stated_at: str | None = None) -> DataFrame:
+        placed = rows.withColumns(
+            {
+                "feed": F.lit(feed.name),
+                "row_id": F.col(feed.id),
+                "at": F.col(feed.time),
+                "turn": F.lit(TURNS[feed]),
+                "stated_at": F.col(stated_at or feed.time),
+            }
+        )
+        return conform(placed, JOURNAL.quarantine.columns)
+
+    def screened(feed: Table) -> DataFrame:
+        return entries(feed, screen(feeds[feed], feed))
+
+    lines = parse_lines(feeds[tables.PRODUCT_IMPORTS])
+    new = materialize(
+        stack(entries(tables.PRODUCT_IMPORTS, lines, "registered_at"), screened(tables.PRODUCT_REQUESTS))
+    )
+    direct = first_deliveries(feeds[tables.INCOMING_SALES], sales)
+    fault = rejection_reason(tables.SALE_REQUESTS, unchecked=["product_id"])
+    return stack(
+        _with_new_ids(new, last_product_id, last_lot_id),
+        screened(tables.PRODUCT_EDITS),
+        screened(tables.STOCK_UPDATES),
+        entries(tables.INCOMING_SALES, direct, "sold_at"),
+        entries(tables.SALE_REQUESTS, feeds[tables.SALE_REQUESTS].distinct().withColumn("reason", fault)),
+    )
+
+
+def _with_new_ids(new: DataFrame, last_product_id: int, last_lot_id: int) -> DataFrame:
+    opens_lot = is_valid() & comes_from(tables.PRODUCT_REQUESTS)
+    counted = OrderedGroups(new, [], ORDER).scan(
+        new, products=running_sum(is_valid().cast("int")), lots=running_sum(opens_lot.cast("int"))
+    )
+    return counted.withColumns(
+        {
+            "product_id": F.when(is_valid(), F.col("products") + last_product_id),
+            "lot_id": F.when(opens_lot, F.col("lots") + last_lot_id),
+        }
+    ).drop("products", "lots")

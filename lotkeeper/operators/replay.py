@@ -1,0 +1,260 @@
+"""Playing a stretch of the journal, between two cleanups, against the inventory.
+
+No change affects two products, and until a cleanup removes lots each product keeps its current lot.
+A whole stretch therefore reduces to four passes over timelines, instead of a step per change:
+
+1. per product, the price in force at each sale or request;
+2. per product, the balance of the current lot through updates, sales and requests;
+3. per lot, how long each quantity held and how it moved the product's active total;
+4. per product, the name and status in force at each alert, at each scan and at the end.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date, datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lotkeeper import tables
+from lotkeeper.functions.availability import is_active, is_low, status_for
+from lotkeeper.functions.calendar import day_of, moment
+from lotkeeper.functions.numbers import line_total, or_zero
+from lotkeeper.functions.text import alert_message
+from lotkeeper.operators import requests
+from lotkeeper.operators.alerts import named_change_alerts
+from lotkeeper.operators.catalog import EDITABLE, edited_products
+from lotkeeper.operators.depletion import RECOUNT, deplete
+from lotkeeper.operators.journal import ORDER, TURNS, comes_from
+from lotkeeper.operators.keyed import look_up, stack
+from lotkeeper.operators.lots import current_lots, stock_after, update_changes
+from lotkeeper.operators.ordered import OrderedGroups, last_known, neighbour, running_sum
+from lotkeeper.operators.sales import is_covered, sale_changes
+from lotkeeper.rules import ACTIVE
+from lotkeeper.sources.exports import conform
+from lotkeeper.sources.scratch import materialize
+from lotkeeper.tables import MONEY, TIME
+
+# A scan at midnight comes before every change of that instant, a new product's first row next.
+_SCAN_TURN, _OPENING_TURN = -1, 0
+_CLOSING_TURN = max(TURNS.values()) + 1
+
+
+@dataclass(frozen=True)
+class Replayed:
+    """The effects of a stretch of the journal.
+
+    Attributes:
+        products: The catalogue rows that are new or changed.
+        stock: The lots that are new or changed.
+        demands: Each sale and request with its ``outcome``, ``total`` and ``covered``.
+        lot_changes: Every lot change, of whatever cause.
+        update_alerts: Their alerts, not yet numbered.
+        scan_alerts: The alerts of the daily scans, not yet numbered.
+    """
+
+    products: DataFrame
+    stock: DataFrame
+    demands: DataFrame
+    lot_changes: DataFrame
+    update_alerts: DataFrame
+    scan_alerts: DataFrame
+
+
+def replay(
+    journal: DataFrame, products: DataFrame, stock: DataFrame, scan_days: Sequence[date]
+) -> Replayed:
+    """Apply valid journal rows in order, with a scan at the start of each of some consecutive days.
+
+    A change that names a product or lot before it exists does what it would do to an unknown one.
+    """
+    catalogue, lots = _with_newcomers(journal, products, stock)
+    edits = (
+        journal.where(comes_from(tables.PRODUCT_EDITS))
+        .join(catalogue.select("product_id", "born_at"), "product_id")
+        .where(_exists_at("at"))
+        .withColumn("price", F.col("price").cast(MONEY))
+        .select("product_id", *ORDER, *EDITABLE)
+    )
+    updates = journal.where(comes_from(tables.STOCK_UPDATES)).withColumnsRenamed(
+        {"row_id": "update_id", "at": "changed_at"}
+    )
+    recounts = materialize(
+        update_changes(updates, lots)
+        .join(lots.select("lot_id", "born_at"), "lot_id")
+        .where(_exists_at("changed_at"))
+        .drop("born_at")
+    )
+    demands = materialize(_serve(journal, catalogue, edits, recounts, lots))
+    changes = _lot_changes(recounts, demands)
+    moments = materialize(_product_moments(catalogue, edits, _lot_levels(lots, changes), scan_days))
+
+    is_scan = F.col("turn") == _SCAN_TURN
+    return Replayed(
+        products=_changed_products(catalogue, edits, moments),
+        stock=stock_after(lots, changes, ORDER)
+        .join(lots.select("lot_id", "born_at"), "lot_id")
+        .where("change_count > 0 OR born_at IS NOT NULL"),
+        demands=demands,
+        lot_changes=changes,
+        update_alerts=named_change_alerts(moments.where(F.col("cause").isNotNull())),
+        scan_alerts=moments.where(is_scan).select(
+            "lot_id",
+            "product_id",
+            alert_message(F.col("name"), F.col("quantity")).alias("message"),
+            F.col("at").alias("alerted_at"),
+        ),
+    )
+
+
+def _exists_at(time: str) -> Column:
+    return F.col("born_at").isNull() | (F.col("born_at") <= F.col(time))
+
+
+def _with_newcomers(
+    journal: DataFrame, products: DataFrame, stock: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The catalogue and the stock with the rows that the journal creates; those have a ``born_at``."""
+    born = journal.where(comes_from(tables.PRODUCT_IMPORTS, tables.PRODUCT_REQUESTS)).selectExpr(
+        "*", "at AS born_at", "stated_at AS registered_at", "at AS updated_at"
+    )
+    with_lot = born.where(F.col("lot_id").isNotNull())
+    return (
+        stack(products, conform(born, tables.PRODUCTS.stored_columns | {"born_at": TIME})),
+        stack(stock, conform(with_lot, tables.STOCK.stored_columns | {"born_at": TIME})),
+    )
+
+
+def _placed(changes: DataFrame, feed: tables.Table) -> DataFrame:
+    """Lot changes with their place in the journal's order."""
+    return changes.selectExpr("*", "changed_at AS at", f"{TURNS[feed]} AS turn", "source_id AS row_id")
+
+
+def _openings(rows: DataFrame, *columns: str) -> DataFrame:
+    """The first row on the timeline of each product or lot."""
+    return rows.selectExpr("product_id", "born_at AS at", f"{_OPENING_TURN} AS turn", *columns)
+
+
+def _serve(
+    journal: DataFrame, catalogue: DataFrame, edits: DataFrame, recounts: DataFrame, lots: DataFrame
+) -> DataFrame:
+    """Passes 1 and 2: every sale and request, priced and decided."""
+    timelines = OrderedGroups(journal, ["product_id"], ORDER)
+    is_demand = comes_from(tables.INCOMING_SALES, tables.SALE_REQUESTS)
+    is_direct = comes_from(tables.INCOMING_SALES)
+    wanted = journal.where(is_demand).select(
+        "feed", "product_id", *ORDER, "quantity", "total", "payment_method", "stated_at"
+    )
+    prices = stack(_openings(catalogue, "price"), edits.select("product_id", *ORDER, "price"))
+    priced = (
+        timelines.scan(stack(wanted, prices), price=last_known(F.col("price")))
+        .where(is_demand)
+        .withColumn("reason", F.when(~is_direct, requests.request_fault()))
+        .withColumn("total", F.coalesce("total", line_total(F.col("price"), F.col("quantity"))))
+    )
+
+    current = current_lots(lots).selectExpr("product_id", "lot_id", "quantity AS on_hand")
+    resets = _placed(recounts.join(current, "lot_id", "left_semi"), tables.STOCK_UPDATES)
+    events = look_up(stack(priced, resets.select("product_id", *ORDER, "quantity")), current)
+    attempts = F.when(~is_demand, RECOUNT).when(requests.is_sellable(), 1)
+    decided = deplete(events, timelines, F.col("on_hand"), attempts).where(is_demand)
+    # Stock can refuse a request, but a direct sale is recorded whether or not it is covered.
+    answered = requests.answer(decided, is_direct | (F.col("takes") > 0))
+    return answered.withColumn("covered", requests.is_accepted() & is_covered())
+
+
+def _lot_changes(recounts: DataFrame, demands: DataFrame) -> DataFrame:
+    direct = demands.where(comes_from(tables.INCOMING_SALES)).withColumnsRenamed(
+        {"row_id": "sale_id", "at": "applied_at"}
+    )
+    asked = demands.where(comes_from(tables.SALE_REQUESTS)).selectExpr(
+        "*", "row_id AS request_id", "at AS requested_at", "takes AS decrements"
+    )
+    served = requests.request_changes(asked.withColumn("lot_status", F.lit(ACTIVE)))
+    return stack(
+        _placed(recounts, tables.STOCK_UPDATES),
+        _placed(sale_changes(direct), tables.INCOMING_SALES),
+        _placed(served, tables.SALE_REQUESTS),
+    )
+
+
+def _lot_levels(lots: DataFrame, changes: DataFrame) -> DataFrame:
+    """Pass 3: each lot's opening and changes, with ``until`` and, for an active lot, ``delta``."""
+    levels = OrderedGroups(changes, ["lot_id"], ORDER).scan(
+        stack(_openings(lots, "lot_id", "quantity", "status"), changes),
+        earlier=neighbour("quantity"),
+        later=neighbour("at", backwards=True),
+    )
+    delta = F.when(is_active(), F.col("quantity") - or_zero("earlier.quantity"))
+    return materialize(
+        levels.withColumns({"delta": delta, "until": F.col("later.at")}).drop("earlier", "later")
+    )
+
+
+def _scan_findings(levels: DataFrame, days: Sequence[date]) -> DataFrame:
+    """One row per scan and active lot that was low then, whatever its product's status."""
+    first, last = (days[0], days[-1]) if days else (date.max, date.min)
+    spans = levels.where(is_active() & is_low()).withColumns(
+        {
+            "first": F.greatest(F.date_add(day_of("at"), 1), day_of(moment(first))),
+            "last": F.least(day_of("until"), day_of(moment(last))),
+        }
+    )
+    return (
+        spans.where("first <= last")
+        .select("product_id", "lot_id", "quantity", F.explode(F.sequence("first", "last")).alias("at"))
+        .withColumns({"at": F.col("at").cast(TIME), "turn": F.lit(_SCAN_TURN)})
+    )
+
+
+def _product_moments(
+    catalogue: DataFrame, edits: DataFrame, levels: DataFrame, scan_days: Sequence[date]
+) -> DataFrame:
+    """Pass 4: alerting changes, alerting scans and a closing row, with the name and status then.
+
+    A status is that of the last edit, unless a lot changed since; then it follows the active total.
+    """
+    records = stack(_openings(catalogue, "name", "status"), edits.drop("description", "price"))
+    events = stack(
+        records.withColumn("by_stock", F.lit(False)),
+        levels.drop("status", "until").withColumn("by_stock", F.when(F.col("cause").isNotNull(), True)),
+        _scan_findings(levels, scan_days),
+        catalogue.select(
+            "product_id", moment(datetime.max).alias("at"), F.lit(_CLOSING_TURN).alias("turn")
+        ),
+    )
+    known = OrderedGroups(events, ["product_id"], [*ORDER, "lot_id"]).scan(
+        events,
+        name=last_known(F.col("name")),
+        setting=last_known(F.when(F.col("by_stock").isNotNull(), F.struct("by_stock", "status"))),
+        units=running_sum(F.col("delta")),
+        last_delta=last_known(F.col("delta")),
+    )
+    active_total = F.when(F.col("last_delta").isNotNull(), F.col("units"))
+    status = F.when(F.col("setting.by_stock"), status_for(active_total))
+    turn = F.col("turn")
+    return (
+        known.withColumn("status", status.otherwise(F.col("setting.status")))
+        .where(
+            ((turn == _SCAN_TURN) & is_active())
+            | (F.col("cause").isNotNull() & is_low())
+            | (turn == _CLOSING_TURN)
+        )
+        .drop("setting", "units", "last_delta", "delta", "by_stock")
+    )
+
+
+def _changed_products(catalogue: DataFrame, edits: DataFrame, moments: DataFrame) -> DataFrame:
+    edited = edited_products(
+        catalogue, edits.withColumnsRenamed({"row_id": "edit_id", "at": "edited_at"})
+    )
+    closing = moments.where(F.col("turn") == _CLOSING_TURN).selectExpr("product_id", "status AS closing")
+    return (
+        stack(
+            edited.withColumn("was_edited", F.lit(True)),
+            catalogue.join(edited, "product_id", "left_anti"),
+        )
+        .join(closing, "product_id")
+        .where("was_edited OR born_at IS NOT NULL OR NOT status <=> closing")
+        .withColumn("status", F.col("closing"))
+    )
