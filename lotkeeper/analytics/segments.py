@@ -40,8 +40,9 @@ def weekday_segments(
     if profiles.isEmpty():
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
-        starts = [KMeans(k=segments, seed=seed, predictionCol="segment") for seed in range(restarts)]
-        models = [start.fit(profiles) for start in starts]
+        # The default block solver fails if there are fewer distinct profiles than segments.
+        kmeans = KMeans(k=segments, solver="row", predictionCol="segment")
+        models = kmeans.fit(profiles, [{kmeans.seed: seed} for seed in range(restarts)])
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
 
     profile, centre = F.col("profile"), F.col("centre")

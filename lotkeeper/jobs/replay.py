@@ -93,8 +93,8 @@ def _apply_stretch(change: Change, rows: DataFrame, days: Sequence[date]) -> Non
 
     log = []
     if scan_days:
-        alerts = played.scan_alerts.where(day_of("alerted_at").isin(*scan_days))
-        log.append(periodic.scan_log(periodic.store_scan_alerts(change, alerts), scan_days))
+        alerts = periodic.store_scan_alerts(change, played.scan_alerts)
+        log.append(periodic.scan_log(alerts, scan_days))
     if sundays := periodic.claim_runs(change, "weekly", days):
         reported_at = F.date_add(week_start("sold_at"), periodic.REPORT_DELAY.days)
         known = stack(periodic.sales_to_report(change, sundays), sales.where(day_of("at") < reported_at))

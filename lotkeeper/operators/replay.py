@@ -236,7 +236,7 @@ def _product_moments(
     return (
         known.withColumn("status", status.otherwise(F.col("setting.status")))
         .where(
-            ((turn == _SCAN_TURN) & is_active())
+            ((turn == _SCAN_TURN) & F.col("name").isNotNull() & is_active())
             | (F.col("cause").isNotNull() & is_low())
             | (turn == _CLOSING_TURN)
         )
