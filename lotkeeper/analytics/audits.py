@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from lotkeeper.functions.calendar import seconds_between
 from lotkeeper.functions.numbers import cents_per_unit, from_cents, sum_where
-from lotkeeper.operators.keyed import look_up
 from lotkeeper.operators.ordered import OrderedGroups, neighbour, running_sum
+from lotkeeper.operators.skew import look_up
 from lotkeeper.sources.scratch import materialize
 from lotkeeper.tables import MONEY_WIDE
 
@@ -76,13 +76,14 @@ def unusual_prices(sales: DataFrame, factor: int = 3, min_sales: int = 5) -> Dat
         .select("product_id", F.col("cents").alias("median"))
     )
     cents, median = F.col("cents"), F.col("median")
-    return (
-        look_up(priced, medians, how="inner")
-        .where((cents > median * factor) | (cents * factor < median))
-        .select(
-            "sale_id",
-            "product_id",
-            from_cents(cents).alias("unit_price"),
-            from_cents(median).alias("median_price"),
+    unusual = materialize(
+        prices.look_up(histogram, medians, "inner").where(
+            (cents > median * factor) | (cents * factor < median)
         )
     )
+    return look_up(priced, unusual, "sale_id", ["product_id", "cents"], "inner").select(
+        "sale_id",
+        "product_id",
+        from_cents(cents).alias("unit_price"),
+        from_cents(median).alias("median_price"),
+    )

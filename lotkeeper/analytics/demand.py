@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lotkeeper.functions.calendar import day_of, during, monday_of, week_start
 from lotkeeper.functions.numbers import cents_per_unit
+from lotkeeper.operators.skew import look_up
 
 _FIT_TOLERANCE = 1e-14
 _MAX_FIT_STEPS = 50_000
@@ -126,8 +127,7 @@ def price_elasticity(
 
     varied = F.max("cents") * 100 >= F.min("cents") * (100 + min_spread_percent)
     return (
-        demand_of(sales)
-        .join(products.select("product_id", "price"), "product_id")
+        look_up(demand_of(sales), products.select("product_id", "price"), "sale_id", like=sales)
         .where("total > 0 AND total * 2 >= price * quantity AND total <= price * quantity * 2")
         .groupBy("product_id", week_start("sold_at"))
         .agg(

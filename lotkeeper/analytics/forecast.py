@@ -1,4 +1,8 @@
-"""A weekly demand forecast: the shop's total, times each product's learned share of it."""
+"""A weekly demand forecast: the shop's total, times each product's learned share of it.
+
+Weeks are numbered from 0 at the cutoff, so the past is negative. A product's past is kept as sums
+over *periods* of four weeks, numbered the same way.
+"""
 
 from collections.abc import Iterable
 from datetime import date, timedelta
@@ -8,16 +12,17 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotkeeper.analytics.demand import weekly_demand
-from lotkeeper.functions.calendar import during, monday_of
-from lotkeeper.functions.numbers import sum_where
+from lotkeeper.analytics.demand import demand_of
+from lotkeeper.functions.calendar import day_of, during, monday_of
 from lotkeeper.sources.scratch import materialize
 
-# A product's shares of demand over so many recent weeks are the model's inputs.
-_LOOKBACKS = (4, 13, 26)
-_TRAINING_ORIGINS = 6
+_PERIOD_WEEKS = 4
+# The model's inputs are a product's shares of demand over so many recent periods.
+_LOOKBACKS = (1, 3, 6)
+_TRAINING_PERIODS = range(-6, 0)
+_KEPT_PERIODS = range(min(_TRAINING_PERIODS) - max(_LOOKBACKS), 0)
 _BASE_WEEKS = 8
-_YEAR = 52
+_YEAR_WEEKS = 52
 
 
 def backtest_forecast(sales: DataFrame, cutoff: date, horizon: int = 4) -> DataFrame:
@@ -25,51 +30,55 @@ def backtest_forecast(sales: DataFrame, cutoff: date, horizon: int = 4) -> DataF
 
     There is a row per week and product with earlier demand, and only that earlier demand shapes
     the forecast. Most products sell too seldom to show a season of their own, so the season comes
-    from the shop's total. A regression over past cutoffs learns how to weigh a product's short and
+    from the shop's total. A regression over past periods learns how to weigh a product's short and
     long-run share of that total.
     """
     monday = monday_of(cutoff)
-    weekly = materialize(
-        weekly_demand(sales.where(during("sold_at", end=monday + timedelta(weeks=horizon)))).select(
-            "product_id", (F.datediff("week_start", F.lit(monday)) / 7).cast("int").alias("week"), "units"
+    demand = (
+        demand_of(sales)
+        .where(during("sold_at", end=monday + timedelta(weeks=horizon)))
+        .withColumn("week", F.floor(F.datediff(day_of("sold_at"), F.lit(monday)) / 7))
+    )
+    histories = materialize(
+        demand.groupBy("product_id")
+        .agg(
+            F.min("week").alias("first_week"),
+            F.array(*(_units(_weeks_of([period])) for period in _KEPT_PERIODS)).alias("periods"),
+            _units([-1]).alias("naive_units"),
+            F.array(*(_units([week]) for week in range(horizon))).alias("actuals"),
         )
+        .where("first_week < 0")
     )
-    # One row per calendar week. Weeks are numbered from 0 at the cutoff.
-    shop = dict(weekly.where("week < 0").groupBy("week").agg(F.sum("units")).collect())
-    weights = _learn_weights(weekly, shop, horizon)
-    share = sum(weight * recent for weight, recent in zip(weights, _shares(shop, origin=0)))
+    last_year = during("sold_at", monday - timedelta(weeks=_YEAR_WEEKS + _BASE_WEEKS), monday)
+    shop = dict(demand.where(last_year).groupBy("week").agg(F.sum("quantity")).collect())
+
+    weights = _learn_weights(histories, shop)
+    share = sum(weight * recent for weight, recent in zip(weights, _shares_before(0, shop)))
     weeks = [
         F.struct(
             F.lit(monday + timedelta(weeks=week)).alias("week_start"),
             F.greatest(share * _expected_total(shop, week), F.lit(0.0)).alias("forecast_units"),
-            _units(range(-1, 0)).alias("naive_units"),
-            _units(range(week, week + 1)).alias("actual_units"),
+            "naive_units",
+            F.col("actuals")[week].alias("actual_units"),
         )
         for week in range(horizon)
     ]
-    return (
-        weekly.groupBy("product_id")
-        .agg(F.min("week").alias("first_week"), F.array(*weeks).alias("weeks"))
-        .where("first_week < 0")
-        .select("product_id", F.inline("weeks"))
-    )
+    return histories.select("product_id", F.inline(F.array(*weeks)))
 
 
-def _learn_weights(weekly: DataFrame, shop: dict[int, int], horizon: int) -> list[float]:
+def _learn_weights(histories: DataFrame, shop: dict[int, int]) -> list[float]:
     """The weight of each lookback; equal ones if the history is too short to learn from."""
     examples = []
-    for origin in range(-horizon * _TRAINING_ORIGINS, 0, horizon):
-        ahead = range(origin, origin + horizon)
-        if (total := _total(shop, ahead)) and _total(shop, range(origin - min(_LOOKBACKS), origin)):
-            inputs = F.array(*(share * total for share in _shares(shop, origin)))
-            examples.append(F.struct(inputs.alias("inputs"), _units(ahead).alias("label")))
+    for period in _TRAINING_PERIODS:
+        total = _total(shop, _weeks_of([period]))
+        if total and _total(shop, _weeks_of([period - 1])):
+            inputs = F.array(*(share * total for share in _shares_before(period, shop)))
+            examples.append(F.struct(inputs.alias("inputs"), _sold_in(period).alias("label")))
     if not examples:
         return [1 / len(_LOOKBACKS)] * len(_LOOKBACKS)
-    # The variance of a count grows with its level. Unweighted, a few best sellers would set the fit.
+    # A count's variance grows with its level. Unweighted, a few best sellers would set the fit.
     training = (
-        weekly.groupBy("product_id")
-        .agg(F.array(*examples).alias("examples"))
-        .select(F.inline("examples"))
+        histories.select(F.inline(F.array(*examples)))
         .where(F.array_max("inputs") > 0)
         .select(
             array_to_vector(F.col("inputs")).alias("features"),
@@ -86,21 +95,29 @@ def _learn_weights(weekly: DataFrame, shop: dict[int, int], horizon: int) -> lis
 def _expected_total(shop: dict[int, int], week: int) -> float:
     """The recent weekly total, moved as the total moved around the same week a year before."""
     recent = _total(shop, range(-_BASE_WEEKS, 0)) / min(_BASE_WEEKS, -min(shop, default=-1))
-    base_then = range(-_YEAR - _BASE_WEEKS, -_YEAR)
+    base_then = range(-_YEAR_WEEKS - _BASE_WEEKS, -_YEAR_WEEKS)
     if not all(earlier in shop for earlier in base_then):
         return recent
-    around_then = range(week - _YEAR - 1, week - _YEAR + 2)
+    around_then = range(week - _YEAR_WEEKS - 1, week - _YEAR_WEEKS + 2)
     level_then = _total(shop, base_then) / len(base_then)
     return recent * _total(shop, around_then) / len(around_then) / level_then
 
 
-def _shares(shop: dict[int, int], origin: int) -> list[Column]:
-    spans = [range(origin - weeks, origin) for weeks in _LOOKBACKS]
-    return [_units(span) / max(_total(shop, span), 1) for span in spans]
+def _shares_before(period: int, shop: dict[int, int]) -> list[Column]:
+    spans = [range(period - lookback, period) for lookback in _LOOKBACKS]
+    return [sum(map(_sold_in, span)) / max(_total(shop, _weeks_of(span)), 1) for span in spans]
+
+
+def _sold_in(period: int) -> Column:
+    return F.col("periods")[_KEPT_PERIODS.index(period)]
+
+
+def _weeks_of(periods: Iterable[int]) -> list[int]:
+    return [period * _PERIOD_WEEKS + week for period in periods for week in range(_PERIOD_WEEKS)]
 
 
-def _units(weeks: range) -> Column:
-    return sum_where(F.col("week").between(weeks[0], weeks[-1]), F.col("units"))
+def _units(weeks: list[int]) -> Column:
+    return F.expr(f"sum(IF(week BETWEEN {weeks[0]} AND {weeks[-1]}, quantity, 0))")
 
 
 def _total(shop: dict[int, int], weeks: Iterable[int]) -> int:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from lotkeeper.functions.numbers import or_zero
 from lotkeeper.functions.text import match_key
 from lotkeeper.operators.components import lowest_connected
-from lotkeeper.operators.keyed import look_up
 from lotkeeper.operators.lots import stock_totals
+from lotkeeper.operators.skew import look_up, shuffle_partitions
 from lotkeeper.sources.scratch import materialize
 
 
@@ -32,17 +32,20 @@ def name_clusters(products: DataFrame) -> DataFrame:
 
     Equal names are merged first, so a placeholder shared by any number of products is one node.
     """
-    keyed = products.select("product_id", match_key("name").alias("key"))
+    keyed = materialize(products.select("product_id", match_key("name").alias("key")))
     names = materialize(
         keyed.where("key != ''")
         .groupBy("key")
         .agg(F.min("product_id").alias("node"), F.count("*").alias("products"))
     )
-    clustered = names.join(lowest_connected(_slip_links(names)), "node", "left").withColumn(
-        "cluster_id", F.coalesce("root", "node")
+    clustered = materialize(
+        names.join(lowest_connected(_slip_links(names)), "node", "left").selectExpr(
+            "key", "products", "coalesce(root, node) AS cluster_id"
+        )
     )
     sizes = clustered.groupBy("cluster_id").agg(F.sum("products").alias("cluster_size"))
-    return look_up(keyed, look_up(clustered, sizes, "cluster_id"), "key").select(
+    sized = look_up(clustered, sizes, spread_by="key", on="cluster_id")
+    return look_up(keyed, sized, spread_by="product_id", on="key").select(
         "product_id",
         F.coalesce("cluster_id", "product_id").alias("cluster_id"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
@@ -58,15 +61,10 @@ def _slip_links(names: DataFrame) -> DataFrame:
     128-bit hash whatever the name's length.
     """
     # Slot 2i inserts the blank after i characters; slot 2i + 1 puts it in place of the next one.
-    slots = names.repartition(_parallelism(names)).selectExpr(
+    slots = names.repartition(shuffle_partitions(names)).selectExpr(
         "node", "key", "explode(sequence(0, 2 * length(key))) AS slot"
     )
     patterns = slots.selectExpr(
         "node", "left(key, slot DIV 2) AS head", "substr(key, (slot + 1) DIV 2 + 1) AS tail"
     ).selectExpr("node", "xxhash64(1, head, tail) AS high", "xxhash64(2, tail, head) AS low")
     return patterns.select("node", F.min("node").over(Window.partitionBy("high", "low")).alias("first"))
-
-
-def _parallelism(rows: DataFrame) -> int:
-    """Names multiply by about sixty into patterns, so they are spread thinly beforehand."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -11,8 +11,9 @@ from lotkeeper.functions.availability import is_active, is_low
 from lotkeeper.functions.calendar import day_of, during, moment
 from lotkeeper.functions.numbers import or_zero, whole_quotient
 from lotkeeper.operators.keyed import stack
-from lotkeeper.operators.lots import last_updates, stock_totals, update_changes
+from lotkeeper.operators.lots import last_update_changes, stock_totals, update_changes
 from lotkeeper.operators.ordered import OrderedGroups, neighbour, running_sum
+from lotkeeper.sources.scratch import materialize
 from lotkeeper.tables import MONEY_WIDE
 
 # The longest idle time, in days, of each band but the last.
@@ -134,7 +135,7 @@ def daily_levels(stock: DataFrame, updates: DataFrame, first_day: date, last_day
     day = F.greatest(day_of("changed_at"), F.lit(first_day))
     counts = stack(
         lots.select("lot_id", "product_id", "quantity"),
-        update_changes(last_updates(dated.withColumn("day", day), "day"), lots),
+        last_update_changes(dated, lots, day),
     )
     levels = counts.groupBy("product_id", "lot_id", day.alias("day")).agg(
         F.max_by("quantity", F.struct("changed_at", "source_id")).cast("bigint").alias("quantity")
@@ -159,11 +160,13 @@ def stockout_spells(stock: DataFrame, updates: DataFrame) -> DataFrame:
 
     A spell has no start if the stored quantity was already out, and no end if it still lasts.
     """
-    counts = stack(stock, update_changes(updates.distinct(), stock)).select(
-        "lot_id", "product_id", "changed_at", "source_id", (F.col("quantity") <= 0).alias("out")
+    counts = materialize(
+        stack(stock, update_changes(updates.distinct(), stock, like=updates)).selectExpr(
+            "lot_id", "product_id", "changed_at", "source_id", "quantity <= 0 AS out"
+        )
     )
-    histories = OrderedGroups(update_changes(updates, stock), ["lot_id"], ["changed_at", "source_id"])
-    compared = histories.scan(histories.pin(counts), earlier=neighbour("out"))
+    histories = OrderedGroups(counts, ["lot_id"], ["changed_at", "source_id"])
+    compared = histories.scan(counts, earlier=neighbour("out"))
     turns = compared.where(F.col("out") != F.coalesce("earlier.out", F.lit(False))).drop("earlier")
     numbered = histories.scan(
         histories.pin(turns),

@@ -23,10 +23,10 @@ def unseen(snapshot: Snapshot, feed: Table, rows: DataFrame) -> DataFrame:
 
 
 def append_numbered(
-    change: Change, table: Table, rows: DataFrame, order: Sequence[str]
+    change: Change, table: Table, rows: DataFrame, order: Sequence[str], like: DataFrame | None = None
 ) -> Future[DataFrame]:
     """Append rows under the table's next ids, in the given order."""
-    return change.append(table, assign_ids(rows, table.id, order, change.highest_id(table)))
+    return change.append(table, assign_ids(rows, table.id, order, change.highest_id(table), like))
 
 
 def rank_valid(screened: DataFrame, order: Sequence[str]) -> DataFrame:

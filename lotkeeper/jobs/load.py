@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotkeeper.functions.domains import is_valid, rejection_reason
-from lotkeeper.operators.integrity import domain_findings, screen_stored
+from lotkeeper.operators.integrity import domain_findings, screen_stored, unknown_products
 from lotkeeper.operators.keyed import stack
 from lotkeeper.sources.exports import read_table, verify_schema
+from lotkeeper.sources.scratch import materialize
 from lotkeeper.sources.warehouse import Snapshot, Warehouse
 from lotkeeper.tables import CHECKED_FEEDS, PRODUCTS, STORED, Table
 
@@ -28,8 +29,10 @@ def load_inventory(warehouse: Warehouse, folder: str) -> DataFrame:
     with warehouse.change(afresh=True) as change:
         catalogue = screen_stored(exported.pop(PRODUCTS), PRODUCTS)
         products = change.replace(PRODUCTS, catalogue, screened=True).result()
+        children = {table: rows for table, rows in exported.items() if table.needs_product}
+        missing = materialize(unknown_products(children, products))
         for table, rows in exported.items():
-            change.replace(table, screen_stored(rows, table, products), screened=True)
+            change.replace(table, screen_stored(rows, table, missing), screened=True)
     return load_summary(warehouse.snapshot())
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lotkeeper.functions.calendar import day_of, moment
 from lotkeeper.operators import retention
+from lotkeeper.operators.lots import lots_of
 from lotkeeper.rules import OBSOLETE_MONTHS, Mode
 from lotkeeper.sources.scratch import materialize
 from lotkeeper.sources.warehouse import Change, Warehouse
@@ -80,7 +81,7 @@ def delete_products(warehouse: Warehouse, product_ids: DataFrame) -> DataFrame:
         deleted = materialize(blocks.where(~F.col("blocked")).select("product_id"))
         stock = change.read(STOCK)
         _delete(change, PRODUCTS, deleted)
-        _delete(change, STOCK, stock.join(deleted, "product_id", "left_semi"))
+        _delete(change, STOCK, lots_of(stock, deleted))
     return retention.cascade(deleted, stock)
 
 

@@ -26,22 +26,24 @@ def set_stock(warehouse: Warehouse, updates: DataFrame) -> None:
         changes = admit_updates(change, updates)
         closing = store_closing_lots(change, changes, lots.BY_TIME)
         store_statuses(change, lots.closing_totals(closing))
-        raise_alerts(change, not_yet_alerted(change, changes))
+        alerted = _alerted(change, changes, "source_id")
+        raise_alerts(change, changes.join(alerted, "source_id", "left_anti"))
 
 
 def alert_on_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     """Only raise the alerts of direct updates. ``set_stock`` will not raise them again."""
     with warehouse.change() as change:
-        changes = lots.update_changes(updates.where(is_low()).distinct(), change.read(STOCK))
-        raise_alerts(change, materialize(not_yet_alerted(change, changes)))
+        low = updates.where(is_low())
+        fresh = low.distinct().join(_alerted(change, low, "update_id"), "update_id", "left_anti")
+        raise_alerts(change, materialize(lots.update_changes(fresh, change.read(STOCK), like=low)))
 
 
 def refresh_statuses(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     """Only write the statuses that direct updates lead to; returns all, before and after."""
     with warehouse.change() as change:
         stock = change.read(STOCK)
-        closing = lots.stock_after(stock, lots.update_changes(lots.last_updates(updates), stock))
-        totals = materialize(lots.closing_totals(closing))
+        changes = lots.last_update_changes(updates, stock)
+        totals = materialize(lots.closing_totals(lots.stock_after(stock, changes)))
         store_statuses(change, totals.where("touched"))
     return lots.product_statuses(change.read(PRODUCTS), totals)
 
@@ -74,16 +76,17 @@ def store_statuses(change: Change, totals: DataFrame) -> None:
 
 def raise_alerts(change: Change, changes: DataFrame) -> None:
     """Append an update alert for each lot change that leaves its lot low."""
-    append_alerts(change, change_alerts(changes, change.read(PRODUCTS)))
+    low = changes.where(is_low()).withColumnRenamed("changed_at", "alerted_at")
+    append_alerts(change, change_alerts(changes, change.read(PRODUCTS)), like=low)
 
 
-def append_alerts(change: Change, alerts: DataFrame) -> None:
+def append_alerts(change: Change, alerts: DataFrame, like: DataFrame | None = None) -> None:
     """Append update alerts under new ids, in time order."""
     order = ["alerted_at", "cause", "source_id", "step", "lot_id"]
-    append_numbered(change, UPDATE_ALERTS, alerts, order)
+    append_numbered(change, UPDATE_ALERTS, alerts, order, like)
 
 
-def not_yet_alerted(change: Change, rows: DataFrame) -> DataFrame:
-    """The lot changes or alerts of direct updates for which no alert is stored."""
-    raised = change.read(UPDATE_ALERTS).where(F.col("cause") == "update")
-    return rows.join(ids_near(raised, rows, "source_id").distinct(), "source_id", "left_anti")
+def _alerted(change: Change, rows: DataFrame, update_id: str) -> DataFrame:
+    """The ids, near those of the rows, of the direct updates whose alerts are stored."""
+    raised = change.read(UPDATE_ALERTS).where("cause = 'update'")
+    return ids_near(raised.select(F.col("source_id").alias(update_id)), rows, update_id)

@@ -10,18 +10,19 @@ from lotkeeper.functions.availability import is_active, is_low
 from lotkeeper.functions.calendar import moment, seconds_between
 from lotkeeper.functions.numbers import whole_quotient
 from lotkeeper.functions.text import alert_message
+from lotkeeper.operators.skew import look_up
 from lotkeeper.rules import LOW_STOCK
 
 
 def change_alerts(changes: DataFrame, products: DataFrame, threshold: int = LOW_STOCK) -> DataFrame:
     """One alert per lot change that leaves the lot low, whatever either status is."""
-    names = products.select("product_id", "name")
-    return named_change_alerts(changes.join(names, "product_id", "left"), threshold)
+    low = changes.where(is_low(threshold=threshold))
+    return as_alerts(look_up(low, products.select("product_id", "name"), "source_id"))
 
 
-def named_change_alerts(changes: DataFrame, threshold: int = LOW_STOCK) -> DataFrame:
-    """``change_alerts`` for lot changes that already carry their product's ``name``."""
-    return changes.where(is_low(threshold=threshold)).select(
+def as_alerts(changes: DataFrame) -> DataFrame:
+    """Lot changes that carry their product's ``name``, worded as alerts."""
+    return changes.select(
         "cause",
         "source_id",
         "step",
@@ -36,7 +37,8 @@ def low_lots(products: DataFrame, stock: DataFrame, threshold: int = LOW_STOCK)
     """The active lots of active products that hold less than the threshold, with their names."""
     names = products.where(is_active()).select("product_id", "name")
     low = stock.where(is_active() & is_low(threshold=threshold))
-    return low.join(names, "product_id").select("lot_id", "product_id", "name", "quantity")
+    named = look_up(low, names, "lot_id", how="inner")
+    return named.select("lot_id", "product_id", "name", "quantity")
 
 
 def scan_alerts(

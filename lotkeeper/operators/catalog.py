@@ -56,10 +56,10 @@ def product_versions(products: DataFrame, edits: DataFrame) -> DataFrame:
     Version 1 is the stored row. An edit that changes none of the three opens no version.
     """
     edited = valid_edits(edits).select("product_id", "edit_id", "edited_at", *_VERSIONED).distinct()
+    histories = OrderedGroups(edits, ["product_id"], ["edited_at", "edit_id"])
     states = stack(
-        products.select("product_id", *_VERSIONED), edited.join(products, "product_id", "left_semi")
+        products.select("product_id", *_VERSIONED), histories.look_up(edited, products, "left_semi")
     )
-    histories = OrderedGroups(edits, ["product_id"], ["edited_at", "edit_id"])
     compared = histories.scan(histories.pin(states), earlier=neighbour(*_VERSIONED))
     changed = compared.where(~F.col("earlier").eqNullSafe(F.struct(*_VERSIONED))).drop("earlier")
     versions = histories.scan(

@@ -7,7 +7,7 @@ number of links never grows, and a chain of n nodes collapses in about log n ste
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotkeeper.operators.keyed import look_up
+from lotkeeper.operators.skew import look_up
 from lotkeeper.sources.scratch import materialize
 
 
@@ -17,21 +17,21 @@ def lowest_connected(links: DataFrame) -> DataFrame:
     downward = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     edges = materialize(downward.where("node != root").distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every edge past its lower end, at the lowest neighbour of that end."""
     lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    return look_up(edges, lowest, "root").selectExpr("node", "coalesce(lowest, root) AS root")
+    onward = look_up(edges, lowest, spread_by="node", on="root")
+    return onward.selectExpr("node", "coalesce(lowest, root) AS root").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node and its lower neighbours to the lowest of those."""
-    edges = edges.distinct()
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
-    attached = look_up(edges, lowest, "node", "inner")
+    attached = look_up(edges, lowest, spread_by="root", on="node")
     return attached.selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 

@@ -63,7 +63,7 @@ def deplete(rows: DataFrame, groups: OrderedGroups, opening: Column, attempts: C
     """
     (product,) = groups.by
     playable = F.col(product).isNotNull() & opening.isNotNull() & F.col("quantity").isNotNull()
-    steps = groups.label(groups.pin(rows)).withColumns(
+    steps = groups.label(rows).withColumns(
         {
             "_product": or_zero(product),
             "_opening": or_zero(opening),
@@ -71,24 +71,20 @@ def deplete(rows: DataFrame, groups: OrderedGroups, opening: Column, attempts: C
             "_quantity": or_zero("quantity"),
         }
     )
+    steps = steps.repartition(product, SLICE).sortWithinPartitions(product, SLICE, *groups.order)
     openings = {}
     if groups.is_cut:
+        steps = checkpoint(steps)
         cut = steps.where((F.col(SLICE) >= 0) & (F.col("_attempts") != 0))
-        openings = _openings_at_cuts(checkpoint(_in_order(cut, groups).select(*_STEP_COLUMNS)))
+        openings = _openings_at_cuts(cut.select(*_STEP_COLUMNS))
     schema = StructType(list(steps.schema)).add("takes", "integer").add("balance_after", "long")
     return (
-        _in_order(steps, groups)
-        .mapInArrow(partial(_walk, openings=openings), schema)
+        steps.mapInArrow(partial(_walk, openings=openings), schema)
         .withColumn("balance_after", F.when(F.col("_attempts") != 0, F.col("balance_after")))
         .drop(*_STEP_COLUMNS)
     )
 
 
-def _in_order(steps: DataFrame, groups: OrderedGroups) -> DataFrame:
-    keys = [*groups.by, SLICE]
-    return steps.repartition(*keys).sortWithinPartitions(*keys, *groups.order)
-
-
 def _steps(batch: pa.RecordBatch) -> Iterator[tuple[_SliceKey, int, int, int]]:
     """Each row as ``((product, slice), opening, attempts, quantity)``."""
     product, piece, *rest = (batch[name].to_numpy().tolist() for name in _STEP_COLUMNS)

@@ -7,20 +7,22 @@ from pyspark.sql import functions as F
 
 from lotkeeper.functions.domains import findings, rejection_reason
 from lotkeeper.operators.keyed import stack
+from lotkeeper.operators.skew import is_small, look_up
 from lotkeeper.sources.scratch import materialize
 from lotkeeper.tables import Table
 
 
-def screen_stored(rows: DataFrame, table: Table, products: DataFrame | None = None) -> DataFrame:
-    """Add a ``reason`` to rows that break a constraint or, if they must not, name no product."""
+def screen_stored(rows: DataFrame, table: Table, missing: DataFrame | None = None) -> DataFrame:
+    """Add a ``reason`` to rows that break a constraint or need one of the ``missing`` products.
+
+    Joining the few missing ids, and not the catalogue, usually spares a large table the shuffle.
+    """
     reason = rejection_reason(table)
     if not table.needs_product:
         return rows.withColumn("reason", reason)
-    known = products.select("product_id", F.lit(True).alias("known"))
-    orphaned = F.col("product_id").isNotNull() & F.col("known").isNull()
-    return rows.join(known, "product_id", "left").select(
-        *rows.columns, F.coalesce(reason, F.when(orphaned, "product_id: unknown")).alias("reason")
-    )
+    orphaned = missing.select("product_id", F.lit("product_id: unknown").alias("orphaned"))
+    flagged = look_up(rows, orphaned.distinct(), table.id)
+    return flagged.select(*rows.columns, F.coalesce(reason, "orphaned").alias("reason"))
 
 
 def domain_findings(rejected: Mapping[Table, DataFrame]) -> DataFrame:
@@ -39,29 +41,30 @@ def domain_findings(rejected: Mapping[Table, DataFrame]) -> DataFrame:
 def repeated_keys(sets: Mapping[str, DataFrame]) -> DataFrame:
     """Ids, in the first column of each named set, that occur more than once.
 
-    ``version_count`` is 1 for mere redeliveries and higher for rows that conflict. Only the ids are
-    shuffled to find the repeats; whole rows are compared just for the few that have one.
+    ``version_count`` is 1 for mere redeliveries and higher for rows that conflict.
     """
+    return stack(
+        *(_repeats(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in sets.items())
+    )
 
-    def labelled(name: str, rows: DataFrame) -> DataFrame:
-        row_id = F.col(rows.columns[0])
-        return rows.withColumns({"table_name": F.lit(name), "row_id": row_id})
 
-    keys = ["table_name", "row_id"]
-    parts = [labelled(name, rows) for name, rows in sets.items()]
-    counts = stack(*(part.select(*keys) for part in parts)).groupBy(*keys).count()
-    repeated = materialize(counts.where("count > 1").select(F.struct(*keys).alias("repeated")))
-    versions = [
-        part.join(repeated, F.struct(*keys) == F.col("repeated"), "left_semi")
-        .groupBy(*part.columns)
-        .count()
-        .select(*keys, "count")
-        for part in parts
-    ]
+def _repeats(rows: DataFrame) -> DataFrame:
+    row_id = F.col(rows.columns[0])
+    if not is_small(rows):
+        # Ids are first summed into 64-bit masks, and whole rows are shuffled only for the blocks
+        # that have more rows than bits. In a long history without repeats there are none.
+        block = F.shiftright(row_id, 6)
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(row_id, 64).cast("int"))
+        excess = F.count("*") - F.bit_count(F.bit_or(bit))
+        blocks = rows.groupBy(block.alias("block")).agg(excess.alias("excess"))
+        suspects = materialize(blocks.where("excess > 0"))
+        rows = rows.join(suspects, block == F.col("block"), "left_semi")
     return (
-        stack(*versions)
-        .groupBy(*keys)
+        rows.groupBy(*rows.columns)
+        .count()
+        .groupBy(row_id.alias("row_id"))
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"))
+        .where("row_count > 1")
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotkeeper.functions.calendar import moment
+from lotkeeper.operators.skew import look_up
 from lotkeeper.rules import ACTIVE
 from lotkeeper.tables import Table
 
@@ -17,20 +18,8 @@ def stack(*parts: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
 
 
-def look_up(
-    rows: DataFrame, table: DataFrame, key: str | list[str] = "product_id", how: str = "left"
-) -> DataFrame:
-    """Join rows in which one key may dominate to a computed table with one row per key.
-
-    Adaptive execution broadcasts the table if it proves small and otherwise splits the partition
-    of a hot key. It only splits when both sides come straight from a shuffle, and an aggregate by
-    the same key does not, so the table is rebalanced first.
-    """
-    return rows.join(table.hint("rebalance"), key, how)
-
-
 def first_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str | Column]
+    rows: DataFrame, key: Sequence[str | Column], order: Sequence[str | Column]
 ) -> DataFrame:
     """The first row of each key. Spark keeps one row per key in each task before it shuffles."""
     rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
@@ -69,5 +58,6 @@ def update_by_key(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 
 
 def delete_by_key(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The table without the rows whose key is listed."""
-    return look_up(table, keys.select(key), key, "left_anti").select(*table.columns)
+    """The table, whose first column is its id, without the rows whose key is listed."""
+    kept = look_up(table, keys.select(key), table.columns[0], key, "left_anti")
+    return kept.select(*table.columns)

@@ -8,19 +8,23 @@ request (``cause`` and ``source_id``). ``stamped_at`` is filled if the change re
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotkeeper.functions.availability import active_units, is_active, status_for
 from lotkeeper.functions.calendar import moment
 from lotkeeper.functions.numbers import or_zero
-from lotkeeper.operators.keyed import first_per_key, look_up, update_by_key
+from lotkeeper.operators.keyed import first_per_key, update_by_key
 from lotkeeper.operators.ordered import OrderedGroups, neighbour, position, running_sum
+from lotkeeper.operators.skew import look_up
+from lotkeeper.tables import TIME
 
 # The orders in which lot changes can apply.
 BY_TIME = ("changed_at", "source_id", "step")
 BY_ID = ("source_id", "step")
 
+_ADDRESS = ["names_lot", "target"]
+
 
 def current_lots(stock: DataFrame) -> DataFrame:
     """The lot that serves each product's sales: its newest active one, the highest id on a tie.
@@ -54,40 +58,31 @@ def stock_totals(stock: DataFrame) -> DataFrame:
 
 def lots_of(stock: DataFrame, rows: DataFrame) -> DataFrame:
     """All lots of the products that the rows name."""
-    return look_up(stock, rows.select("product_id").distinct(), how="left_semi")
+    return look_up(stock, rows.select("product_id").distinct(), "lot_id", how="left_semi")
 
 
-def update_changes(updates: DataFrame, stock: DataFrame) -> DataFrame:
-    """One lot change per update and lot that it hits; works on a stream of updates too.
+def update_changes(updates: DataFrame, stock: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """One lot change per update and lot that it hits. Repeated rows are not removed.
 
     An update hits the lot it names or, only if it names none, every lot of its product. Updates
-    without a quantity or with an unknown target hit nothing. Repeated rows are not removed.
+    without a quantity or with an unknown target hit nothing.
+
+    Args:
+        like: The raw feed, to find hot targets in if ``updates`` is costly to compute.
     """
-    names_lot = F.col("lot_id").isNotNull()
-    aimed = updates.where(F.col("quantity").isNotNull()).select(
-        names_lot.alias("names_lot"),
-        F.coalesce("lot_id", "product_id").alias("target"),
-        F.lit("update").alias("cause"),
-        F.col("update_id").alias("source_id"),
-        F.lit(1).alias("step"),
-        "quantity",
-        "changed_at",
-    )
-    # Listing each lot under both of its addresses turns the either-or match into one equi-join.
-    addresses = stock.select(
-        "lot_id", "product_id", "status", F.explode(F.lit([True, False])).alias("names_lot")
-    ).withColumn("target", F.expr("IF(names_lot, lot_id, product_id)"))
-    hits = aimed.join(addresses, ["names_lot", "target"]).drop("names_lot", "target")
-    return hits.withColumn("stamped_at", F.lit(None).cast("timestamp_ntz"))
+    spread = None if like is None else _aimed(like)
+    hits = look_up(_aimed(updates), _addresses(stock), "source_id", _ADDRESS, "inner", spread)
+    return hits.drop(*_ADDRESS)
 
 
-def last_updates(updates: DataFrame, *per: str) -> DataFrame:
-    """Only the latest update of each target, which is all that closing quantities depend on."""
-    aimed = updates.where(F.col("quantity").isNotNull()).withColumn(
-        "product_id", F.when(F.col("lot_id").isNull(), F.col("product_id"))
-    )
-    latest_first = [F.desc("changed_at"), F.desc("update_id")]
-    return first_per_key(aimed, ["lot_id", "product_id", *per], latest_first)
+def last_update_changes(updates: DataFrame, stock: DataFrame, *per: Column) -> DataFrame:
+    """The lot changes of only the latest update of each target, overall or ``per`` period.
+
+    Closing quantities depend on no others, and no target is hot once they are gone.
+    """
+    latest_first = [F.desc("changed_at"), F.desc("source_id")]
+    latest = first_per_key(_aimed(updates), [*_ADDRESS, *per], latest_first)
+    return latest.join(_addresses(stock), _ADDRESS).drop(*_ADDRESS)
 
 
 def stock_after(stock: DataFrame, changes: DataFrame, order: Sequence[str] = BY_TIME) -> DataFrame:
@@ -144,7 +139,7 @@ def with_active_deltas(changes: DataFrame, stock: DataFrame, order: Sequence[str
     lots = OrderedGroups(changes, ["lot_id"], order)
     before = F.coalesce("earlier.quantity", "stored").cast("bigint")
     return (
-        lots.scan(changes.join(stored, "lot_id"), earlier=neighbour("quantity"))
+        lots.scan(lots.look_up(changes, stored), earlier=neighbour("quantity"))
         .withColumn("delta", or_zero(F.when(is_active(), F.col("quantity") - before)))
         .drop("earlier", "stored")
     )
@@ -172,7 +167,7 @@ def status_switches(products: DataFrame, stock: DataFrame, changes: DataFrame) -
         status_for(total - F.col("delta"))
     )
     return (
-        look_up(moved, opening, how="inner")
+        histories.look_up(moved, opening, "inner")
         .groupBy("product_id")
         .agg(
             F.max_by(total, "source_id").alias("active_total"),
@@ -191,3 +186,23 @@ def status_drift(products: DataFrame, stock: DataFrame) -> DataFrame:
         F.col("total").alias("active_total"),
     )
     return compared.where(~F.col("stored_status").eqNullSafe(F.col("expected_status")))
+
+
+def _aimed(updates: DataFrame) -> DataFrame:
+    return updates.where("quantity IS NOT NULL").selectExpr(
+        "lot_id IS NOT NULL AS names_lot",
+        "coalesce(lot_id, product_id) AS target",
+        "'update' AS cause",
+        "update_id AS source_id",
+        "1 AS step",
+        "quantity",
+        "changed_at",
+        f"CAST(NULL AS {TIME}) AS stamped_at",
+    )
+
+
+def _addresses(stock: DataFrame) -> DataFrame:
+    """Each lot under its own id and its product's, which makes the either-or match an equi-join."""
+    return stock.drop("quantity", "updated_at").selectExpr(
+        "*", "stack(2, true, lot_id, false, product_id) AS (names_lot, target)"
+    )

@@ -8,6 +8,7 @@ exactly that of the plain window.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -16,18 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from lotkeeper.functions.numbers import or_zero
+from lotkeeper.operators.skew import HotKeys, draw, key_hash
 from lotkeeper.sources.scratch import materialize
 
 SLICE = "_slice"
 
-# Session setting: a group of fewer rows is cheaper to leave whole than to cut.
-MIN_SLICE_ROWS = "spark.lotkeeper.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 200_000
-
-# Slices grow rather than multiply beyond this number, which bounds the cuts and the summaries.
-MAX_SLICES = 20_000
-_SLICES_PER_PARTITION = 4
-_DRAWS_PER_SLICE = 32
+_EXACT = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -86,26 +81,40 @@ class OrderedGroups:
     """Groups of rows in ascending order (nulls first), with cuts through the oversized ones.
 
     Args:
-        like: Rows to choose the cuts from, by one count and, if they are many, one random draw.
-            Cuts affect balance and never results, so any cheap table with the same columns and
-            spread will do, such as a feed before it is cleaned.
+        like: Rows to draw the cuts from. Cuts affect balance and never results, so any cheap table
+            with the same columns and spread will do, such as a feed before it is cleaned.
         by: The columns that define a group; none for a single order over all rows.
-        order: Columns that tell the rows of a group apart.
+        order: Columns that tell the rows of a group apart, ending with an id.
     """
 
     def __init__(self, like: DataFrame, by: Sequence[str], order: Sequence[str]) -> None:
         self.by = list(by)
         self.order = list(order)
-        self._slice = _slice_number(like, self.by, self.order)
+        self._place = F.struct(key_hash(by).alias("hashed"), *order)
+        self._hot, self._levels = _choose_cuts(like, self.by, self._place)
 
     @property
     def is_cut(self) -> bool:
         """Whether any group was large enough to be cut."""
-        return self._slice is not None
+        return bool(self._levels)
 
     def label(self, rows: DataFrame) -> DataFrame:
-        """Add the slice number, which rises along a cut group and is -1 in all others."""
-        return rows.withColumn(SLICE, self._slice if self.is_cut else F.lit(-1))
+        """Add the slice number, which rises along a cut group and is -1 in all others.
+
+        The search takes one projection per level, which keeps it in generated code.
+        """
+        if not self.is_cut:
+            return rows.withColumn(SLICE, F.lit(-1))
+        node = F.col(SLICE)
+        rows = rows.withColumns({"_place": self._place, SLICE: F.lit(0)})
+        for cuts in self._levels:
+            passed = F.when(F.get(cuts, node) <= F.col("_place"), 1).otherwise(0)
+            rows = rows.withColumn(SLICE, node * 2 + passed)
+        return rows.withColumn(SLICE, F.when(self._hot.matches(), node).otherwise(-1)).drop("_place")
+
+    def look_up(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
+        """Join rows to a table with one row per group, spreading the oversized groups."""
+        return self._hot.join(rows, table, self.order[-1], how)
 
     def pin(self, rows: DataFrame) -> DataFrame:
         """Compute costly rows once if ``scan`` will have to read them twice."""
@@ -115,17 +124,17 @@ class OrderedGroups:
         """Add one column per measure, under its keyword."""
         if not self.is_cut:
             return rows.withColumns(self._within(self.by, measures))
-        labelled = self.label(rows)
         keys = [*self.by, SLICE]
         same_slice = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in keys]
         merged = {
             name: measure.merge(F.col(name), F.col(f"_carry_{name}"))
             for name, measure in measures.items()
         }
-        # At most two rows per cut, and cuts are bounded by MAX_SLICES whatever the data.
-        carries = F.broadcast(self._carries(labelled, measures))
+        # At most two rows per cut, and cuts are bounded by skew.MAX_SLICES whatever the data.
+        carries = F.broadcast(self._carries(rows, measures))
         return (
-            labelled.withColumns(self._within(keys, measures))
+            self.label(rows)
+            .withColumns(self._within(keys, measures))
             .join(carries, same_slice, "left")
             .withColumns(merged)
             .drop(SLICE, *carries.columns)
@@ -137,10 +146,10 @@ class OrderedGroups:
             for name, measure in measures.items()
         }
 
-    def _carries(self, labelled: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+    def _carries(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         place = F.struct(*self.order)
         summaries = (
-            labelled.where(F.col(SLICE) >= 0)
+            self.label(rows.where(self._hot.matches()))
             .groupBy(*self.by, SLICE)
             .agg(*(measure.summary(place).alias(name) for name, measure in measures.items()))
         )
@@ -167,47 +176,29 @@ def assign_ids(
     return numbered.withColumn(id_column, F.col("_number") + after).drop("_number")
 
 
-def _slice_number(like: DataFrame, by: list[str], order: list[str]) -> Column | None:
-    """An expression for each row's slice, or None if no group needs cutting.
+def _choose_cuts(
+    like: DataFrame, by: list[str], place: Column
+) -> tuple[HotKeys, list[Column]]:
+    """The groups to cut, and the places of the cuts as the levels of a binary search tree.
 
     The cuts become literals, so a task that is run again puts every row in the same slice.
     """
-    settings = like.sparkSession.conf
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    slices = min(partitions * _SLICES_PER_PARTITION, MAX_SLICES)
-    total = like.count()
-    smallest = int(settings.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
-    slice_rows = max(smallest, -(-total // slices))
-    if total <= slice_rows:
-        return None
-
-    group = F.xxhash64(*by) if by else F.lit(0)
-    place = F.struct(group.alias("_group"), *order)
-    step = min(_DRAWS_PER_SLICE, slice_rows)
-    drawn = like.select(place.alias("place")).sample(step / slice_rows, seed=0)
-    rank = F.row_number().over(Window.partitionBy("place._group").orderBy("place"))
-    cuts = (
-        drawn.select("place._group", rank.alias("rank"), F.to_json("place").alias("text"))
-        .where(F.col("rank") % step == 0)
+    drawn = draw(like)
+    if drawn is None:
+        return HotKeys(by, {}), []
+    places = drawn.rows.select(place.alias("place"))
+    rank = F.row_number().over(Window.partitionBy("place.hashed").orderBy("place"))
+    cuts = sorted(
+        places.select("place.hashed", rank.alias("rank"), F.to_json("place", _EXACT).alias("text"))
+        .where(F.col("rank") % drawn.per_slice == 0)
         .collect()
     )
-    if not cuts:
-        return None
-    listed = F.lit(f"[{','.join(cut.text for cut in sorted(cuts))}]")
-    places = F.from_json(listed, ArrayType(drawn.schema["place"].dataType))
-    is_cut = group.isin(sorted({cut["_group"] for cut in cuts}))
-    return F.when(is_cut, _count_at_or_below(place, places, len(cuts))).otherwise(-1)
-
-
-def _count_at_or_below(value: Column, ascending: Column, size: int) -> Column:
-    """Binary search in a sorted array."""
-    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(size.bit_length()))))
-
-    def advance(found: Column, stride: Column) -> Column:
-        reached = F.get(ascending, found + stride - 1) <= value
-        return F.when(reached, found + stride).otherwise(found)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    kind = ArrayType(places.schema["place"].dataType)
+    levels = []
+    for bit in reversed(range(len(cuts).bit_length())):
+        texts = ",".join(cut.text for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        levels.append(F.from_json(F.lit(f"[{texts}]"), kind, _EXACT))
+    return HotKeys(by, Counter(cut.hashed for cut in cuts)), levels
 
 
 def _window(keys: list[str], order: list[str], backwards: bool) -> WindowSpec:

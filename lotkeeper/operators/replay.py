@@ -22,14 +22,15 @@ from lotkeeper.functions.calendar import day_of, moment
 from lotkeeper.functions.numbers import line_total, or_zero
 from lotkeeper.functions.text import alert_message
 from lotkeeper.operators import requests
-from lotkeeper.operators.alerts import named_change_alerts
+from lotkeeper.operators.alerts import as_alerts
 from lotkeeper.operators.catalog import EDITABLE, edited_products
 from lotkeeper.operators.depletion import RECOUNT, deplete
 from lotkeeper.operators.journal import ORDER, TURNS, comes_from
-from lotkeeper.operators.keyed import look_up, stack
+from lotkeeper.operators.keyed import stack
 from lotkeeper.operators.lots import current_lots, stock_after, update_changes
 from lotkeeper.operators.ordered import OrderedGroups, last_known, neighbour, running_sum
 from lotkeeper.operators.sales import is_covered, sale_changes
+from lotkeeper.operators.skew import look_up
 from lotkeeper.rules import ACTIVE
 from lotkeeper.sources.exports import conform
 from lotkeeper.sources.scratch import materialize
@@ -69,9 +70,9 @@ def replay(
     A change that names a product or lot before it exists does what it would do to an unknown one.
     """
     catalogue, lots = _with_newcomers(journal, products, stock)
+    births = catalogue.select("product_id", "born_at")
     edits = (
-        journal.where(comes_from(tables.PRODUCT_EDITS))
-        .join(catalogue.select("product_id", "born_at"), "product_id")
+        look_up(journal.where(comes_from(tables.PRODUCT_EDITS)), births, "row_id", how="inner")
         .where(_exists_at("at"))
         .withColumn("price", F.col("price").cast(MONEY))
         .select("product_id", *ORDER, *EDITABLE)
@@ -79,12 +80,8 @@ def replay(
     updates = journal.where(comes_from(tables.STOCK_UPDATES)).withColumnsRenamed(
         {"row_id": "update_id", "at": "changed_at"}
     )
-    recounts = materialize(
-        update_changes(updates, lots)
-        .join(lots.select("lot_id", "born_at"), "lot_id")
-        .where(_exists_at("changed_at"))
-        .drop("born_at")
-    )
+    hits = update_changes(updates, lots)
+    recounts = materialize(hits.where(_exists_at("changed_at")).drop("born_at"))
     demands = materialize(_serve(journal, catalogue, edits, recounts, lots))
     changes = _lot_changes(recounts, demands)
     moments = materialize(_product_moments(catalogue, edits, _lot_levels(lots, changes), scan_days))
@@ -97,7 +94,7 @@ def replay(
         .where("change_count > 0 OR born_at IS NOT NULL"),
         demands=demands,
         lot_changes=changes,
-        update_alerts=named_change_alerts(moments.where(F.col("cause").isNotNull())),
+        update_alerts=as_alerts(moments.where(F.col("cause").isNotNull())),
         scan_alerts=moments.where(is_scan).select(
             "lot_id",
             "product_id",
@@ -154,8 +151,12 @@ def _serve(
     )
 
     current = current_lots(lots).selectExpr("product_id", "lot_id", "quantity AS on_hand")
-    resets = _placed(recounts.join(current, "lot_id", "left_semi"), tables.STOCK_UPDATES)
-    events = look_up(stack(priced, resets.select("product_id", *ORDER, "quantity")), current)
+    resets = _placed(recounts, tables.STOCK_UPDATES).selectExpr(
+        "product_id", *ORDER, "quantity", "lot_id AS recounted"
+    )
+    events = timelines.look_up(stack(priced, resets), current).where(
+        is_demand | (F.col("recounted") == F.col("lot_id"))
+    )
     attempts = F.when(~is_demand, RECOUNT).when(requests.is_sellable(), 1)
     decided = deplete(events, timelines, F.col("on_hand"), attempts).where(is_demand)
     # Stock can refuse a request, but a direct sale is recorded whether or not it is covered.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lotkeeper.functions.availability import is_active
 from lotkeeper.functions.calendar import counts_in_a_week, day_of, week_end, week_start
 from lotkeeper.functions.text import sort_key
+from lotkeeper.operators.skew import look_up
 from lotkeeper.rules import Mode
 from lotkeeper.tables import MONEY_SUM
 
@@ -21,14 +22,15 @@ def sales_figures() -> list[Column]:
 
 def by_name(rows: DataFrame) -> DataFrame:
     """Rows in name order, ignoring case and accents, and then by product id."""
-    return rows.orderBy(sort_key("name"), "product_id")
+    # As a column, the key is computed once per row and not again in every comparison.
+    return rows.withColumn("_key", sort_key("name")).orderBy("_key", "product_id").drop("_key")
 
 
 def stock_report(products: DataFrame, stock: DataFrame) -> DataFrame:
     """One row per active lot of an active product, by name. Lots are not summed."""
-    lots = stock.where(is_active()).select("product_id", F.col("quantity").alias("current_stock"))
     names = products.where(is_active()).select("product_id", "name")
-    return by_name(names.join(lots, "product_id"))
+    lots = look_up(stock.where(is_active()), names, "lot_id", how="inner")
+    return by_name(lots.selectExpr("product_id", "name", "quantity AS current_stock"))
 
 
 def product_totals(sales: DataFrame) -> DataFrame:
@@ -48,7 +50,7 @@ def sales_detail(products: DataFrame, sales: DataFrame) -> DataFrame:
     reason = F.when(F.col("sold_at").isNull(), "sold_at: missing").when(
         F.col("name").isNull(), "product_id: unknown"
     )
-    return sales.join(products.select("product_id", "name"), "product_id", "left").select(
+    return look_up(sales, products.select("product_id", "name"), "sale_id").select(
         "sale_id",
         "product_id",
         "name",

@@ -26,11 +26,13 @@ from lotkeeper.functions.domains import is_valid, rejection_reason
 from lotkeeper.functions.numbers import line_total, overflows
 from lotkeeper.functions.text import answer_message
 from lotkeeper.operators.depletion import RECOUNT, deplete
-from lotkeeper.operators.keyed import look_up, stack
+from lotkeeper.operators.keyed import stack
 from lotkeeper.operators.lots import current_lots, update_changes
 from lotkeeper.operators.ordered import OrderedGroups
 from lotkeeper.operators.sales import ledger_entry
+from lotkeeper.operators.skew import look_up
 from lotkeeper.rules import ACTIVE, Mode
+from lotkeeper.sources.scratch import materialize
 from lotkeeper.tables import SALE_REQUESTS
 
 # The orders in which requests can be served.
@@ -76,7 +78,7 @@ def offers(products: DataFrame, stock: DataFrame, mode: Mode = Mode.INTENDED) ->
 
 def price_requests(requests: DataFrame, prices: DataFrame) -> DataFrame:
     """Each request once, with its row of ``prices``, its ``total`` and, if invalid, a ``reason``."""
-    return look_up(requests.distinct(), prices).withColumns(
+    return look_up(requests.distinct(), prices, "request_id", like=requests).withColumns(
         {"total": line_total(F.col("price"), F.col("quantity")), "reason": request_fault()}
     )
 
@@ -138,8 +140,10 @@ def serve_between_recounts(
     Both apply in one time order, updates first within a second.
     """
     lots = current_lots(stock).withColumn("status", F.lit(ACTIVE))
-    recounts = update_changes(updates.distinct(), lots).selectExpr(
-        "product_id", "quantity", "changed_at AS at", f"{RECOUNT} AS attempts", "source_id"
+    recounts = materialize(
+        update_changes(updates.distinct(), lots, like=updates).selectExpr(
+            "product_id", "quantity", "changed_at AS at", f"{RECOUNT} AS attempts", "source_id"
+        )
     )
 
     def as_demands(rows: DataFrame) -> DataFrame:
@@ -149,10 +153,10 @@ def serve_between_recounts(
 
     sellable = price_requests(requests, products.select("product_id", "price")).where(is_sellable())
     openings = lots.select("product_id", F.col("quantity").alias("on_hand"))
-    events = look_up(stack(recounts, as_demands(sellable)), openings)
     queues = OrderedGroups(
         stack(recounts, as_demands(requests)), ["product_id"], ["at", "attempts", "source_id"]
     )
+    events = queues.look_up(stack(recounts, as_demands(sellable)), openings)
     served = deplete(events, queues, F.col("on_hand"), F.col("attempts"))
     return served.where(F.col("attempts") != RECOUNT).select(
         F.col("source_id").alias("request_id"),

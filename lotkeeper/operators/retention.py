@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from lotkeeper.functions.availability import is_active, is_inactive
 from lotkeeper.functions.calendar import moment, months_ago
 from lotkeeper.functions.numbers import or_zero
-from lotkeeper.operators.keyed import look_up, stack
+from lotkeeper.operators.keyed import stack
+from lotkeeper.operators.skew import look_up
 from lotkeeper.rules import OBSOLETE_MONTHS, Mode
 from lotkeeper.tables import TIME
 
@@ -92,12 +93,13 @@ def purge_candidates(
 
 def lots_of_active_products(products: DataFrame, stock: DataFrame) -> DataFrame:
     """The lots that survive a cleanup, whatever their own status or quantity."""
-    return stock.join(products.where(is_active()), "product_id", "left_semi").select(*stock.columns)
+    kept = look_up(stock, products.where(is_active()), "lot_id", how="left_semi")
+    return kept.select(*stock.columns)
 
 
 def cascade(deleted: DataFrame, stock: DataFrame) -> DataFrame:
     """Every row that goes when these products are deleted: the products and all their lots."""
-    lots = look_up(stock, deleted.select("product_id"), how="left_semi")
+    lots = look_up(stock, deleted.select("product_id"), "lot_id", how="left_semi")
     return stack(
         deleted.selectExpr("'products' AS table_name", "product_id AS row_id", "product_id"),
         lots.selectExpr("'stock' AS table_name", "lot_id AS row_id", "product_id", "quantity"),

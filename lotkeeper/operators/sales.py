@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from lotkeeper.functions.domains import rejection_reason
 from lotkeeper.functions.numbers import or_zero, stock_change
 from lotkeeper.operators.depletion import deplete
-from lotkeeper.operators.keyed import first_per_key, ids_near, look_up
+from lotkeeper.operators.keyed import first_per_key, ids_near
 from lotkeeper.operators.lots import current_lots
 from lotkeeper.operators.ordered import OrderedGroups
+from lotkeeper.operators.skew import look_up
 from lotkeeper.rules import ACTIVE, ADJUSTMENT, SALE
 from lotkeeper.tables import INCOMING_SALES
 
@@ -42,8 +43,7 @@ def screen_sales(incoming: DataFrame, products: DataFrame, sales: DataFrame) ->
     known = products.select("product_id", F.lit(True).alias("known"))
     unknown = F.col("known").isNull()
     return (
-        first_deliveries(incoming, sales)
-        .join(known, "product_id", "left")
+        look_up(first_deliveries(incoming, sales), known, "sale_id", like=incoming)
         .withColumns(
             {
                 "outcome": F.coalesce(
@@ -64,8 +64,8 @@ def cover_sales(sales: DataFrame, stock: DataFrame, time: str = "sold_at") -> Da
     """
     lots = current_lots(stock).select("product_id", "lot_id", F.col("quantity").alias("on_hand"))
     demands = sales.select("sale_id", "product_id", "quantity", F.col(time).alias("applied_at"))
-    order = OrderedGroups(demands, ["product_id"], ["applied_at", "sale_id"])
-    return deplete(look_up(demands, lots), order, F.col("on_hand"), F.lit(1)).select(
+    queues = OrderedGroups(demands, ["product_id"], ["applied_at", "sale_id"])
+    return deplete(queues.look_up(demands, lots), queues, F.col("on_hand"), F.lit(1)).select(
         "sale_id",
         "product_id",
         "lot_id",

@@ -13,6 +13,7 @@ from lotkeeper.jobs.reports import report_weeks
 from lotkeeper.jobs.sales import ingest_sales
 from lotkeeper.operators import alerts, keyed, lots, ordered, reports
 from lotkeeper.operators.catalog import screen
+from lotkeeper.operators.skew import look_up
 from lotkeeper.plans.reports import WEEKLY_SALES_SQL
 from lotkeeper.plans.shared import (
     ACTIVE_TOTALS,
@@ -206,7 +207,9 @@ SELECT product_id, if(active_total <= 0, 'inactivo', 'activo') AS status FROM ac
 
 def join_inner(spark: SparkSession, folder: str) -> DataFrame:
     """Products with their lots."""
-    return _products_with_lots(spark, folder, "inner")
+    products, stock = read_tables(spark, folder, PRODUCTS, STOCK)
+    joined = look_up(stock, products, "lot_id", how="inner")
+    return joined.select("product_id", "name", "lot_id", "quantity")
 
 
 JOIN_INNER_SQL = """
@@ -216,7 +219,9 @@ SELECT product_id, name, lot_id, quantity FROM products JOIN stock USING (produc
 
 def join_left(spark: SparkSession, folder: str) -> DataFrame:
     """Products with their lots, keeping those that have none."""
-    return _products_with_lots(spark, folder, "left")
+    products, stock = read_tables(spark, folder, PRODUCTS, STOCK)
+    unstocked = products.join(stock.select("product_id").distinct(), "product_id", "left_anti")
+    return keyed.stack(join_inner(spark, folder), unstocked.select("product_id", "name"))
 
 
 JOIN_LEFT_SQL = """
@@ -227,7 +232,7 @@ SELECT product_id, name, lot_id, quantity FROM products LEFT JOIN stock USING (p
 def join_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered request with its product's name and price, null if the product is unknown."""
     requests, products = read_tables(spark, folder, SALE_REQUESTS, PRODUCTS)
-    found = requests.join(products, "product_id", "left")
+    found = look_up(requests, products, "request_id")
     return found.select("request_id", "product_id", "quantity", "name", "price")
 
 
@@ -278,7 +283,7 @@ FROM product_sales WHERE sold_at IS NOT NULL GROUP BY week_start
 def alert_message(spark: SparkSession, folder: str) -> DataFrame:
     """The alert that recounting each low lot at its present quantity would raise."""
     products, stock = read_tables(spark, folder, PRODUCTS, STOCK)
-    named = stock.where(is_low()).join(products, "product_id", "left")
+    named = look_up(stock.where(is_low()), products, "lot_id")
     return named.select("lot_id", text.alert_message(F.col("name"), F.col("quantity")).alias("message"))
 
 
@@ -305,7 +310,7 @@ def quantity_delta(spark: SparkSession, folder: str) -> DataFrame:
     requests, stock = read_tables(spark, folder, SALE_REQUESTS, STOCK)
     held = lots.current_lots(stock).selectExpr("product_id", "quantity AS on_hand")
     change = numbers.stock_change(F.col("quantity"))
-    return keyed.look_up(requests, held).select(
+    return look_up(requests, held, "request_id").select(
         "request_id", change.alias("quantity_change"), (F.col("on_hand") + change).alias("remaining")
     )
 
@@ -385,8 +390,3 @@ MONTHS_AGO_SQL = """
 SELECT DISTINCT sold_at::DATE AS run_date, (run_date - INTERVAL 6 MONTHS)::DATE AS cutoff
 FROM product_sales WHERE sold_at IS NOT NULL
 """
-
-
-def _products_with_lots(spark: SparkSession, folder: str, how: str) -> DataFrame:
-    products, stock = read_tables(spark, folder, PRODUCTS, STOCK)
-    return products.join(stock, "product_id", how).select("product_id", "name", "lot_id", "quantity")

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from lotkeeper import Warehouse, build_session
-from lotkeeper.operators.ordered import MIN_SLICE_ROWS
+from lotkeeper.operators.skew import MIN_SLICE_ROWS
 from tests.support.awkward import awkward_shop
 from tests.support.rows import write_export
 

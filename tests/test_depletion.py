@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotkeeper.operators.depletion import RECOUNT, deplete
-from lotkeeper.operators.ordered import MIN_SLICE_ROWS, OrderedGroups
+from lotkeeper.operators.ordered import OrderedGroups
+from lotkeeper.operators.skew import MIN_SLICE_ROWS
 from tests.support.rows import cells
 
 SCHEMA = "id bigint, product_id bigint, opening bigint, attempts int, quantity int"
