@@ -1,5 +1,6 @@
 """Dates, weeks and durations. Times carry no zone, so no result depends on the session's."""
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -17,6 +18,17 @@ def moment(value: date) -> Column:
     return F.lit(value.isoformat()).cast(TIME)
 
 
+def moments(values: Iterable[date]) -> Column:
+    """Any number of ``moment`` literals as an array."""
+    texts = ", ".join(f"'{value.isoformat()}'" for value in values)
+    return F.expr(f"CAST(array({texts}) AS array<{TIME}>)")
+
+
+def days_from(first_day: date, last_day: date) -> list[date]:
+    """Every day from one through another."""
+    return [first_day + timedelta(days) for days in range((last_day - first_day).days + 1)]
+
+
 def day_of(time: str | Column) -> Column:
     """The calendar date of a time."""
     return F.to_date(time)

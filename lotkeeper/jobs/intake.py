@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotkeeper.functions.domains import is_valid
-from lotkeeper.operators.keyed import ids_near
+from lotkeeper.operators.keyed import ids_near, stack
 from lotkeeper.operators.ordered import assign_ids
 from lotkeeper.sources.scratch import materialize
 from lotkeeper.sources.warehouse import Change, Snapshot
@@ -16,10 +16,15 @@ from lotkeeper.tables import JOURNAL, RECEIPTS, Table
 
 def unseen(snapshot: Snapshot, feed: Table, rows: DataFrame) -> DataFrame:
     """The feed rows whose id no job has accepted or refused yet, a replay included."""
-    received = snapshot.read_screened(RECEIPTS[feed]).select(feed.id)
-    replayed = snapshot.read_screened(JOURNAL).where(F.col("feed") == feed.name).select("row_id")
-    seen = ids_near(received.union(replayed), rows, feed.id)
-    return rows.join(seen, feed.id, "left_anti")
+    receipts = filter(snapshot.holds, (RECEIPTS[feed], RECEIPTS[feed].quarantine))
+    journals = filter(snapshot.holds, (JOURNAL, JOURNAL.quarantine))
+    seen = [snapshot.read(table).select(feed.id) for table in receipts] + [
+        snapshot.read(table).where(F.col("feed") == feed.name).selectExpr(f"row_id AS {feed.id}")
+        for table in journals
+    ]
+    if not seen:
+        return rows
+    return rows.join(ids_near(stack(*seen), rows, feed.id), feed.id, "left_anti")
 
 
 def append_numbered(

@@ -5,12 +5,13 @@ range as often as it likes, because each run is logged in the same commit as its
 """
 
 from collections.abc import Sequence
+from concurrent.futures import Future
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotkeeper.functions.calendar import day_of, moment, monday_of
+from lotkeeper.functions.calendar import day_of, days_from, moment, moments, monday_of
 from lotkeeper.functions.numbers import or_zero
 from lotkeeper.jobs.intake import append_numbered
 from lotkeeper.jobs.reports import append_weeks
@@ -51,7 +52,9 @@ def run_due_jobs(warehouse: Warehouse, first_day: date, last_day: date) -> DataF
         with warehouse.change() as change:
             log = []
             if scans := claim_runs(change, "scan", days):
-                log.append(scan_log(store_scan_alerts(change, _scan(change, scans)), scans))
+                alerts = _scan(change, scans)
+                store_scan_alerts(change, alerts)
+                log.append(scan_log(alerts, scans))
             if sundays := claim_runs(change, "weekly", days):
                 log.append(report_due_weeks(change, sales_to_report(change, sundays), sundays))
             if log:
@@ -71,14 +74,13 @@ def run_due_purge(warehouse: Warehouse, day: date) -> None:
             change.read(STOCK).select(F.lit(1).alias("lots_deleted")),
             kept.select(F.lit(-1).alias("lots_deleted")),
         )
-        change.append(JOB_RUNS, _log("purge", [day], effects.withColumn("run_date", F.lit(day))))
+        change.append(JOB_RUNS, run_log("purge", [day], effects.withColumn("run_date", F.lit(day))))
 
 
 def periods(first_day: date, last_day: date) -> list[list[date]]:
     """The days of a range, split after each day that has a cleanup."""
     runs: list[list[date]] = [[]]
-    for offset in range((last_day - first_day).days + 1):
-        day = first_day + timedelta(days=offset)
+    for day in days_from(first_day, last_day):
         runs[-1].append(day)
         if is_due("purge", day):
             runs.append([])
@@ -97,15 +99,15 @@ def claim_runs(change: Change, job: str, days: Sequence[date]) -> list[date]:
     return claimed
 
 
-def store_scan_alerts(change: Change, alerts: DataFrame) -> DataFrame:
-    """Append scan alerts under new ids and return them."""
-    return append_numbered(change, SCAN_ALERTS, alerts, ["alerted_at", "lot_id"]).result()
+def store_scan_alerts(change: Change, alerts: DataFrame) -> Future[DataFrame]:
+    """Append scan alerts under new ids."""
+    return append_numbered(change, SCAN_ALERTS, alerts, ["alerted_at", "lot_id"])
 
 
 def scan_log(alerts: DataFrame, days: Sequence[date]) -> DataFrame:
     """The log rows of the scans that raised these alerts."""
     effects = alerts.select(day_of("alerted_at").alias("run_date"), F.lit(1).alias("rows_added"))
-    return _log("scan", days, effects)
+    return run_log("scan", days, effects)
 
 
 def sales_to_report(change: Change, sundays: Sequence[date]) -> DataFrame:
@@ -118,16 +120,12 @@ def report_due_weeks(change: Change, sales: DataFrame, sundays: Sequence[date])
     run_date = F.date_add("week_start", REPORT_DELAY.days)
     added = append_weeks(change, weekly_totals(sales).where(run_date.isin(*sundays)))
     effects = added.select(run_date.alias("run_date"), F.lit(1).alias("rows_added"), "revenue")
-    return _log("weekly", sundays, effects)
+    return run_log("weekly", sundays, effects)
 
 
-def _scan(change: Change, times: Sequence[date], threshold: int = LOW_STOCK) -> DataFrame:
-    return scan_alerts(change.read(PRODUCTS), change.read(STOCK), times, threshold)
-
-
-def _log(job: str, days: Sequence[date], effects: DataFrame) -> DataFrame:
+def run_log(job: str, days: Sequence[date], effects: DataFrame) -> DataFrame:
     """One log row per day, with that day's effects summed; a run without any still gets its row."""
-    runs = effects.sparkSession.range(1).select(F.explode(F.lit(list(days))).alias("run_date"))
+    runs = effects.sparkSession.tvf.explode(moments(days)).toDF("run_date")
     counts = ("rows_added", "products_deleted", "lots_deleted")
     return (
         stack(conform(runs, JOB_RUNS.columns), effects)
@@ -138,3 +136,7 @@ def _log(job: str, days: Sequence[date], effects: DataFrame) -> DataFrame:
             F.sum("revenue").alias("revenue"),
         )
     )
+
+
+def _scan(change: Change, times: Sequence[date], threshold: int = LOW_STOCK) -> DataFrame:
+    return scan_alerts(change.read(PRODUCTS), change.read(STOCK), times, threshold)

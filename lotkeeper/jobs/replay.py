@@ -7,109 +7,101 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotkeeper import tables
-from lotkeeper.functions.calendar import day_of, during, week_start
+from lotkeeper.functions.calendar import day_of, days_from, week_start
 from lotkeeper.jobs import periodic
 from lotkeeper.jobs.intake import append_numbered, unseen
 from lotkeeper.jobs.stock import append_alerts
-from lotkeeper.operators.journal import ORDER, build_journal, comes_from
 from lotkeeper.operators.keyed import stack
 from lotkeeper.operators.ordered import assign_ids
-from lotkeeper.operators.replay import replay
 from lotkeeper.operators.requests import is_accepted
 from lotkeeper.operators.sales import ledger_entry
+from lotkeeper.replay.cleanups import apply_cleanups
+from lotkeeper.replay.journal import ORDER, build_journal, comes_from
+from lotkeeper.replay.timelines import play
 from lotkeeper.sources.scratch import materialize
 from lotkeeper.sources.warehouse import Change, Warehouse
-from lotkeeper.tables import JOURNAL, PRODUCTS, SALES, STOCK, Table
+from lotkeeper.tables import MOVEMENTS, PRODUCTS, SALES, SCAN_ALERTS, STOCK, Table
 
 
 def replay_feeds(
     warehouse: Warehouse, feeds: Mapping[Table, DataFrame], first_day: date, last_day: date
 ) -> None:
-    """Apply every feed row in one order of arrival, with the recurring jobs of a date range.
+    """Apply every new feed row in one order of arrival, with the recurring jobs of a date range.
 
     The result is that of having applied each change as it came: requests are priced and alerts
     worded by the catalogue of their moment, scans see the stock of their midnight, and a weekly
     report lacks the sales that arrived after it. Rows from before or after the range apply too,
     before its first and after its last run.
 
-    There is one commit per stretch between cleanups. Calling this again for the same range does
-    only what is unfinished; a further backlog needs a range of its own.
+    It is all one commit. Rows that any job has dealt with and finished runs are skipped.
     """
-    run = f"replay {first_day} {last_day}"
-    journal = _journal(warehouse, feeds, run)
-    start = None
-    for days, end in _stretches(first_day, last_day):
-        rows = journal.where(during("at", start, end))
-        mark = f"{run} until {end}"
-        if warehouse.snapshot().mark(mark) is None and not rows.isEmpty():
-            with warehouse.change() as change:
-                _apply_stretch(change, rows, days)
-                change.set_mark(mark)
-        if days:
-            periodic.run_due_jobs(warehouse, days[0], days[-1])
-        start = end
-
-
-def _stretches(first_day: date, last_day: date) -> list[tuple[list[date], date | None]]:
-    """The days of each stretch, and the cleanup day at whose start it ends; the last is open."""
-    stretches = [(days, days[-1]) for days in periodic.periods(first_day, last_day)]
-    ends_with_cleanup = not stretches or periodic.is_due("purge", last_day)
-    return [*stretches, ([], None)] if ends_with_cleanup else [*stretches[:-1], (stretches[-1][0], None)]
-
-
-def _journal(warehouse: Warehouse, feeds: Mapping[Table, DataFrame], run: str) -> DataFrame:
-    """The valid journal rows of this run, written and given their ids on its first attempt."""
     with warehouse.change() as change:
-        if change.before.mark(run) is None:
-            fresh = {feed: unseen(change.before, feed, rows) for feed, rows in feeds.items()}
-            entries = build_journal(
-                fresh, change.read(SALES), change.highest_id(PRODUCTS), change.highest_id(STOCK)
-            )
-            valid = change.append(JOURNAL, entries, screened=True).result()
-            is_new = comes_from(tables.PRODUCT_IMPORTS, tables.PRODUCT_REQUESTS)
-            # Requests are numbered above all direct sales, even those that arrive after them.
-            highest = valid.agg(
-                F.max(F.when(is_new, F.col("product_id"))),
-                F.max(F.when(is_new, F.col("lot_id"))),
-                F.max(F.when(comes_from(tables.INCOMING_SALES), F.col("row_id"))),
-            ).first()
-            for table, highest_id in zip((PRODUCTS, STOCK, SALES), highest):
-                change.reserve_ids(table, highest_id)
-            change.set_mark(run, change.before.version)
-    version = warehouse.snapshot().mark(run)
-    written = warehouse.snapshot(version + 1)
-    return written.read_parts(JOURNAL.stored_columns, written.manifest.appended[JOURNAL.name])
-
+        scan_days, sundays, cleanup_days = (
+            periodic.claim_runs(change, job, days_from(first_day, last_day))
+            for job in ("scan", "weekly", "purge")
+        )
+        journal = _write_journal(change, feeds)
+        played = play(journal, change.read(PRODUCTS), change.read(STOCK), scan_days, cleanup_days)
+        history = [change.read(table).select("product_id") for table in (SALES, MOVEMENTS, SCAN_ALERTS)]
+        effects = apply_cleanups(played, stack(*history), cleanup_days)
+
+        outcomes = change.append(tables.REPLAY_OUTCOMES, effects.demands)
+        scan_alerts = periodic.store_scan_alerts(change, effects.scan_alerts)
+        change.upsert(PRODUCTS, effects.products, removed="deleted_at IS NOT NULL")
+        change.upsert(STOCK, effects.stock, removed="cleared_at IS NOT NULL")
+        change.append(tables.LOT_CHANGES, effects.lot_changes)
+        append_alerts(change, effects.update_alerts)
+        sales = _record_sales(change, outcomes.result().where(is_accepted()))
+
+        log = [
+            periodic.scan_log(scan_alerts.result(), scan_days),
+            _log_cleanups(change, effects.fates, cleanup_days),
+        ]
+        if sundays:
+            in_time = day_of("at") < F.date_add(week_start("sold_at"), periodic.REPORT_DELAY.days)
+            known = stack(periodic.sales_to_report(change, sundays), sales.where(in_time))
+            log.append(periodic.report_due_weeks(change, known, sundays))
+        change.append(tables.JOB_RUNS, stack(*log))
 
-def _apply_stretch(change: Change, rows: DataFrame, days: Sequence[date]) -> None:
-    scan_days = periodic.claim_runs(change, "scan", days)
-    played = replay(rows, change.read(PRODUCTS), change.read(STOCK), scan_days)
-    change.upsert(PRODUCTS, played.products)
-    change.upsert(STOCK, played.stock)
-    change.append(tables.LOT_CHANGES, played.lot_changes)
-    change.append(tables.REPLAY_OUTCOMES, played.demands)
-    append_alerts(change, played.update_alerts)
-    sales = _record_sales(change, played.demands.where(is_accepted()))
 
-    log = []
-    if scan_days:
-        alerts = periodic.store_scan_alerts(change, played.scan_alerts)
-        log.append(periodic.scan_log(alerts, scan_days))
-    if sundays := periodic.claim_runs(change, "weekly", days):
-        reported_at = F.date_add(week_start("sold_at"), periodic.REPORT_DELAY.days)
-        known = stack(periodic.sales_to_report(change, sundays), sales.where(day_of("at") < reported_at))
-        log.append(periodic.report_due_weeks(change, known, sundays))
-    if log:
-        change.append(tables.JOB_RUNS, stack(*log))
+def _write_journal(change: Change, feeds: Mapping[Table, DataFrame]) -> DataFrame:
+    """Write the new feed rows, quarantining invalid ones, and return the valid ones."""
+    fresh = {feed: unseen(change.before, feed, rows) for feed, rows in feeds.items()}
+    entries = build_journal(
+        fresh, change.read(SALES), change.highest_id(PRODUCTS), change.highest_id(STOCK)
+    )
+    journal = change.append(tables.JOURNAL, entries, screened=True).result()
+    is_new = comes_from(tables.PRODUCT_IMPORTS, tables.PRODUCT_REQUESTS)
+    # Requests are numbered above all direct sales, even those that arrive after them.
+    highest = journal.agg(
+        F.max(F.when(is_new, F.col("product_id"))),
+        F.max(F.when(is_new, F.col("lot_id"))),
+        F.max(F.when(comes_from(tables.INCOMING_SALES), F.col("row_id"))),
+    ).first()
+    for table, highest_id in zip((PRODUCTS, STOCK, SALES), highest):
+        change.reserve_ids(table, highest_id)
+    return journal
 
 
 def _record_sales(change: Change, accepted: DataFrame) -> DataFrame:
     """Append the sales and a movement for each; direct sales keep their ids and times."""
-    direct = accepted.where(comes_from(tables.INCOMING_SALES)).withColumn("sale_id", F.col("row_id"))
-    asked = accepted.where(comes_from(tables.SALE_REQUESTS)).withColumn("request_id", F.col("row_id"))
+    direct = accepted.where(comes_from(tables.INCOMING_SALES)).selectExpr("*", "row_id AS sale_id")
+    asked = accepted.where(comes_from(tables.SALE_REQUESTS)).selectExpr("*", "row_id AS request_id")
     numbered = assign_ids(asked, "sale_id", ORDER, change.highest_id(SALES))
     sales = materialize(stack(direct, numbered).withColumnRenamed("stated_at", "sold_at"))
     change.append(SALES, sales)
     entries = sales.withColumns(ledger_entry(F.col("covered")) | {"moved_at": F.col("at")})
-    append_numbered(change, tables.MOVEMENTS, entries, ORDER)
+    append_numbered(change, MOVEMENTS, entries, ORDER)
     return sales
+
+
+def _log_cleanups(change: Change, fates: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Append what the cleanups removed of each product, and return the log rows of those runs."""
+    removals = stack(
+        fates.where("lot_count > 0").selectExpr(
+            "date(cleared_at) AS run_date", "product_id", "lot_count AS lots_deleted"
+        ),
+        fates.selectExpr("date(deleted_at) AS run_date", "product_id", "1 AS products_deleted"),
+    ).where("run_date IS NOT NULL")
+    change.append(tables.REPLAY_REMOVALS, removals.fillna(0))
+    return periodic.run_log("purge", days, removals)

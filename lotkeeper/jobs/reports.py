@@ -64,7 +64,8 @@ def append_weeks(change: Change, weeks: DataFrame, mode: Mode = Mode.INTENDED) -
     """Append those of the weeks that are not reported yet, under new ids, and return them."""
     table = WEEKLY_TABLES[mode]
     missing = materialize(weeks.join(change.read(table), "week_start", "left_anti"))
-    return append_numbered(change, table, missing, ["week_start"]).result()
+    append_numbered(change, table, missing, ["week_start"])
+    return missing
 
 
 def refresh_product_totals(warehouse: Warehouse) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotkeeper.functions.availability import is_active, is_low
-from lotkeeper.functions.calendar import moment, seconds_between
+from lotkeeper.functions.calendar import moment, moments, seconds_between
 from lotkeeper.functions.numbers import whole_quotient
 from lotkeeper.functions.text import alert_message
 from lotkeeper.operators.skew import look_up
@@ -49,7 +49,7 @@ def scan_alerts(
         "lot_id",
         "product_id",
         alert_message(F.col("name"), F.col("quantity")).alias("message"),
-        F.explode(F.array(*map(moment, times))).alias("alerted_at"),
+        F.explode(moments(times)).alias("alerted_at"),
     )
 
 

@@ -25,8 +25,8 @@ def valid_edits(edits: DataFrame) -> DataFrame:
     return valid.withColumn("price", F.col("price").try_cast(MONEY)).drop("reason")
 
 
-def edited_products(products: DataFrame, edits: DataFrame) -> DataFrame:
-    """The catalogue rows that distinct, valid edits name, as they are afterwards.
+def edited_products(products: DataFrame, edits: DataFrame, how: str = "inner") -> DataFrame:
+    """The products that distinct, valid edits name (all with ``how="left"``), after ``new_edits``.
 
     A product's latest edit overwrites all four fields, with nulls too. Each product remembers the
     time and id of that edit, so an older one that arrives later is counted but changes nothing.
@@ -44,9 +44,9 @@ def edited_products(products: DataFrame, edits: DataFrame) -> DataFrame:
         for name, source in sources.items()
     }
     return (
-        products.join(latest, "product_id")
+        products.join(latest, "product_id", how)
         .withColumns(overwritten | {"edits_applied": or_zero("edits_applied") + F.col("new_edits")})
-        .select(*products.columns)
+        .drop("turn", "edit")
     )
 
 

@@ -92,14 +92,12 @@ def stock_after(stock: DataFrame, changes: DataFrame, order: Sequence[str] = BY_
         F.max("stamped_at").alias("stamped_at"),
         F.count("*").alias("change_count"),
     )
-    return stock.join(closing, "lot_id", "left").select(
-        "lot_id",
-        "product_id",
-        F.coalesce("closing", "quantity").alias("quantity"),
-        F.greatest("updated_at", "stamped_at").alias("updated_at"),
-        "status",
-        or_zero("change_count").alias("change_count"),
-    )
+    after = {
+        "quantity": F.coalesce("closing", "quantity"),
+        "updated_at": F.greatest("updated_at", "stamped_at"),
+        "change_count": or_zero("change_count"),
+    }
+    return stock.join(closing, "lot_id", "left").withColumns(after).drop("closing", "stamped_at")
 
 
 def closing_totals(changed_stock: DataFrame) -> DataFrame:

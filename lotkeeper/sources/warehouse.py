@@ -50,6 +50,7 @@ class Manifest:
         patches: Folders of rows that replace or remove those with the same key.
         appended: The parts that this very version appended, for readers that follow a table.
         highest_ids: The highest id a table ever held, so that history is scanned for it only once.
+        uncounted: The parts appended since that id was last brought up to date.
         marks: How far each recurring job has come, by a name of the job's choosing.
     """
 
@@ -59,6 +60,7 @@ class Manifest:
     patches: dict[str, list[str]] = field(default_factory=dict)
     appended: dict[str, list[str]] = field(default_factory=dict)
     highest_ids: dict[str, int] = field(default_factory=dict)
+    uncounted: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
 
 
@@ -130,6 +132,11 @@ class Snapshot:
         """The progress that a job last recorded under this name, if any."""
         return self.manifest.marks.get(name)
 
+    def holds(self, table: Table) -> bool:
+        """Whether the snapshot has any files of a table."""
+        listings = self.manifest.exports, self.manifest.parts, self.manifest.patches
+        return any(listing.get(table.name) for listing in listings)
+
     def read(self, table: Table) -> DataFrame:
         """A table's rows; empty if nothing has written it."""
         return self._assemble(table, self.manifest.parts.get(table.name, []))
@@ -164,10 +171,13 @@ class Snapshot:
 
     def _assemble(self, table: Table, parts: list[str]) -> DataFrame:
         columns = table.stored_columns
-        rows = self.read_parts(columns, parts)
         if export := self.manifest.exports.get(table.name):
             exported = self.warehouse.spark.read.schema(ddl(table.columns)).parquet(export)
-            rows = conform(exported, columns).unionByName(rows)
+            rows = conform(exported, columns)
+            if parts:
+                rows = rows.unionByName(self.read_parts(columns, parts))
+        else:
+            rows = self.read_parts(columns, parts)
         if patches := self.manifest.patches.get(table.name):
             patch = self.read_parts(columns | _PATCH_COLUMNS, patches)
             if len(patches) > 1:
@@ -201,14 +211,14 @@ class Change:
         Args:
             screened: Send rows with a ``reason`` to the table's quarantine, in the same pass.
         """
-        return self._start(table, lambda: self._add(table, rows, screened, announce=True))
+        return self._start(table, lambda: self._add(table, rows, screened, is_append=True))
 
     def replace(self, table: Table, rows: DataFrame, screened: bool = False) -> Future[DataFrame]:
         """Give a table new content; if ``screened``, its quarantine too."""
         for name in [table.name, table.quarantine.name] if screened else [table.name]:
             for listing in (self._next.exports, self._next.parts, self._next.patches):
                 listing.pop(name, None)
-        return self._start(table, lambda: self._add(table, rows, screened, announce=False))
+        return self._start(table, lambda: self._add(table, rows, screened, is_append=False))
 
     def upsert(self, table: Table, rows: DataFrame, removed: str = "false") -> None:
         """Insert or overwrite whole rows by key, writing only those rows.
@@ -229,10 +239,14 @@ class Change:
         self._start(table, lambda: patch.write.parquet(self._folder.path(part)))
 
     def highest_id(self, table: Table) -> int:
-        """The id after which new ones start; 0 for a table that never had a row."""
-        if table.name not in self._next.highest_ids:
-            self._next.highest_ids[table.name] = _highest(self.read(table), table) or 0
-        return self._next.highest_ids[table.name]
+        """The id after which new ones start, 0 if there never was one. Ask before appending."""
+        highest = self._next.highest_ids
+        if table.name not in highest:
+            highest[table.name] = _highest(self.read(table), table) or 0
+        if parts := self._next.uncounted.pop(table.name, None):
+            appended = self.before.read_parts(table.stored_columns, parts)
+            self.reserve_ids(table, _highest(appended, table))
+        return highest[table.name]
 
     def retire_ids(self, table: Table) -> None:
         """Note the ids in use before rows are deleted, so that none is ever given out again."""
@@ -262,7 +276,7 @@ class Change:
         self._writes[table.name] = self._pool.submit(in_job_group(write))
         return self._writes[table.name]
 
-    def _add(self, table: Table, rows: DataFrame, screened: bool, announce: bool) -> DataFrame:
+    def _add(self, table: Table, rows: DataFrame, screened: bool, is_append: bool) -> DataFrame:
         part = self._new_part(table)
         _write_part(rows, table, screened, self._folder.path(part))
         if screened:
@@ -270,12 +284,11 @@ class Change:
             self._next.parts.setdefault(table.quarantine.name, []).extend(refused)
         parts = self._leaves(f"{part}/verdict=valid" if screened else part, table)
         self._next.parts.setdefault(table.name, []).extend(parts)
-        if announce:
+        if is_append:
             self._next.appended[table.name] = parts
-        written = self.before.read_parts(table.stored_columns, parts)
-        if table.name in self._next.highest_ids:
-            self.reserve_ids(table, _highest(written, table))
-        return written
+            if table.name in self._next.highest_ids:
+                self._next.uncounted.setdefault(table.name, []).extend(parts)
+        return self.before.read_parts(table.stored_columns, parts)
 
     def _new_part(self, table: Table) -> str:
         return f"{table.name}/{self._next.version:010d}-{uuid4().hex[:12]}"

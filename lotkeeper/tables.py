@@ -244,18 +244,22 @@ JOURNAL = Table(
         f"quantity int, total {MONEY}, payment_method string, name string, description string, "
         f"price decimal(12,2), status string, stated_at {TIME}"
     ),
-    time="at",
-    by_month=True,
     key_size=2,
 )
 REPLAY_OUTCOMES = Table(
     "replay_outcomes",
     _columns(
-        f"feed string, row_id bigint, at {TIME}, product_id bigint, outcome string, "
+        f"feed string, row_id bigint, at {TIME}, turn int, product_id bigint, quantity int, "
+        f"total {MONEY}, payment_method string, stated_at {TIME}, outcome string, "
         "covered boolean, reason string"
     ),
     key_size=2,
 )
+REPLAY_REMOVALS = Table(
+    "replay_removals",
+    _columns("run_date date, product_id bigint, products_deleted bigint, lots_deleted bigint"),
+    key_size=3,
+)
 
 # Reports.
 

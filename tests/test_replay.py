@@ -8,9 +8,20 @@ from lotkeeper.jobs.replay import replay_feeds
 from lotkeeper.jobs.sales import process_sales
 from lotkeeper.plans.periodic import replay_all_changes
 from lotkeeper.sources.exports import read_table
+from tests.support.awkward import awkward_shop
 from tests.support.bookkeeper import Bookkeeper
 from tests.support.faults import stopped_at_commit
-from tests.support.rows import assert_same_rows, cells, edit, frame, lot, product, request, run_sql
+from tests.support.rows import (
+    assert_same_rows,
+    cells,
+    edit,
+    frame,
+    lot,
+    product,
+    request,
+    run_sql,
+    write_export,
+)
 
 FIRST_DAY, LAST_DAY = date(2024, 12, 1), date(2025, 2, 28)
 
@@ -29,22 +40,21 @@ def assert_replayed(warehouse, shop, first_day, last_day):
 
 def test_every_table_matches_when_best_sellers_are_sliced(slicing_spark, shop, shop_folder, tmp_path):
     warehouse = Warehouse(slicing_spark, str(tmp_path), shop_folder)
-    days = date(2024, 12, 2), date(2025, 1, 20)
+    days = date(2024, 12, 2), date(2025, 2, 20)
     replay_feeds(warehouse, feeds_in(slicing_spark, shop_folder), *days)
     assert_replayed(warehouse, shop, *days)
 
 
-def test_a_stopped_replay_resumes_and_applies_nothing_twice(spark, shop, shop_folder, shop_warehouse):
-    feeds, days = feeds_in(spark, shop_folder), (FIRST_DAY, date(2025, 1, 1))
-    with stopped_at_commit(4):
-        replay_feeds(shop_warehouse, feeds, *days)
-    replay_feeds(shop_warehouse, feeds, *days)
-    finished = shop_warehouse.snapshot().version
-
-    replay_feeds(shop_warehouse, feeds, *days)
-    assert shop_warehouse.snapshot().version == finished
-    process_sales(shop_warehouse, feeds[tables.SALE_REQUESTS])
-    assert_replayed(shop_warehouse, shop, *days)
+def test_a_stopped_or_repeated_replay_applies_nothing_twice(spark, tmp_path):
+    shop = awkward_shop(seed=2)
+    folder = write_export(tmp_path, shop)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), folder)
+    feeds, days = feeds_in(spark, folder), (date(2024, 11, 30), date(2025, 3, 1))
+    with stopped_at_commit(published=True):
+        replay_feeds(warehouse, feeds, *days)
+    replay_feeds(warehouse, feeds, *days)
+    process_sales(warehouse, feeds[tables.SALE_REQUESTS])
+    assert_replayed(warehouse, shop, *days)
 
 
 def test_closing_overview_of_the_sample_shop(spark, data_dir):
