@@ -1,9 +1,11 @@
 """Making sense of past low-stock alerts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotkeeper.functions.calendar import day_of, seconds_between
+from lotkeeper.functions.calendar import day_of, during, seconds_between
 from lotkeeper.functions.numbers import or_zero
 from lotkeeper.operators.keyed import stack
 from lotkeeper.operators.ordered import OrderedGroups, last_known, running_sum
@@ -57,7 +59,8 @@ def restock_waits(alerts: DataFrame, movements: DataFrame, sales: DataFrame) ->
             "product_id", "sold_at AS at", f"{_SALE} AS kind", "sale_id AS row_id", "quantity"
         ),
     )
-    events = stack(raised, traded.where(F.col("at") >= raised.agg(F.min("at")).scalar()))
+    first_alert_at = raised.agg(F.min("at")).first()[0]
+    events = stack(raised, traded.where(during("at", first_alert_at or date.max)))
     timelines = OrderedGroups(events, ["product_id"], ["at", "kind", "row_id"])
     summed = timelines.scan(events, sold_later=running_sum(F.col("quantity"), backwards=True))
     restock = F.when(F.col("kind") == _RESTOCK, F.struct("row_id", "at", "sold_later"))

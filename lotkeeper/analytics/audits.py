@@ -1,32 +1,59 @@
 """Recorded sales that look wrong. Writers supply their own totals, and nothing checks them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotkeeper.functions.calendar import seconds_between
-from lotkeeper.functions.numbers import cents_per_unit, from_cents, sum_where
-from lotkeeper.operators.ordered import OrderedGroups, neighbour, running_sum
+from lotkeeper.functions.calendar import day_of, moment, seconds_between
+from lotkeeper.functions.numbers import (
+    cents_per_unit,
+    from_cents,
+    sum_where,
+    to_cents,
+    whole_quotient,
+)
+from lotkeeper.operators.ordered import OrderedGroups, last_known, neighbour, running_sum
 from lotkeeper.operators.skew import look_up
 from lotkeeper.sources.scratch import materialize
 from lotkeeper.tables import MONEY_WIDE
 
+_PERIOD_IN_GAPS = 60
+
 
 def double_entries(sales: DataFrame, within_seconds: int = 60) -> DataFrame:
-    """Sales that follow one with the same product, quantity, total and payment method closely."""
-    dated = sales.where(F.col("sold_at").isNotNull())
+    """Sales that follow one with the same product, quantity, total and payment method closely.
+
+    Only sales close in time matter to each other, so they are compared within short periods. A sale
+    at the very end of one is shown to the next period too, merely as a predecessor.
+    """
+    group = ["period", "product_id", "quantity", "total", "payment_method"]
+    elapsed = seconds_between(moment(date.min), F.col("sold_at"))
+    length = F.lit(_PERIOD_IN_GAPS * max(within_seconds, 1))
+    own, reached = (whole_quotient(elapsed + ahead, length) for ahead in (0, within_seconds))
+
+    def fingerprinted(rows: DataFrame) -> DataFrame:
+        # Spark sorts far faster when the first key seldom ties.
+        return rows.withColumn("fingerprint", F.xxhash64(*group))
+
     alike = OrderedGroups(
-        sales, ["product_id", "quantity", "total", "payment_method"], ["sold_at", "sale_id"]
+        fingerprinted(sales.withColumn("period", own)),
+        ["fingerprint", *group],
+        ["sold_at", "sale_id"],
     )
-    earlier_at = F.col("earlier.sold_at")
+    periods = F.posexplode(F.sequence(own, reached)).alias("periods_back", "period")
+    placed = fingerprinted(sales.select("*", periods))
+    gap = seconds_between(F.col("earlier.sold_at"), F.col("sold_at"))
     return (
-        alike.scan(dated, earlier=neighbour("sale_id", "sold_at"))
-        .where(F.col("sold_at") - earlier_at <= F.expr(f"INTERVAL {within_seconds} SECONDS"))
+        alike.scan(placed, earlier=neighbour("sale_id", "sold_at"))
+        .where("periods_back = 0")
+        .where(f"sold_at - earlier.sold_at <= INTERVAL {within_seconds} SECONDS")
         .select(
             "sale_id",
             F.col("earlier.sale_id").alias("previous_sale_id"),
             "product_id",
             "total",
-            seconds_between(earlier_at, F.col("sold_at")).cast("int").alias("gap_seconds"),
+            gap.cast("int").alias("gap_seconds"),
         )
     )
 
@@ -59,9 +86,8 @@ def unusual_prices(sales: DataFrame, factor: int = 3, min_sales: int = 5) -> Dat
 
     The median comes from a count per distinct price, so the sales themselves are never sorted.
     """
-    priced = sales.where("quantity > 0").select(
-        "sale_id", "product_id", cents_per_unit(F.col("total"), F.col("quantity")).alias("cents")
-    )
+    unit_price = cents_per_unit(to_cents(F.col("total")), F.col("quantity"))
+    priced = sales.where("quantity > 0").select("sale_id", "product_id", unit_price.alias("cents"))
     histogram = materialize(priced.groupBy("product_id", "cents").count())
     prices = OrderedGroups(histogram, ["product_id"], ["cents"])
     counted = prices.scan(
@@ -87,3 +113,30 @@ def unusual_prices(sales: DataFrame, factor: int = 3, min_sales: int = 5) -> Dat
         from_cents(cents).alias("unit_price"),
         from_cents(median).alias("median_price"),
     )
+
+
+def matched_returns(sales: DataFrame) -> DataFrame:
+    """Each dated return with the sale that it most likely reverses, null if there is none.
+
+    That is the product's latest sale up to then with the opposite quantity and total. A return
+    without one refunds something that was never charged in that form.
+    """
+    trades = sales.where("sold_at IS NOT NULL AND quantity != 0").selectExpr(
+        "*",
+        "quantity < 0 AS is_return",
+        "abs(CAST(quantity AS bigint)) AS units",
+        "IF(quantity < 0, -total, total) AS amount",
+    )
+    alike = OrderedGroups(
+        trades, ["product_id", "units", "amount"], ["sold_at", "is_return", "sale_id"]
+    )
+    original = F.when(~F.col("is_return"), F.struct("sale_id", "sold_at"))
+    returns = alike.scan(trades, original=last_known(original)).where("is_return")
+    return returns.select(
+        "sale_id",
+        "product_id",
+        "units",
+        F.col("amount").alias("refund"),
+        F.col("original.sale_id").alias("original_sale_id"),
+        F.datediff(day_of("sold_at"), day_of("original.sold_at")).alias("days_kept"),
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotkeeper.functions.calendar import day_of, during, monday_of, week_start
-from lotkeeper.functions.numbers import cents_per_unit
+from lotkeeper.functions.numbers import cents_per_unit, to_cents
 from lotkeeper.operators.skew import look_up
 
 _FIT_TOLERANCE = 1e-14
@@ -38,7 +38,7 @@ def seasonal_indices(sales: DataFrame) -> DataFrame:
     reduces any number of them to twelve rows per span length, on which the indices are fitted.
     """
     month = F.year(day_of("sold_at")) * 12 + F.month(day_of("sold_at")) - 1
-    units = [f"units_{number}" for number in range(12)]
+    units = {f"units_{n}": F.expr(f"sum(IF(month % 12 = {n}, quantity, 0))") for n in range(12)}
     pools = (
         demand_of(sales)
         .withColumn("month", month)
@@ -46,13 +46,14 @@ def seasonal_indices(sales: DataFrame) -> DataFrame:
         .agg(
             (F.min("month") % 12).alias("start"),
             (F.max("month") - F.min("month") + 1).alias("length"),
-            *(F.expr(f"sum(IF(month % 12 = {n}, quantity, 0)) AS {name}") for n, name in enumerate(units)),
+            *(sold.alias(name) for name, sold in units.items()),
         )
         .groupBy("start", "length")
         .agg(F.count("*").alias("products"), *(F.sum(name).alias(name) for name in units))
         .collect()
     )
-    start, length, products, sold = np.hsplit(np.array(sorted(pools), np.int64).reshape(-1, 15), [1, 2, 3])
+    pooled = np.array(sorted(pools), np.int64).reshape(-1, 3 + len(units))
+    start, length, products, sold = np.hsplit(pooled, [1, 2, 3])
     cells = length // 12 + ((np.arange(12) - start) % 12 < length % 12)
     (months,) = sold.sum(axis=0).nonzero()
     cells, sold = cells[:, months], sold[:, months]
@@ -126,13 +127,16 @@ def price_elasticity(
         return F.when(F.abs(value) < _NEGLIGIBLE, 0.0).otherwise(value)
 
     varied = F.max("cents") * 100 >= F.min("cents") * (100 + min_spread_percent)
+    prices = products.select("product_id", to_cents(F.col("price")).alias("price"))
+    amounts = {"paid": to_cents(F.col("total")), "listed": F.try_multiply("price", "quantity")}
     return (
-        look_up(demand_of(sales), products.select("product_id", "price"), "sale_id", like=sales)
-        .where("total > 0 AND total * 2 >= price * quantity AND total <= price * quantity * 2")
+        look_up(demand_of(sales), prices, "sale_id", like=sales)
+        .withColumns(amounts)
+        .where("paid > 0 AND paid * 2 >= listed AND (paid + 1) DIV 2 <= listed")
         .groupBy("product_id", week_start("sold_at"))
         .agg(
             F.sum("quantity").alias("units"),
-            cents_per_unit(F.sum("total"), F.sum("quantity")).alias("cents"),
+            cents_per_unit(F.sum("paid"), F.sum("quantity")).alias("cents"),
         )
         .groupBy("product_id")
         .agg(

@@ -56,7 +56,7 @@ def _example(cutoff: date, months_back: int, months: int) -> Column:
         F.log1p(recent),
         F.log1p(sales_between(2 * months, months)),
         idle,
-        # The sales that the idle time should have brought: a long silence says more of a busy product.
+        # The sales that the idle time should have brought: silence says more of a busy product.
         F.log1p(idle * recent),
     ]
     return F.struct(

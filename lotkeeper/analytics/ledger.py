@@ -44,7 +44,7 @@ def reconciliation(sales: DataFrame, movements: DataFrame) -> DataFrame:
     sold = sales.where(F.col("sold_at") >= ledger_began).select(
         "product_id", day_of("sold_at").alias("ledger_date"), "quantity"
     )
-    logged = movements.where((F.col("movement_type") == SALE) & F.col("moved_at").isNotNull()).select(
+    logged = movements.where((F.col("movement_type") == SALE) & F.isnotnull("moved_at")).select(
         "product_id", day_of("moved_at").alias("ledger_date"), "quantity_change"
     )
     return (

@@ -67,4 +67,5 @@ def _slip_links(names: DataFrame) -> DataFrame:
     patterns = slots.selectExpr(
         "node", "left(key, slot DIV 2) AS head", "substr(key, (slot + 1) DIV 2 + 1) AS tail"
     ).selectExpr("node", "xxhash64(1, head, tail) AS high", "xxhash64(2, tail, head) AS low")
-    return patterns.select("node", F.min("node").over(Window.partitionBy("high", "low")).alias("first"))
+    first = F.min("node").over(Window.partitionBy("high", "low"))
+    return patterns.select("node", first.alias("first"))

@@ -1,46 +1,64 @@
 """Sales broken down, ranked and followed over time."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotkeeper.functions.calendar import day_of, month_start, week_start
-from lotkeeper.functions.numbers import or_zero, sum_where
+from lotkeeper.functions.calendar import day_of, month_label, month_start, week_start
+from lotkeeper.functions.numbers import from_cents, id_block, id_mask, or_zero, sum_cents
 from lotkeeper.operators.keyed import stack
 from lotkeeper.operators.ordered import OrderedGroups, running_sum
 from lotkeeper.operators.reports import product_totals, sales_figures
 from lotkeeper.sources.scratch import materialize
 from lotkeeper.tables import MONEY_SUM, MONEY_WIDE
 
-# A cube's groupings over month and payment method, by grouping id.
-_GRAINS = ["month_payment", "month", "payment", "total"]
+# The columns that each grain of the rollup keeps, in the order of Spark's grouping ids.
+_GRAINS = {
+    "month_payment": ["month", "payment_method"],
+    "month": ["month"],
+    "payment": ["payment_method"],
+    "total": [],
+}
 
 
 def rollup(sales: DataFrame) -> DataFrame:
     """Sales by month and payment method, with subtotals, a grand total and exact product counts.
 
-    Sales are summed per product first, so the cube multiplies those sums and not the sales.
+    Sales are first summed per block of product ids, so the subtotals multiply only those sums.
     """
-    returned = sum_where(F.col("quantity") < 0, -F.col("quantity").cast("bigint"))
-    label = F.coalesce(F.date_format("month", "yyyy-MM"), F.lit("undated"))
-
-    def or_all(column: str) -> Column:
-        return F.coalesce(column, F.lit("all")).alias(column)
-
-    figures = (
-        sales.groupBy(month_start("sold_at").alias("month"), "payment_method", "product_id")
-        .agg(*sales_figures(), returned.alias("returned_units"))
-        .withColumn("sale_month", label)
-        .cube("sale_month", "payment_method")
+    sums = [F.sum(name).alias(name) for name in ("sales", "units", "cents", "returned")]
+    blocks = (
+        sales.groupBy(
+            month_start("sold_at").alias("month"),
+            "payment_method",
+            id_block("product_id").alias("block"),
+        )
         .agg(
-            F.lit(_GRAINS)[F.grouping_id()].alias("grain"),
-            F.sum("sale_count").alias("sale_count"),
-            F.sum("units_sold").alias("units_sold"),
-            F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
-            F.sum("returned_units").alias("returned_units"),
-            F.count_distinct("product_id").alias("product_count"),
+            F.count("*").alias("sales"),
+            F.sum("quantity").alias("units"),
+            sum_cents("total").alias("cents"),
+            (-F.sum(F.least("quantity", F.lit(0)))).alias("returned"),
+            id_mask("product_id").alias("products"),
+        )
+        .withColumn("month", month_label("month"))
+    )
+    grains = [[*keys, "block"] for keys in _GRAINS.values()]
+    grain = F.lit(list(_GRAINS))[F.shiftright(F.grouping_id(), 1)]
+    return (
+        blocks.groupingSets(grains, "month", "payment_method", "block")
+        .agg(grain.alias("grain"), *sums, F.bit_count(F.bit_or("products")).alias("products"))
+        .groupBy("grain", "month", "payment_method")
+        .agg(*sums, F.sum("products").alias("product_count"))
+        .select(
+            "grain",
+            F.coalesce("month", F.lit("all")).alias("sale_month"),
+            F.coalesce("payment_method", F.lit("all")).alias("payment_method"),
+            F.col("sales").alias("sale_count"),
+            F.col("units").alias("units_sold"),
+            from_cents(F.col("cents"), MONEY_SUM).alias("revenue"),
+            F.col("returned").alias("returned_units"),
+            "product_count",
         )
     )
-    return figures.select("grain", or_all("sale_month"), or_all("payment_method"), *figures.columns[3:])
 
 
 def weekly_leaders(sales: DataFrame, products: DataFrame, places: int = 10) -> DataFrame:
@@ -50,30 +68,30 @@ def weekly_leaders(sales: DataFrame, products: DataFrame, places: int = 10) -> D
     earlier place is found by counting the products that were ahead then.
     """
     weekly = materialize(
-        sales.where(F.col("sold_at").isNotNull())
+        sales.where(F.isnotnull("sold_at"))
         .groupBy(week_start("sold_at").alias("week_start"), "product_id")
-        .agg(*sales_figures())
-        .drop("sale_count")
+        .agg(sum_cents("total").alias("cents"), F.sum("quantity").alias("units_sold"))
     )
-    ranking = Window.partitionBy("week_start").orderBy(F.desc("revenue"), "product_id")
+    ranking = Window.partitionBy("week_start").orderBy(F.desc("cents"), "product_id")
     ranked = weekly.withColumn("place", F.row_number().over(ranking))
     leaders = materialize(ranked.where(F.col("place") <= places))
 
-    # Both broadcasts hold at most `places` rows per calendar week, whatever the number of sales.
+    # Every broadcast holds at most `places` rows per calendar week, whatever the number of sales.
     a_week_before = leaders.select(F.date_sub("week_start", 7).alias("week_start"), "product_id")
     then = weekly.join(F.broadcast(a_week_before), ["week_start", "product_id"]).selectExpr(
-        "week_start", "product_id AS leader", "revenue AS leader_revenue"
+        "week_start AS week", "product_id AS leader", "cents AS leader_cents"
     )
-    ahead = F.expr("revenue > leader_revenue OR (revenue = leader_revenue AND product_id < leader)")
+    not_behind = "cents > leader_cents OR (cents = leader_cents AND product_id <= leader)"
     previous = (
-        weekly.join(F.broadcast(then), "week_start")
-        .groupBy(F.date_add("week_start", 7).alias("week_start"), F.col("leader").alias("product_id"))
-        .agg((F.count_if(ahead) + 1).alias("previous_place"))
+        weekly.join(F.broadcast(then), F.expr(f"week_start = week AND ({not_behind})"))
+        .groupBy(F.date_add("week", 7).alias("week_start"), F.col("leader").alias("product_id"))
+        .agg(F.count("*").alias("previous_place"))
     )
-    names = products.join(leaders, "product_id", "left_semi").select("product_id", "name")
+    names = products.join(F.broadcast(leaders), "product_id", "left_semi")
     return (
-        leaders.join(previous, ["week_start", "product_id"], "left")
-        .join(names, "product_id", "left")
+        leaders.join(F.broadcast(previous), ["week_start", "product_id"], "left")
+        .join(F.broadcast(names), "product_id", "left")
+        .withColumn("revenue", from_cents(F.col("cents"), MONEY_SUM))
         .select(
             "week_start", "place", "product_id", "name", "revenue", "units_sold", "previous_place"
         )
@@ -100,7 +118,8 @@ def abc_classes(
     total = earning.agg(F.sum("revenue")).scalar()
     ahead = F.col("revenue_before") * 100
     label = F.when(ahead < total * a_percent, "A").when(ahead < total * b_percent, "B")
-    return stack(ranked, revenues.where("revenue <= 0")).withColumn("abc_class", label.otherwise("C"))
+    unranked = revenues.where("revenue <= 0")
+    return stack(ranked, unranked).withColumn("abc_class", label.otherwise("C"))
 
 
 def daily_trend(sales: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """Groups of products that sell on the same weekdays, for planning refill days."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,10 +43,7 @@ def weekday_segments(
     if profiles.isEmpty():
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
-        # The default block solver fails if there are fewer distinct profiles than segments.
-        kmeans = KMeans(k=segments, solver="row", predictionCol="segment")
-        models = kmeans.fit(profiles, [{kmeans.seed: seed} for seed in range(restarts)])
-        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
+        assigned = _best_clustering(profiles, segments, restarts).transform(profiles)
 
     profile, centre = F.col("profile"), F.col("centre")
     centres = assigned.groupBy("segment").agg(
@@ -54,3 +54,16 @@ def weekday_segments(
     return assigned.join(F.broadcast(centres), "segment").select(
         "product_id", "sale_count", "peak_day", "segment", distance.alias("distance")
     )
+
+
+def _best_clustering(profiles: DataFrame, segments: int, restarts: int) -> KMeansModel:
+    """Fit from several starts side by side, as each is a chain of short jobs."""
+
+    def fit(seed: int) -> KMeansModel:
+        # The default block solver fails if there are fewer distinct profiles than segments.
+        return KMeans(k=segments, seed=seed, solver="row", predictionCol="segment").fit(profiles)
+
+    with ThreadPoolExecutor(restarts) as pool:
+        in_job_group = inheritable_thread_target(profiles.sparkSession)
+        fits = [pool.submit(in_job_group(fit), seed) for seed in range(restarts)]
+    return min((done.result() for done in fits), key=lambda model: model.summary.trainingCost)

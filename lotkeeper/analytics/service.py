@@ -7,9 +7,10 @@ from lotkeeper.functions.availability import is_active, is_low, status_for
 from lotkeeper.functions.numbers import or_zero, sum_where
 from lotkeeper.operators.depletion import deplete
 from lotkeeper.operators.lots import stock_totals
-from lotkeeper.operators.ordered import OrderedGroups
-from lotkeeper.operators.requests import BY_TIME, is_accepted, is_sellable, offers, price_requests
+from lotkeeper.operators.ordered import OrderedGroups, neighbour
+from lotkeeper.operators.requests import BY_TIME, RECOUNT_ORDER, is_accepted, is_sellable, offers
 from lotkeeper.rules import Mode
+from lotkeeper.sources.scratch import materialize
 from lotkeeper.tables import MONEY_SUM, MONEY_WIDE
 
 
@@ -71,16 +72,19 @@ def double_decrement_audit(requests: DataFrame, products: DataFrame, stock: Data
 
     Only products with a single, active lot are compared, since for them nothing else differs.
     """
-    comparable = offers(products, stock, Mode.LITERAL).where(is_active("lot_status"))
-    played = (
-        price_requests(requests, comparable)
-        .where(is_sellable())
-        .select("product_id", *BY_TIME, "quantity", "price", "on_hand")
+    comparable = offers(products, stock, Mode.LITERAL).where("lot_active")
+    queues, opening = OrderedGroups(requests, ["product_id"], BY_TIME), F.col("on_hand")
+    once = deplete(
+        requests.distinct(),
+        queues,
+        opening,
+        attempts=F.when(is_sellable(), 1),
+        per_product=comparable.select("product_id", "price", "on_hand"),
     )
-    queues = OrderedGroups(requests, ["product_id"], BY_TIME)
-    for play, attempts in (("intended", 1), ("literal", 2)):
-        played = deplete(played, queues, F.col("on_hand"), F.lit(attempts))
-        played = played.withColumnRenamed("takes", play).drop("balance_after")
+    compared = once.where("balance_after IS NOT NULL").selectExpr(
+        "product_id", *BY_TIME, "quantity", "price", "on_hand", "takes AS intended"
+    )
+    played = deplete(compared, queues, opening, F.lit(2)).withColumnRenamed("takes", "literal")
 
     intended, literal, twice = (
         sum_where(F.expr(condition), F.col("quantity"))
@@ -94,3 +98,25 @@ def double_decrement_audit(requests: DataFrame, products: DataFrame, stock: Data
         twice.alias("units_taken_twice"),
         (F.max("price") * (intended - literal)).cast(MONEY_WIDE).alias("revenue_gap"),
     )
+
+
+def count_variances(played: DataFrame) -> DataFrame:
+    """Each count of ``play_with_recounts`` set against the balance that the books held just then.
+
+    A direct update logs no movement, so this is the only trace of what went missing or turned up
+    between two counts. The value is at catalogue price, null if the product is unknown.
+    """
+    steps = materialize(played.where("balance_after IS NOT NULL").drop("payment_method"))
+    timelines = OrderedGroups(steps, ["product_id"], RECOUNT_ORDER)
+    counts = timelines.scan(steps, earlier=neighbour("balance_after")).where("NOT is_request")
+    booked = counts.withColumn("book_quantity", F.coalesce("earlier.balance_after", "on_hand"))
+    return booked.selectExpr(
+        "source_id AS update_id",
+        "lot_id",
+        "product_id",
+        "at AS counted_at",
+        "book_quantity",
+        "quantity AS counted_quantity",
+        "quantity - book_quantity AS variance",
+        f"CAST(price * (quantity - book_quantity) AS {MONEY_WIDE}) AS variance_value",
+    )

@@ -60,7 +60,7 @@ def valuation(products: DataFrame, stock: DataFrame, sales: DataFrame, as_of: da
 def days_of_cover(
     products: DataFrame, stock: DataFrame, sales: DataFrame, as_of: date, days: int = 28
 ) -> DataFrame:
-    """Whole days that each active product lasts at its recent net rate; null if that is not above 0."""
+    """Whole days that each active product lasts at its recent net rate, if that is above 0."""
     recent = (
         sales.where(during("sold_at", as_of - timedelta(days=days), as_of))
         .groupBy("product_id")
@@ -90,7 +90,7 @@ def reorder_points(
 ) -> DataFrame:
     """Per active product, the stock that would have met a share of past lead times' demand.
 
-    The lead times are the overlapping spans that end on each of the ``spans`` days before ``as_of``.
+    The lead times are the overlapping spans ending on each of the ``spans`` days before ``as_of``.
     Only spans with demand are built; all others count as 0.
     """
     days_back = F.datediff(day_of(moment(as_of)), day_of("sold_at"))
@@ -125,7 +125,9 @@ def reorder_points(
     )
 
 
-def daily_levels(stock: DataFrame, updates: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def daily_levels(
+    stock: DataFrame, updates: DataFrame, first_day: date, last_day: date
+) -> DataFrame:
     """Each product's counted units and low lots at the end of every day, over its active lots.
 
     Only the days on which something changed are shuffled; the rest are filled in at the very end.
@@ -150,7 +152,8 @@ def daily_levels(stock: DataFrame, updates: DataFrame, first_day: date, last_day
         )
         .groupBy("product_id", "day")
         .agg(*(F.sum(name).alias(name) for name in figures))
-        .withColumns({"until": holds_until} | {name: F.sum(name).over(by_product) for name in figures})
+        .withColumns({name: F.sum(name).over(by_product) for name in figures})
+        .withColumn("until", holds_until)
         .select("product_id", F.explode(F.sequence("day", "until")).alias("stock_date"), *figures)
     )
 

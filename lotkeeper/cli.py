@@ -23,6 +23,7 @@ from lotkeeper.streaming.running import drain
 from lotkeeper.tables import Table
 
 _FEEDS = {feed.name: feed for feed in tables.FEEDS}
+_KEPT = {table.name: table for table in tables.KEPT}
 _FEED_JOBS = {
     tables.PRODUCT_IMPORTS: catalog.import_products,
     tables.PRODUCT_REQUESTS: catalog.add_products,
@@ -58,6 +59,7 @@ _OPTIONS = {
     "--last-day": {"required": True, "type": date.fromisoformat},
     "--as-of": {"required": True, "type": date.fromisoformat},
     "--mode": {"type": Mode, "choices": list(Mode), "default": Mode.INTENDED},
+    "--version": {"type": int, "help": "an earlier snapshot; by default the latest"},
     "--inbox": {"required": True, "help": "folder in which the feed's Parquet files arrive"},
     "--every": {"help": "keep running at an interval such as '1 minute'; else stop when drained"},
 }
@@ -87,8 +89,11 @@ def _parser() -> argparse.ArgumentParser:
     command(_purge, "--warehouse", "--as-of", "--mode")
     command(_stream, "--inbox", "--warehouse", "--every").add_argument("job", choices=_STREAMS)
     command(_report, "--warehouse", "--output")
+    show = command(_show, "--warehouse", "--version", "--output")
+    show.add_argument("table", choices=_KEPT, metavar="table")
     command(_compact, "--warehouse")
-    command(_query, "--input", "--output").add_argument("name", choices=all_queries(), metavar="name")
+    query = command(_query, "--input", "--output")
+    query.add_argument("name", choices=all_queries(), metavar="name")
     command(_queries)
     return parser
 
@@ -145,9 +150,15 @@ def _report(options: argparse.Namespace) -> None:
         _deliver(rows, options.output and f"{options.output}/{name}")
 
 
+def _show(options: argparse.Namespace) -> None:
+    """Give one table of the warehouse, such as a report, a log or a quarantine."""
+    snapshot = _open(options).snapshot(options.version)
+    _deliver(snapshot.read(_KEPT[options.table]), options.output)
+
+
 def _compact(options: argparse.Namespace) -> None:
-    """Rewrite the stored tables in one piece each."""
-    load.compact(_open(options), *tables.STORED)
+    """Rewrite the tables that many commits have split up."""
+    load.compact(_open(options))
 
 
 def _query(options: argparse.Namespace) -> None:

@@ -8,17 +8,17 @@ from lotkeeper.rules import ACTIVE, INACTIVE, LOW_STOCK
 
 def is_active(status: str = "status") -> Column:
     """Whether a status is active; null for a null status, which filters treat as false."""
-    return F.col(status) == ACTIVE
+    return F.expr(f"{status} = '{ACTIVE}'")
 
 
 def is_inactive(status: str = "status") -> Column:
     """Whether a status is inactive. A null or unknown status is neither active nor inactive."""
-    return F.col(status) == INACTIVE
+    return F.expr(f"{status} = '{INACTIVE}'")
 
 
 def is_low(quantity: str = "quantity", threshold: int = LOW_STOCK) -> Column:
     """Whether a quantity is strictly below the alert threshold."""
-    return F.col(quantity) < threshold
+    return F.expr(f"{quantity} < {threshold:d}")
 
 
 def active_units() -> Column:
@@ -26,6 +26,14 @@ def active_units() -> Column:
     return F.sum(F.when(is_active(), F.col("quantity")))
 
 
+def current_lot() -> Column:
+    """Aggregate over lots: the newest active one as a struct, null if none is active.
+
+    A lot without a time is older than any other, and the highest id wins a tie.
+    """
+    return F.max(F.when(is_active(), F.struct("updated_at", "lot_id", "quantity")))
+
+
 def status_for(active_total: Column) -> Column:
     """The status that a lot change gives its product.
 

@@ -15,7 +15,7 @@ def moment(value: date) -> Column:
 
     Jobs take their clock as an argument through this, so a rerun gives the same rows.
     """
-    return F.lit(value.isoformat()).cast(TIME)
+    return F.expr(f"CAST('{value.isoformat()}' AS {TIME})")
 
 
 def moments(values: Iterable[date]) -> Column:
@@ -39,6 +39,11 @@ def month_start(time: str | Column) -> Column:
     return F.trunc(day_of(time), "month")
 
 
+def month_label(time: str | Column) -> Column:
+    """The month that holds a time as ``yyyy-MM``, or ``undated``; cheaper than a date format."""
+    return F.coalesce(F.substring_index(day_of(time).cast("string"), "-", 2), F.lit("undated"))
+
+
 def months_ago(time: str | Column, months: int) -> Column:
     """The date so many calendar months earlier, clamped to the end of a shorter month."""
     return F.add_months(day_of(time), -months)

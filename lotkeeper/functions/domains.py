@@ -5,8 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotkeeper.functions.numbers import overflows
-from lotkeeper.rules import MAX_TEXT_LENGTH, MOVEMENT_TYPES, PAYMENT_METHODS, STATUSES
+from lotkeeper.rules import MAX_TEXT_LENGTH, MONEY_LIMIT, MOVEMENT_TYPES, PAYMENT_METHODS, STATUSES
 from lotkeeper.tables import STOCK_UPDATES, Table
 
 _TOKENS = {"status": STATUSES, "payment_method": PAYMENT_METHODS, "movement_type": MOVEMENT_TYPES}
@@ -15,13 +14,13 @@ _SHORT_TEXTS = ("name", "message")
 
 def rejection_reason(table: Table, unchecked: Collection[str] = ()) -> Column:
     """Every constraint that a row breaks, as ``column: rule; ...``; null for a valid row."""
-    found = [
-        F.when(broken, f"{column}: {rule}")
+    found = ", ".join(
+        f"CASE WHEN {broken} THEN '{column}: {rule}' END"
         for column in table.columns
         if column not in unchecked
         for rule, broken in _rules(table, column).items()
-    ]
-    return F.when(F.coalesce(*found).isNotNull(), F.concat_ws("; ", *found))
+    )
+    return F.expr(f"CASE WHEN coalesce({found}) IS NOT NULL THEN concat_ws('; ', {found}) END")
 
 
 def findings(reason: str = "reason") -> Column:
@@ -31,21 +30,21 @@ def findings(reason: str = "reason") -> Column:
 
 def is_valid() -> Column:
     """Whether a screened row has no rejection reason."""
-    return F.col("reason").isNull()
+    return F.isnull("reason")
 
 
-def _rules(table: Table, column: str) -> dict[str, Column]:
-    value = F.col(column)
+def _rules(table: Table, column: str) -> dict[str, str]:
+    """By the name of each rule for a column, the SQL condition under which it is broken."""
     rules = {}
     if column in table.required:
-        rules["missing"] = value.isNull()
+        rules["missing"] = f"{column} IS NULL"
     if table is STOCK_UPDATES and column == "product_id":
         # An update may name a lot instead of a product.
-        rules["missing"] &= F.col("lot_id").isNull()
+        rules["missing"] += " AND lot_id IS NULL"
     if column in _SHORT_TEXTS:
-        rules["too_long"] = F.length(value) > MAX_TEXT_LENGTH
+        rules["too_long"] = f"length({column}) > {MAX_TEXT_LENGTH}"
     if column == "price":
-        rules["out_of_range"] = overflows(value)
+        rules["out_of_range"] = f"abs({column}) >= {MONEY_LIMIT}"
     if column in _TOKENS:
-        rules["bad_token"] = ~value.isin(*_TOKENS[column])
+        rules["bad_token"] = f"{column} NOT IN {_TOKENS[column]}"
     return rules

@@ -1,5 +1,7 @@
 """Exact arithmetic on amounts and quantities."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,13 +44,30 @@ def to_cents(amount: Column) -> Column:
     return (amount * 100).cast("bigint")
 
 
-def from_cents(cents: Column) -> Column:
-    """A whole number of cents as a storable amount."""
-    return (cents.cast("decimal(12,0)") / 100).cast(MONEY)
+def from_cents(cents: Column, kind: str = MONEY) -> Column:
+    """A whole number of cents as an amount."""
+    return (cents.cast("decimal(19,0)") * Decimal("0.01")).cast(kind)
+
 
+def sum_cents(amount: str) -> Column:
+    """Aggregate: the exact sum of amounts in cents, which Spark adds faster than wide decimals."""
+    return F.sum(to_cents(F.col(amount)))
 
-def cents_per_unit(amount: Column, units: Column) -> Column:
-    """An amount divided by a positive number of units, to the cent, halves away from zero."""
-    cents = to_cents(amount)
+
+def cents_per_unit(cents: Column, units: Column) -> Column:
+    """Cents divided by a positive number of units, to the cent, halves away from zero."""
     half = F.when(cents < 0, -units).otherwise(units)
     return whole_quotient(cents * 2 + half, units.cast("bigint") * 2)
+
+
+def id_block(id_column: str) -> Column:
+    """The block of 64 consecutive ids that an id lies in."""
+    return F.shiftright(id_column, 6)
+
+
+def id_mask(id_column: str) -> Column:
+    """Aggregate within an ``id_block``: one bit for each id that occurs.
+
+    Masks count distinct ids exactly while shuffling up to 64 times fewer rows, and never more.
+    """
+    return F.expr(f"bit_or(shiftleft(1L, CAST({id_column} & 63 AS int)))")

@@ -31,6 +31,7 @@ def alert_message(name: Column, quantity: Column) -> Column:
     return F.concat(*pieces)
 
 
-def answer_message(outcome: Column) -> Column:
+def answer_message(outcome: str = "outcome") -> Column:
     """The answer to a sale request; null for outcomes in which the call itself fails."""
-    return F.coalesce(*(F.when(outcome == known, text) for known, text in ANSWER_TEXTS.items()))
+    texts = F.create_map(*(F.lit(text) for pair in ANSWER_TEXTS.items() for text in pair))
+    return F.try_element_at(texts, outcome)

@@ -16,7 +16,7 @@ def import_products(warehouse: Warehouse, lines: DataFrame) -> None:
     """Append one product, without a lot, per readable and valid catalogue line, in line order."""
     with warehouse.change() as change:
         parsed = parse_lines(unseen(change.before, PRODUCT_IMPORTS, lines))
-        numbered = rank_valid(parsed, ["line_id"]).withColumn(
+        numbered = rank_valid(parsed, ["line_id"], lines).withColumn(
             "product_id", F.col("rank") + change.highest_id(PRODUCTS)
         )
         added = change.append(tables.IMPORT_RECEIPTS, numbered, screened=True).result()
@@ -30,7 +30,7 @@ def add_products(warehouse: Warehouse, requests: DataFrame) -> None:
     """
     with warehouse.change() as change:
         screened = screen(unseen(change.before, PRODUCT_REQUESTS, requests), PRODUCT_REQUESTS)
-        numbered = rank_valid(screened, ["requested_at", "request_id"]).withColumns(
+        numbered = rank_valid(screened, ["requested_at", "request_id"], requests).withColumns(
             {
                 "outcome": F.when(is_valid(), "added").otherwise("invalid"),
                 "product_id": F.col("rank") + change.highest_id(PRODUCTS),

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from lotkeeper.functions.domains import is_valid
 from lotkeeper.operators.keyed import ids_near, stack
-from lotkeeper.operators.ordered import assign_ids
-from lotkeeper.sources.scratch import materialize
+from lotkeeper.operators.ordered import OrderedGroups, assign_ids, running_sum
 from lotkeeper.sources.warehouse import Change, Snapshot
 from lotkeeper.tables import JOURNAL, RECEIPTS, Table
 
@@ -28,14 +27,18 @@ def unseen(snapshot: Snapshot, feed: Table, rows: DataFrame) -> DataFrame:
 
 
 def append_numbered(
-    change: Change, table: Table, rows: DataFrame, order: Sequence[str], like: DataFrame | None = None
+    change: Change,
+    table: Table,
+    rows: DataFrame,
+    order: Sequence[str],
+    like: DataFrame | None = None,
 ) -> Future[DataFrame]:
     """Append rows under the table's next ids, in the given order."""
     return change.append(table, assign_ids(rows, table.id, order, change.highest_id(table), like))
 
 
-def rank_valid(screened: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``rank``, which numbers the valid rows from 1 in order and is null for the others."""
-    rows = materialize(screened)
-    ranked = assign_ids(rows.where(is_valid()), "rank", order)
-    return ranked.unionByName(rows.where(~is_valid()), allowMissingColumns=True)
+def rank_valid(screened: DataFrame, order: Sequence[str], feed: DataFrame) -> DataFrame:
+    """Add ``rank``, which numbers a screened feed's valid rows from 1 and is otherwise null."""
+    everything = OrderedGroups(feed, [], order)
+    counted = everything.scan(everything.pin(screened), rank=running_sum(F.when(is_valid(), 1)))
+    return counted.withColumn("rank", F.when(is_valid(), F.col("rank")))

@@ -5,13 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotkeeper.functions.domains import is_valid, rejection_reason
+from lotkeeper.functions.domains import rejection_reason
 from lotkeeper.operators.integrity import domain_findings, screen_stored, unknown_products
 from lotkeeper.operators.keyed import stack
 from lotkeeper.sources.exports import read_table, verify_schema
 from lotkeeper.sources.scratch import materialize
 from lotkeeper.sources.warehouse import Snapshot, Warehouse
-from lotkeeper.tables import CHECKED_FEEDS, PRODUCTS, STORED, Table
+from lotkeeper.tables import CHECKED_FEEDS, KEPT, PRODUCTS, STORED, Table
 
 
 def load_inventory(warehouse: Warehouse, folder: str) -> DataFrame:
@@ -38,19 +38,24 @@ def load_inventory(warehouse: Warehouse, folder: str) -> DataFrame:
 
 def load_summary(snapshot: Snapshot) -> DataFrame:
     """Per stored table: rows loaded and rejected, and the loaded rows' products and time span."""
-
-    def summary(table: Table) -> DataFrame:
-        time = F.when(is_valid(), F.col(table.time))
-        return snapshot.read_screened(table).agg(
-            F.lit(table.name).alias("table_name"),
-            F.count_if(is_valid()).alias("rows_loaded"),
-            F.count("reason").alias("rows_rejected"),
-            F.count_distinct(F.when(is_valid(), F.col("product_id"))).alias("product_count"),
-            F.min(time).alias("first_at"),
-            F.max(time).alias("last_at"),
+    names = F.lit([table.name for table in STORED])
+    rows = [snapshot.warehouse.spark.tvf.explode(names).toDF("table_name")]
+    for table in STORED:
+        name = f"'{table.name}' AS table_name"
+        loaded, rejected = snapshot.read(table), snapshot.read(table.quarantine)
+        rows.append(loaded.selectExpr(name, "true AS loaded", "product_id", f"{table.time} AS at"))
+        rows.append(rejected.selectExpr(name, "true AS rejected"))
+    return (
+        stack(*rows)
+        .groupBy("table_name")
+        .agg(
+            F.count("loaded").alias("rows_loaded"),
+            F.count("rejected").alias("rows_rejected"),
+            F.count_distinct("product_id").alias("product_count"),
+            F.min("at").alias("first_at"),
+            F.max("at").alias("last_at"),
         )
-
-    return stack(*map(summary, STORED))
+    )
 
 
 def split_feeds(warehouse: Warehouse, feeds: Mapping[Table, DataFrame]) -> DataFrame:
@@ -64,7 +69,11 @@ def split_feeds(warehouse: Warehouse, feeds: Mapping[Table, DataFrame]) -> DataF
 
 
 def compact(warehouse: Warehouse, *tables: Table) -> None:
-    """Rewrite tables in one piece each, with files of even size. Their rows stay the same."""
+    """Rewrite tables in one piece each, with files of even size. Their rows stay the same.
+
+    Without any given, it takes every table and quarantine that several commits have written to.
+    """
     with warehouse.change() as change:
-        for table in tables:
-            change.replace(table, change.read(table).hint("rebalance"))
+        for table in tables or filter(change.before.is_split_up, KEPT):
+            rows = change.read(table)
+            change.replace(table, rows if table.by_month else rows.hint("rebalance"))

@@ -42,7 +42,8 @@ def replay_feeds(
         )
         journal = _write_journal(change, feeds)
         played = play(journal, change.read(PRODUCTS), change.read(STOCK), scan_days, cleanup_days)
-        history = [change.read(table).select("product_id") for table in (SALES, MOVEMENTS, SCAN_ALERTS)]
+        blocking = SALES, MOVEMENTS, SCAN_ALERTS
+        history = [change.read(table).select("product_id") for table in blocking]
         effects = apply_cleanups(played, stack(*history), cleanup_days)
 
         outcomes = change.append(tables.REPLAY_OUTCOMES, effects.demands)

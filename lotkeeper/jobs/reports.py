@@ -4,14 +4,13 @@ from collections.abc import Callable
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from lotkeeper import tables
 from lotkeeper.functions.calendar import monday_of
-from lotkeeper.jobs.intake import append_numbered
 from lotkeeper.operators import reports
 from lotkeeper.rules import Mode
-from lotkeeper.sources.scratch import materialize
 from lotkeeper.sources.warehouse import Change, Snapshot, Warehouse
 from lotkeeper.tables import PRODUCTS, SALES, STOCK, Table
 
@@ -63,9 +62,10 @@ def report_weeks(warehouse: Warehouse, as_of: date | None, mode: Mode = Mode.INT
 def append_weeks(change: Change, weeks: DataFrame, mode: Mode = Mode.INTENDED) -> DataFrame:
     """Append those of the weeks that are not reported yet, under new ids, and return them."""
     table = WEEKLY_TABLES[mode]
-    missing = materialize(weeks.join(change.read(table), "week_start", "left_anti"))
-    append_numbered(change, table, missing, ["week_start"])
-    return missing
+    missing = weeks.join(change.read(table), "week_start", "left_anti")
+    # The window holds one row per calendar week, however many sales there are.
+    report_id = F.row_number().over(Window.orderBy("week_start")) + change.highest_id(table)
+    return change.append(table, missing.withColumn("report_id", report_id)).result()
 
 
 def refresh_product_totals(warehouse: Warehouse) -> None:
@@ -84,9 +84,7 @@ def add_to_totals(change: Change, table: Table, figures: DataFrame) -> None:
     change.upsert(table, reports.added_figures(change.read(table), figures, keys))
 
 
-def _refresh(
-    warehouse: Warehouse, table: Table, totals: Callable[[DataFrame], DataFrame]
-) -> None:
+def _refresh(warehouse: Warehouse, table: Table, totals: Callable[[DataFrame], DataFrame]) -> None:
     """Count the whole history the first time, and after that only what was appended."""
     with warehouse.change() as change:
         counted_to = change.before.mark(table.name)

@@ -86,11 +86,11 @@ def delete_products(warehouse: Warehouse, product_ids: DataFrame) -> DataFrame:
 
 
 def _delete(change: Change, table: Table, rows: DataFrame) -> None:
-    change.retire_ids(table)
+    change.note_ids(table)
     change.upsert(table, rows.select(*table.key), removed="true")
 
 
 def _keep_lots_of_active_products(change: Change) -> DataFrame:
-    change.retire_ids(STOCK)
+    change.note_ids(STOCK)
     kept = retention.lots_of_active_products(change.read(PRODUCTS), change.read(STOCK))
     return change.replace(STOCK, kept).result()

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotkeeper import tables
-from lotkeeper.functions.domains import is_valid
 from lotkeeper.jobs.intake import append_numbered, rank_valid, unseen
 from lotkeeper.jobs.stock import settle_lot_changes
 from lotkeeper.operators import lots, requests, sales
-from lotkeeper.operators.ordered import assign_ids
+from lotkeeper.operators.keyed import narrowed
 from lotkeeper.rules import Mode
 from lotkeeper.sources.warehouse import Change, Warehouse
 from lotkeeper.tables import INCOMING_SALES, MOVEMENTS, PRODUCTS, SALE_REQUESTS, SALES, STOCK
@@ -30,7 +29,7 @@ def apply_sales(warehouse: Warehouse, incoming: DataFrame) -> None:
 def admit_sales(change: Change, incoming: DataFrame) -> DataFrame:
     """Append the new, valid sales with their own ids and totals, and return them."""
     fresh = unseen(change.before, INCOMING_SALES, incoming)
-    screened = sales.screen_sales(fresh, change.read(PRODUCTS), change.read(SALES))
+    screened = sales.screen_sales(fresh, change.read(PRODUCTS), change.read(SALES), like=incoming)
     valid = change.append(tables.SALE_RECEIPTS, screened, screened=True).result()
     change.append(SALES, valid)
     return valid
@@ -38,8 +37,10 @@ def admit_sales(change: Change, incoming: DataFrame) -> DataFrame:
 
 def take_sales(change: Change, valid: DataFrame, time: str) -> DataFrame:
     """Write each sale's outcome and movement in order of ``time``; returns the lot changes."""
-    covered = sales.cover_sales(valid, change.read(STOCK), time)
-    outcomes = change.append(tables.SALE_OUTCOMES, covered).result()
+    covered = sales.cover_sales(valid, narrowed(change.read(STOCK), valid), time)
+    decided = change.append(tables.SALE_OUTCOMES, covered)
+    change.note_ids(MOVEMENTS)
+    outcomes = decided.result()
     append_numbered(change, MOVEMENTS, sales.sale_movements(outcomes), ["moved_at", "sale_id"])
     return sales.sale_changes(outcomes)
 
@@ -54,24 +55,18 @@ def process_sales(
     """
     order = requests.BY_ID if by_id else requests.BY_TIME
     with warehouse.change() as change:
+        products, stock = (narrowed(change.read(table), calls) for table in (PRODUCTS, STOCK))
         fresh = unseen(change.before, SALE_REQUESTS, calls)
-        served = requests.serve_requests(
-            fresh, change.read(PRODUCTS), change.read(STOCK), mode, order
-        )
+        served = requests.serve_requests(fresh, products, stock, mode, order, like=calls)
         answers = change.append(tables.REQUEST_OUTCOMES, served, screened=True)
-        last_sale, last_movement = change.highest_id(SALES), change.highest_id(MOVEMENTS)
+        last_sale_id = change.highest_id(SALES)
+        change.note_ids(MOVEMENTS, tables.UPDATE_ALERTS)
         outcomes = answers.result()
 
-        sold = assign_ids(outcomes.where(requests.is_accepted()), "sale_id", order, last_sale)
-        change.append(SALES, sold.withColumnRenamed("requested_at", "sold_at"))
-        # Every sale logs the same number of movements, so their ids follow from the sale's.
-        earlier = (F.col("sale_id") - last_sale - 1) * (2 if mode == Mode.LITERAL else 1)
-        movement_id = earlier + F.col("step") + last_movement + 1
-        movements = requests.request_movements(sold, mode)
-        change.append(MOVEMENTS, movements.withColumn("movement_id", movement_id))
-
+        sold = append_numbered(change, SALES, requests.request_sales(outcomes, mode), order)
         changes = requests.request_changes(outcomes, mode)
         settle_lot_changes(change, changes, lots.BY_ID if by_id else lots.BY_TIME)
+        _log_movements(change, sold.result(), last_sale_id, mode)
 
 
 def price_sales(warehouse: Warehouse, calls: DataFrame) -> None:
@@ -81,9 +76,17 @@ def price_sales(warehouse: Warehouse, calls: DataFrame) -> None:
     """
     with warehouse.change() as change:
         priced = requests.price_requests(calls, change.read(PRODUCTS).select("product_id", "price"))
-        unknown = F.when(is_valid() & ~requests.is_sellable(), "product_id: unknown")
-        screened = priced.withColumn("reason", unknown.otherwise(F.col("reason")))
-        numbered = rank_valid(screened, requests.BY_TIME).withColumns(
+        unknown = F.when(F.isnull("price"), "product_id: unknown")
+        screened = priced.withColumn("reason", F.coalesce("reason", unknown))
+        numbered = rank_valid(screened, requests.BY_TIME, calls).withColumns(
             {"sale_id": F.col("rank") + change.highest_id(SALES), "sold_at": F.col("requested_at")}
         )
         change.replace(tables.PRICED_SALES, numbered, screened=True)
+
+
+def _log_movements(change: Change, sold: DataFrame, last_sale_id: int, mode: Mode) -> None:
+    """Every sale logs the same number of movements, so their ids follow from the sale's."""
+    earlier = (F.col("sale_id") - (last_sale_id + 1)) * (2 if mode == Mode.LITERAL else 1)
+    movement_id = earlier + F.col("step") + (change.highest_id(MOVEMENTS) + 1)
+    movements = requests.request_movements(sold, mode)
+    change.append(MOVEMENTS, movements.withColumn("movement_id", movement_id))

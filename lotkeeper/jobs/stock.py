@@ -1,4 +1,4 @@
-"""Jobs for direct stock updates, and what follows from any lot change: alerts and product status."""
+"""Jobs for direct stock updates, and what any lot change brings: alerts and product status."""
 
 from collections.abc import Sequence
 
@@ -11,7 +11,7 @@ from lotkeeper.jobs.intake import append_numbered, unseen
 from lotkeeper.operators import lots
 from lotkeeper.operators.alerts import change_alerts
 from lotkeeper.operators.catalog import screen
-from lotkeeper.operators.keyed import ids_near
+from lotkeeper.operators.keyed import ids_near, narrowed
 from lotkeeper.sources.scratch import materialize
 from lotkeeper.sources.warehouse import Change, Warehouse
 from lotkeeper.tables import LOT_CHANGES, PRODUCTS, STOCK, STOCK_UPDATES, UPDATE_ALERTS
@@ -24,8 +24,7 @@ def set_stock(warehouse: Warehouse, updates: DataFrame) -> None:
     """
     with warehouse.change() as change:
         changes = admit_updates(change, updates)
-        closing = store_closing_lots(change, changes, lots.BY_TIME)
-        store_statuses(change, lots.closing_totals(closing))
+        _follow_stock(change, store_closing_lots(change, changes, lots.BY_TIME))
         alerted = _alerted(change, changes, "source_id")
         raise_alerts(change, changes.join(alerted, "source_id", "left_anti"))
 
@@ -35,7 +34,8 @@ def alert_on_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     with warehouse.change() as change:
         low = updates.where(is_low())
         fresh = low.distinct().join(_alerted(change, low, "update_id"), "update_id", "left_anti")
-        raise_alerts(change, materialize(lots.update_changes(fresh, change.read(STOCK), like=low)))
+        changes = lots.update_changes(fresh, change.read(STOCK), like=low)
+        raise_alerts(change, materialize(changes))
 
 
 def refresh_statuses(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
@@ -56,16 +56,15 @@ def admit_updates(change: Change, updates: DataFrame) -> DataFrame:
 
 
 def settle_lot_changes(change: Change, changes: DataFrame, order: Sequence[str]) -> None:
-    """Log lot changes and write their effects on stock, product statuses and alerts."""
-    change.append(LOT_CHANGES, changes)
-    store_statuses(change, lots.closing_totals(store_closing_lots(change, changes, order)))
+    """Write the effects of lot changes on stock, product statuses and alerts."""
+    _follow_stock(change, store_closing_lots(change, changes, order))
     raise_alerts(change, changes)
 
 
 def store_closing_lots(change: Change, changes: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Write the changed lots; returns all lots of their products, as they are afterwards."""
-    closing = lots.stock_after(lots.lots_of(change.read(STOCK), changes), changes, order)
-    change.upsert(STOCK, closing.where(F.col("change_count") > 0))
+    """Write the changed lots; returns at least all lots of their products, as they end up."""
+    closing = lots.stock_after(narrowed(change.read(STOCK), changes), changes, order)
+    change.upsert(STOCK, closing.where("change_count > 0"))
     return closing
 
 
@@ -86,6 +85,10 @@ def append_alerts(change: Change, alerts: DataFrame, like: DataFrame | None = No
     append_numbered(change, UPDATE_ALERTS, alerts, order, like)
 
 
+def _follow_stock(change: Change, closing_lots: DataFrame) -> None:
+    store_statuses(change, lots.closing_totals(closing_lots).where("touched"))
+
+
 def _alerted(change: Change, rows: DataFrame, update_id: str) -> DataFrame:
     """The ids, near those of the rows, of the direct updates whose alerts are stored."""
     raised = change.read(UPDATE_ALERTS).where("cause = 'update'")

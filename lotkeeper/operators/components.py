@@ -37,6 +37,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that points at a lower one has no other edge."""
-    ends = edges.selectExpr("inline(array(struct(node AS id, 1 AS up), struct(root AS id, 0 AS up)))")
+    ends = edges.selectExpr("stack(2, node, 1, root, 0) AS (id, up)")
     degrees = ends.groupBy("id").agg(F.max("up").alias("up"), F.count("*").alias("edges"))
     return degrees.where("up = 1 AND edges > 1").isEmpty()

@@ -46,7 +46,13 @@ _TRIAL_SCHEMA = (
 _SliceKey = tuple[int, int]
 
 
-def deplete(rows: DataFrame, groups: OrderedGroups, opening: Column, attempts: Column) -> DataFrame:
+def deplete(
+    rows: DataFrame,
+    groups: OrderedGroups,
+    opening: Column,
+    attempts: Column,
+    per_product: DataFrame | None = None,
+) -> DataFrame:
     """Play each product's rows, in order, against its balance.
 
     Args:
@@ -56,6 +62,8 @@ def deplete(rows: DataFrame, groups: OrderedGroups, opening: Column, attempts: C
         attempts: How often the row tries to take its quantity; each try succeeds if the balance
             is at least that quantity. ``RECOUNT`` sets the balance instead. A row with null here,
             or with a null opening, takes no part.
+        per_product: One row per product, whose columns the rows get first; ``opening`` and
+            ``attempts`` may use them.
 
     Returns:
         The rows with ``takes``, the number of successful tries, and ``balance_after``, which is
@@ -63,7 +71,7 @@ def deplete(rows: DataFrame, groups: OrderedGroups, opening: Column, attempts: C
     """
     (product,) = groups.by
     playable = F.col(product).isNotNull() & opening.isNotNull() & F.col("quantity").isNotNull()
-    steps = groups.label(rows).withColumns(
+    steps = groups.line_up(rows, per_product).withColumns(
         {
             "_product": or_zero(product),
             "_opening": or_zero(opening),
@@ -71,7 +79,6 @@ def deplete(rows: DataFrame, groups: OrderedGroups, opening: Column, attempts: C
             "_quantity": or_zero("quantity"),
         }
     )
-    steps = steps.repartition(product, SLICE).sortWithinPartitions(product, SLICE, *groups.order)
     openings = {}
     if groups.is_cut:
         steps = checkpoint(steps)

@@ -5,7 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotkeeper.functions.calendar import day_of
 from lotkeeper.functions.domains import findings, rejection_reason
+from lotkeeper.functions.numbers import id_block, id_mask
 from lotkeeper.operators.keyed import stack
 from lotkeeper.operators.skew import is_small, look_up
 from lotkeeper.sources.scratch import materialize
@@ -43,26 +45,25 @@ def repeated_keys(sets: Mapping[str, DataFrame]) -> DataFrame:
 
     ``version_count`` is 1 for mere redeliveries and higher for rows that conflict.
     """
-    return stack(
-        *(_repeats(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in sets.items())
-    )
+    found = [
+        _repeats(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in sets.items()
+    ]
+    return stack(*found)
 
 
 def _repeats(rows: DataFrame) -> DataFrame:
-    row_id = F.col(rows.columns[0])
+    row_id = rows.columns[0]
     if not is_small(rows):
-        # Ids are first summed into 64-bit masks, and whole rows are shuffled only for the blocks
-        # that have more rows than bits. In a long history without repeats there are none.
-        block = F.shiftright(row_id, 6)
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(row_id, 64).cast("int"))
-        excess = F.count("*") - F.bit_count(F.bit_or(bit))
-        blocks = rows.groupBy(block.alias("block")).agg(excess.alias("excess"))
+        # Whole rows are shuffled only for the blocks that have more rows than ids. In a long
+        # history without repeats there are none.
+        excess = F.count("*") - F.bit_count(id_mask(row_id))
+        blocks = rows.groupBy(id_block(row_id).alias("block")).agg(excess.alias("excess"))
         suspects = materialize(blocks.where("excess > 0"))
-        rows = rows.join(suspects, block == F.col("block"), "left_semi")
+        rows = rows.join(suspects, id_block(row_id) == F.col("block"), "left_semi")
     return (
         rows.groupBy(*rows.columns)
         .count()
-        .groupBy(row_id.alias("row_id"))
+        .groupBy(F.col(row_id).alias("row_id"))
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"))
         .where("row_count > 1")
     )
@@ -71,7 +72,7 @@ def _repeats(rows: DataFrame) -> DataFrame:
 def unknown_products(children: Mapping[Table, DataFrame], products: DataFrame) -> DataFrame:
     """Per table, the product ids that it uses but the catalogue lacks; a null id passes."""
     uses = [
-        rows.select(F.lit(table.name).alias("table_name"), "product_id", F.col(table.id).alias("id"))
+        rows.selectExpr(f"'{table.name}' AS table_name", "product_id", f"{table.id} AS id")
         for table, rows in children.items()
     ]
     return (
@@ -82,3 +83,30 @@ def unknown_products(children: Mapping[Table, DataFrame], products: DataFrame) -
         .join(products, "product_id", "left_anti")
         .select("table_name", "product_id", "row_count", "first_row_id")
     )
+
+
+def feed_health(feeds: Mapping[Table, DataFrame]) -> DataFrame:
+    """Per typed feed and day: the ids first seen, their later deliveries, and the invalid ones.
+
+    An id is invalid if any of its deliveries breaks a constraint.
+    """
+    deliveries = [
+        rows.select(
+            F.lit(feed.name).alias("feed"),
+            F.col(feed.id).alias("row_id"),
+            F.col(feed.time).alias("at"),
+            F.isnotnull(rejection_reason(feed)).alias("invalid"),
+        )
+        for feed, rows in feeds.items()
+    ]
+    return (
+        stack(*deliveries)
+        .groupBy("feed", "row_id")
+        .agg(F.min("at").alias("at"), F.count("*").alias("rows"), F.max("invalid").alias("invalid"))
+        .groupBy("feed", day_of("at").alias("arrival_date"))
+        .agg(
+            F.count("*").alias("new_ids"),
+            (F.sum("rows") - F.count("*")).alias("redeliveries"),
+            F.count_if("invalid").alias("invalid_ids"),
+        )
+    )

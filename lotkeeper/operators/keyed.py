@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotkeeper.functions.calendar import moment
-from lotkeeper.operators.skew import look_up
+from lotkeeper.operators.skew import estimated_bytes, is_small, look_up
 from lotkeeper.rules import ACTIVE
 from lotkeeper.tables import Table
 
+_FAR_LARGER = 10
+
 
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null."""
@@ -27,18 +29,32 @@ def first_per_key(
 
 
 def ids_near(table: DataFrame, rows: DataFrame, id_column: str) -> DataFrame:
-    """The ids of a large table that lie within the range of ids in ``rows``.
+    """A table's ids, to check a batch of rows against; if many, only those in the batch's range.
 
-    Ids mostly rise with time, so the bounds let Parquet skip nearly all of a long history when a
-    batch is checked against it.
+    Ids mostly rise with time, so the bounds let Parquet skip nearly all of a long history.
     """
+    ids = table.select(id_column)
+    if is_small(table):
+        return ids
     lowest = rows.agg(F.min(id_column)).scalar()
     highest = rows.agg(F.max(id_column)).scalar()
-    return table.select(id_column).where(F.col(id_column).between(lowest, highest))
+    return ids.where(F.col(id_column).between(lowest, highest))
+
+
+def narrowed(table: DataFrame, batch: DataFrame) -> DataFrame:
+    """At least the rows of a table that belong to the products of a batch.
+
+    A small batch filters a far larger table during the scan, so that a stream does not shuffle the
+    whole inventory for each micro-batch. Otherwise the filter would cost what it saves.
+    """
+    if is_small(table) or estimated_bytes(table) < _FAR_LARGER * estimated_bytes(batch):
+        return table
+    named = batch.select("product_id").distinct()
+    return table.join(F.broadcast(named), "product_id", "left_semi") if is_small(named) else table
 
 
 def fill_defaults(rows: DataFrame, table: Table, as_of: date) -> DataFrame:
-    """Add a table's status (active) and time (``as_of``) if the rows omit them; nulls stay null."""
+    """Add a table's status (active) and time (``as_of``) if the rows omit them; nulls stay."""
     defaults = {"status": F.lit(ACTIVE), table.time: moment(as_of)}
     omitted = table.columns.keys() - set(rows.columns)
     return rows.withColumns({name: value for name, value in defaults.items() if name in omitted})

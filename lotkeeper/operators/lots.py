@@ -1,8 +1,8 @@
 """Lots, the changes made to them, and the product status that follows.
 
-A *lot change* is a row of ``tables.LOT_CHANGES``: the lot's quantity after one update, sale or
-request (``cause`` and ``source_id``). ``stamped_at`` is filled if the change refreshes the lot's
-``updated_at``, which sales do and direct updates do not.
+A *lot change* is a row with a lot's ``quantity`` after one update, sale or request (its ``cause``
+and ``source_id``), laid out as in ``tables.LOT_CHANGES``. ``stamped_at`` is filled if the change
+refreshes the lot's ``updated_at``, which sales do and direct updates do not.
 """
 
 from collections.abc import Sequence
@@ -11,11 +11,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotkeeper.functions.availability import active_units, is_active, status_for
+from lotkeeper.functions.availability import active_units, current_lot, is_active, status_for
 from lotkeeper.functions.calendar import moment
 from lotkeeper.functions.numbers import or_zero
-from lotkeeper.operators.keyed import first_per_key, update_by_key
-from lotkeeper.operators.ordered import OrderedGroups, neighbour, position, running_sum
+from lotkeeper.operators.keyed import first_per_key, stack, update_by_key
+from lotkeeper.operators.ordered import OrderedGroups, last_known, neighbour, running_sum
 from lotkeeper.operators.skew import look_up
 from lotkeeper.tables import TIME
 
@@ -31,9 +31,8 @@ def current_lots(stock: DataFrame) -> DataFrame:
 
     A sale only ever moves that lot's time forwards, so the choice is stable while sales apply.
     """
-    newest_first = [F.desc_nulls_last("updated_at"), F.desc("lot_id")]
-    current = first_per_key(stock.where(is_active()), ["product_id"], newest_first)
-    return current.select("product_id", "lot_id", "quantity", "updated_at")
+    current = stock.where(is_active()).groupBy("product_id").agg(current_lot().alias("lot"))
+    return current.select("product_id", "lot.lot_id", "lot.quantity", "lot.updated_at")
 
 
 def adjust_current_lots(stock: DataFrame, deltas: DataFrame, as_of: date) -> DataFrame:
@@ -61,7 +60,9 @@ def lots_of(stock: DataFrame, rows: DataFrame) -> DataFrame:
     return look_up(stock, rows.select("product_id").distinct(), "lot_id", how="left_semi")
 
 
-def update_changes(updates: DataFrame, stock: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def update_changes(
+    updates: DataFrame, stock: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
     """One lot change per update and lot that it hits. Repeated rows are not removed.
 
     An update hits the lot it names or, only if it names none, every lot of its product. Updates
@@ -131,47 +132,36 @@ def switched_products(products: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def with_active_deltas(changes: DataFrame, stock: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``delta``: by how much each lot change moves its product's active total."""
-    stored = stock.select("lot_id", F.col("quantity").alias("stored"))
-    lots = OrderedGroups(changes, ["lot_id"], order)
-    before = F.coalesce("earlier.quantity", "stored").cast("bigint")
-    return (
-        lots.scan(lots.look_up(changes, stored), earlier=neighbour("quantity"))
-        .withColumn("delta", or_zero(F.when(is_active(), F.col("quantity") - before)))
-        .drop("earlier", "stored")
-    )
-
-
 def status_switches(products: DataFrame, stock: DataFrame, changes: DataFrame) -> DataFrame:
     """Per product hit by updates in id order: closing status and total, and how often it switched.
 
     The status is looked at after each whole update, not between the lots that one update hits.
     """
-    steps = (
-        with_active_deltas(changes, stock, BY_ID)
-        .groupBy("product_id", "source_id")
-        .agg(F.sum("delta").alias("delta"))
-    )
-    opening = stock_totals(lots_of(stock, changes)).join(
-        products.select("product_id", "status"), "product_id"
-    )
     histories = OrderedGroups(changes, ["product_id"], ["source_id"])
-    moved = histories.scan(
-        histories.pin(steps), moved=running_sum(F.col("delta")), number=position()
-    )
-    total = F.col("total") + F.col("moved")
-    before = F.when(F.col("number") == 1, F.col("status")).otherwise(
-        status_for(total - F.col("delta"))
+    steps = histories.scan(
+        histories.pin(_total_steps(stock, changes)),
+        units=running_sum(F.col("delta")),
+        last_delta=last_known(F.col("delta")),
+        number=running_sum(F.expr("IF(source_id IS NULL, 0, 1)")),
     )
+    total = F.expr("IF(last_delta IS NULL, NULL, units)")
+    after, before = status_for(total), status_for(total - or_zero("delta"))
+    is_first = F.expr("number = 1")
     return (
-        histories.look_up(moved, opening, "inner")
+        steps.where("number > 0")
         .groupBy("product_id")
         .agg(
-            F.max_by(total, "source_id").alias("active_total"),
-            F.count_if(~status_for(total).eqNullSafe(before)).alias("status_changes"),
+            F.max_by(total, "number").alias("active_total"),
+            status_for(F.max(F.when(is_first, total))).alias("first_status"),
+            F.count_if(~is_first & (after != before)).alias("later_changes"),
+        )
+        .join(products.select("product_id", "status"), "product_id")
+        .select(
+            "product_id",
+            "active_total",
+            F.expr("later_changes + IF(status <=> first_status, 0, 1) AS status_changes"),
+            status_for(F.col("active_total")).alias("status"),
         )
-        .withColumn("status", status_for(F.col("active_total")))
     )
 
 
@@ -186,6 +176,22 @@ def status_drift(products: DataFrame, stock: DataFrame) -> DataFrame:
     return compared.where(~F.col("stored_status").eqNullSafe(F.col("expected_status")))
 
 
+def _total_steps(stock: DataFrame, changes: DataFrame) -> DataFrame:
+    """By how much each update moves its product's active total; null if it hits no active lot.
+
+    The stored lots come first, as one step without a ``source_id``.
+    """
+    columns = ["lot_id", "product_id", "status", "quantity"]
+    levels = stack(stock.select(*columns), changes.select(*columns, "source_id"))
+    delta = F.when(is_active(), F.col("quantity").cast("bigint") - or_zero("earlier.quantity"))
+    return (
+        OrderedGroups(changes, ["lot_id"], ["source_id"])
+        .scan(levels, earlier=neighbour("quantity"))
+        .groupBy("product_id", "source_id")
+        .agg(F.sum(delta).alias("delta"))
+    )
+
+
 def _aimed(updates: DataFrame) -> DataFrame:
     return updates.where("quantity IS NOT NULL").selectExpr(
         "lot_id IS NOT NULL AS names_lot",

@@ -8,9 +8,11 @@ exactly that of the plain window.
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -84,7 +86,7 @@ class OrderedGroups:
         like: Rows to draw the cuts from. Cuts affect balance and never results, so any cheap table
             with the same columns and spread will do, such as a feed before it is cleaned.
         by: The columns that define a group; none for a single order over all rows.
-        order: Columns that tell the rows of a group apart, ending with an id.
+        order: Columns that tell the rows of a group apart, ending with a non-null id.
     """
 
     def __init__(self, like: DataFrame, by: Sequence[str], order: Sequence[str]) -> None:
@@ -106,11 +108,34 @@ class OrderedGroups:
         if not self.is_cut:
             return rows.withColumn(SLICE, F.lit(-1))
         node = F.col(SLICE)
-        rows = rows.withColumns({"_place": self._place, SLICE: F.lit(0)})
+        root = F.when(self._hot.matches(), 0)
+        rows = rows.withColumns({"_place": self._place, SLICE: root})
         for cuts in self._levels:
             passed = F.when(F.get(cuts, node) <= F.col("_place"), 1).otherwise(0)
-            rows = rows.withColumn(SLICE, node * 2 + passed)
-        return rows.withColumn(SLICE, F.when(self._hot.matches(), node).otherwise(-1)).drop("_place")
+            rows = rows.withColumn(SLICE, F.shiftleft(node, 1).bitwiseOR(passed))
+        return rows.withColumn(SLICE, F.coalesce(node, F.lit(-1))).drop("_place")
+
+    def line_up(self, rows: DataFrame, table: DataFrame | None = None) -> DataFrame:
+        """Label the rows and bring those of each slice together, in order, in one partition.
+
+        Args:
+            table: At most one row per group, whose columns are added as in a left join. Its rows
+                travel at the head of each slice, so the lookup needs no shuffle of its own.
+        """
+        keys = self._slice_keys
+        if table is None:
+            return self.label(rows).repartition(*keys).sortWithinPartitions(*keys, *self.order)
+        heads = table.withColumns({SLICE: self._every_slice(), "_is_head": F.lit(True)})
+        so_far = _so_far(_window(keys, self.order, backwards=False))
+        added = [name for name in table.columns if name not in self.by]
+        return (
+            self.label(rows)
+            .unionByName(heads, allowMissingColumns=True)
+            .withColumns({name: F.first(name).over(so_far) for name in added})
+            .where("_is_head IS NULL")
+            .drop("_is_head")
+            .sortWithinPartitions(*keys, *self.order)
+        )
 
     def look_up(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
         """Join rows to a table with one row per group, spreading the oversized groups."""
@@ -122,9 +147,9 @@ class OrderedGroups:
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure, under its keyword."""
+        keys = self._slice_keys
         if not self.is_cut:
-            return rows.withColumns(self._within(self.by, measures))
-        keys = [*self.by, SLICE]
+            return rows.withColumns(self._within(keys, measures))
         same_slice = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in keys]
         merged = {
             name: measure.merge(F.col(name), F.col(f"_carry_{name}"))
@@ -140,6 +165,21 @@ class OrderedGroups:
             .drop(SLICE, *carries.columns)
         )
 
+    @property
+    def _slice_keys(self) -> list[str]:
+        return [*self.by, SLICE] if self.is_cut else self.by
+
+    def _every_slice(self) -> Column:
+        """One row per slice number that ``label`` can give the rows of a group."""
+        if not self.is_cut:
+            return F.lit(-1)
+        hashes = sorted(self._hot.slices)
+        spans = pairwise(accumulate((self._hot.slices[hashed] for hashed in hashes), initial=0))
+        by_hash = F.from_json(F.lit(json.dumps(dict(zip(hashes, spans)))), "map<string,array<int>>")
+        span = by_hash[key_hash(self.by).cast("string")]
+        numbers = F.when(self._hot.matches(), F.sequence(span[0], span[1]))
+        return F.explode(numbers.otherwise(F.lit([-1])))
+
     def _within(self, keys: list[str], measures: dict[str, Measure]) -> dict[str, Column]:
         return {
             name: measure.within(_window(keys, self.order, measure.backwards))
@@ -176,9 +216,7 @@ def assign_ids(
     return numbered.withColumn(id_column, F.col("_number") + after).drop("_number")
 
 
-def _choose_cuts(
-    like: DataFrame, by: list[str], place: Column
-) -> tuple[HotKeys, list[Column]]:
+def _choose_cuts(like: DataFrame, by: list[str], place: Column) -> tuple[HotKeys, list[Column]]:
     """The groups to cut, and the places of the cuts as the levels of a binary search tree.
 
     The cuts become literals, so a task that is run again puts every row in the same slice.
@@ -188,17 +226,19 @@ def _choose_cuts(
         return HotKeys(by, {}), []
     places = drawn.rows.select(place.alias("place"))
     rank = F.row_number().over(Window.partitionBy("place.hashed").orderBy("place"))
-    cuts = sorted(
+    candidates = (
         places.select("place.hashed", rank.alias("rank"), F.to_json("place", _EXACT).alias("text"))
         .where(F.col("rank") % drawn.per_slice == 0)
         .collect()
     )
+    hot = HotKeys.among(by, Counter(cut.hashed for cut in candidates))
+    cuts = sorted(cut for cut in candidates if cut.hashed in hot.slices)
     kind = ArrayType(places.schema["place"].dataType)
     levels = []
     for bit in reversed(range(len(cuts).bit_length())):
         texts = ",".join(cut.text for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)])
         levels.append(F.from_json(F.lit(f"[{texts}]"), kind, _EXACT))
-    return HotKeys(by, Counter(cut.hashed for cut in cuts)), levels
+    return hot, levels
 
 
 def _window(keys: list[str], order: list[str], backwards: bool) -> WindowSpec:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lotkeeper.functions.availability import is_active
 from lotkeeper.functions.calendar import counts_in_a_week, day_of, week_end, week_start
+from lotkeeper.functions.numbers import from_cents, sum_cents
 from lotkeeper.functions.text import sort_key
 from lotkeeper.operators.skew import look_up
 from lotkeeper.rules import Mode
@@ -14,7 +15,7 @@ from lotkeeper.tables import MONEY_SUM
 def sales_figures() -> list[Column]:
     """Aggregates over sales. Revenue sums the stored totals, never price times quantity."""
     return [
-        F.sum("total").alias("revenue"),
+        from_cents(sum_cents("total"), MONEY_SUM).alias("revenue"),
         F.sum("quantity").alias("units_sold"),
         F.count("*").alias("sale_count"),
     ]

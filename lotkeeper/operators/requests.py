@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotkeeper.functions.availability import is_active
+from lotkeeper.functions.availability import current_lot, is_active
 from lotkeeper.functions.domains import is_valid, rejection_reason
 from lotkeeper.functions.numbers import line_total, overflows
 from lotkeeper.functions.text import answer_message
@@ -30,24 +30,26 @@ from lotkeeper.operators.keyed import stack
 from lotkeeper.operators.lots import current_lots, update_changes
 from lotkeeper.operators.ordered import OrderedGroups
 from lotkeeper.operators.sales import ledger_entry
-from lotkeeper.operators.skew import look_up
-from lotkeeper.rules import ACTIVE, Mode
+from lotkeeper.operators.skew import is_small, look_up
+from lotkeeper.rules import Mode
 from lotkeeper.sources.scratch import materialize
 from lotkeeper.tables import SALE_REQUESTS
 
 # The orders in which requests can be served.
 BY_TIME = ("requested_at", "request_id")
 BY_ID = ("request_id",)
+# Requests and direct updates together go by time; at equal times the updates come first.
+RECOUNT_ORDER = ("at", "is_request", "source_id")
 
 
 def is_accepted() -> Column:
     """Whether an answered request became a sale."""
-    return F.col("outcome") == "accepted"
+    return F.expr("outcome = 'accepted'")
 
 
 def is_sellable() -> Column:
-    """Whether a priced request is valid and names a known product, so only stock can refuse it."""
-    return is_valid() & F.col("price").isNotNull()
+    """Whether a request with its product's ``price`` is one that only stock can refuse."""
+    return F.isnotnull("price") & F.isnull(request_fault())
 
 
 def request_fault() -> Column:
@@ -59,42 +61,41 @@ def request_fault() -> Column:
 def offers(products: DataFrame, stock: DataFrame, mode: Mode = Mode.INTENDED) -> DataFrame:
     """Per product: its price, and its serving lot with the units ``on_hand``, null without one."""
     if mode == Mode.LITERAL:
-        only = F.count("*") == 1
-        lots = stock.groupBy("product_id").agg(
-            F.when(only, F.max("lot_id")).alias("lot_id"),
-            F.when(only, F.max("quantity")).alias("on_hand"),
-            F.when(only, F.max("status")).alias("lot_status"),
-            (~only).alias("ambiguous"),
-        )
+        only = F.count("lot_id") == 1
+        lot = {
+            "lot_id": F.when(only, F.max("lot_id")),
+            "on_hand": F.when(only, F.max("quantity")),
+            "lot_active": F.when(only, F.bool_or(is_active())),
+            "ambiguous": F.count("lot_id") > 1,
+        }
     else:
-        lots = current_lots(stock).select(
-            "product_id",
-            "lot_id",
-            F.col("quantity").alias("on_hand"),
-            F.lit(ACTIVE).alias("lot_status"),
-        )
-    return products.select("product_id", "price").join(lots, "product_id", "left")
+        current = current_lot()
+        lot = {
+            "lot_id": current["lot_id"],
+            "on_hand": current["quantity"],
+            "lot_active": F.isnotnull(current),
+        }
+    return (
+        stack(products.select("product_id", "price"), stock)
+        .groupBy("product_id")
+        .agg(F.max("price").alias("price"), *(value.alias(name) for name, value in lot.items()))
+    )
 
 
 def price_requests(requests: DataFrame, prices: DataFrame) -> DataFrame:
-    """Each request once, with its row of ``prices``, its ``total`` and, if invalid, a ``reason``."""
-    return look_up(requests.distinct(), prices, "request_id", like=requests).withColumns(
-        {"total": line_total(F.col("price"), F.col("quantity")), "reason": request_fault()}
-    )
+    """Each request once, with its row of ``prices``, a ``total`` and, if invalid, a ``reason``."""
+    return _priced(look_up(requests.distinct(), prices, "request_id", like=requests))
 
 
 def answer(priced: DataFrame, enough: Column, mode: Mode = Mode.INTENDED) -> DataFrame:
     """Add ``outcome`` and ``message``, given whether the serving lot holds enough."""
-    outcome = F.when(~is_valid(), "invalid").when(F.col("price").isNull(), "not_found")
+    outcome = F.when(~is_valid(), "invalid").when(F.isnull("price"), "not_found")
     if mode == Mode.LITERAL:
         outcome = outcome.when(F.col("ambiguous"), "ambiguous_lot")
-        enough |= F.col("lot_id").isNull()
-    answered = priced.withColumn("outcome", outcome.when(enough, "accepted").otherwise("insufficient"))
-    return answered.withColumns(
-        {
-            "message": answer_message(F.col("outcome")),
-            "total": F.when(is_accepted(), F.col("total")),
-        }
+        enough |= F.isnull("lot_id")
+    outcome = outcome.when(enough, "accepted").otherwise("insufficient")
+    return priced.withColumn("outcome", outcome).withColumns(
+        {"message": answer_message(), "total": F.when(is_accepted(), F.col("total"))}
     )
 
 
@@ -113,96 +114,116 @@ def serve_requests(
     stock: DataFrame,
     mode: Mode = Mode.INTENDED,
     order: Sequence[str] = BY_TIME,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Answer requests in order, each against the stock that the earlier ones left.
 
     An accepted request lowers its lot once. In literal mode it lowers an active lot a second time
     if that still holds the quantity. ``decrements`` counts the lowerings, and ``balance_after`` is
     filled where there was one.
+
+    Args:
+        like: The whole delivery, if ``requests`` is a part of it that is costly to compute.
     """
-    priced = price_requests(requests, offers(products, stock, mode))
-    attempts = F.when(is_active("lot_status"), 2).otherwise(1) if mode == Mode.LITERAL else 1
-    queues = OrderedGroups(requests, ["product_id"], order)
-    served = deplete(priced, queues, F.col("on_hand"), F.when(is_sellable(), attempts))
-    taken = F.col("takes") > 0
+    tries = F.expr("IF(lot_active, 2, 1)") if mode == Mode.LITERAL else F.lit(1)
+    served = deplete(
+        requests.distinct(),
+        OrderedGroups(requests if like is None else like, ["product_id"], order),
+        opening=F.col("on_hand"),
+        attempts=F.when(is_sellable(), tries),
+        per_product=offers(products, stock, mode),
+    )
+    taken = F.expr("takes > 0")
     return (
-        answer(served, taken, mode)
+        answer(_priced(served), taken, mode)
         .withColumn("balance_after", F.when(taken, F.col("balance_after")))
         .withColumnRenamed("takes", "decrements")
     )
 
 
-def serve_between_recounts(
+def play_with_recounts(
     requests: DataFrame, updates: DataFrame, products: DataFrame, stock: DataFrame
 ) -> DataFrame:
-    """Serve the sellable requests while direct updates reset the current lots between them.
+    """Play requests and the direct updates of current lots together, in ``RECOUNT_ORDER``.
 
-    Both apply in one time order, updates first within a second.
+    Each row has the ``takes`` and ``balance_after`` of ``deplete`` and its product's ``offers``.
     """
-    lots = current_lots(stock).withColumn("status", F.lit(ACTIVE))
-    recounts = materialize(
-        update_changes(updates.distinct(), lots, like=updates).selectExpr(
-            "product_id", "quantity", "changed_at AS at", f"{RECOUNT} AS attempts", "source_id"
-        )
+    recounts = update_changes(updates.distinct(), current_lots(stock), like=updates).selectExpr(
+        "product_id", "quantity", "changed_at AS at", "false AS is_request", "source_id"
     )
 
     def as_demands(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(
-            "product_id", "quantity", "requested_at AS at", "1 AS attempts", "request_id AS source_id"
-        )
-
-    sellable = price_requests(requests, products.select("product_id", "price")).where(is_sellable())
-    openings = lots.select("product_id", F.col("quantity").alias("on_hand"))
-    queues = OrderedGroups(
-        stack(recounts, as_demands(requests)), ["product_id"], ["at", "attempts", "source_id"]
+        renamed = rows.withColumnsRenamed({"requested_at": "at", "request_id": "source_id"})
+        return renamed.withColumn("is_request", F.lit(True))
+
+    spread = as_demands(requests)
+    if not is_small(updates):
+        recounts = materialize(recounts)
+        spread = stack(spread, recounts)
+    return deplete(
+        stack(recounts, as_demands(requests.distinct())),
+        OrderedGroups(spread, ["product_id"], RECOUNT_ORDER),
+        opening=F.col("on_hand"),
+        attempts=F.when(~F.col("is_request"), RECOUNT).when(is_sellable(), 1),
+        per_product=offers(products, stock).drop("lot_active"),
     )
-    events = queues.look_up(stack(recounts, as_demands(sellable)), openings)
-    served = deplete(events, queues, F.col("on_hand"), F.col("attempts"))
-    return served.where(F.col("attempts") != RECOUNT).select(
-        F.col("source_id").alias("request_id"),
-        F.when(F.col("takes") > 0, "accepted").otherwise("insufficient").alias("outcome"),
+
+
+def serve_between_recounts(
+    requests: DataFrame, updates: DataFrame, products: DataFrame, stock: DataFrame
+) -> DataFrame:
+    """Answer the sellable requests while direct updates reset the current lots between them."""
+    played = play_with_recounts(requests, updates, products, stock)
+    return played.where(F.col("is_request") & is_sellable()).selectExpr(
+        "source_id AS request_id",
+        "IF(takes > 0, 'accepted', 'insufficient') AS outcome",
         "balance_after",
     )
 
 
-def request_movements(sold: DataFrame, mode: Mode = Mode.INTENDED) -> DataFrame:
-    """The ledger entries of accepted requests that have a ``sale_id``, told apart by ``step``.
+def request_sales(outcomes: DataFrame, mode: Mode = Mode.INTENDED) -> DataFrame:
+    """The accepted requests as sales, not yet numbered.
 
-    Literal mode logs two: first that of the second decrement, by the rule for a direct sale, and
-    then the sale itself.
+    Literal mode puts each through the rule for direct sales too; ``covered_again`` is its verdict.
     """
-    covered = [F.lit(True)]
-    if mode == Mode.LITERAL:
-        again = F.when(is_active("lot_status"), F.col("decrements") == 2)
-        covered.insert(0, again.otherwise(F.col("quantity") <= 0))
-    entries = sold.select("*", F.posexplode(F.array(*covered)).alias("step", "covered"))
-    return entries.withColumns(ledger_entry(F.col("covered"))).select(
-        "sale_id",
-        "step",
-        "product_id",
-        "quantity_change",
-        "movement_type",
-        F.col("requested_at").alias("moved_at"),
+    again = "IF(lot_active, decrements = 2, quantity <= 0)" if mode == Mode.LITERAL else "NULL"
+    return outcomes.where(is_accepted()).selectExpr(
+        *SALE_REQUESTS.columns, "total", "requested_at AS sold_at", f"{again} AS covered_again"
+    )
+
+
+def request_movements(sales: DataFrame, mode: Mode = Mode.INTENDED) -> DataFrame:
+    """The ledger entries of numbered ``request_sales``, told apart by ``step``.
+
+    Literal mode logs two: first that of the second decrement, and then the sale itself.
+    """
+    covered = "covered_again, true" if mode == Mode.LITERAL else "true"
+    entries = sales.selectExpr("*", f"posexplode(array({covered})) AS (step, covered)")
+    return entries.withColumns(ledger_entry(F.col("covered"))).selectExpr(
+        "sale_id", "step", "product_id", "quantity_change", "movement_type", "sold_at AS moved_at"
     )
 
 
 def request_changes(outcomes: DataFrame, mode: Mode = Mode.INTENDED) -> DataFrame:
     """One lot change per decrement. In literal mode only the second refreshes the lot's time."""
-    step = F.col("step")
-    still_to_take = (F.col("decrements") - step).cast("bigint") * F.col("quantity")
     stamping_step = 2 if mode == Mode.LITERAL else 1
     return (
-        outcomes.where(F.col("decrements") > 0)
+        outcomes.where("decrements > 0")
         .withColumn("step", F.explode(F.sequence(F.lit(1), "decrements")))
-        .select(
-            F.lit("request").alias("cause"),
-            F.col("request_id").alias("source_id"),
+        .selectExpr(
+            "'request' AS cause",
+            "request_id AS source_id",
             "step",
             "lot_id",
             "product_id",
-            (F.col("balance_after") + still_to_take).alias("quantity"),
-            F.col("lot_status").alias("status"),
-            F.col("requested_at").alias("changed_at"),
-            F.when(step == stamping_step, F.col("requested_at")).alias("stamped_at"),
+            "balance_after + (decrements - step) * CAST(quantity AS bigint) AS quantity",
+            "requested_at AS changed_at",
+            f"IF(step = {stamping_step}, requested_at, NULL) AS stamped_at",
         )
     )
+
+
+def _priced(requests: DataFrame) -> DataFrame:
+    total = line_total(F.col("price"), F.col("quantity"))
+    checked = requests.withColumn("reason", request_fault())
+    return checked.withColumn("total", F.when(is_valid(), total))

@@ -27,7 +27,8 @@ def with_row_counts(products: DataFrame, **children: DataFrame) -> DataFrame:
         rows.select("product_id", F.lit(number).alias("child"))
         for number, rows in enumerate(children.values())
     ]
-    counts = [F.count_if(F.col("child") == number).alias(name) for number, name in enumerate(children)]
+    child = F.col("child")
+    counts = [F.count_if(child == number).alias(name) for number, name in enumerate(children)]
     counted = stack(*uses).groupBy("product_id").agg(*counts)
     return products.join(counted, "product_id", "left").fillna(0, list(children))
 
@@ -43,7 +44,7 @@ def deletion_blocks(
     counted = with_row_counts(
         products, sale_count=sales, movement_count=movements, scan_alert_count=scan_alerts, **others
     )
-    return counted.withColumn("blocked", F.expr("sale_count + movement_count + scan_alert_count > 0"))
+    return counted.selectExpr("*", "sale_count + movement_count + scan_alert_count > 0 AS blocked")
 
 
 def obsolescence(
@@ -83,7 +84,7 @@ def purge_candidates(
     scan_alerts: DataFrame,
     mode: Mode = Mode.INTENDED,
 ) -> DataFrame:
-    """The products that ``obsolescence`` found obsolete, with ``blocked`` and their ``lot_count``."""
+    """The products that ``obsolescence`` found obsolete, with ``blocked`` and ``lot_count``."""
     rule = "by_literal_rule" if mode == Mode.LITERAL else "by_intended_rule"
     logged = stack(movements.select("product_id"), scan_alerts.select("product_id"))
     return with_row_counts(obsolete.where(rule), logged=logged, lot_count=stock).selectExpr(

@@ -14,46 +14,43 @@ from lotkeeper.rules import ACTIVE, ADJUSTMENT, SALE
 from lotkeeper.tables import INCOMING_SALES
 
 
-def first_deliveries(incoming: DataFrame, sales: DataFrame) -> DataFrame:
+def first_deliveries(incoming: DataFrame, stored_ids: DataFrame) -> DataFrame:
     """The earliest-received row of each sale, checked for all but its product.
 
     A sale without a time takes that of its arrival. ``outcome`` and ``reason`` are filled if its
-    id is already stored or a value is invalid.
+    id is among the ``stored_ids`` or a value is invalid.
     """
-    stored = ids_near(sales, incoming, "sale_id").withColumn("stored", F.lit(True))
-    fault = rejection_reason(INCOMING_SALES)
+    stored, fault = F.col("stored"), rejection_reason(INCOMING_SALES)
+    verdict = {
+        "sold_at": F.coalesce("sold_at", "received_at"),
+        "outcome": F.when(stored, "already_stored").when(F.isnotnull(fault), "invalid"),
+        "reason": F.when(stored, "sale_id: already_stored").otherwise(fault),
+    }
     return (
         first_per_key(incoming, ["sale_id"], ["received_at"])
-        .join(stored, "sale_id", "left")
-        .withColumns(
-            {
-                "sold_at": F.coalesce("sold_at", "received_at"),
-                "outcome": F.when(F.col("stored"), "already_stored").when(
-                    fault.isNotNull(), "invalid"
-                ),
-                "reason": F.when(F.col("stored"), "sale_id: already_stored").otherwise(fault),
-            }
-        )
+        .join(stored_ids.selectExpr("sale_id", "true AS stored"), "sale_id", "left")
+        .withColumns(verdict)
         .drop("stored")
     )
 
 
-def screen_sales(incoming: DataFrame, products: DataFrame, sales: DataFrame) -> DataFrame:
-    """One row per incoming sale with its ``outcome``, and a ``reason`` unless it is appended."""
-    known = products.select("product_id", F.lit(True).alias("known"))
-    unknown = F.col("known").isNull()
-    return (
-        look_up(first_deliveries(incoming, sales), known, "sale_id", like=incoming)
-        .withColumns(
-            {
-                "outcome": F.coalesce(
-                    "outcome", F.when(unknown, "unknown_product").otherwise("appended")
-                ),
-                "reason": F.coalesce("reason", F.when(unknown, "product_id: unknown")),
-            }
-        )
-        .drop("known")
-    )
+def screen_sales(
+    incoming: DataFrame, products: DataFrame, sales: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
+    """One row per incoming sale with its ``outcome``, and a ``reason`` unless it is appended.
+
+    Args:
+        like: The whole delivery, if ``incoming`` is a part of it that is costly to compute.
+    """
+    delivery = incoming if like is None else like
+    checked = first_deliveries(incoming, ids_near(sales, delivery, "sale_id"))
+    known = products.selectExpr("product_id", "true AS known")
+    unknown = F.isnull("known")
+    verdict = {
+        "outcome": F.coalesce("outcome", F.when(unknown, "unknown_product"), F.lit("appended")),
+        "reason": F.coalesce("reason", F.when(unknown, "product_id: unknown")),
+    }
+    return look_up(checked, known, "sale_id", like=delivery).withColumns(verdict).drop("known")
 
 
 def cover_sales(sales: DataFrame, stock: DataFrame, time: str = "sold_at") -> DataFrame:
@@ -62,10 +59,10 @@ def cover_sales(sales: DataFrame, stock: DataFrame, time: str = "sold_at") -> Da
     A sale is covered whole or not at all, and never draws on a second lot. A product without a
     current lot counts as holding 0 throughout.
     """
-    lots = current_lots(stock).select("product_id", "lot_id", F.col("quantity").alias("on_hand"))
-    demands = sales.select("sale_id", "product_id", "quantity", F.col(time).alias("applied_at"))
+    lots = current_lots(stock).selectExpr("product_id", "lot_id", "quantity AS on_hand")
+    demands = sales.selectExpr("sale_id", "product_id", "quantity", f"{time} AS applied_at")
     queues = OrderedGroups(demands, ["product_id"], ["applied_at", "sale_id"])
-    return deplete(queues.look_up(demands, lots), queues, F.col("on_hand"), F.lit(1)).select(
+    return deplete(demands, queues, F.col("on_hand"), F.lit(1), per_product=lots).select(
         "sale_id",
         "product_id",
         "lot_id",
@@ -102,14 +99,14 @@ def sale_movements(outcomes: DataFrame) -> DataFrame:
 
 def sale_changes(outcomes: DataFrame) -> DataFrame:
     """One lot change per sale that was taken from a lot."""
-    return outcomes.where(F.col("covered") & F.col("lot_id").isNotNull()).select(
-        F.lit("sale").alias("cause"),
-        F.col("sale_id").alias("source_id"),
-        F.lit(1).alias("step"),
+    return outcomes.where("covered AND lot_id IS NOT NULL").selectExpr(
+        "'sale' AS cause",
+        "sale_id AS source_id",
+        "1 AS step",
         "lot_id",
         "product_id",
-        F.col("balance_after").alias("quantity"),
-        F.lit(ACTIVE).alias("status"),
-        F.col("applied_at").alias("changed_at"),
-        F.col("applied_at").alias("stamped_at"),
+        "balance_after AS quantity",
+        f"'{ACTIVE}' AS status",
+        "applied_at AS changed_at",
+        "applied_at AS stamped_at",
     )

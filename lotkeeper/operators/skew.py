@@ -1,7 +1,8 @@
 """Finding keys that hold more rows than one task should take, and joining on them evenly.
 
-A *slice* is that many rows: a quarter of an average shuffle partition. Hot keys are found from a
-random draw, which only ever decides how work is spread. Every row is still processed.
+A key is *hot* if it alone would fill an average shuffle partition, and is then split into *slices*
+of a quarter of that size. Hot keys are found from a random draw, which only ever decides how work
+is spread. Every row is still processed.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Session setting: a key with fewer rows is cheaper to leave whole than to split.
+# Session setting: a table with no more rows than this is never sliced, as one task can take it.
 MIN_SLICE_ROWS = "spark.lotkeeper.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 200_000
 
@@ -32,22 +33,23 @@ class Draw(NamedTuple):
     per_slice: int
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether a table plainly fits in one slice, by the size that ``explain("cost")`` shows.
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows. It comes from file sizes and runs no job."""
+    return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
-    That comes from file sizes and runs no job, so a small batch pays nothing for skew handling.
-    """
-    size = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    return size <= _min_slice_rows(rows) * _BYTES_PER_ROW
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether one task can plainly take a table: by default, at most 8 MB of files."""
+    return estimated_bytes(rows) <= _rows_per_task(rows) * _BYTES_PER_ROW
 
 
 def draw(rows: DataFrame) -> Draw | None:
-    """A few rows per slice, or None if the whole table fits in one."""
-    smallest = _min_slice_rows(rows)
-    if is_small(rows) or (total := rows.count()) <= smallest:
+    """A few rows per slice, or None if one task can take the whole table."""
+    per_task = _rows_per_task(rows)
+    if is_small(rows) or (total := rows.count()) <= per_task:
         return None
-    slices = min(shuffle_partitions(rows) * _SLICES_PER_PARTITION, MAX_SLICES)
-    slice_rows = max(smallest, math.ceil(total / slices))
+    tasks = min(shuffle_partitions(rows), math.ceil(total / per_task))
+    slice_rows = math.ceil(total / min(tasks * _SLICES_PER_PARTITION, MAX_SLICES))
     per_slice = min(_DRAWS_PER_SLICE, slice_rows)
     return Draw(rows.sample(per_slice / slice_rows, seed=0), per_slice)
 
@@ -58,7 +60,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def key_hash(columns: Sequence[str]) -> Column:
-    """One non-null number for a key of any columns; two keys that share it are merely both split."""
+    """One non-null number for a key of any columns; keys that share it are merely both split."""
     return F.xxhash64(*columns) if columns else F.lit(0)
 
 
@@ -76,8 +78,14 @@ class HotKeys:
         if drawn is None:
             return cls(columns, {})
         counts = drawn.rows.groupBy(key_hash(columns)).count()
-        hot = counts.where(F.col("count") >= drawn.per_slice).collect()
-        return cls(columns, {key: count // drawn.per_slice for key, count in hot})
+        large = counts.where(F.col("count") >= drawn.per_slice).collect()
+        return cls.among(columns, {key: count // drawn.per_slice for key, count in large})
+
+    @classmethod
+    def among(cls, columns: list[str], slices: Mapping[int, int]) -> HotKeys:
+        """Those of the hashed keys that fill enough slices to be hot."""
+        hot = {key: filled for key, filled in slices.items() if filled >= _SLICES_PER_PARTITION}
+        return cls(columns, hot)
 
     def matches(self) -> Column:
         """Whether a row has one of these keys."""
@@ -105,17 +113,19 @@ def look_up(
 ) -> DataFrame:
     """Join rows in which one key may dominate to a table with few rows per key.
 
-    No broadcast is forced: Spark chooses one if the table is small, and otherwise the shuffle is
-    even. Adaptive execution alone would not see to that, as it leaves a skewed join whole when the
+    The table is broadcast only if ``is_small`` says so; otherwise hot keys are salted. Adaptive
+    execution alone would not keep that shuffle even, as it leaves a skewed join whole when the
     table is itself an aggregate, or the partitions are few.
 
     Args:
         spread_by: A column that tells the rows of a key apart, such as their id.
         like: A cheaper table with the same spread of keys, if ``rows`` is costly to compute.
     """
+    if is_small(table):
+        return rows.join(F.broadcast(table), on, how)
     hot = HotKeys.find(rows if like is None else like, [on] if isinstance(on, str) else on)
     return hot.join(rows, table, spread_by, how)
 
 
-def _min_slice_rows(rows: DataFrame) -> int:
+def _rows_per_task(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))

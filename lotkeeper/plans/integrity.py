@@ -79,7 +79,8 @@ def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
     """Ids that occur more than once in a feed, or among the stored and incoming sales together."""
     stored, incoming = read_tables(spark, folder, SALES, INCOMING_SALES)
     sets = {feed.name: read_table(spark, folder, feed) for feed in _WITH_OWN_IDS}
-    return integrity.repeated_keys(sets | {"all_sales": stack(stored, incoming.drop("received_at"))})
+    sets["all_sales"] = stack(stored, incoming.drop("received_at"))
+    return integrity.repeated_keys(sets)
 
 
 _KEYED_SETS = {feed.name: (feed.id, feed.name) for feed in _WITH_OWN_IDS} | {
@@ -93,7 +94,8 @@ CHECK_PRIMARY_KEY_SQL = " UNION ALL ".join(
     f"""
 SELECT '{name}' AS table_name, {key} AS row_id, sum(copies)::BIGINT AS row_count,
     count(*) AS version_count
-FROM (SELECT *, count(*) AS copies FROM {rows} GROUP BY ALL) GROUP BY {key} HAVING sum(copies) > 1"""
+FROM (SELECT *, count(*) AS copies FROM {rows} GROUP BY ALL)
+GROUP BY {key} HAVING sum(copies) > 1"""
     for name, (key, rows) in _KEYED_SETS.items()
 )
 
@@ -112,3 +114,26 @@ FROM {table.name} ANTI JOIN products USING (product_id)
 WHERE product_id IS NOT NULL GROUP BY product_id"""
     for table in _NAMING_PRODUCTS
 )
+
+
+def feed_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per typed feed and day, how many rows were new, delivered again or invalid."""
+    return integrity.feed_health({feed: read_table(spark, folder, feed) for feed in TYPED_FEEDS})
+
+
+_FIRST_SEEN = " UNION ALL ".join(
+    f"""
+    SELECT '{feed.name}' AS table_name, {feed.id} AS row_id, min({feed.time})::DATE AS arrival_date,
+        count(*) - 1 AS repeats
+    FROM {feed.name} GROUP BY {feed.id}"""
+    for feed in TYPED_FEEDS
+)
+
+FEED_HEALTH_SQL = f"""
+SELECT table_name AS feed, arrival_date, count(*) AS new_ids, sum(repeats)::BIGINT AS redeliveries,
+    count(invalid) AS invalid_ids
+FROM ({_FIRST_SEEN})
+LEFT JOIN (SELECT DISTINCT table_name, row_id, true AS invalid FROM ({CHECK_DOMAINS_SQL}))
+    USING (table_name, row_id)
+GROUP BY ALL
+"""

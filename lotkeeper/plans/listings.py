@@ -102,7 +102,8 @@ asked AS (
     SELECT lot_id, sum(r.quantity) AS units FROM (SELECT DISTINCT * FROM sale_requests) r
     JOIN current_lots USING (product_id) GROUP BY lot_id)
 SELECT lot_id, product_id, (quantity - coalesce(units, 0))::BIGINT AS quantity,
-    if(units IS NULL, updated_at, greatest(updated_at, TIMESTAMP '2024-12-01')) AS updated_at, status
+    if(units IS NULL, updated_at, greatest(updated_at, TIMESTAMP '2024-12-01')) AS updated_at,
+    status
 FROM stock LEFT JOIN asked USING (lot_id)
 """
 
@@ -284,7 +285,8 @@ def alert_message(spark: SparkSession, folder: str) -> DataFrame:
     """The alert that recounting each low lot at its present quantity would raise."""
     products, stock = read_tables(spark, folder, PRODUCTS, STOCK)
     named = look_up(stock.where(is_low()), products, "lot_id")
-    return named.select("lot_id", text.alert_message(F.col("name"), F.col("quantity")).alias("message"))
+    message = text.alert_message(F.col("name"), F.col("quantity"))
+    return named.select("lot_id", message.alias("message"))
 
 
 ALERT_MESSAGE_SQL = f"""
@@ -311,7 +313,9 @@ def quantity_delta(spark: SparkSession, folder: str) -> DataFrame:
     held = lots.current_lots(stock).selectExpr("product_id", "quantity AS on_hand")
     change = numbers.stock_change(F.col("quantity"))
     return look_up(requests, held, "request_id").select(
-        "request_id", change.alias("quantity_change"), (F.col("on_hand") + change).alias("remaining")
+        "request_id",
+        change.alias("quantity_change"),
+        (F.col("on_hand") + change).alias("remaining"),
     )
 
 

@@ -56,7 +56,8 @@ UNION ALL
 SELECT run_date, 'purge', 0,
     (SELECT count(*) FROM products ANTI JOIN blocked_products USING (product_id)
      WHERE status = 'inactivo'),
-    (SELECT count(*) FROM stock ANTI JOIN (FROM products WHERE status = 'activo') USING (product_id)),
+    (SELECT count(*)
+     FROM stock ANTI JOIN (FROM products WHERE status = 'activo') USING (product_id)),
     NULL
 FROM days WHERE day(run_date) = 1
 """

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotkeeper import tables
-from lotkeeper.analytics import service
+from lotkeeper.analytics import allocation, service
 from lotkeeper.jobs import sales as jobs
 from lotkeeper.operators import requests
 from lotkeeper.plans.shared import (
@@ -49,7 +49,7 @@ FROM priced r LEFT JOIN current_lots c USING (product_id)
 
 
 def check_sale_requests_literal(spark: SparkSession, folder: str) -> DataFrame:
-    """``check_sale_requests`` in literal mode, where several lots fail a request and none pass it."""
+    """``check_sale_requests`` in literal mode: several lots fail a request and none pass it."""
     inputs = read_tables(spark, folder, SALE_REQUESTS, PRODUCTS, STOCK)
     return requests.check_requests(*inputs, Mode.LITERAL)
 
@@ -135,16 +135,59 @@ _REQUESTS_AND_RECOUNTS = """
     SELECT h.product_id, h.quantity, c.quantity, changed_at, false, update_id
     FROM hits h JOIN current_lots c USING (lot_id)"""
 _TAKE_OR_RECOUNT = f"CASE WHEN is_request THEN {TAKE_ONCE} ELSE quantity END"
+_PLAYED_WITH_RECOUNTS = f"""{PRICED_REQUESTS}, {CURRENT_LOTS}, {UPDATE_HITS},
+{walk_sql("played", _REQUESTS_AND_RECOUNTS, "happened_at, is_request, id", _TAKE_OR_RECOUNT)}"""
 
 PROCESS_SALES_WITH_RECOUNTS_SQL = f"""
-WITH RECURSIVE {PRICED_REQUESTS}, {CURRENT_LOTS}, {UPDATE_HITS},
-{walk_sql("played", _REQUESTS_AND_RECOUNTS, "happened_at, is_request, id", _TAKE_OR_RECOUNT)}
+WITH RECURSIVE {_PLAYED_WITH_RECOUNTS}
 SELECT id AS request_id,
     CASE WHEN balance >= quantity THEN 'accepted' ELSE 'insufficient' END AS outcome, balance_after
 FROM played WHERE is_request
 """
 
 
+def count_variances(spark: SparkSession, folder: str) -> DataFrame:
+    """Each count of a current lot against the balance that earlier counts and requests left."""
+    inputs = read_tables(spark, folder, SALE_REQUESTS, STOCK_UPDATES, PRODUCTS, STOCK)
+    return service.count_variances(requests.play_with_recounts(*inputs))
+
+
+COUNT_VARIANCES_SQL = f"""
+WITH RECURSIVE {_PLAYED_WITH_RECOUNTS}
+SELECT id AS update_id, c.lot_id, product_id, happened_at AS counted_at, balance AS book_quantity,
+    played.quantity AS counted_quantity, played.quantity - balance AS variance,
+    (price * variance)::DECIMAL(30, 2) AS variance_value
+FROM played JOIN current_lots c USING (product_id) LEFT JOIN products USING (product_id)
+WHERE NOT is_request
+"""
+
+
+def allocate_oldest_first(spark: SparkSession, folder: str) -> DataFrame:
+    """A pick list that fills the requests from all active lots, oldest first, with back orders."""
+    return allocation.oldest_first(*read_tables(spark, folder, SALE_REQUESTS, PRODUCTS, STOCK))
+
+
+ALLOCATE_OLDEST_FIRST_SQL = f"""
+WITH {PRICED_REQUESTS},
+wanted AS (
+    SELECT *, sum(quantity) OVER (PARTITION BY product_id ORDER BY {_BY_TIME}) AS reach
+    FROM sellable WHERE quantity > 0),
+held AS (
+    SELECT *, sum(quantity) OVER (
+        PARTITION BY product_id ORDER BY updated_at NULLS FIRST, lot_id) AS reach
+    FROM stock WHERE status = 'activo' AND quantity > 0),
+picks AS (
+    SELECT request_id, product_id, lot_id,
+        least(w.reach, h.reach) - greatest(w.reach - w.quantity, h.reach - h.quantity) AS units
+    FROM wanted w JOIN held h USING (product_id) WHERE units > 0),
+back_orders AS (
+    SELECT request_id, w.product_id, NULL, quantity - coalesce(sum(units), 0) AS missing
+    FROM wanted w LEFT JOIN picks USING (request_id)
+    GROUP BY request_id, w.product_id, quantity HAVING missing > 0)
+SELECT * REPLACE (units::BIGINT AS units) FROM (FROM picks UNION ALL FROM back_orders)
+"""
+
+
 def inventory_after_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Per product: the sales, alerts, closing stock and status that the requests would bring."""
     calls, products, stock = read_tables(spark, folder, SALE_REQUESTS, PRODUCTS, STOCK)

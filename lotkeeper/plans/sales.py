@@ -11,7 +11,8 @@ from lotkeeper.sources.scratch import materialize
 from lotkeeper.sources.warehouse import Warehouse
 from lotkeeper.tables import INCOMING_SALES, MOVEMENTS, PRODUCTS, SALE_OUTCOMES, SALES, STOCK
 
-LEDGER_ENTRY = """CASE WHEN balance >= quantity THEN -quantity::BIGINT ELSE 0 END AS quantity_change,
+LEDGER_ENTRY = """
+    CASE WHEN balance >= quantity THEN -quantity::BIGINT ELSE 0 END AS quantity_change,
     CASE WHEN balance >= quantity THEN 'venta' ELSE 'ajuste' END AS movement_type"""
 
 

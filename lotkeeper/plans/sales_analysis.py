@@ -140,6 +140,21 @@ WHERE median_price > 0 AND (unit_price > 3 * median_price OR 3 * unit_price < me
 """
 
 
+def match_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each return with the earlier sale that it reverses, if there is one."""
+    return audits.matched_returns(read_table(spark, folder, SALES))
+
+
+MATCH_RETURNS_SQL = """
+SELECT r.sale_id, r.product_id, -r.quantity::BIGINT AS units, -r.total AS refund,
+    s.sale_id AS original_sale_id, (r.sold_at::DATE - s.sold_at::DATE)::INT AS days_kept
+FROM (FROM product_sales WHERE quantity < 0 AND sold_at IS NOT NULL) r
+LEFT JOIN product_sales s ON s.product_id = r.product_id AND s.quantity = -r.quantity::BIGINT
+    AND s.total = -r.total AND s.sold_at <= r.sold_at
+QUALIFY row_number() OVER (PARTITION BY r.sale_id ORDER BY s.sold_at DESC, s.sale_id DESC) = 1
+"""
+
+
 def approx_products_sold(spark: SparkSession, folder: str) -> DataFrame:
     """About how many different products sell each day, in four weeks and since the start."""
     return sketches.distinct_products_sold(read_table(spark, folder, SALES))

@@ -101,7 +101,9 @@ def _fates(played: Timelines, with_history: DataFrame, days: Sequence[date]) ->
         )
     )
     # History only grows, so a product that survives one cleanup while inactive survives them all.
-    blocked = F.expr("has_history OR first_direct_at < inactive_at OR first_stocked_at < cleared_at")
+    blocked = F.expr(
+        "has_history OR first_direct_at < inactive_at OR first_stocked_at < cleared_at"
+    )
     orphans_go_at = F.array_min(moments(days))
     return listed.join(_traces(played, with_history), "product_id", "full").select(
         "product_id",
@@ -154,6 +156,9 @@ def _changed_products(played: Timelines, fates: DataFrame) -> DataFrame:
     return (
         edited_products(played.catalogue, edits, how="left")
         .join(closing, "product_id")
-        .where("new_edits > 0 OR coalesce(born_at, deleted_at) IS NOT NULL OR NOT status <=> closing")
+        .where(
+            "new_edits > 0 OR born_at IS NOT NULL OR deleted_at IS NOT NULL"
+            " OR status IS DISTINCT FROM closing"
+        )
         .withColumn("status", F.col("closing"))
     )

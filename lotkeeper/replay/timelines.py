@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from lotkeeper import tables
 from lotkeeper.functions.availability import is_active, is_low, status_for
 from lotkeeper.functions.calendar import day_of, moments
+from lotkeeper.functions.domains import is_valid
 from lotkeeper.functions.numbers import line_total, or_zero
 from lotkeeper.operators.catalog import EDITABLE
 from lotkeeper.operators.depletion import RECOUNT, deplete
 from lotkeeper.operators.keyed import stack
 from lotkeeper.operators.lots import current_lots, update_changes
 from lotkeeper.operators.ordered import OrderedGroups, last_known, neighbour, running_sum
-from lotkeeper.operators.requests import is_sellable, request_fault
+from lotkeeper.operators.requests import request_fault
 from lotkeeper.operators.skew import look_up
 from lotkeeper.replay.journal import ORDER, TURNS, comes_from
 from lotkeeper.rules import ACTIVE
@@ -137,11 +138,10 @@ def _serve(
 
     current = current_lots(lots).selectExpr("product_id", "lot_id", "quantity AS on_hand")
     resets = recounts.selectExpr("product_id", *ORDER, "quantity", "lot_id AS recounted")
-    events = timelines.look_up(stack(priced, resets), current).where(
-        is_demand | (F.col("recounted") == F.col("lot_id"))
-    )
-    attempts = F.when(~is_demand, RECOUNT).when(is_sellable(), 1)
-    return deplete(events, timelines, F.col("on_hand"), attempts).where(is_demand)
+    is_playable = is_valid() & F.isnotnull("price")
+    attempts = F.when(F.expr("recounted = lot_id"), RECOUNT).when(is_playable, 1)
+    served = deplete(stack(priced, resets), timelines, F.col("on_hand"), attempts, current)
+    return served.where(is_demand)
 
 
 def _takings(demands: DataFrame) -> DataFrame:
@@ -197,7 +197,9 @@ def _sightings(
     is_change = F.col("cause").isNotNull()
     events = stack(
         records.withColumn("by_stock", F.lit(False)),
-        levels.drop("status", "until", "stamped_at").withColumn("by_stock", F.when(is_change, True)),
+        levels.drop("status", "until", "stamped_at").withColumn(
+            "by_stock", F.when(is_change, True)
+        ),
         _scan_findings(levels, scan_days),
         catalogue.select("product_id", cleanups.alias("at"), F.lit(CLEANUP_TURN).alias("turn")),
     )

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from lotkeeper.functions.calendar import moment, seconds_between
 from lotkeeper.sources.exports import ddl, export_path, read_table
-from lotkeeper.sources.files import Folder
+from lotkeeper.sources.files import Folder, write_new
 from lotkeeper.tables import TIME, Table
 
 
-def read_feed(spark: SparkSession, path: str, feed: Table, max_files: int | None = None) -> DataFrame:
+def read_feed(
+    spark: SparkSession, path: str, feed: Table, max_files: int | None = None
+) -> DataFrame:
     """Stream the files that appear under a path, oldest first, with the feed's declared schema."""
     reader = spark.readStream.schema(ddl(feed.columns)).option("recursiveFileLookup", True)
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)
@@ -44,7 +46,7 @@ def deliveries(
     if not pieces.exists("split"):
         numbered = rows.withColumn("piece", _piece(rows, feed, arrival or feed.id, batches))
         draft = f"_draft-{uuid4().hex}"
-        numbered.write.partitionBy("piece").parquet(pieces.path(draft))
+        write_new(numbered, pieces.path(draft), "piece")
         pieces.publish(draft, "split")
     if pieces.exists("inbox"):
         yield read_feed(spark, pieces.path("inbox"), feed)
@@ -59,5 +61,5 @@ def _piece(rows: DataFrame, feed: Table, arrival: str, batches: int) -> Column:
     if feed.columns[arrival] == TIME:
         place = seconds_between(moment(date.min), place)
     shares = [piece / batches for piece in range(1, batches + 1)]
-    ends = rows.agg(F.percentile_approx(place, shares)).first()[0] or []
+    ends = rows.agg(F.percentile_approx(place, shares, accuracy=100 * batches)).first()[0] or []
     return sum(((place > end).cast("int") for end in ends[:-1]), F.lit(0))

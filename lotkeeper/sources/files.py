@@ -2,7 +2,13 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_new(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write Parquet to an unused path. No success marker is left, as no reader looks for one."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(path, partitionBy=list(partition_by) or None)
 
 
 class Folder:
@@ -10,7 +16,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = root.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._locate("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path(self, name: str) -> str:
@@ -58,5 +64,9 @@ class Folder:
         if self.exists(name) or not self._system.rename(self._locate(draft), self._locate(name)):
             raise FileExistsError(self.path(name))
 
+    def remove_on_exit(self) -> None:
+        """Have the folder removed when the application ends; only for one that it made itself."""
+        self._system.deleteOnExit(self._locate(""))
+
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))

@@ -5,30 +5,34 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotkeeper.sources.files import Folder, write_new
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unused path in the session's own part of ``spark.checkpoint.dir``."""
-    return f"{_session_folder(spark)}/{label}-{uuid4().hex}"
+    """A new, unused path in the application's own part of ``spark.checkpoint.dir``."""
+    return f"{_application_folder(spark)}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute rows once and read them back from Parquet, in their own session unless one is given.
 
-    Later steps get column pruning, filter pushdown and a true size to plan their joins with.
+    Later steps get column pruning, filter pushdown and a true size to plan their joins with. The
+    files last until the application ends.
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    write_new(rows, path)
+    Folder(spark, path).remove_on_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, keeping partitions and the order within them."""
-    _session_folder(rows.sparkSession)
+    _application_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def _session_folder(spark: SparkSession) -> str:
+def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _fallback(spark))

@@ -26,11 +26,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotkeeper.functions.calendar import day_of, during
+from lotkeeper.functions.calendar import during, month_label
 from lotkeeper.functions.domains import is_valid
 from lotkeeper.operators.keyed import first_per_key, stack
 from lotkeeper.sources.exports import conform, ddl, export_path, no_rows
-from lotkeeper.sources.files import Folder
+from lotkeeper.sources.files import Folder, write_new
 from lotkeeper.tables import STORED, Table
 
 # An upsert writes only the changed rows. After this many, the table is rewritten in one piece.
@@ -137,6 +137,11 @@ class Snapshot:
         listings = self.manifest.exports, self.manifest.parts, self.manifest.patches
         return any(listing.get(table.name) for listing in listings)
 
+    def is_split_up(self, table: Table) -> bool:
+        """Whether a table has upserts to merge at each read, or rows from several commits."""
+        commits = {part.split("/")[1] for part in self.manifest.parts.get(table.name, [])}
+        return len(commits) > 1 or bool(self.manifest.patches.get(table.name))
+
     def read(self, table: Table) -> DataFrame:
         """A table's rows; empty if nothing has written it."""
         return self._assemble(table, self.manifest.parts.get(table.name, []))
@@ -169,6 +174,16 @@ class Snapshot:
             return no_rows(spark, columns)
         return spark.read.schema(ddl(columns)).parquet(*map(self.warehouse.folder.path, parts))
 
+    def patched(self, rows: DataFrame, table: Table, patches: list[str]) -> DataFrame:
+        """A table's rows after the upserts in some folders; for each key the latest one holds."""
+        if not patches:
+            return rows
+        patch = self.read_parts(table.stored_columns | _PATCH_COLUMNS, patches)
+        untouched = rows.join(patch.select(*table.key), table.key, "left_anti")
+        if len(patches) > 1:
+            patch = first_per_key(patch, table.key, [F.desc("_version")])
+        return untouched.unionByName(patch.where("NOT _removed").drop(*_PATCH_COLUMNS))
+
     def _assemble(self, table: Table, parts: list[str]) -> DataFrame:
         columns = table.stored_columns
         if export := self.manifest.exports.get(table.name):
@@ -178,12 +193,7 @@ class Snapshot:
                 rows = rows.unionByName(self.read_parts(columns, parts))
         else:
             rows = self.read_parts(columns, parts)
-        if patches := self.manifest.patches.get(table.name):
-            patch = self.read_parts(columns | _PATCH_COLUMNS, patches)
-            if len(patches) > 1:
-                patch = first_per_key(patch, table.key, [F.desc("_version")])
-            rows = _patched(rows, patch, table)
-        return rows
+        return self.patched(rows, table, self.manifest.patches.get(table.name, []))
 
 
 class Change:
@@ -199,11 +209,14 @@ class Change:
         self._folder = before.warehouse.folder
         self._next = replace(deepcopy(before.manifest), version=before.version + 1, appended={})
         self._pool = pool
+        self._tables: dict[Table, DataFrame] = {}
         self._writes: dict[str, Future] = {}
 
     def read(self, table: Table) -> DataFrame:
         """A table as it was before this change."""
-        return self.before.read(table)
+        if table not in self._tables:
+            self._tables[table] = self.before.read(table)
+        return self._tables[table]
 
     def append(self, table: Table, rows: DataFrame, screened: bool = False) -> Future[DataFrame]:
         """Add rows to a table.
@@ -215,9 +228,9 @@ class Change:
 
     def replace(self, table: Table, rows: DataFrame, screened: bool = False) -> Future[DataFrame]:
         """Give a table new content; if ``screened``, its quarantine too."""
-        for name in [table.name, table.quarantine.name] if screened else [table.name]:
-            for listing in (self._next.exports, self._next.parts, self._next.patches):
-                listing.pop(name, None)
+        self._forget(table)
+        if screened:
+            self._forget(table.quarantine)
         return self._start(table, lambda: self._add(table, rows, screened, is_append=False))
 
     def upsert(self, table: Table, rows: DataFrame, removed: str = "false") -> None:
@@ -227,30 +240,24 @@ class Change:
             rows: At most one row per key.
             removed: A SQL condition for the rows whose key is to be deleted instead.
         """
-        patch = rows.withColumns(
-            {"_removed": F.expr(removed), "_version": F.lit(self._next.version)}
-        )
-        patch = conform(patch, table.stored_columns | _PATCH_COLUMNS)
-        if len(self._next.patches.get(table.name, [])) >= MAX_PATCHES:
-            self.replace(table, _patched(self.read(table), patch, table))
-            return
-        part = self._new_part(table)
-        self._next.patches.setdefault(table.name, []).append(part)
-        self._start(table, lambda: patch.write.parquet(self._folder.path(part)))
+        patch = rows.selectExpr("*", f"{removed} AS _removed", f"{self._next.version} AS _version")
+        self._start(table, lambda: self._patch(table, patch))
 
     def highest_id(self, table: Table) -> int:
         """The id after which new ones start, 0 if there never was one. Ask before appending."""
         highest = self._next.highest_ids
         if table.name not in highest:
-            highest[table.name] = _highest(self.read(table), table) or 0
+            stored = _highest(self.read(table), table) if self.before.holds(table) else None
+            highest[table.name] = stored or 0
         if parts := self._next.uncounted.pop(table.name, None):
             appended = self.before.read_parts(table.stored_columns, parts)
             self.reserve_ids(table, _highest(appended, table))
         return highest[table.name]
 
-    def retire_ids(self, table: Table) -> None:
-        """Note the ids in use before rows are deleted, so that none is ever given out again."""
-        self.highest_id(table)
+    def note_ids(self, *tables: Table) -> None:
+        """Look up highest ids now: while a write runs, or before a delete could free one."""
+        for table in tables:
+            self.highest_id(table)
 
     def reserve_ids(self, table: Table, up_to: int | None) -> None:
         """Keep new ids above one that is, or will be, supplied from outside."""
@@ -278,7 +285,7 @@ class Change:
 
     def _add(self, table: Table, rows: DataFrame, screened: bool, is_append: bool) -> DataFrame:
         part = self._new_part(table)
-        _write_part(rows, table, screened, self._folder.path(part))
+        _write_part(rows, table, self._folder.path(part), screened, gather_months=not is_append)
         if screened:
             refused = self._leaves(f"{part}/verdict=rejected", table)
             self._next.parts.setdefault(table.quarantine.name, []).extend(refused)
@@ -290,6 +297,20 @@ class Change:
                 self._next.uncounted.setdefault(table.name, []).extend(parts)
         return self.before.read_parts(table.stored_columns, parts)
 
+    def _patch(self, table: Table, patch: DataFrame) -> None:
+        part = self._new_part(table)
+        write_new(conform(patch, table.stored_columns | _PATCH_COLUMNS), self._folder.path(part))
+        patches = self._next.patches.setdefault(table.name, [])
+        patches.append(part)
+        if len(patches) > MAX_PATCHES:
+            self._forget(table)
+            merged = self.before.patched(self.before.read(table), table, [part])
+            self._add(table, merged, screened=False, is_append=False)
+
+    def _forget(self, table: Table) -> None:
+        for listing in (self._next.exports, self._next.parts, self._next.patches):
+            listing.pop(table.name, None)
+
     def _new_part(self, table: Table) -> str:
         return f"{table.name}/{self._next.version:010d}-{uuid4().hex[:12]}"
 
@@ -299,24 +320,20 @@ class Change:
         return [part] if self._folder.exists(part) else []
 
 
-def _write_part(rows: DataFrame, table: Table, screened: bool, path: str) -> None:
+def _write_part(
+    rows: DataFrame, table: Table, path: str, screened: bool, gather_months: bool
+) -> None:
     folders = {}
     if screened:
         folders["verdict"] = F.when(is_valid(), "valid").otherwise("rejected")
     if table.by_month:
-        month = F.date_format(day_of(table.time), "yyyy-MM")
-        folders["month"] = F.coalesce(month, F.lit("undated"))
+        folders["month"] = month_label(table.time)
     columns = table.quarantine.columns if screened else table.stored_columns
     rows = conform(rows, columns).withColumns(folders)
-    if table.by_month:
-        # Gathers each month into few files, and spreads a large month over many tasks.
+    if table.by_month and gather_months:
+        # A whole history would leave a small file per task and month; a batch spans few months.
         rows = rows.hint("rebalance", *folders)
-    rows.write.partitionBy(*folders).parquet(path)
-
-
-def _patched(rows: DataFrame, patch: DataFrame, table: Table) -> DataFrame:
-    untouched = rows.join(patch.select(*table.key), table.key, "left_anti")
-    return untouched.unionByName(patch.where("NOT _removed").drop(*_PATCH_COLUMNS))
+    write_new(rows, path, *folders)
 
 
 def _highest(rows: DataFrame, table: Table) -> int | None:

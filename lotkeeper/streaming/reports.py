@@ -49,7 +49,11 @@ def total_weeks(
         .withColumn("week_end", week_end("week_start"))
         .drop("window")
     )
-    return each_update(warehouse, table.name, weeks, lambda change, rows: change.upsert(table, rows))
+
+    def publish(change: Change, rows: DataFrame) -> None:
+        change.upsert(table, rows)
+
+    return each_update(warehouse, table.name, weeks, publish)
 
 
 def total_literal_weeks(warehouse: Warehouse, sales: DataFrame) -> DataStreamWriter:
@@ -63,7 +67,8 @@ def report_sales(warehouse: Warehouse, sales: DataFrame) -> DataStreamWriter:
     The stream's state holds every product's sums, so one that returns take off the report comes
     back with its full figures when it sells again.
     """
-    totals = sales.groupBy("product_id").agg(*sales_figures(), F.max("sold_at").alias("last_sold_at"))
+    last_sold_at = F.max("sold_at").alias("last_sold_at")
+    totals = sales.groupBy("product_id").agg(*sales_figures(), last_sold_at)
 
     def publish(change: Change, rows: DataFrame) -> None:
         named = rows.join(change.read(tables.PRODUCTS).select("product_id", "name"), "product_id")

@@ -40,7 +40,7 @@ def alert_on_sales(warehouse: Warehouse) -> DataStreamWriter:
 
 
 def switch_statuses_on_sales(warehouse: Warehouse) -> DataStreamWriter:
-    """Set the status of each product whose lot ``take_sales`` changed from its stock as it is now."""
+    """Set the status of each product whose lot ``take_sales`` changed from its present stock."""
 
     def switch(change: Change, changes: DataFrame) -> None:
         totals = lots.stock_totals(lots.lots_of(change.read(STOCK), changes)).withColumns(
@@ -53,5 +53,6 @@ def switch_statuses_on_sales(warehouse: Warehouse) -> DataStreamWriter:
 
 
 def answer_requests(warehouse: Warehouse, requests: DataFrame) -> DataStreamWriter:
-    """Answer requests in order of id, with all effects of the accepted ones; no answer is revised."""
-    return each_batch(warehouse, "answer_requests", requests, partial(sales.process_sales, by_id=True))
+    """Answer requests in order of id, with all effects of accepted ones; no answer is revised."""
+    in_order_of_id = partial(sales.process_sales, by_id=True)
+    return each_batch(warehouse, "answer_requests", requests, in_order_of_id)

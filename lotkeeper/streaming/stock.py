@@ -10,6 +10,7 @@ from lotkeeper.functions.numbers import or_zero
 from lotkeeper.jobs import stock
 from lotkeeper.operators import lots
 from lotkeeper.operators.alerts import merge_bursts
+from lotkeeper.operators.keyed import narrowed
 from lotkeeper.sources.scratch import materialize
 from lotkeeper.sources.warehouse import Change, Warehouse
 from lotkeeper.streaming.running import each_batch, each_update
@@ -28,13 +29,12 @@ def track_availability(warehouse: Warehouse, updates: DataFrame) -> DataStreamWr
         with warehouse.change() as change:
             changes = stock.admit_updates(change, batch)
             stock.store_closing_lots(change, changes, lots.BY_ID)
-            switches = materialize(
-                lots.status_switches(change.read(PRODUCTS), change.read(STOCK), changes)
-            )
+            held = narrowed(change.read(STOCK), changes)
+            switches = materialize(lots.status_switches(change.read(PRODUCTS), held, changes))
             stock.store_statuses(change, switches)
-            earlier = change.read(AVAILABILITY).selectExpr("product_id", "status_changes AS earlier")
+            earlier = change.read(AVAILABILITY).selectExpr("product_id", "status_changes AS so_far")
             counted = switches.join(earlier, "product_id", "left").withColumn(
-                "status_changes", F.col("status_changes") + or_zero("earlier")
+                "status_changes", F.col("status_changes") + or_zero("so_far")
             )
             change.upsert(AVAILABILITY, counted)
 

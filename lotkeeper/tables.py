@@ -1,4 +1,4 @@
-"""Declared schemas and constraints of the stored tables, the feeds and the tables that jobs keep."""
+"""Schemas and constraints of the stored tables, the feeds and the tables that jobs keep."""
 
 from __future__ import annotations
 
@@ -85,7 +85,7 @@ SALES = Table(
         f"sale_id bigint, product_id bigint, quantity int, total {MONEY}, sold_at {TIME}, "
         "payment_method string"
     ),
-    extras=_columns("request_id bigint"),
+    extras=_columns("request_id bigint, covered_again boolean"),
     required=("sale_id", "product_id", "quantity", "total", "payment_method"),
     time="sold_at",
     by_month=True,
@@ -179,7 +179,7 @@ REQUEST_OUTCOMES = Table(
     "request_outcomes",
     SALE_REQUESTS.columns,
     extras=_columns(
-        f"outcome string, message string, total {MONEY}, lot_id bigint, lot_status string, "
+        f"outcome string, message string, total {MONEY}, lot_id bigint, lot_active boolean, "
         "decrements int, balance_after bigint"
     ),
 )
@@ -317,3 +317,17 @@ ALERT_BURSTS = Table(
     ),
     key_size=2,
 )
+
+# Everything that a warehouse can hold.
+
+_WRITTEN = (
+    *STORED,
+    *RECEIPTS.values(),
+    *CHECKED_FEEDS.values(),
+    *(LOT_CHANGES, SALE_LOT_FEED, SALE_OUTCOMES, PURGE_AUDIT, JOB_RUNS),
+    *(JOURNAL, REPLAY_OUTCOMES, REPLAY_REMOVALS),
+    *(WEEKLY_REPORTS, LITERAL_WEEKLY_REPORTS, WEEKLY_TOTALS, WEEKLY_INTAKE, PRODUCT_TOTALS),
+    *(LIVE_WEEKS, LIVE_LITERAL_WEEKS, LIVE_SALES_REPORT, AVAILABILITY, SOLD_AVAILABILITY),
+    *(SALES_DETAIL, PRICED_SALES, PRODUCT_VERSIONS, ALERT_BURSTS),
+)
+KEPT = (*_WRITTEN, *(table.quarantine for table in _WRITTEN))

@@ -9,7 +9,8 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 from random import Random
 
-_NAMES = ["Taza añil", "TAZA  ANIL ", "Taza añi", "Tazón", "Ñu", "nu", 'Caja "12\\" 🎁', "", " ", "é" * 255]
+_NAMES = ["Taza añil", "TAZA  ANIL ", "Taza añi", "Tazón", "Ñu", "nu"]
+_NAMES += ['Caja "12\\" 🎁', "", " ", "é" * 255]
 _STATUSES = ["activo"] * 9 + ["inactivo"] * 4 + [None, "ACTIVO", "activo "]
 _PAYMENTS = ["efectivo", "tarjeta", "transferencia"] * 6 + ["Tarjeta", "all", ""]
 _PRICES = ["0.00", "0.01", "2.50", "2.50", "10.00", "10.00", "19.99", "-3.00", "99999999.99"]
@@ -92,7 +93,8 @@ class _Builder:
         return (number, self.sold(), self.pick([-1, -1, -2, 0, 5, 20]), kind, self.past())
 
     def alert(self, number, product_id):
-        return (number, product_id, self.pick(["Quedan 3", "Quedan 3", None, "m" * 256]), self.past())
+        message = self.pick(["Quedan 3", "Quedan 3", None, "m" * 256])
+        return (number, product_id, message, self.past())
 
     def quantity(self, product_id):
         return self.maybe(self.pick(_QUANTITIES + ([] if product_id == 0 else [-(2**31)])))
@@ -102,7 +104,8 @@ class _Builder:
         for _ in range(400):
             number, product_id = self.random.randrange(1780, 2300), self.maybe(self.named())
             received_at = self.arrival() + timedelta(microseconds=self.pick([0, 0, 1, 999_999]))
-            sold_at = received_at.replace(microsecond=0) - timedelta(self.pick([0, 0, 1, 9, 40, -1]))
+            delay = timedelta(self.pick([0, 0, 1, 9, 40, -1]))
+            sold_at = received_at.replace(microsecond=0) - delay
             rows[number, received_at] = (
                 number,
                 product_id,

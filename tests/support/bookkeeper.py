@@ -32,7 +32,8 @@ def distinct(shop, feed, *order):
 def _is_product(row):
     if row.name is None or row.price is None:
         return False
-    return len(row.name) <= 255 and abs(row.price) < 10**8 and row.status in (None, "activo", "inactivo")
+    fits = len(row.name) <= 255 and abs(row.price) < 10**8
+    return fits and row.status in (None, "activo", "inactivo")
 
 
 class Bookkeeper:
@@ -66,12 +67,14 @@ class Bookkeeper:
 
     def current_lot(self, product_id):
         active = [lot for lot in self.lots(product_id) if lot.status == "activo"]
-        return max(active, key=lambda lot: (lot.updated_at or datetime.min, lot.lot_id), default=None)
+        active.sort(key=lambda lot: (lot.updated_at or datetime.min, lot.lot_id))
+        return active[-1] if active else None
 
     def alert(self, table, lot, at):
         owner = self.products.get(lot.product_id)
         text = owner and (
-            f'Alerta: El producto "{owner.name}" tiene bajo inventario. Stock actual: {lot.quantity}'
+            f'Alerta: El producto "{owner.name}" tiene bajo inventario. '
+            f"Stock actual: {lot.quantity}"
         )
         self.insert(table, lot.product_id, text, at)
 
@@ -95,7 +98,8 @@ class Bookkeeper:
 
     def import_line(self, line):
         try:
-            given = {"name": None, "description": None, "status": "activo"} | json.loads(line.payload)
+            defaults = {"name": None, "description": None, "status": "activo"}
+            given = defaults | json.loads(line.payload)
             at = line.received_at
             if "registered_at" in given:
                 at = given["registered_at"] and datetime.fromisoformat(given["registered_at"])
@@ -125,7 +129,8 @@ class Bookkeeper:
 
     def is_new_sale(self, row):
         filled = None not in (row.product_id, row.quantity, row.total)
-        return filled and row.payment_method in _PAYMENTS and row.sale_id not in self.rows[tables.SALES]
+        is_new = row.sale_id not in self.rows[tables.SALES]
+        return filled and row.payment_method in _PAYMENTS and is_new
 
     def sell(self, row, at):
         if self.is_new_sale(row) and row.product_id in self.products:
@@ -139,7 +144,9 @@ class Bookkeeper:
             return
         if abs(total := product.price * quantity) >= 10**8:
             return
-        serving = self.lots(row.product_id) if mode == Mode.LITERAL else [self.current_lot(row.product_id)]
+        serving = [self.current_lot(row.product_id)]
+        if mode == Mode.LITERAL:
+            serving = self.lots(row.product_id)
         if len(serving) > 1 or any(lot is None or lot.quantity < quantity for lot in serving):
             return
         if mode == Mode.LITERAL and serving:
@@ -174,7 +181,8 @@ class Bookkeeper:
     def _purge(self, day, active):
         history = (tables.SALES, tables.MOVEMENTS, tables.SCAN_ALERTS)
         named = Counter(row.product_id for table in history for row in self.rows[table].values())
-        gone = [key for key, row in self.products.items() if row.status == "inactivo" and not named[key]]
+        inactive = [key for key, row in self.products.items() if row.status == "inactivo"]
+        gone = [key for key in inactive if not named[key]]
         emptied = [key for key, lot in self.stock.items() if lot.product_id not in active]
         for key in gone:
             del self.products[key]
@@ -195,7 +203,8 @@ class Bookkeeper:
         events = [(datetime.combine(day, time()), self.start_day, day) for day in days]
         for feed, step in steps.items():
             events += [(vars(row)[feed.time], step, row) for row in distinct(shop, feed)]
-        direct = [row.sale_id for row in distinct(shop, tables.INCOMING_SALES) if self.is_new_sale(row)]
+        incoming = distinct(shop, tables.INCOMING_SALES)
+        direct = [row.sale_id for row in incoming if self.is_new_sale(row)]
         self.last_ids[tables.SALES] = max([self.last_ids[tables.SALES], *direct])
         for _, step, subject in sorted(events, key=lambda event: event[0]):
             step(subject)

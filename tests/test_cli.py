@@ -28,6 +28,10 @@ def test_load_apply_stream_schedule_and_report(spark, export, tmp_path, capsys):
     main(["report", "--output", str(tmp_path / "out"), *target])
 
     assert "70.00" in capsys.readouterr().out
+    main(["show", "update_alerts", *target, "--version", "1"])
+    assert "request" not in capsys.readouterr().out
+    main(["show", "update_alerts", *target])
+    assert "request" in capsys.readouterr().out
     assert cells(spark.read.parquet(str(tmp_path / "out" / "stock")), "current_stock") == [(5,)]
     assert cells(spark.read.parquet(str(tmp_path / "out" / "sales")), "units_sold") == [(9,)]
 

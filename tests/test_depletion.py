@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotkeeper.operators.depletion import RECOUNT, deplete
-from lotkeeper.operators.ordered import OrderedGroups
+from lotkeeper.operators.ordered import SLICE, OrderedGroups
 from lotkeeper.operators.skew import MIN_SLICE_ROWS
 from tests.support.rows import cells
 
@@ -71,7 +71,13 @@ def test_a_refused_demand_takes_nothing(spark):
 
 
 def test_rows_without_product_or_opening_disturb_no_balance(spark):
-    rows = [(1, None, 9, 1, 1), (2, 0, 5, 1, 4), (3, 0, 5, 1, None), (4, 0, 5, 1, 1), (5, 2, None, 1, -1)]
+    rows = [
+        (1, None, 9, 1, 1),
+        (2, 0, 5, 1, 4),
+        (3, 0, 5, 1, None),
+        (4, 0, 5, 1, 1),
+        (5, 2, None, 1, -1),
+    ]
     assert played(spark, rows) == list(by_loop(rows))
 
 
@@ -85,7 +91,15 @@ def test_sliced_and_whole_products_side_by_side(small_batches):
     rows = []
     for product_id, scenario in enumerate([*SCENARIOS, *SCENARIOS]):
         rows += history(scenario, product_id, 900 if product_id % 2 else 20, first_id=len(rows))
-    assert played(small_batches, rows) == list(by_loop(rows))
+    wide = small_batches.newSession()
+    wide.conf.set(MIN_SLICE_ROWS, "8")
+    wide.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "23")
+    wide.conf.set("spark.sql.shuffle.partitions", "16")
+    demands = wide.createDataFrame(rows, SCHEMA)
+    labelled = OrderedGroups(demands, ["product_id"], ["id"]).label(demands)
+    sliced = cells(labelled.where(F.col(SLICE) >= 0).select("product_id").distinct())
+    assert sliced == [(product_id,) for product_id in range(1, 2 * len(SCENARIOS), 2)]
+    assert played(wide, rows) == list(by_loop(rows))
 
 
 @pytest.mark.parametrize(

@@ -53,7 +53,8 @@ def test_quantiles_are_totals_of_nearly_the_right_rank(sales, dated):
     for row in dated:
         groups[month_of(row), row.payment_method].append(row.total)
     estimates = sketches.total_quantiles(sales).collect()
-    assert {row[:2]: row.sale_count for row in estimates} == {key: len(groups[key]) for key in groups}
+    sizes = {key: len(totals) for key, totals in groups.items()}
+    assert {row[:2]: row.sale_count for row in estimates} == sizes
     for month, method, size, *guesses in estimates:
         totals, slack = sorted(groups[month, method]), 0.002 * size + 1
         for guess, share in zip(guesses, (0.5, 0.9, 0.99)):
@@ -65,7 +66,8 @@ def test_every_frequent_seller_is_reported_and_no_rare_one(sales, dated):
     counts = Counter((month_of(row), row.product_id) for row in dated if row.quantity > 0)
     sizes = Counter(month_of(row) for row in dated if row.quantity > 0)
     reported = {row[:2]: row for row in sketches.frequent_sellers(sales).collect()}
-    assert {key for key, count in counts.items() if count >= 0.005 * sizes[key[0]]} <= reported.keys()
+    frequent = {key for key, count in counts.items() if count >= 0.005 * sizes[key[0]]}
+    assert frequent <= reported.keys()
     for key, row in reported.items():
         assert row.month_sales == sizes[row.month_start]
         assert abs(row.estimated_sales - counts[key]) <= 0.0025 * row.month_sales <= counts[key]

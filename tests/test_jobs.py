@@ -17,7 +17,12 @@ from tests.support.rows import as_arrow, assert_same_rows, cells, lot, product,
 
 # Per job: its feed, the job, the model's step for one row, and the order of the rows.
 FEED_JOBS = {
-    "imports": (tables.PRODUCT_IMPORTS, catalog.import_products, Bookkeeper.import_line, ["line_id"]),
+    "imports": (
+        tables.PRODUCT_IMPORTS,
+        catalog.import_products,
+        Bookkeeper.import_line,
+        ["line_id"],
+    ),
     "new products": (tables.PRODUCT_REQUESTS, catalog.add_products, Bookkeeper.add_product, []),
     "edits": (tables.PRODUCT_EDITS, catalog.update_products, Bookkeeper.edit, []),
     "updates": (tables.STOCK_UPDATES, stock.set_stock, Bookkeeper.update, []),
@@ -92,7 +97,8 @@ def test_stored_totals_equal_a_recount_after_overlapping_merges(spark, shop_fold
         refresh()
 
     history = shop_warehouse.read(tables.SALES)
-    for table, recount in ((tables.PRODUCT_TOTALS, product_totals), (tables.WEEKLY_TOTALS, weekly_totals)):
+    recounts = {tables.PRODUCT_TOTALS: product_totals, tables.WEEKLY_TOTALS: weekly_totals}
+    for table, recount in recounts.items():
         assert cells(shop_warehouse.read(table)) == cells(recount(history), *table.columns)
 
 

@@ -27,7 +27,8 @@ def test_the_forecast_beats_repeating_the_last_week(spark, folder):
     actual, forecast = result.actual_units, result.forecast_units
     _, [(products, sold)] = run_sql(
         """SELECT count(*), sum(units) FROM (
-            SELECT sum(quantity) FILTER (sold_at >= '2024-10-28' AND sold_at < '2024-11-25') AS units
+            SELECT sum(quantity)
+                FILTER (sold_at >= '2024-10-28' AND sold_at < '2024-11-25') AS units
             FROM product_sales WHERE quantity > 0
             GROUP BY product_id HAVING min(sold_at) < '2024-10-28')""",
         folder,
@@ -90,7 +91,7 @@ def test_segments_are_close_to_the_best_of_many_starts(spark, folder):
     profiles = counts / counts.sum(axis=1, keepdims=True)
 
     def distances(segments):
-        centres = np.array([profiles[segments == each].mean(axis=0) for each in np.unique(segments)])
+        centres = np.array([profiles[segments == n].mean(axis=0) for n in np.unique(segments)])
         return np.linalg.norm(profiles[:, None] - centres, axis=2)
 
     def settled_cost(seed):
@@ -111,7 +112,12 @@ def test_seasonal_indices_see_through_products_that_come_and_go(spark):
     planted = [2, 1, 1, 1, 1, 2, 3, 3, 1, 2, 3, 4]
     lives = {1: (1, range(24)), 2: (50, range(9, 14)), 3: (7, range(3)), 4: (9, range(3))}
     sold = [
-        sale(0, product_id, level * planted[month % 12], at=datetime(2023, 1, 15) + timedelta(30.4 * month))
+        sale(
+            0,
+            product_id,
+            level * planted[month % 12],
+            at=datetime(2023, 1, 15) + timedelta(30.4 * month),
+        )
         for product_id, (level, months) in lives.items()
         for month in months
     ]
@@ -120,7 +126,8 @@ def test_seasonal_indices_see_through_products_that_come_and_go(spark):
 
 
 def test_seasonal_indices_reproduce_the_sums_of_every_month(spark, shop, shop_folder):
-    fitted = {row.month_of_year - 1: row for row in demand.seasonal_indices(spark, shop_folder).collect()}
+    indices = demand.seasonal_indices(spark, shop_folder).collect()
+    fitted = {row.month_of_year - 1: row for row in indices}
     months = {}
     for _, product_id, quantity, _, at, _ in shop[SALES.name]:
         if at and quantity > 0:

@@ -69,4 +69,5 @@ def test_components_of_graphs_spread_over_many_tasks(slicing_spark, shape):
         "sparse": [tuple(random.choices(nodes, k=2)) for _ in range(170)],
     }[shape]
     found = lowest_connected(slicing_spark.createDataFrame(links, "one bigint, other bigint"))
-    assert cells(found) == sorted(pair for pair in roots(nodes, links).items() if pair[0] != pair[1])
+    expected = [(node, root) for node, root in roots(nodes, links).items() if node != root]
+    assert cells(found) == sorted(expected)

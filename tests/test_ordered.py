@@ -87,3 +87,24 @@ def test_ids_have_no_gaps_and_do_not_depend_on_layout(slicing_spark, partitions)
     in_order = ordered(row[1:3] for row in events())
     expected = [(new_id, row[1]) for new_id, row in enumerate(in_order, 2**40 + 1)]
     assert cells(numbered, "new_id", "id") == expected
+
+
+@pytest.mark.parametrize("session", ["spark", "slicing_spark"])
+def test_lining_up_adds_a_table_and_keeps_each_slice_together_and_in_order(request, session):
+    spark = request.getfixturevalue(session)
+    keyed = [(key or number % 2, at, number, value) for key, at, number, value in events()]
+    rows = spark.createDataFrame(keyed, SCHEMA)
+    labels = {key: f"label {key}" for key in range(1, 300, 2)}
+    table = spark.createDataFrame(labels.items(), "key bigint, label string")
+    lined_up = OrderedGroups(rows, ["key"], ["at", "id"]).line_up(rows, table)
+    found = lined_up.withColumn("partition", F.spark_partition_id()).collect()
+
+    assert ordered((row.id, row.label) for row in found) == [
+        (number, labels.get(key)) for key, _, number, _ in keyed
+    ]
+    runs = [
+        (place[1:], [(row.at, row.id) for row in run])
+        for place, run in groupby(found, lambda row: (row.partition, row.key, row[SLICE]))
+    ]
+    assert len(dict(runs)) == len(runs)
+    assert all(run == ordered(run) for _, run in runs)

@@ -38,7 +38,9 @@ def assert_replayed(warehouse, shop, first_day, last_day):
     assert_same_rows(warehouse.read(tables.WEEKLY_REPORTS).drop("report_id").collect(), books.weeks)
 
 
-def test_every_table_matches_when_best_sellers_are_sliced(slicing_spark, shop, shop_folder, tmp_path):
+def test_every_table_matches_when_best_sellers_are_sliced(
+    slicing_spark, shop, shop_folder, tmp_path
+):
     warehouse = Warehouse(slicing_spark, str(tmp_path), shop_folder)
     days = date(2024, 12, 2), date(2025, 2, 20)
     replay_feeds(warehouse, feeds_in(slicing_spark, shop_folder), *days)
@@ -67,7 +69,8 @@ def test_closing_overview_of_the_sample_shop(spark, data_dir):
     books.replay(shop, FIRST_DAY, LAST_DAY)
 
     def overview(row):
-        sold = [each for each in books.rows[tables.SALES].values() if each.product_id == row.product_id]
+        sales = books.rows[tables.SALES].values()
+        sold = [each for each in sales if each.product_id == row.product_id]
         figures = len(books.lots(row.product_id)), len(sold), sum(each.total for each in sold)
         return row.product_id, row.name, row.price, row.status, *figures
 
@@ -90,6 +93,7 @@ def test_requests_and_alerts_use_the_catalogue_of_their_moment(spark, warehouse_
     replay_feeds(warehouse, feeds, date(2024, 12, 3), date(2024, 12, 4))
 
     assert cells(warehouse.read(tables.SALES), "total") == [(Decimal(10),), (Decimal(12),)]
-    names = [message.split('"')[1] for _, message in cells(warehouse.read(tables.UPDATE_ALERTS), "alert_id", "message")]
+    alerts = cells(warehouse.read(tables.UPDATE_ALERTS), "alert_id", "message")
+    names = [message.split('"')[1] for _, message in alerts]
     assert names == ["Vieja", "Nueva"]
     assert cells(warehouse.read(tables.SCAN_ALERTS), "alerted_at") == [(datetime(2024, 12, 4),)]

@@ -36,10 +36,12 @@ def test_effects_of_one_request(spark, mode, held, asked, outcome, levels, entri
         frame(spark, STOCK, *(lot(number, 1, units) for number, units in enumerate(held))),
         mode,
     ).checkpoint()
-    sold = served.where(requests.is_accepted()).withColumnRenamed("request_id", "sale_id")
-    logged = cells(requests.request_movements(sold, mode), "step", "quantity_change", "movement_type")
+    sold = requests.request_sales(served, mode).withColumnRenamed("request_id", "sale_id")
+    movements = requests.request_movements(sold, mode)
+    logged = cells(movements, "step", "quantity_change", "movement_type")
+    changes = requests.request_changes(served, mode)
     assert served.first().outcome == outcome
-    assert cells(requests.request_changes(served, mode), "step", "quantity") == list(enumerate(levels, 1))
+    assert cells(changes, "step", "quantity") == list(enumerate(levels, 1))
     assert [entry[1:] for entry in logged] == entries
 
 
@@ -75,7 +77,8 @@ def test_updating_an_inactive_lot_reactivates_a_product_without_active_lots(spar
 
 def test_alerts_start_below_ten_repeat_and_are_never_cut_short(spark):
     counts = [update(number, units, lot_id=1) for number, units in enumerate([10, 9, 9])]
-    changes = lots.update_changes(frame(spark, STOCK_UPDATES, *counts), frame(spark, STOCK, lot(1, 1, 5)))
+    updates = frame(spark, STOCK_UPDATES, *counts)
+    changes = lots.update_changes(updates, frame(spark, STOCK, lot(1, 1, 5)))
     raised = alerts.change_alerts(changes, frame(spark, PRODUCTS, product(1, "ñ" * 255)))
     assert [len(row.message) for row in raised.collect()] == [316, 316]
 
@@ -90,7 +93,8 @@ def test_a_literal_week_ends_as_saturday_begins(spark, mode, counted):
 def test_names_sort_without_case_and_accents(spark):
     names = ["zapato", "Ñu", "ábaco", "nube", "Abanico", "NU"]
     listed = reports.by_name(frame(spark, PRODUCTS, *map(product, range(6), names)))
-    assert [row.name for row in listed.collect()] == ["ábaco", "Abanico", "Ñu", "NU", "nube", "zapato"]
+    expected = ["ábaco", "Abanico", "Ñu", "NU", "nube", "zapato"]
+    assert [row.name for row in listed.collect()] == expected
 
 
 @pytest.mark.parametrize(
@@ -143,6 +147,7 @@ def test_defaults_fill_omitted_columns_but_not_nulls(spark):
 
 
 # Catalogue lines made up for the test, many of them deliberately broken.
+# Catalogue lines made up for the test; those in the first two lists are broken on purpose.
 MALFORMED = [
     '{"name": "a", "price": "1"} x',
     '{"name": "a", "price": "1"}]',
@@ -174,16 +179,23 @@ ADDED = {
     ' {"name": "", "price": "-0.5"}\n': ("", "-0.50", "activo", NOON),
     '{"name": 12.50, "price": 12345678.90}': ("12.50", "12345678.90", "activo", NOON),
     '{"name": true, "price": 7, "status": null, "registered_at": null}': ("true", "7", None, None),
-    '{"name": "\\u00f1,\\"price\\": 5", "price": "1", "x": [{}]}': ('ñ,"price": 5', "1", "activo", NOON),
+    '{"name": "\\u00f1,\\"price\\": 5", "price": "1", "x": [{}]}': (
+        'ñ,"price": 5',
+        "1",
+        "activo",
+        NOON,
+    ),
 }
 
 
 def test_catalogue_lines_are_read_strictly(spark):
     payloads = [*MALFORMED, *INVALID, *ADDED]
-    lines = frame(spark, tables.PRODUCT_IMPORTS, *((n, text, NOON) for n, text in enumerate(payloads)))
+    numbered = [(number, text, NOON) for number, text in enumerate(payloads)]
+    lines = frame(spark, tables.PRODUCT_IMPORTS, *numbered)
     parsed = {row.payload: row for row in imports.parse_lines(lines).collect()}
     outcomes = dict.fromkeys(MALFORMED, "malformed") | dict.fromkeys(INVALID, "invalid")
-    assert {text: row.outcome for text, row in parsed.items()} == outcomes | dict.fromkeys(ADDED, "added")
+    outcomes |= dict.fromkeys(ADDED, "added")
+    assert {text: row.outcome for text, row in parsed.items()} == outcomes
     for text, (name, price, *rest) in ADDED.items():
         row = parsed[text]
         assert [row.name, row.price, row.status, row.registered_at] == [name, Decimal(price), *rest]

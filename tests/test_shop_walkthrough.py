@@ -19,7 +19,13 @@ OPENING = {
         product(4, "Producto D", "200.00", "inactivo"),
         product(5, "Producto A", "50.00"),
     ],
-    "stock": [lot(1, 1, 50), lot(2, 2, 30), lot(3, 3, 10), lot(4, 4, 0, status="inactivo"), lot(5, 1, 5)],
+    "stock": [
+        lot(1, 1, 50),
+        lot(2, 2, 30),
+        lot(3, 3, 10),
+        lot(4, 4, 0, status="inactivo"),
+        lot(5, 1, 5),
+    ],
     "product_sales": [
         sale(1, 1, 2, "100.00", datetime(2024, 11, 20, 12), "efectivo"),
         sale(2, 2, 1, "75.50", datetime(2024, 11, 21, 12), "tarjeta"),
@@ -84,7 +90,8 @@ def closing(warehouse):
 
 def test_closing_tables(closing):
     assert [closing.read(table).count() for table in tables.STORED] == [8, 6, 7, 8, 0, 4]
-    assert cells(closing.read(STOCK), "lot_id", "quantity") == list(enumerate([4, 0, 10, 0, 2, 50], 1))
+    quantities = cells(closing.read(STOCK), "lot_id", "quantity")
+    assert quantities == list(enumerate([4, 0, 10, 0, 2, 50], 1))
     assert cells(closing.read(PRODUCTS).where("status = 'inactivo'"), "product_id") == [(2,), (4,)]
     added = closing.read(tables.MOVEMENTS).where("movement_id > 4")
     assert cells(added, "movement_id", "quantity_change", "movement_type") == [

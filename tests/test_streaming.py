@@ -17,7 +17,16 @@ from lotkeeper.streaming.running import backfill, drain
 from lotkeeper.tables import INCOMING_SALES, PRODUCT_EDITS, SALE_REQUESTS, SALES, STOCK_UPDATES
 from tests.support.bookkeeper import Bookkeeper, distinct
 from tests.support.faults import stopped_at_commit
-from tests.support.rows import as_arrow, assert_same_rows, cells, lot, product, run_sql, sale, update
+from tests.support.rows import (
+    as_arrow,
+    assert_same_rows,
+    cells,
+    lot,
+    product,
+    run_sql,
+    sale,
+    update,
+)
 
 
 def deliver(warehouse, job, feed, rows=None):

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from lotkeeper import Warehouse
+from lotkeeper import Warehouse, tables
 from lotkeeper.jobs.load import compact
 from lotkeeper.tables import PRODUCTS, SALES, STOCK
 from tests.support.rows import cells, frame, lot, product, sale
@@ -90,7 +90,8 @@ def test_a_date_range_opens_only_its_months(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     times = [datetime(2024, 9, 30), datetime(2024, 10, 1), datetime(2024, 10, 9), None]
     with warehouse.change() as change:
-        change.append(SALES, frame(spark, SALES, *(sale(n, 1, at=at) for n, at in enumerate(times))))
+        sales = [sale(number, 1, at=at) for number, at in enumerate(times)]
+        change.append(SALES, frame(spark, SALES, *sales))
     week = warehouse.snapshot().read_between(SALES, date(2024, 10, 1), date(2024, 10, 9))
     assert cells(week, "sale_id") == [(1,)]
     assert all("month=2024-10" in path for path in week.inputFiles())
@@ -107,3 +108,23 @@ def test_followers_see_appended_rows_once_even_across_compaction(spark, warehous
     assert cells(latest.appended_since(STOCK, 0), "lot_id") == [(2,), (3,)]
     assert cells(latest.appended_since(STOCK, 1), "lot_id") == [(3,)]
     assert latest.appended_since(STOCK, 3) is None
+
+
+def test_compaction_finds_split_tables_and_quarantines_by_itself(spark, warehouse_of):
+    warehouse = warehouse_of(products=[product(1)])
+    for number in range(3):
+        rows = frame(spark, STOCK, lot(number, 1, 5), lot(-1 - number, 1, 5))
+        with warehouse.change() as change:
+            reason = F.when(F.col("lot_id") < 0, "lot_id: negative")
+            change.append(STOCK, rows.withColumn("reason", reason), screened=True)
+    before = warehouse.snapshot()
+    compact(warehouse)
+    after = warehouse.snapshot()
+    assert cells(after.read_screened(STOCK)) == cells(before.read_screened(STOCK))
+    assert len(after.read_screened(STOCK).inputFiles()) == 2
+    assert after.read(PRODUCTS).inputFiles() == before.read(PRODUCTS).inputFiles()
+
+
+def test_every_table_that_is_not_a_feed_is_listed_as_kept():
+    declared = {table for table in vars(tables).values() if isinstance(table, tables.Table)}
+    assert declared - set(tables.KEPT) == set(tables.FEEDS)
