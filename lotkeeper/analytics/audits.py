@@ -1,59 +1,32 @@
 """Recorded sales that look wrong. Writers supply their own totals, and nothing checks them."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotkeeper.functions.calendar import day_of, moment, seconds_between
-from lotkeeper.functions.numbers import (
-    cents_per_unit,
-    from_cents,
-    sum_where,
-    to_cents,
-    whole_quotient,
-)
+from lotkeeper.functions.calendar import day_of, seconds_between
+from lotkeeper.functions.numbers import cents_per_unit, from_cents, sum_where, to_cents
 from lotkeeper.operators.ordered import OrderedGroups, last_known, neighbour, running_sum
 from lotkeeper.operators.skew import look_up
 from lotkeeper.sources.scratch import materialize
 from lotkeeper.tables import MONEY_WIDE
 
-_PERIOD_IN_GAPS = 60
-
 
 def double_entries(sales: DataFrame, within_seconds: int = 60) -> DataFrame:
-    """Sales that follow one with the same product, quantity, total and payment method closely.
-
-    Only sales close in time matter to each other, so they are compared within short periods. A sale
-    at the very end of one is shown to the next period too, merely as a predecessor.
-    """
-    group = ["period", "product_id", "quantity", "total", "payment_method"]
-    elapsed = seconds_between(moment(date.min), F.col("sold_at"))
-    length = F.lit(_PERIOD_IN_GAPS * max(within_seconds, 1))
-    own, reached = (whole_quotient(elapsed + ahead, length) for ahead in (0, within_seconds))
-
-    def fingerprinted(rows: DataFrame) -> DataFrame:
-        # Spark sorts far faster when the first key seldom ties.
-        return rows.withColumn("fingerprint", F.xxhash64(*group))
-
+    """Sales that follow one with the same product, quantity, total and payment method closely."""
+    dated = sales.where(F.col("sold_at").isNotNull())
     alike = OrderedGroups(
-        fingerprinted(sales.withColumn("period", own)),
-        ["fingerprint", *group],
-        ["sold_at", "sale_id"],
+        sales, ["product_id", "quantity", "total", "payment_method"], ["sold_at", "sale_id"]
     )
-    periods = F.posexplode(F.sequence(own, reached)).alias("periods_back", "period")
-    placed = fingerprinted(sales.select("*", periods))
-    gap = seconds_between(F.col("earlier.sold_at"), F.col("sold_at"))
+    earlier_at = F.col("earlier.sold_at")
     return (
-        alike.scan(placed, earlier=neighbour("sale_id", "sold_at"))
-        .where("periods_back = 0")
-        .where(f"sold_at - earlier.sold_at <= INTERVAL {within_seconds} SECONDS")
+        alike.scan(dated, earlier=neighbour("sale_id", "sold_at"))
+        .where(F.col("sold_at") - earlier_at <= F.expr(f"INTERVAL {within_seconds} SECONDS"))
         .select(
             "sale_id",
             F.col("earlier.sale_id").alias("previous_sale_id"),
             "product_id",
             "total",
-            gap.cast("int").alias("gap_seconds"),
+            seconds_between(earlier_at, F.col("sold_at")).cast("int").alias("gap_seconds"),
         )
     )
 
@@ -61,15 +34,13 @@ def double_entries(sales: DataFrame, within_seconds: int = 60) -> DataFrame:
 def totals_against_list(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Per product, how often and by how much the totals differ from price times quantity.
 
-    Equal sales are counted together before the join, which shrinks a best seller to a few rows.
+    Equal sales are counted together before the join, which usually leaves few per product.
     """
     excess, count = F.col("total") - F.col("price") * F.col("quantity"), F.col("count")
     amount = F.abs(excess) * count.cast("decimal(14,0)")
+    counted = sales.where("quantity > 0").groupBy("product_id", "quantity", "total").count()
     return (
-        sales.where("quantity > 0")
-        .groupBy("product_id", "quantity", "total")
-        .count()
-        .join(products.select("product_id", "price"), "product_id")
+        look_up(counted, products.select("product_id", "price"), "total", how="inner", like=sales)
         .groupBy("product_id")
         .agg(
             sum_where(excess == 0, count).alias("at_list"),

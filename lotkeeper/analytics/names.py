@@ -14,7 +14,8 @@ from lotkeeper.sources.scratch import materialize
 def shared_names(products: DataFrame, stock: DataFrame) -> DataFrame:
     """Names used by several products but for case, accents or spacing, with their joint stock."""
     return (
-        products.join(stock_totals(stock), "product_id", "left")
+        products.where("trim(name) != ''")
+        .join(stock_totals(stock), "product_id", "left")
         .groupBy(match_key("name").alias("name_key"))
         .agg(
             F.count("*").alias("product_count"),
@@ -23,7 +24,7 @@ def shared_names(products: DataFrame, stock: DataFrame) -> DataFrame:
             F.max("price").alias("max_price"),
             or_zero(F.sum("total")).alias("active_units"),
         )
-        .where("product_count > 1 AND name_key != ''")
+        .where("product_count > 1")
     )
 
 

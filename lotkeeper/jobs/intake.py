@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lotkeeper.functions.domains import is_valid
 from lotkeeper.operators.keyed import ids_near, stack
 from lotkeeper.operators.ordered import OrderedGroups, assign_ids, running_sum
+from lotkeeper.operators.skew import is_small
 from lotkeeper.sources.warehouse import Change, Snapshot
 from lotkeeper.tables import JOURNAL, RECEIPTS, Table
 
@@ -23,7 +24,12 @@ def unseen(snapshot: Snapshot, feed: Table, rows: DataFrame) -> DataFrame:
     ]
     if not seen:
         return rows
-    return rows.join(ids_near(stack(*seen), rows, feed.id), feed.id, "left_anti")
+    known = ids_near(stack(*seen), rows, feed.id)
+    if not is_small(rows):
+        # Only the first delivery of an id counts, and its copies must not all meet in one task.
+        first = F.min_by(F.struct(*(name for name in rows.columns if name != feed.id)), feed.time)
+        rows = rows.groupBy(feed.id).agg(first.alias("first")).select(feed.id, "first.*")
+    return rows.join(known, feed.id, "left_anti")
 
 
 def append_numbered(

@@ -69,11 +69,7 @@ def split_feeds(warehouse: Warehouse, feeds: Mapping[Table, DataFrame]) -> DataF
 
 
 def compact(warehouse: Warehouse, *tables: Table) -> None:
-    """Rewrite tables in one piece each, with files of even size. Their rows stay the same.
-
-    Without any given, it takes every table and quarantine that several commits have written to.
-    """
+    """Merge what many commits have split up, by default in every table and quarantine."""
     with warehouse.change() as change:
-        for table in tables or filter(change.before.is_split_up, KEPT):
-            rows = change.read(table)
-            change.replace(table, rows if table.by_month else rows.hint("rebalance"))
+        for table in tables or KEPT:
+            change.compact(table)

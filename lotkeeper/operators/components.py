@@ -17,7 +17,7 @@ def lowest_connected(links: DataFrame) -> DataFrame:
     downward = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     edges = materialize(downward.where("node != root").distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = materialize(_small_star(_large_star(edges), like=edges))
     return edges
 
 
@@ -28,10 +28,10 @@ def _large_star(edges: DataFrame) -> DataFrame:
     return onward.selectExpr("node", "coalesce(lowest, root) AS root").distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, like: DataFrame) -> DataFrame:
     """Attach every node and its lower neighbours to the lowest of those."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
-    attached = look_up(edges, lowest, spread_by="root", on="node")
+    attached = look_up(edges, lowest, spread_by="root", on="node", like=like)
     return attached.selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 

@@ -45,28 +45,27 @@ def repeated_keys(sets: Mapping[str, DataFrame]) -> DataFrame:
 
     ``version_count`` is 1 for mere redeliveries and higher for rows that conflict.
     """
-    found = [
-        _repeats(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in sets.items()
-    ]
-    return stack(*found)
+    found = [_versions(rows).withColumn("table_name", F.lit(name)) for name, rows in sets.items()]
+    return (
+        stack(*found)
+        .groupBy("table_name", "row_id")
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"))
+        .where("row_count > 1")
+    )
 
 
-def _repeats(rows: DataFrame) -> DataFrame:
+def _versions(rows: DataFrame) -> DataFrame:
+    """The id and the number of copies of each different row, at least where the id repeats."""
     row_id = rows.columns[0]
     if not is_small(rows):
         # Whole rows are shuffled only for the blocks that have more rows than ids. In a long
         # history without repeats there are none.
         excess = F.count("*") - F.bit_count(id_mask(row_id))
         blocks = rows.groupBy(id_block(row_id).alias("block")).agg(excess.alias("excess"))
-        suspects = materialize(blocks.where("excess > 0"))
-        rows = rows.join(suspects, id_block(row_id) == F.col("block"), "left_semi")
-    return (
-        rows.groupBy(*rows.columns)
-        .count()
-        .groupBy(F.col(row_id).alias("row_id"))
-        .agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"))
-        .where("row_count > 1")
-    )
+        suspects = materialize(blocks.where("excess > 0").select("block"))
+        if is_small(suspects):
+            rows = rows.join(F.broadcast(suspects), id_block(row_id) == F.col("block"), "left_semi")
+    return rows.groupBy(*rows.columns).count().selectExpr(f"{row_id} AS row_id", "count")
 
 
 def unknown_products(children: Mapping[Table, DataFrame], products: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import threading
+from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -137,11 +138,6 @@ class Snapshot:
         listings = self.manifest.exports, self.manifest.parts, self.manifest.patches
         return any(listing.get(table.name) for listing in listings)
 
-    def is_split_up(self, table: Table) -> bool:
-        """Whether a table has upserts to merge at each read, or rows from several commits."""
-        commits = {part.split("/")[1] for part in self.manifest.parts.get(table.name, [])}
-        return len(commits) > 1 or bool(self.manifest.patches.get(table.name))
-
     def read(self, table: Table) -> DataFrame:
         """A table's rows; empty if nothing has written it."""
         return self._assemble(table, self.manifest.parts.get(table.name, []))
@@ -151,7 +147,7 @@ class Snapshot:
         first, last = start.isoformat()[:7], end.isoformat()[:7]
         parts = self.manifest.parts.get(table.name, [])
         if table.by_month:
-            parts = [part for part in parts if first <= part.rpartition("=")[2] <= last]
+            parts = [part for part in parts if first <= _month_of(part) <= last]
         return self._assemble(table, parts).where(during(table.time, start, end))
 
     def read_screened(self, table: Table) -> DataFrame:
@@ -243,6 +239,22 @@ class Change:
         patch = rows.selectExpr("*", f"{removed} AS _removed", f"{self._next.version} AS _version")
         self._start(table, lambda: self._patch(table, patch))
 
+    def compact(self, table: Table) -> None:
+        """Merge a table's upserts, or else the parts that several commits wrote to one month.
+
+        A table that is not kept by month counts as one. Its rows stay the same.
+        """
+        parts = self._next.parts.get(table.name, [])
+        commits = Counter(map(_month_of, parts))
+        split = [part for part in parts if commits[_month_of(part)] > 1]
+        if self._next.patches.get(table.name):
+            self.replace(table, self.read(table).hint("rebalance"))
+        elif split:
+            self._next.parts[table.name] = [part for part in parts if commits[_month_of(part)] == 1]
+            rows = self.before.read_parts(table.stored_columns, split)
+            even = rows if table.by_month else rows.hint("rebalance")
+            self._start(table, lambda: self._add(table, even, screened=False, is_append=False))
+
     def highest_id(self, table: Table) -> int:
         """The id after which new ones start, 0 if there never was one. Ask before appending."""
         highest = self._next.highest_ids
@@ -336,6 +348,10 @@ def _write_part(
     write_new(rows, path, *folders)
 
 
+def _month_of(part: str) -> str:
+    return part.partition("/month=")[2]
+
+
 def _highest(rows: DataFrame, table: Table) -> int | None:
     return rows.agg(F.max(table.id)).first()[0]
 

@@ -48,14 +48,17 @@ def each_append(warehouse: Warehouse, name: str, table: Table, step: Step) -> Da
 
     The stream is the commit log, so files of a stopped or unfinished change are never seen.
     """
+    checked_to = 0
 
     def catch_up(commits: DataFrame, _: int) -> None:
+        nonlocal checked_to
         reached = warehouse.snapshot(commits.agg(F.max("version")).first()[0])
         with warehouse.change() as change:
-            rows = reached.appended_since(table, change.before.mark(name) or 0)
+            rows = reached.appended_since(table, max(checked_to, change.before.mark(name) or 0))
             if rows is not None:
                 step(change, rows)
                 change.set_mark(name, reached.version)
+        checked_to = reached.version
 
     return _writer(warehouse, name, warehouse.commits(), catch_up)
 

@@ -4,6 +4,8 @@ from random import Random
 from unittest.mock import patch
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lotkeeper.operators.depletion import RECOUNT, deplete
@@ -110,3 +112,18 @@ def test_thirty_slices_settle_in_a_few_passes(small_batches, scenario):
     with patch.object(frames, "mapInArrow", autospec=True, side_effect=frames.mapInArrow) as walks:
         played(small_batches, history(scenario, size=6000))
     assert walks.call_count <= 4
+
+
+@settings(max_examples=6, deadline=None, derandomize=True, database=None)
+@given(
+    opening=st.integers(0, 400),
+    quantities=st.lists(st.integers(0, 30), min_size=40, max_size=90),
+    layout=st.randoms(use_true_random=True),
+)
+def test_stock_is_conserved_and_never_negative(small_batches, opening, quantities, layout):
+    rows = [(number, 1, opening, 1, quantity) for number, quantity in enumerate(quantities)]
+    balance = opening
+    for number, takes, balance_after in played(small_batches, layout.sample(rows, len(rows))):
+        assert takes == (quantities[number] <= balance)
+        balance -= takes * quantities[number]
+        assert balance_after == balance >= 0

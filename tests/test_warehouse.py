@@ -121,10 +121,25 @@ def test_compaction_finds_split_tables_and_quarantines_by_itself(spark, warehous
     compact(warehouse)
     after = warehouse.snapshot()
     assert cells(after.read_screened(STOCK)) == cells(before.read_screened(STOCK))
-    assert len(after.read_screened(STOCK).inputFiles()) == 2
+    old, new = (set(each.read_screened(STOCK).inputFiles()) for each in (before, after))
+    assert [Path(path).name for path in old & new] == ["stock.parquet"]
+    assert sorted(Path(path).parts[-3] for path in new - old) == ["stock", "stock_quarantine"]
     assert after.read(PRODUCTS).inputFiles() == before.read(PRODUCTS).inputFiles()
 
 
 def test_every_table_that_is_not_a_feed_is_listed_as_kept():
     declared = {table for table in vars(tables).values() if isinstance(table, tables.Table)}
     assert declared - set(tables.KEPT) == set(tables.FEEDS)
+
+
+def test_compaction_leaves_months_alone_that_one_commit_wrote(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    for number, month in enumerate([9, 10, 10]):
+        with warehouse.change() as change:
+            change.append(SALES, frame(spark, SALES, sale(number, 1, at=datetime(2024, month, 5))))
+    before = set(warehouse.read(SALES).inputFiles())
+    compact(warehouse)
+    after = set(warehouse.read(SALES).inputFiles())
+    assert [Path(path).parent.name for path in after & before] == ["month=2024-09"]
+    assert [Path(path).parent.name for path in after - before] == ["month=2024-10"]
+    assert cells(warehouse.read(SALES), "sale_id") == [(0,), (1,), (2,)]
