@@ -22,27 +22,26 @@ def ingest_sales(warehouse: Warehouse, incoming: DataFrame) -> None:
 def apply_sales(warehouse: Warehouse, incoming: DataFrame) -> None:
     """Record direct sales in order of sale, with stock, ledger, alerts and product statuses."""
     with warehouse.change() as change:
-        changes = take_sales(change, admit_sales(change, incoming), "sold_at")
-        settle_lot_changes(change, changes, lots.BY_TIME)
+        settle_lot_changes(change, take_sales(change, incoming, "sold_at"), lots.BY_TIME)
 
 
 def admit_sales(change: Change, incoming: DataFrame) -> DataFrame:
     """Append the new, valid sales with their own ids and totals, and return them."""
-    fresh = unseen(change.before, INCOMING_SALES, incoming)
-    screened = sales.screen_sales(fresh, change.read(PRODUCTS), change.read(SALES), like=incoming)
-    valid = change.append(tables.SALE_RECEIPTS, screened, screened=True).result()
+    valid = change.append(tables.SALE_RECEIPTS, _screened(change, incoming), screened=True).result()
     change.append(SALES, valid)
     return valid
 
 
-def take_sales(change: Change, valid: DataFrame, time: str) -> DataFrame:
-    """Write each sale's outcome and movement in order of ``time``; returns the lot changes."""
-    covered = sales.cover_sales(valid, narrowed(change.read(STOCK), valid), time)
-    decided = change.append(tables.SALE_OUTCOMES, covered)
-    change.note_ids(MOVEMENTS)
-    outcomes = decided.result()
-    append_numbered(change, MOVEMENTS, sales.sale_movements(outcomes), ["moved_at", "sale_id"])
-    return sales.sale_changes(outcomes)
+def take_sales(change: Change, incoming: DataFrame, time: str) -> DataFrame:
+    """Append the new, valid sales and their movements in order of ``time``; returns lot changes."""
+    stock = narrowed(change.read(STOCK), incoming)
+    covered = sales.cover_sales(_screened(change, incoming), stock, time, like=incoming)
+    receipts = change.append(tables.SALE_RECEIPTS, covered, screened=True)
+    change.note_ids(MOVEMENTS, tables.UPDATE_ALERTS)
+    valid = receipts.result()
+    change.append(SALES, valid)
+    append_numbered(change, MOVEMENTS, sales.sale_movements(valid), ["moved_at", "sale_id"])
+    return sales.sale_changes(valid)
 
 
 def process_sales(
@@ -84,6 +83,11 @@ def price_sales(warehouse: Warehouse, calls: DataFrame) -> None:
         change.replace(tables.PRICED_SALES, numbered, screened=True)
 
 
+def _screened(change: Change, incoming: DataFrame) -> DataFrame:
+    fresh = unseen(change.before, INCOMING_SALES, incoming)
+    return sales.screen_sales(fresh, change.read(PRODUCTS), change.read(SALES), like=incoming)
+
+
 def _log_movements(change: Change, sold: DataFrame, last_sale_id: int, mode: Mode) -> None:
     """Every sale logs the same number of movements, so their ids follow from the sale's."""
     earlier = (F.col("sale_id") - (last_sale_id + 1)) * (2 if mode == Mode.LITERAL else 1)

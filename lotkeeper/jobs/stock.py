@@ -35,7 +35,7 @@ def alert_on_updates(warehouse: Warehouse, updates: DataFrame) -> None:
         low = updates.where(is_low())
         fresh = low.distinct().join(_alerted(change, low, "update_id"), "update_id", "left_anti")
         changes = lots.update_changes(fresh, change.read(STOCK), like=low)
-        raise_alerts(change, materialize(changes))
+        raise_alerts(change, change.hold(changes))
 
 
 def refresh_statuses(warehouse: Warehouse, updates: DataFrame) -> DataFrame:

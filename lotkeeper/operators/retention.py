@@ -94,8 +94,8 @@ def purge_candidates(
 
 def lots_of_active_products(products: DataFrame, stock: DataFrame) -> DataFrame:
     """The lots that survive a cleanup, whatever their own status or quantity."""
-    kept = look_up(stock, products.where(is_active()), "lot_id", how="left_semi")
-    return kept.select(*stock.columns)
+    active = products.where(is_active()).select("product_id")
+    return look_up(stock, active, "lot_id", how="left_semi").select(*stock.columns)
 
 
 def cascade(deleted: DataFrame, stock: DataFrame) -> DataFrame:

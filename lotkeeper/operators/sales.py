@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotkeeper.functions.domains import rejection_reason
+from lotkeeper.functions.domains import is_valid, rejection_reason
 from lotkeeper.functions.numbers import or_zero, stock_change
 from lotkeeper.operators.depletion import deplete
 from lotkeeper.operators.keyed import first_per_key, ids_near
@@ -22,7 +22,7 @@ def first_deliveries(incoming: DataFrame, stored_ids: DataFrame) -> DataFrame:
     """
     stored, fault = F.col("stored"), rejection_reason(INCOMING_SALES)
     verdict = {
-        "sold_at": F.coalesce("sold_at", "received_at"),
+        "sold_at": _sold_at(),
         "outcome": F.when(stored, "already_stored").when(F.isnotnull(fault), "invalid"),
         "reason": F.when(stored, "sale_id: already_stored").otherwise(fault),
     }
@@ -53,24 +53,37 @@ def screen_sales(
     return look_up(checked, known, "sale_id", like=delivery).withColumns(verdict).drop("known")
 
 
-def cover_sales(sales: DataFrame, stock: DataFrame, time: str = "sold_at") -> DataFrame:
-    """Take valid sales, in order of ``time`` and id, from each product's current lot.
+def cover_sales(
+    screened: DataFrame, stock: DataFrame, time: str = "sold_at", like: DataFrame | None = None
+) -> DataFrame:
+    """Take the valid sales, in order of ``time`` and id, from each product's current lot.
 
     A sale is covered whole or not at all, and never draws on a second lot. A product without a
     current lot counts as holding 0 throughout.
+
+    Args:
+        like: The raw delivery, to find best sellers in if ``screened`` is costly to compute.
+
+    Returns:
+        The rows with ``lot_id``, ``covered``, ``balance_after`` and ``applied_at``, which are all
+        null for an invalid sale.
     """
-    lots = current_lots(stock).selectExpr("product_id", "lot_id", "quantity AS on_hand")
-    demands = sales.selectExpr("sale_id", "product_id", "quantity", f"{time} AS applied_at")
-    queues = OrderedGroups(demands, ["product_id"], ["applied_at", "sale_id"])
-    return deplete(demands, queues, F.col("on_hand"), F.lit(1), per_product=lots).select(
-        "sale_id",
-        "product_id",
-        "lot_id",
-        "quantity",
-        is_covered().alias("covered"),
-        or_zero("balance_after").alias("balance_after"),
-        "applied_at",
+    spread = screened if like is None else like.withColumn("sold_at", _sold_at())
+    played = deplete(
+        screened,
+        OrderedGroups(spread, ["product_id"], [time, "sale_id"]),
+        opening=F.col("on_hand"),
+        attempts=F.when(is_valid(), 1),
+        per_product=current_lots(stock).selectExpr("product_id", "lot_id", "quantity AS on_hand"),
     )
+    outcome = {
+        "lot_id": F.col("lot_id"),
+        "covered": is_covered(),
+        "balance_after": or_zero("balance_after"),
+        "applied_at": F.col(time),
+    }
+    if_valid = {name: F.when(is_valid(), value) for name, value in outcome.items()}
+    return played.withColumns(if_valid).drop("on_hand", "takes")
 
 
 def is_covered() -> Column:
@@ -87,8 +100,9 @@ def ledger_entry(covered: Column) -> dict[str, Column]:
 
 
 def sale_movements(outcomes: DataFrame) -> DataFrame:
-    """One ledger entry per sale outcome, not yet numbered."""
-    return outcomes.withColumns(ledger_entry(F.col("covered"))).select(
+    """One ledger entry per valid sale of ``cover_sales``, not yet numbered."""
+    entries = outcomes.where("covered IS NOT NULL").withColumns(ledger_entry(F.col("covered")))
+    return entries.select(
         "sale_id",
         "product_id",
         "quantity_change",
@@ -110,3 +124,7 @@ def sale_changes(outcomes: DataFrame) -> DataFrame:
         "applied_at AS changed_at",
         "applied_at AS stamped_at",
     )
+
+
+def _sold_at() -> Column:
+    return F.coalesce("sold_at", "received_at")

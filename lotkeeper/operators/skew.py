@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 # Session setting: a table with no more rows than this is never sliced, as one task can take it.
 MIN_SLICE_ROWS = "spark.lotkeeper.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 200_000
+# Session setting: the largest lookup table to broadcast, by the measured size of its rows.
+MAX_BROADCAST_BYTES = "spark.lotkeeper.maxBroadcastBytes"
+_DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
+# Measuring a table pays only if it may spare the shuffle of one so many times its size.
+_WORTH_MEASURING = 4
 
 # Slices grow rather than multiply beyond this number, which bounds the hot keys whatever the data.
 MAX_SLICES = 20_000
@@ -43,6 +48,16 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _rows_per_task(rows) * _BYTES_PER_ROW
 
 
+def fits_in_a_broadcast(table: DataFrame) -> bool:
+    """Whether a flat table, read in full and uncompressed, is within ``MAX_BROADCAST_BYTES``."""
+    limit = _setting(table, MAX_BROADCAST_BYTES, _DEFAULT_MAX_BROADCAST_BYTES)
+    if estimated_bytes(table) > limit:
+        return False
+    texts = [F.sum(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
+    slots = F.count("*") * (8 * len(table.columns))
+    return sum(filter(None, table.agg(slots, *texts).first())) <= limit
+
+
 def draw(rows: DataFrame) -> Draw | None:
     """A few rows per slice, or None if one task can take the whole table."""
     per_task = _rows_per_task(rows)
@@ -113,7 +128,7 @@ def look_up(
 ) -> DataFrame:
     """Join rows in which one key may dominate to a table with few rows per key.
 
-    The table is broadcast only if ``is_small`` says so; otherwise hot keys are salted. Adaptive
+    The table is broadcast only after a check of its size; otherwise hot keys are salted. Adaptive
     execution alone would not keep that shuffle even, as it leaves a skewed join whole when the
     table is itself an aggregate, or the partitions are few.
 
@@ -121,11 +136,19 @@ def look_up(
         spread_by: A column that tells the rows of a key apart, such as their id.
         like: A cheaper table with the same spread of keys, if ``rows`` is costly to compute.
     """
-    if is_small(table):
+    spread = rows if like is None else like
+    if is_small(table) or (
+        estimated_bytes(spread) >= _WORTH_MEASURING * estimated_bytes(table)
+        and fits_in_a_broadcast(table)
+    ):
         return rows.join(F.broadcast(table), on, how)
-    hot = HotKeys.find(rows if like is None else like, [on] if isinstance(on, str) else on)
+    hot = HotKeys.find(spread, [on] if isinstance(on, str) else on)
     return hot.join(rows, table, spread_by, how)
 
 
 def _rows_per_task(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
+    return _setting(rows, MIN_SLICE_ROWS, _DEFAULT_MIN_SLICE_ROWS)
+
+
+def _setting(rows: DataFrame, name: str, default: int) -> int:
+    return int(rows.sparkSession.conf.get(name, str(default)))

@@ -7,9 +7,8 @@ from lotkeeper.jobs import sales as jobs
 from lotkeeper.operators import lots, sales
 from lotkeeper.plans.shared import scratch_warehouse, taken_sales_sql
 from lotkeeper.sources.exports import read_table, read_tables
-from lotkeeper.sources.scratch import materialize
 from lotkeeper.sources.warehouse import Warehouse
-from lotkeeper.tables import INCOMING_SALES, MOVEMENTS, PRODUCTS, SALE_OUTCOMES, SALES, STOCK
+from lotkeeper.tables import INCOMING_SALES, MOVEMENTS, PRODUCTS, SALE_RECEIPTS, SALES, STOCK
 
 LEDGER_ENTRY = """
     CASE WHEN balance >= quantity THEN -quantity::BIGINT ELSE 0 END AS quantity_change,
@@ -18,7 +17,8 @@ LEDGER_ENTRY = """
 
 def apply_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Record the incoming sales with all their effects; whether stock covered each valid one."""
-    return _after_sales(spark, folder).read(SALE_OUTCOMES).drop("applied_at")
+    valid = _after_sales(spark, folder).read(SALE_RECEIPTS)
+    return valid.select("sale_id", "product_id", "lot_id", "quantity", "covered", "balance_after")
 
 
 APPLY_SALES_SQL = f"""
@@ -47,9 +47,10 @@ FROM taken
 
 def stock_after_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Every lot as the incoming sales would leave it; nothing is recorded."""
-    screened = sales.screen_sales(*read_tables(spark, folder, INCOMING_SALES, PRODUCTS, SALES))
-    stock = read_table(spark, folder, STOCK)
-    outcomes = sales.cover_sales(materialize(screened.where(is_valid())), stock)
+    incoming, stock = read_tables(spark, folder, INCOMING_SALES, STOCK)
+    screened = sales.screen_sales(incoming, *read_tables(spark, folder, PRODUCTS, SALES))
+    valid = screened.where(is_valid()).drop("total", "payment_method", "received_at", "outcome")
+    outcomes = sales.cover_sales(valid, stock, like=incoming)
     closing = lots.stock_after(stock, sales.sale_changes(outcomes))
     return closing.drop("status").withColumnRenamed("change_count", "covered_sales")
 

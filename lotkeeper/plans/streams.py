@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotkeeper import tables
+from lotkeeper.operators.sales import ledger_entry
 from lotkeeper.plans.catalog import EDITED_CATALOGUE
 from lotkeeper.plans.reports import SALES_REPORT_SQL, WEEKLY_SALES_LITERAL_SQL
 from lotkeeper.plans.sales import LEDGER_ENTRY
@@ -46,10 +47,9 @@ FROM first_deliveries
 
 def stream_apply_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Take the sales from stock as they arrive; each one's movement and the balance it left."""
-    after = _streamed(spark, folder, sales.take_sales, INCOMING_SALES, "received_at").snapshot()
-    logged = after.read(tables.SALE_OUTCOMES).join(
-        after.read(tables.MOVEMENTS), ["sale_id", "product_id"]
-    )
+    warehouse = _streamed(spark, folder, sales.take_sales, INCOMING_SALES, "received_at")
+    receipts = warehouse.read(tables.SALE_RECEIPTS)
+    logged = receipts.withColumns(ledger_entry(receipts["covered"]))
     return logged.select(
         "sale_id", "product_id", "lot_id", "quantity_change", "movement_type", "balance_after"
     )

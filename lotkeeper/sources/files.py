@@ -64,9 +64,5 @@ class Folder:
         if self.exists(name) or not self._system.rename(self._locate(draft), self._locate(name)):
             raise FileExistsError(self.path(name))
 
-    def remove_on_exit(self) -> None:
-        """Have the folder removed when the application ends; only for one that it made itself."""
-        self._system.deleteOnExit(self._locate(""))
-
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))

@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder to outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +15,26 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute rows once and read them back from Parquet, in their own session unless one is given.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and read them back from files that last until the application ends.
 
-    Later steps get column pruning, filter pushdown and a true size to plan their joins with. The
-    files last until the application ends.
+    Later steps get column pruning, filter pushdown and a true size to plan their joins with.
     """
-    spark = spark or rows.sparkSession
-    path = scratch_path(spark, "table")
-    write_new(rows, path)
-    Folder(spark, path).remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = _OwnFolder(spark)
+    written = _written(rows, folder.root, spark)
+    folder.remove_on_exit()
+    return written
+
+
+@contextmanager
+def temporary(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, reading the rows back in the given session."""
+    folder = _OwnFolder(spark)
+    try:
+        yield _written(rows, folder.root, spark)
+    finally:
+        folder.remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -32,6 +43,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class _OwnFolder(Folder):
+    """A new folder that this application names itself, and the only kind that it ever removes."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(spark, scratch_path(spark, "table"))
+
+    def remove(self) -> None:
+        """Remove it now."""
+        self._system.delete(self._locate(""), True)
+
+    def remove_on_exit(self) -> None:
+        """Remove it when the application ends. It must exist by now."""
+        self._system.deleteOnExit(self._locate(""))
+
+
+def _written(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+    write_new(rows, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:

@@ -17,7 +17,7 @@ import threading
 from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -32,6 +32,7 @@ from lotkeeper.functions.domains import is_valid
 from lotkeeper.operators.keyed import first_per_key, stack
 from lotkeeper.sources.exports import conform, ddl, export_path, no_rows
 from lotkeeper.sources.files import Folder, write_new
+from lotkeeper.sources.scratch import temporary
 from lotkeeper.tables import STORED, Table
 
 # An upsert writes only the changed rows. After this many, the table is rewritten in one piece.
@@ -108,11 +109,11 @@ class Warehouse:
         Args:
             afresh: Start from no tables at all, as a full reload does.
         """
-        with self._writing, ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
+        with self._writing, ExitStack() as held, ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
             before = self.snapshot()
             if afresh:
                 before = Snapshot(self, Manifest(before.version))
-            change = Change(before, pool)
+            change = Change(before, pool, held)
             yield change
             change.commit()
 
@@ -200,11 +201,12 @@ class Change:
     rows are computed only once.
     """
 
-    def __init__(self, before: Snapshot, pool: ThreadPoolExecutor) -> None:
+    def __init__(self, before: Snapshot, pool: ThreadPoolExecutor, held: ExitStack) -> None:
         self.before = before
         self._folder = before.warehouse.folder
         self._next = replace(deepcopy(before.manifest), version=before.version + 1, appended={})
         self._pool = pool
+        self._held = held
         self._tables: dict[Table, DataFrame] = {}
         self._writes: dict[str, Future] = {}
 
@@ -214,6 +216,10 @@ class Change:
             self._tables[table] = self.before.read(table)
         return self._tables[table]
 
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once for this change's writes. Their files go when it ends."""
+        return self._held.enter_context(temporary(rows, self.before.warehouse.spark))
+
     def append(self, table: Table, rows: DataFrame, screened: bool = False) -> Future[DataFrame]:
         """Add rows to a table.
 

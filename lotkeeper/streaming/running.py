@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lotkeeper.sources.deliveries import deliveries
-from lotkeeper.sources.scratch import materialize
 from lotkeeper.sources.warehouse import Change, Warehouse
 from lotkeeper.tables import Table
 
@@ -33,9 +32,9 @@ def each_update(warehouse: Warehouse, name: str, stream: DataFrame, step: Step)
     """Commit the rows that a stateful stream adds or updates, exactly once per micro-batch."""
 
     def commit(batch: DataFrame, number: int) -> None:
-        # Reading the batch advances Spark's state, so it happens once, and on a retry too.
-        rows = materialize(batch, warehouse.spark)
         with warehouse.change() as change:
+            # Reading the batch advances Spark's state, so it happens once, and on a retry too.
+            rows = change.hold(batch)
             if change.before.mark(name) != number:
                 step(change, rows)
                 change.set_mark(name, number)

@@ -27,7 +27,7 @@ def take_sales(warehouse: Warehouse, incoming: DataFrame) -> DataStreamWriter:
 
     def take(warehouse: Warehouse, batch: DataFrame) -> None:
         with warehouse.change() as change:
-            changes = sales.take_sales(change, sales.admit_sales(change, batch), "received_at")
+            changes = sales.take_sales(change, batch, "received_at")
             change.append(SALE_LOT_FEED, changes)
             stock.store_closing_lots(change, changes, lots.BY_TIME)
 

@@ -11,7 +11,6 @@ from lotkeeper.jobs import stock
 from lotkeeper.operators import lots
 from lotkeeper.operators.alerts import merge_bursts
 from lotkeeper.operators.keyed import narrowed
-from lotkeeper.sources.scratch import materialize
 from lotkeeper.sources.warehouse import Change, Warehouse
 from lotkeeper.streaming.running import each_batch, each_update
 from lotkeeper.tables import ALERT_BURSTS, AVAILABILITY, PRODUCTS, STOCK
@@ -30,7 +29,7 @@ def track_availability(warehouse: Warehouse, updates: DataFrame) -> DataStreamWr
             changes = stock.admit_updates(change, batch)
             stock.store_closing_lots(change, changes, lots.BY_ID)
             held = narrowed(change.read(STOCK), changes)
-            switches = materialize(lots.status_switches(change.read(PRODUCTS), held, changes))
+            switches = change.hold(lots.status_switches(change.read(PRODUCTS), held, changes))
             stock.store_statuses(change, switches)
             earlier = change.read(AVAILABILITY).selectExpr("product_id", "status_changes AS so_far")
             counted = switches.join(earlier, "product_id", "left").withColumn(

@@ -174,7 +174,13 @@ FEEDS = (*TYPED_FEEDS, PRODUCT_IMPORTS)
 # Receipts: with its quarantine, each holds one row per feed row that a job has dealt with.
 # They are how a repeated run, a retried batch or a redelivered row is recognised.
 
-SALE_RECEIPTS = Table("sale_receipts", {**INCOMING_SALES.columns, "outcome": "string"})
+SALE_RECEIPTS = Table(
+    "sale_receipts",
+    INCOMING_SALES.columns,
+    extras=_columns(
+        f"outcome string, lot_id bigint, covered boolean, balance_after bigint, applied_at {TIME}"
+    ),
+)
 REQUEST_OUTCOMES = Table(
     "request_outcomes",
     SALE_REQUESTS.columns,
@@ -214,13 +220,6 @@ LOT_CHANGES = Table(
     key_size=4,
 )
 SALE_LOT_FEED = Table("sale_lot_feed", LOT_CHANGES.columns, key_size=4)
-SALE_OUTCOMES = Table(
-    "sale_outcomes",
-    _columns(
-        "sale_id bigint, product_id bigint, lot_id bigint, quantity int, covered boolean, "
-        f"balance_after bigint, applied_at {TIME}"
-    ),
-)
 PURGE_AUDIT = Table(
     "purge_audit",
     _columns(
@@ -324,7 +323,7 @@ _WRITTEN = (
     *STORED,
     *RECEIPTS.values(),
     *CHECKED_FEEDS.values(),
-    *(LOT_CHANGES, SALE_LOT_FEED, SALE_OUTCOMES, PURGE_AUDIT, JOB_RUNS),
+    *(LOT_CHANGES, SALE_LOT_FEED, PURGE_AUDIT, JOB_RUNS),
     *(JOURNAL, REPLAY_OUTCOMES, REPLAY_REMOVALS),
     *(WEEKLY_REPORTS, LITERAL_WEEKLY_REPORTS, WEEKLY_TOTALS, WEEKLY_INTAKE, PRODUCT_TOTALS),
     *(LIVE_WEEKS, LIVE_LITERAL_WEEKS, LIVE_SALES_REPORT, AVAILABILITY, SOLD_AVAILABILITY),

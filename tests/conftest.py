@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 
 from lotkeeper import Warehouse, build_session
-from lotkeeper.operators.skew import MIN_SLICE_ROWS
+from lotkeeper.operators import keyed
+from lotkeeper.operators.skew import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS
 from tests.support.awkward import awkward_shop
 from tests.support.rows import write_export
 
@@ -25,9 +26,11 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def slicing_spark(spark):
-    """A session that cuts even tiny groups into slices, in a zone with daylight saving."""
+    """A session that treats even tiny tables as huge, in a zone with daylight saving."""
     session = spark.newSession()
     session.conf.set(MIN_SLICE_ROWS, "8")
+    session.conf.set(MAX_BROADCAST_BYTES, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "America/Santiago")
     return session
 
@@ -61,3 +64,10 @@ def warehouse_of(spark, tmp_path_factory):
         return Warehouse(spark, str(folder / "warehouse"), write_export(folder, rows))
 
     return build
+
+
+@pytest.fixture
+def narrowing(monkeypatch):
+    """Makes every batch count as far smaller than the inventory, as in a long-lived stream."""
+    monkeypatch.setattr(keyed, "_FAR_LARGER", 0)
+    monkeypatch.setattr(keyed, "is_small", lambda rows: rows.columns == ["product_id"])

@@ -13,7 +13,16 @@ from lotkeeper.operators.reports import product_totals, weekly_totals
 from lotkeeper.sources.exports import SchemaMismatch, read_table
 from tests.support.bookkeeper import Bookkeeper, distinct
 from tests.support.faults import stopped_at_commit
-from tests.support.rows import as_arrow, assert_same_rows, cells, lot, product, sale, write_export
+from tests.support.rows import (
+    as_arrow,
+    assert_same_rows,
+    cells,
+    frame,
+    lot,
+    product,
+    sale,
+    write_export,
+)
 
 # Per job: its feed, the job, the model's step for one row, and the order of the rows.
 FEED_JOBS = {
@@ -62,6 +71,17 @@ def test_a_feed_takes_effect_exactly_once(spark, shop, shop_folder, shop_warehou
     assert reasons and all(reason for (reason,) in reasons)
 
 
+@pytest.mark.usefixtures("narrowing")
+@pytest.mark.parametrize("name", ["updates", "direct sales", "requests"])
+def test_a_small_batch_needs_only_its_own_products(spark, shop, shop_warehouse, name):
+    feed, job, step, order = FEED_JOBS[name]
+    few, books = {feed.name: shop[feed.name][:25]}, Bookkeeper(shop)
+    job(shop_warehouse, frame(spark, feed, *few[feed.name]))
+    for row in distinct(few, feed, *order):
+        step(books, row)
+    books.assert_matches(shop_warehouse)
+
+
 def test_alerts_raised_on_their_own_are_not_raised_again(spark, shop, shop_folder, shop_warehouse):
     updates, books = read_table(spark, shop_folder, tables.STOCK_UPDATES), Bookkeeper(shop)
     stock.alert_on_updates(shop_warehouse, updates.where("update_id < 100"))

@@ -9,7 +9,18 @@ from lotkeeper import Mode, tables
 from lotkeeper.jobs.retention import purge_obsolete
 from lotkeeper.operators import alerts, imports, keyed, lots, reports, requests, retention, sales
 from lotkeeper.tables import PRODUCTS, SALE_REQUESTS, SALES, STOCK, STOCK_UPDATES
-from tests.support.rows import LATER, NOON, cells, frame, lot, product, request, sale, update
+from tests.support.rows import (
+    LATER,
+    NOON,
+    cells,
+    frame,
+    incoming,
+    lot,
+    product,
+    request,
+    sale,
+    update,
+)
 
 SOLD, UNCOVERED = "venta", (0, "ajuste")
 
@@ -57,7 +68,12 @@ def test_effects_of_one_request(spark, mode, held, asked, outcome, levels, entri
 )
 def test_effects_of_one_direct_sale(spark, held, quantity, expected):
     stock = frame(spark, STOCK, *(lot(number, 1, units) for number, units in enumerate(held)))
-    outcomes = sales.cover_sales(frame(spark, SALES, sale(1, 1, quantity)), stock)
+    screened = sales.screen_sales(
+        frame(spark, tables.INCOMING_SALES, incoming(1, 1, quantity)),
+        frame(spark, PRODUCTS, product(1)),
+        frame(spark, SALES),
+    )
+    outcomes = sales.cover_sales(screened, stock)
     entry = sales.sale_movements(outcomes).first()
     assert (entry.quantity_change, entry.movement_type, outcomes.first().balance_after) == expected
 

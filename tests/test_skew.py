@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotkeeper.operators.keyed import ids_near, narrowed
-from lotkeeper.operators.skew import MIN_SLICE_ROWS, HotKeys, look_up
+from lotkeeper.operators.skew import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, HotKeys, look_up
 from tests.support.plans import plan_of
 from tests.support.rows import cells
 
@@ -18,6 +18,7 @@ def shuffling(spark):
     """A session in which a thousand rows are small, and Spark neither broadcasts nor merges."""
     session = spark.newSession()
     session.conf.set(MIN_SLICE_ROWS, "1000")
+    session.conf.set(MAX_BROADCAST_BYTES, "200000")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     return session
@@ -49,9 +50,13 @@ def test_evenly_spread_keys_are_not_salted(shuffling):
     assert not HotKeys.find(sales(shuffling, hot="id"), ["product_id"]).slices
 
 
-@pytest.mark.parametrize(("size", "is_broadcast"), [(100, True), (ROWS, False)])
-def test_only_a_small_table_is_broadcast(shuffling, size, is_broadcast):
-    plan = plan_of(look_up(sales(shuffling), prices(shuffling, size), "id"))
+@pytest.mark.parametrize(
+    ("size", "name_length", "is_broadcast"),
+    [(100, 1, True), (5_000, 1, True), (5_000, 100, False), (ROWS, 1, False)],
+)
+def test_only_a_table_of_checked_size_is_broadcast(shuffling, size, name_length, is_broadcast):
+    table = prices(shuffling, size).withColumn("name", F.lit("n" * name_length))
+    plan = plan_of(look_up(sales(shuffling), table, "id"))
     assert ("BroadcastExchange" in plan) == is_broadcast
 
 

@@ -125,6 +125,7 @@ KEPT_TABLES = {
 }
 
 
+@pytest.mark.usefixtures("narrowing")
 @pytest.mark.parametrize("job", KEPT_TABLES)
 def test_a_kept_table_survives_stops_and_repeats(shop, shop_folder, shop_warehouse, job):
     feed, arrival, table, sql = KEPT_TABLES[job]
