@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotkeeper.functions.domains import rejection_reason
+from lotkeeper.functions.numbers import id_block, id_mask, or_zero
 from lotkeeper.operators.integrity import domain_findings, screen_stored, unknown_products
 from lotkeeper.operators.keyed import stack
 from lotkeeper.sources.exports import read_table, verify_schema
@@ -19,6 +20,7 @@ def load_inventory(warehouse: Warehouse, folder: str) -> DataFrame:
 
     Rows that break a constraint are quarantined with the reason, as are those whose product was.
     Reports and receipts of earlier snapshots are not carried over, since they describe other data.
+    Sales are not shuffled on their way, so each task writes one file per month that it meets.
 
     Raises:
         SchemaMismatch: If a column is missing or mistyped; nothing has been written then.
@@ -47,14 +49,22 @@ def load_summary(snapshot: Snapshot) -> DataFrame:
         rows.append(rejected.selectExpr(name, "true AS rejected"))
     return (
         stack(*rows)
-        .groupBy("table_name")
+        .groupBy("table_name", id_block("product_id"))
         .agg(
-            F.count("loaded").alias("rows_loaded"),
-            F.count("rejected").alias("rows_rejected"),
-            F.count_distinct("product_id").alias("product_count"),
+            F.count("loaded").alias("loaded"),
+            F.count("rejected").alias("rejected"),
+            F.bit_count(id_mask("product_id")).alias("products"),
             F.min("at").alias("first_at"),
             F.max("at").alias("last_at"),
         )
+        .groupBy("table_name")
+        .agg(
+            F.sum("loaded").alias("rows_loaded"),
+            F.sum("rejected").alias("rows_rejected"),
+            or_zero(F.sum("products")).alias("product_count"),
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+        )
     )
 
 

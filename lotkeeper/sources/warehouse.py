@@ -254,12 +254,11 @@ class Change:
         commits = Counter(map(_month_of, parts))
         split = [part for part in parts if commits[_month_of(part)] > 1]
         if self._next.patches.get(table.name):
-            self.replace(table, self.read(table).hint("rebalance"))
+            self.replace(table, _in_even_files(self.read(table), table))
         elif split:
             self._next.parts[table.name] = [part for part in parts if commits[_month_of(part)] == 1]
-            rows = self.before.read_parts(table.stored_columns, split)
-            even = rows if table.by_month else rows.hint("rebalance")
-            self._start(table, lambda: self._add(table, even, screened=False, is_append=False))
+            rows = _in_even_files(self.before.read_parts(table.stored_columns, split), table)
+            self._start(table, lambda: self._add(table, rows, screened=False, is_append=False))
 
     def highest_id(self, table: Table) -> int:
         """The id after which new ones start, 0 if there never was one. Ask before appending."""
@@ -303,7 +302,7 @@ class Change:
 
     def _add(self, table: Table, rows: DataFrame, screened: bool, is_append: bool) -> DataFrame:
         part = self._new_part(table)
-        _write_part(rows, table, self._folder.path(part), screened, gather_months=not is_append)
+        _write_part(rows, table, self._folder.path(part), screened)
         if screened:
             refused = self._leaves(f"{part}/verdict=rejected", table)
             self._next.parts.setdefault(table.quarantine.name, []).extend(refused)
@@ -338,20 +337,20 @@ class Change:
         return [part] if self._folder.exists(part) else []
 
 
-def _write_part(
-    rows: DataFrame, table: Table, path: str, screened: bool, gather_months: bool
-) -> None:
+def _write_part(rows: DataFrame, table: Table, path: str, screened: bool) -> None:
     folders = {}
     if screened:
         folders["verdict"] = F.when(is_valid(), "valid").otherwise("rejected")
     if table.by_month:
         folders["month"] = month_label(table.time)
     columns = table.quarantine.columns if screened else table.stored_columns
-    rows = conform(rows, columns).withColumns(folders)
-    if table.by_month and gather_months:
-        # A whole history would leave a small file per task and month; a batch spans few months.
-        rows = rows.hint("rebalance", *folders)
-    write_new(rows, path, *folders)
+    write_new(conform(rows, columns).withColumns(folders), path, *folders)
+
+
+def _in_even_files(rows: DataFrame, table: Table) -> DataFrame:
+    if table.by_month:
+        return rows.withColumn("month", month_label(table.time)).hint("rebalance", "month")
+    return rows.hint("rebalance")
 
 
 def _month_of(part: str) -> str:
