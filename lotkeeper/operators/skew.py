@@ -53,7 +53,7 @@ def fits_in_a_broadcast(table: DataFrame) -> bool:
     limit = _setting(table, MAX_BROADCAST_BYTES, _DEFAULT_MAX_BROADCAST_BYTES)
     if estimated_bytes(table) > limit:
         return False
-    texts = [F.sum(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
+    texts = [F.sum(F.octet_length(name)) for name in _text_columns(table)]
     slots = F.count("*") * (8 * len(table.columns))
     return sum(filter(None, table.agg(slots, *texts).first())) <= limit
 
@@ -137,15 +137,21 @@ def look_up(
         like: A cheaper table with the same spread of keys, if ``rows`` is costly to compute.
     """
     spread = rows if like is None else like
-    if is_small(table) or (
-        estimated_bytes(spread) >= _WORTH_MEASURING * estimated_bytes(table)
-        and fits_in_a_broadcast(table)
-    ):
+    if is_small(table) and not _text_columns(table):
         return rows.join(F.broadcast(table), on, how)
+    if is_small(table) or estimated_bytes(spread) >= _WORTH_MEASURING * estimated_bytes(table):
+        if fits_in_a_broadcast(table):
+            return rows.join(F.broadcast(table), on, how)
+        # Spark goes by file sizes too, and would broadcast texts that merely compress well.
+        table = table.hint("merge")
     hot = HotKeys.find(spread, [on] if isinstance(on, str) else on)
     return hot.join(rows, table, spread_by, how)
 
 
+def _text_columns(table: DataFrame) -> list[str]:
+    return [name for name, kind in table.dtypes if kind in ("string", "binary")]
+
+
 def _rows_per_task(rows: DataFrame) -> int:
     return _setting(rows, MIN_SLICE_ROWS, _DEFAULT_MIN_SLICE_ROWS)
 

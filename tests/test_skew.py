@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotkeeper.operators.keyed import ids_near, narrowed
-from lotkeeper.operators.skew import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, HotKeys, look_up
+from lotkeeper.operators.skew import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, HotKeys, is_small, look_up
+from lotkeeper.sources.scratch import materialize
 from tests.support.plans import plan_of
 from tests.support.rows import cells
 
@@ -60,6 +61,14 @@ def test_only_a_table_of_checked_size_is_broadcast(shuffling, size, name_length,
     assert ("BroadcastExchange" in plan) == is_broadcast
 
 
+def test_texts_that_only_compress_well_are_not_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set(MAX_BROADCAST_BYTES, "200000")
+    table = materialize(prices(session, 2_000).withColumn("name", F.lit("n" * 255)).coalesce(1))
+    assert is_small(table)
+    assert "BroadcastExchange" not in plan_of(look_up(sales(session), table, "id"))
+
+
 def test_a_small_batch_narrows_a_table_without_shuffling_it(shuffling):
     table = prices(shuffling, ROWS)
     few = narrowed(table, prices(shuffling, 2))
