@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from lotkeeper.sources.scratch import scratch_path
+from lotkeeper.sources.scratch import scratch_folder
 from lotkeeper.sources.warehouse import Warehouse
 
 # The default clock of the queries: the moment at which the stored tables were exported.
@@ -13,7 +13,7 @@ EXPORTED_AT = datetime(2024, 12, 1)
 
 def scratch_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """A new warehouse in the shared checkpoint folder that starts from the tables in ``folder``."""
-    return Warehouse(spark, scratch_path(spark, "warehouse"), export=folder)
+    return Warehouse(spark, scratch_folder(spark, "warehouse"), export=folder)
 
 
 PAYMENT_IS_KNOWN = "coalesce(payment_method IN ('efectivo', 'tarjeta', 'transferencia'), false)"

@@ -5,10 +5,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_new(rows: DataFrame, path: str, *partition_by: str) -> None:
+def write_new(
+    rows: DataFrame, path: str, *partition_by: str, compression: str | None = None
+) -> None:
     """Write Parquet to an unused path. No success marker is left, as no reader looks for one."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    writer.parquet(path, partitionBy=list(partition_by) or None, compression=compression)
 
 
 class Folder:

@@ -9,12 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotkeeper.sources.files import Folder, write_new
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in the application's own part of ``spark.checkpoint.dir``."""
     return f"{_application_folder(spark)}/{label}-{uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """The path of a new, empty folder that lasts until the application ends."""
+    folder = _OwnFolder(spark, label)
+    folder.create("")
+    folder.remove_on_exit()
+    return folder.root
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them back from files that last until the application ends.
 
@@ -28,15 +38,32 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+def temporary(
+    rows: DataFrame, spark: SparkSession, compression: str | None = None
+) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, reading the rows back in the given session."""
     folder = _OwnFolder(spark)
     try:
-        yield _written(rows, folder.root, spark)
+        yield _written(rows, folder.root, spark, compression)
     finally:
         folder.remove()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a write's shuffle files as soon as the write has ended.
+
+    Otherwise they stay until the next garbage collection, and a job in several passes would hold
+    the shuffles of all of them at once.
+    """
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, keeping partitions and the order within them."""
     _application_folder(rows.sparkSession)
@@ -46,8 +73,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 class _OwnFolder(Folder):
     """A new folder that this application names itself, and the only kind that it ever removes."""
 
-    def __init__(self, spark: SparkSession) -> None:
-        super().__init__(spark, scratch_path(spark, "table"))
+    def __init__(self, spark: SparkSession, label: str = "table") -> None:
+        super().__init__(spark, scratch_path(spark, label))
 
     def remove(self) -> None:
         """Remove it now."""
@@ -58,8 +85,10 @@ class _OwnFolder(Folder):
         self._system.deleteOnExit(self._locate(""))
 
 
-def _written(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    write_new(rows, path)
+def _written(
+    rows: DataFrame, path: str, spark: SparkSession, compression: str | None = None
+) -> DataFrame:
+    write_new(rows, path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
