@@ -89,6 +89,7 @@ def drop_repeated_lines(
         temporary(suspected_lines(documents, max_filter_bytes), spark) as suspects,
     ):
         dropped = _confirmed_lines(suspects, min_documents, keep_first)
+    # The line numbers travel under a name that is replaced anyway, so no other column is lost.
     result = without(text_bytes(), "n_dropped")
     return attach(documents, dropped.toDF("document", "n_dropped")).withColumns(
         {
@@ -131,7 +132,8 @@ def _confirmed_lines(suspects: DataFrame, min_documents: int, keep_first: bool)
     if keep_first:
         later = F.slice(lines, 2, F.size(lines))
         lines = F.when(F.col("document") == F.col("first"), later).otherwise(lines)
-    return materialize(found.groupBy("document").agg(F.flatten(F.collect_set(lines)).alias("lines")))
+    numbers = F.flatten(F.collect_set(lines)).alias("lines")
+    return materialize(found.groupBy("document").agg(numbers))
 
 
 def _seen_twice(hashed: DataFrame, bloom: _Bloom) -> np.ndarray:
@@ -170,7 +172,7 @@ def _merge_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _block_row(offset: int, once: np.ndarray, twice: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"offset": [offset], "once": [once.tobytes()], "twice": [twice.tobytes()]})
+    return pa.record_batch({"offset": [offset], "once": [bytes(once)], "twice": [bytes(twice)]})
 
 
 def _suspects(

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from lotkeeper.llm.arrays import bounds_of, members
@@ -27,6 +27,7 @@ SHARD_SIZE = 8192
 QUERY_BLOCK_SIZE = 8192
 
 _SCORED_AT_ONCE = 256
+_MAX_TASKS = 200_000
 _NODE_TYPE = (
     "dimension int, shard bigint, node int, vec_ids array<bigint>, embedding array<double>, "
     "edges array<int>, is_start boolean"
@@ -71,8 +72,8 @@ class GraphIndex:
             )
 
         shards = max(1, math.ceil(vectors.count() / shard_size))
-        dealt = _usable(vectors).withColumn("shard", _dealt(shards))
-        return cls(materialize(_by_task(dealt, shards, "shard").applyInArrow(build_shard, _NODE_TYPE)))
+        dealt = _by_task(_usable(vectors).withColumn("shard", _dealt(shards)), shards, "shard")
+        return cls(materialize(dealt.applyInArrow(build_shard, _NODE_TYPE)))
 
     def search(
         self,
@@ -101,16 +102,19 @@ class GraphIndex:
 
         shards = (self.nodes.agg(F.max("shard")).first()[0] or 0) + 1
         blocks = max(1, math.ceil(queries.count() / block_size))
-        nodes = self.nodes.withColumn("block", _each_of(blocks))
-        asked = _usable(queries).withColumn("block", _dealt(blocks))
-        sides = (
+        in_blocks = _usable(queries).withColumn("block", _dealt(blocks))
+        graphs, asked = (
             _by_task(side, shards * blocks, "shard", "block")
-            for side in (nodes, asked.withColumn("shard", _each_of(shards)))
+            for side in (
+                self.nodes.withColumn("block", _each_of(blocks)),
+                in_blocks.withColumn("shard", _each_of(shards)),
+            )
         )
-        found = next(sides).cogroup(next(sides)).applyInArrow(
+        found = graphs.cogroup(asked).applyInArrow(
             search_shard, "query_id bigint, vec_id bigint, score double"
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first)
         ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= k)
 
@@ -164,9 +168,10 @@ def _each_of(parts: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1)))
 
 
-def _by_task(rows: DataFrame, groups: int, *keys: str):
-    """Group rows in a task of their own each. Spark would merge them by size, not by their work."""
-    return rows.repartition(2 * groups, "dimension", *keys).groupBy("dimension", *keys)
+def _by_task(rows: DataFrame, groups: int, *keys: str) -> GroupedData:
+    """Spread groups over many tasks. Spark would merge them by their size, not by their work."""
+    tasks = min(2 * groups, _MAX_TASKS)
+    return rows.repartition(tasks, "dimension", *keys).groupBy("dimension", *keys)
 
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:

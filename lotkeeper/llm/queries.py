@@ -161,7 +161,8 @@ FROM judged GROUP BY doc_id"""
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the probability of good quality, and whether its label was held out."""
-    return quality_model(spark, folder).score(_texts(spark, folder)).select(
+    scored = quality_model(spark, folder).score(_texts(spark, folder))
+    return scored.select(
         "doc_id",
         _is_held_out().alias("held_out"),
         "score",
@@ -172,7 +173,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_model(spark: SparkSession, folder: str) -> QualityModel:
     """The classifier of a folder's labelled documents. A third are held out, to test it on."""
     labels = read_corpus_table(spark, folder, "labels").where(~_is_held_out())
-    return train_quality_model(_texts(spark, folder), labels.selectExpr("doc_id", "quality AS label"))
+    known = labels.selectExpr("doc_id", "quality AS label")
+    return train_quality_model(_texts(spark, folder), known)
 
 
 def training_shards(spark: SparkSession, folder: str) -> DataFrame:

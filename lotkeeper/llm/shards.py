@@ -79,7 +79,7 @@ def permute(numbers: np.ndarray, size: int, key: str) -> np.ndarray:
     """The images of some numbers under the key's permutation of ``range(size)``.
 
     A Feistel network permutes the smallest range of 4**n numbers that is large enough. An image
-    beyond ``size`` walks on along its cycle until it is back inside, in under four steps on average.
+    beyond ``size`` walks on along its cycle until it is back inside: four steps at most on average.
     """
     half = max(1, math.ceil((size - 1).bit_length() / 2))
     mask = np.uint64(2**half - 1)

@@ -114,7 +114,7 @@ def repeated_spans(
 
 
 def _stretches(documents: DataFrame, length: int) -> DataFrame:
-    """``document, start, text``: overlapping parts of bounded size, with each window in just one."""
+    """``document, start, text``: overlapping parts of bounded size; each window is in just one."""
     texts = documents.select(identity(), text_bytes().alias("text"))
     last = F.octet_length("text") - length
     start = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(_WINDOWS_PER_STRETCH))))
@@ -210,7 +210,8 @@ def _route(
         for suffixes in _suffixes([batch], anchoring):
             data, offsets = flatten(suffixes["text"])
             ahead = _slices(data, offsets[:-1] + suffixes["lead"].to_numpy(), offsets[1:])
-            lowest, highest = (splitters.value.searchsorted(ahead, end) for end in ("left", "right"))
+            lowest = splitters.value.searchsorted(ahead, "left")
+            highest = splitters.value.searchsorted(ahead, "right")
             doc_id, text_hash = (
                 part.fill_null(0).to_numpy() for part in suffixes["document"].flatten()
             )
@@ -224,6 +225,7 @@ def _route(
 def _compare_in_bucket(
     batches: Iterator[pa.RecordBatch], anchoring: _Anchoring, splitters: Broadcast
 ) -> Iterator[pa.RecordBatch]:
+    """A bucket's repeated spans, its periodic ones, and one copy of each stretch at a boundary."""
     if not (batches := list(batches)):
         return
     rows = pa.Table.from_batches(batches)
@@ -234,16 +236,7 @@ def _compare_in_bucket(
     anchors = offsets[:-1] + np.pad(lead, (0, len(beside)))
     ahead = Substrings(words_at_every_byte(data), anchors, offsets[1:] - anchors)
     behind = Substrings(words_at_every_byte(data[::-1]), len(data) - anchors[: len(rows)], lead)
-
-    def found(which: np.ndarray, starts: np.ndarray, ends: np.ndarray, texts=None) -> pa.RecordBatch:
-        return pa.record_batch(
-            {
-                "document": rows["document"].combine_chunks().take(which),
-                "start": starts,
-                "end": ends,
-                "text": pa.array([None] * len(which) if texts is None else texts, pa.binary()),
-            }
-        )
+    found = partial(_findings, rows["document"].combine_chunks())
 
     which, first_window, last_window = _repeated_windows(ahead, behind, anchoring)
     yield found(which, start[which] + first_window, start[which] + last_window + anchoring.length)
@@ -262,6 +255,18 @@ def _compare_in_bucket(
     yield found(which, start[which], start[which] + reach[which], texts)
 
 
+def _findings(
+    documents: pa.Array,
+    which: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    texts: np.ndarray | None = None,
+) -> pa.RecordBatch:
+    text = pa.nulls(len(which), pa.binary()) if texts is None else pa.array(texts, pa.binary())
+    columns = {"document": documents.take(which), "start": starts, "end": ends, "text": text}
+    return pa.record_batch(columns)
+
+
 def _repeated_windows(
     ahead: Substrings, behind: Substrings, anchoring: _Anchoring
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

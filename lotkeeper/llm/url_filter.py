@@ -44,6 +44,10 @@ class Rule(NamedTuple):
     host: str
     path: str = "/"
 
+    def precedence(self) -> tuple[int, int, bool]:
+        """Among the rules that fit a URL, the one for which this is highest decides."""
+        return len(self.host + self.path), len(self.host), self.verdict == BLOCK
+
 
 class _Table(NamedTuple):
     """Numbers by sorted key; 0 for any other key."""
@@ -95,7 +99,7 @@ class UrlModel:
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The pages with their ``url``'s ``host`` and ``path``, the fitting ``rule`` and its ``verdict``.
+    """The pages with the ``host`` and ``path`` of their ``url``, its ``rule`` and the ``verdict``.
 
     The host follows the first ``://``, with A-Z lower-cased. For a null URL or one without
     ``://``, host and path are empty. The longest rule wins; a tie goes to the longer host, and
@@ -106,7 +110,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
     parsed = pages.withColumns({"host": _lower_ascii(host), "path": path})
     winner = F.lit(None).cast("struct<rule: string, verdict: string>")
-    for rule in sorted(rules, key=lambda r: (len(r.host + r.path), len(r.host), r.verdict == BLOCK)):
+    for rule in sorted(rules, key=Rule.precedence):
         on_host = F.concat(F.lit("."), "host").endswith(f".{rule.host}")
         decided = F.struct(
             F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")

@@ -21,8 +21,8 @@ CLASHING = [
 
 def prose(words, seed):
     """Invented words, the same for the same seed."""
-    choose = random.Random(seed)
-    return " ".join("".join(choose.choices(_SYLLABLES, k=choose.randint(1, 4))) for _ in range(words))
+    draw = random.Random(seed)
+    return " ".join("".join(draw.choices(_SYLLABLES, k=draw.randint(1, 4))) for _ in range(words))
 
 
 def odd_rows():

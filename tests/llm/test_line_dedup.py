@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from lotkeeper.llm.line_dedup import drop_repeated_lines, suspected_lines
-from tests.llm.support import bag, documents, odd_rows, prose, with_clashing_columns
+from tests.llm.support import bag, documents, odd_rows, with_clashing_columns
 
 ROWS = [
     (1, "Menu\nfirst text\n\nmenu\nin two"),
@@ -50,7 +50,7 @@ def test_the_first_occurrence_can_be_spared(spark):
 
 
 def test_filters_miss_no_repeat_across_tasks_and_pass_few_others(spark):
-    rows = [(n, f"unique {n}\nshared {n % 2000}" if n % 20 == 0 else f"own {n}") for n in range(4000)]
+    rows = [(n, f"own {n}" if n % 20 else f"own {n}\nshared {n % 2000}") for n in range(4000)]
     suspects = suspected_lines(documents(spark, rows, partitions=4)).collect()
     kinds = Counter(row.key.split()[0] for row in suspects)
     assert kinds.pop(b"shared") == 200

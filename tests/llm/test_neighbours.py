@@ -30,7 +30,8 @@ def test_recall_and_scores_across_shards_and_blocks(spark):
     exact = {(q, int(n)) for q in range(0, 6000, 50) for n in np.argsort(-cosines[q])[:5]}
     assert len(found) == len(exact)
     assert len(exact & {(row.query_id, row.vec_id) for row in found}) >= 0.95 * len(exact)
-    assert all(row.score == pytest.approx(cosines[row.query_id, row.vec_id], 1e-12) for row in found)
+    for query_id, _, vec_id, score in found:
+        assert score == pytest.approx(cosines[query_id, vec_id], 1e-12)
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_smaller_ids(spark):

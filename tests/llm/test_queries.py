@@ -40,7 +40,8 @@ def test_held_out_quality_labels_are_predicted(spark, data_dir):
     labels = queries.read_corpus_table(spark, folder, "labels")
     held_out = queries.quality_scores(spark, folder).where("held_out").join(labels, "doc_id")
     right = F.avg((F.col("predicted") == F.col("quality")).cast("int"))
-    assert [share >= 0.95 for _, share in held_out.groupBy("quality").agg(right).collect()] == [1, 1]
+    accuracy = dict(held_out.groupBy("quality").agg(right).collect())
+    assert accuracy[0] >= 0.95 and accuracy[1] >= 0.95
 
 
 @pytest.mark.parametrize("query", [queries.benchmark_contamination, queries.token_counts])

@@ -76,7 +76,8 @@ def test_the_ratio_is_that_of_plainly_counted_models(spark):
 
     def grams(url):
         symbols = (None, None, *url.encode(), None)
-        return [[symbols[end - size : end] for size in (1, 2, 3)] for end in range(3, len(symbols) + 1)]
+        ends = range(3, len(symbols) + 1)
+        return [[symbols[end - size : end] for size in (1, 2, 3)] for end in ends]
 
     def likelihood(url, verdict):
         met = Counter(g for u, v in counted if v == verdict for ending in grams(u) for g in ending)
@@ -84,7 +85,8 @@ def test_the_ratio_is_that_of_plainly_counted_models(spark):
             probability = 1 / 257
             for gram in ending:
                 alike = {other: n for other, n in met.items() if other[:-1] == gram[:-1]}
-                shares = {g: n / (sum(alike.values()) + len(alike)) for g, n in alike.items() if n > 1}
+                whole = sum(alike.values()) + len(alike)
+                shares = {other: n / whole for other, n in alike.items() if n > 1}
                 probability = shares.get(gram, 0) + (1 - sum(shares.values())) * probability
             yield math.log(probability)
 
@@ -99,8 +101,9 @@ def test_the_models_stay_within_their_bound(spark):
     assert all(0 < len(grams) <= 500 for (grams, _), _ in small.tables.value)
 
 
-@pytest.mark.parametrize("rows", [[], [example(3 * n) for n in range(20)]], ids=["none", "one kind"])
+@pytest.mark.parametrize("rows", [[], [example(3 * n) for n in range(20)]])
 def test_without_examples_of_both_kinds_the_model_allows(spark, rows):
     undecided = train_url_model(examples(spark, rows))
-    assert set(bag(judge_urls(pages(spark), [], undecided), "rejection", "verdict")) == {(0.5, ALLOW)}
+    judged = judge_urls(pages(spark), [], undecided)
+    assert set(bag(judged, "rejection", "verdict")) == {(0.5, ALLOW)}
     assert judge_urls(examples(spark, []), URL_RULES, undecided).collect() == []
