@@ -1,17 +1,20 @@
 """Byte-level BPE over batches of texts, with the work for each distinct word done once.
 
-No token of such a tokenizer reaches from a visible character into the white space after it. Texts
-are cut there into *words*, each with the white space before it, and a text's tokens are those of
-its words in turn. Words repeat so much that remembering them spares most of the merging.
+No token of such a tokenizer reaches from a visible character into the white space after it, or from
+a letter into a comma or full stop. Texts are cut there into *words*, each with the white space
+before it, and a text's tokens are those of its words in turn. Words repeat so much that remembering
+them spares most of the merging.
 """
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,11 +24,13 @@ from lotkeeper.llm.arrays import PerWorker, bounds_of, chunks, cut, flatten
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _CHUNK_BYTES = 8 * 2**20
-_MAX_REMEMBERED_BYTES = 64 * 2**20
+_MAX_REMEMBERED_BYTES = 256 * 2**20
+_ENTRY_OVERHEAD_BYTES = 112
 _WORDS_PER_PHRASE = 16
 _PHRASES_AT_ONCE = 256
 # In UTF-8, the last byte but one of every white space character beyond ASCII is among these.
 _BEFORE_END_OF_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
+_IS_ASCII_LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
 
 
 def read_definition(tokenizer_file: str | None = None) -> str:
@@ -47,7 +52,7 @@ def read_definition(tokenizer_file: str | None = None) -> str:
             added["lstrip"] or added["rstrip"] or added["single_word"]
             for added in settings["added_tokens"]
         ),
-        *(letter.isspace() for added in settings["added_tokens"] for letter in added["content"]),
+        *(re.search(r"[\s,.]", added["content"]) for added in settings["added_tokens"]),
     ]
     if any(unsupported):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
@@ -64,8 +69,8 @@ class WordMemo:
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], result_type: pa.DataType) -> None:
         self._compute = compute
-        self._nothing = pa.array([], pa.large_binary()), pa.array([], result_type)
-        self._known = self._nothing
+        self._result_type = result_type
+        self._known, self._size = {}, 0
 
     def apply(self, texts: pa.Array) -> Iterator[tuple[slice, pa.Array, np.ndarray]]:
         """By chunk: its texts, a result for each word, and the offsets of each text's words."""
@@ -77,14 +82,19 @@ class WordMemo:
             yield rows, self._results(cut(data, borders)), np.searchsorted(borders, offsets)
 
     def _results(self, words: pa.Array) -> pa.Array:
-        known, results = self._known
-        # Codes are given in order of appearance, so the known words keep theirs.
-        coded = pa.concat_arrays([known, words]).dictionary_encode()
-        if len(new := coded.dictionary[len(known) :]):
-            results = pa.concat_arrays([results, self._compute(new)])
-        is_full = coded.dictionary.nbytes + results.nbytes > _MAX_REMEMBERED_BYTES
-        self._known = self._nothing if is_full else (coded.dictionary, results)
-        return results.take(coded.indices[len(known) :])
+        if self._size > _MAX_REMEMBERED_BYTES:
+            self._known, self._size = {}, 0
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        results = pa.array(list(map(self._known.get, distinct)), self._result_type)
+        if results.null_count:
+            is_new = results.is_null().to_numpy(zero_copy_only=False)
+            new = coded.dictionary.filter(is_new)
+            computed = self._compute(new)
+            self._known.update(zip(distinct[is_new], computed.to_numpy(False).tolist()))
+            self._size += new.nbytes + computed.nbytes + len(new) * _ENTRY_OVERHEAD_BYTES
+            results = pc.replace_with_mask(results, is_new, computed)
+        return results.take(coded.indices)
 
 
 class DocumentEncoder:
@@ -143,9 +153,11 @@ class _WordIds:
 
 
 def _word_borders(data: np.ndarray) -> np.ndarray:
-    """For each offset, the end included: whether ASCII white space follows a visible character."""
-    is_space = (data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r"))
-    found = np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1
+    """For each offset, the end included: whether a word is sure to start there."""
     is_border = np.zeros(len(data) + 1, bool)
-    is_border[found] = ~_BEFORE_END_OF_WIDE_SPACE[data[found - 2]]
+    is_space = (data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r"))
+    spaces = np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1
+    is_border[spaces] = ~_BEFORE_END_OF_WIDE_SPACE[data[spaces - 2]]
+    marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+    is_border[marks] = _IS_ASCII_LETTER[data[marks - 1]]
     return is_border

@@ -17,7 +17,7 @@ from tests.llm.support import bag, documents, library_ids, odd_rows, with_clashi
 def tricky_texts():
     """Made-up jumbles of every kind of white space, contractions and special tokens."""
     spaces = [chr(code) for code in range(sys.maxunicode) if chr(code).isspace()]
-    parts = [*spaces, *" " * 20, *"\n\n\u180e\u200b\ufeffaéàß1²!'漢😀", "'s", "'ll", "the", "aaaa"]
+    parts = [*spaces, *" " * 20, *"\n\n\u180e\u200b\ufeffaéàß1²!,.'漢😀", "'s", "'ll", "the", "aaaa"]
     parts += ["<|endoftext|>", "<|endof"]
     draw = random.Random(0)
     return ["".join(draw.choices(parts, k=draw.randint(0, 25))) for _ in range(4000)]
