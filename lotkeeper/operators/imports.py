@@ -1,5 +1,11 @@
 """Raw catalogue lines: one JSON object per product."""
 
+import json
+import re
+import sys
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,13 +13,15 @@ from lotkeeper.functions.domains import is_valid, rejection_reason
 from lotkeeper.rules import ACTIVE
 from lotkeeper.tables import MONEY, PRODUCTS, TIME
 
+# Ship this module's code with its tasks, so that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FIELDS = ("name", "description", "price", "status", "registered_at")
 
 _PRICE = r"^-?\d{1,8}(\.\d{1,2})?\z"
 _TIME = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-_NUMERIC_FIELD = (
-    rf'([{{,]\s*"(?:{"|".join(FIELDS)})"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
-)
+_UNQUOTED_VALUE = r'"\s*:\s*[^"n\s]'
+_BETWEEN_VALUES = re.compile(r"[\s,:]*")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -52,19 +60,38 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     """Add ``fields``, the payload as a map of texts; null unless it is exactly one JSON object."""
-    # Spark would pass a bare number through a double and lose its digits, so it is quoted first.
-    payload = F.regexp_replace("payload", _NUMERIC_FIELD, '$1"$2"')
-    # Spark also ignores whatever follows the first value. In an array that must end with a seal
-    # derived from the payload, such text makes the parse fail instead.
+
+    @F.arrow_udf("string")
+    def quote_values(payloads: pa.Array) -> pa.Array:
+        return pa.array([text and _quoted(text) for text in payloads.to_pylist()], pa.string())
+
+    # Spark ignores whatever follows the first value. In an array that must end with a seal derived
+    # from the payload, such text makes the parse fail instead.
     seal = F.xxhash64("payload").cast("string")
-    sealed = F.concat(F.lit("["), payload, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    values = F.col("values")
+    sealed = F.concat(F.lit("["), "payload", F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    values, payload = F.col("values"), F.col("payload")
+    # Spark also respells unquoted values, such as 1.50 as 1.5, so the few lines that have any are
+    # read again with those values in quotes.
+    requoted = quote_values(F.when(F.isnotnull("fields") & payload.rlike(_UNQUOTED_VALUE), payload))
     return (
         lines.withColumn("values", F.from_json(sealed, "array<map<string,string>>", _STRICT_JSON))
         .withColumn("fields", F.when(F.get(values, 1)["seal"] == seal, F.get(values, 0)))
+        .withColumn("fields", F.coalesce(F.from_json(requoted, "map<string,string>"), "fields"))
         .drop("values")
     )
 
 
+def _quoted(payload: str) -> str:
+    """A valid JSON object with each unquoted top-level value but null replaced by its text."""
+    decoder, passed = json.JSONDecoder(parse_int=str), payload.index("{") + 1
+    pieces = [payload[:passed]]
+    while payload[start := _BETWEEN_VALUES.match(payload, passed).end()] != "}":
+        _, end = decoder.raw_decode(payload, start)
+        text = payload[start:end]
+        pieces += [payload[passed:start], text if text[0] in '"n' else json.dumps(text)]
+        passed = end
+    return "".join([*pieces, "}"])
+
+
 def _matching(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(pattern), text)

@@ -162,7 +162,6 @@ def test_defaults_fill_omitted_columns_but_not_nulls(spark):
     assert cells(null, "status", "updated_at") == [(None, NOON)]
 
 
-# Catalogue lines made up for the test, many of them deliberately broken.
 # Catalogue lines made up for the test; those in the first two lists are broken on purpose.
 MALFORMED = [
     '{"name": "a", "price": "1"} x',
@@ -183,6 +182,7 @@ INVALID = [
     '{"Name": "a", "price": "1"}',
     '{"name": "a", "price": 1e2}',
     '{"name": "a", "price": 1.500}',
+    '{"name": "a", "pr\\u0069ce": 1.500}',
     '{"name": "a", "price": "1."}',
     '{"name": "a", "price": "٣"}',
     '{"name": "a", "price": "100000000"}',
@@ -194,6 +194,9 @@ INVALID = [
 ADDED = {
     ' {"name": "", "price": "-0.5"}\n': ("", "-0.50", "activo", NOON),
     '{"name": 12.50, "price": 12345678.90}': ("12.50", "12345678.90", "activo", NOON),
+    '{"name": "a", "pr\\u0069ce": 12345678.90}': ("a", "12345678.90", "activo", NOON),
+    '{"name":{"price":5},"price":"1"}': ('{"price":5}', "1", "activo", NOON),
+    '{"name" : [1.50, 12345678.90] ,"price":"1"}': ("[1.50, 12345678.90]", "1", "activo", NOON),
     '{"name": true, "price": 7, "status": null, "registered_at": null}': ("true", "7", None, None),
     '{"name": "\\u00f1,\\"price\\": 5", "price": "1", "x": [{}]}': (
         'ñ,"price": 5',
