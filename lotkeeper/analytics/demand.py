@@ -14,8 +14,8 @@ from lotkeeper.functions.calendar import day_of, during, monday_of, week_start
 from lotkeeper.functions.numbers import cents_per_unit, to_cents
 from lotkeeper.operators.skew import look_up
 
-_FIT_TOLERANCE = 1e-14
-_MAX_FIT_STEPS = 50_000
+_FIT_TOLERANCE = 1e-12
+_MAX_FIT_STEPS = 500
 _NEGLIGIBLE = 1e-9
 
 
@@ -67,16 +67,27 @@ def seasonal_indices(sales: DataFrame) -> DataFrame:
 
 
 def _fit_indices(cells: np.ndarray, sold: np.ndarray) -> np.ndarray:
-    """Iterative proportional fitting: match the pools' sums and the months' sums in turn."""
+    """The indices for which fitted and actual sums agree, by Newton's method on their logarithms.
+
+    Raises:
+        ArithmeticError: If the sums cannot be brought within the tolerance.
+    """
     pool_units, month_units = sold.sum(axis=1), sold.sum(axis=0)
-    indices = np.ones(len(month_units))
-    for _ in range(_MAX_FIT_STEPS if indices.size else 0):
-        levels = pool_units / (cells @ indices)
-        previous, indices = indices, month_units / (levels @ cells)
+    indices, scale = np.ones(len(month_units)), np.sqrt(month_units)
+    for _ in range(_MAX_FIT_STEPS):
+        shares = cells * indices / (cells @ indices)[:, None]
+        missing = month_units - pool_units @ shares
+        if np.all(np.abs(missing) <= _FIT_TOLERANCE * month_units):
+            return indices
+        curvature = -(shares.T * pool_units) @ shares
+        np.fill_diagonal(curvature, 0)
+        np.fill_diagonal(curvature, -curvature.sum(axis=1))
+        step = np.linalg.lstsq(curvature / np.outer(scale, scale), missing / scale)[0] / scale
+        # A step shortened like this always improves the fit, and is whole near the solution.
+        reach = max(np.ptp(step), _FIT_TOLERANCE)
+        indices *= np.exp(step * np.log1p(reach) / reach)
         indices /= indices.mean()
-        if np.abs(indices - previous).max() < _FIT_TOLERANCE:
-            break
-    return indices
+    raise ArithmeticError(f"Seasonal indices miss the monthly sums by {missing.tolist()} units")
 
 
 def croston(sales: DataFrame, as_of: date, weight: float = 0.1) -> DataFrame:

@@ -143,3 +143,14 @@ def test_seasonal_indices_reproduce_the_sums_of_every_month(spark, shop, shop_fo
     for month, row in fitted.items():
         assert (row.units, row.cell_count) == (units[month], cell_count[month])
         assert modelled[month] == pytest.approx(row.units, rel=1e-9)
+
+
+@pytest.mark.parametrize("link", [1, 0], ids=["weakly linked", "without a finite solution"])
+def test_seasonal_sums_agree_where_products_barely_overlap(spark, link):
+    sold = [(1, 1, 10**9), (1, 2, 10**9), (2, 2, 1), (2, 3, 1000), (3, 3, 10**9), (3, 4, 10**9)]
+    if not link:
+        sold = [(1, 1, 5), (1, 3, 5), (2, 2, 7)]
+    rows = [sale(n, p, units, at=datetime(2024, m, 9)) for n, (p, m, units) in enumerate(sold)]
+    found = cells(seasonal_indices(frame(spark, SALES, *rows)), "month_of_year", "seasonal_index")
+    expected = np.array([1, 1, 1000, 1000] if link else [1, 0, 1])
+    assert [index for _, index in found] == pytest.approx(expected / expected.mean(), 1e-3, 1e-9)
