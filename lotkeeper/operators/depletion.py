@@ -2,6 +2,8 @@
 
 This is not a running sum: from 10 units, demands of 7, 5 and 3 are served, refused and served. Each
 product's rows are therefore shuffled together, sorted by Spark and walked once, in Arrow batches.
+Running sums decide every row before a product's first refusal, and every later one that asks for
+more than returns could have brought back. Only the rest are decided one by one.
 
 A best seller is cut into slices that are walked side by side, which needs the balance at each cut.
 To find those, all slices are first walked from guessed balances. Such a trial also gives the range
@@ -18,14 +20,14 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from lotkeeper.functions.numbers import or_zero
 from lotkeeper.operators.ordered import SLICE, OrderedGroups
@@ -37,7 +39,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # In place of a number of attempts: the row sets the balance to its quantity.
 RECOUNT = -1
 
-_STEP_COLUMNS = ("_product", SLICE, "_opening", "_attempts", "_quantity")
+_STEP_COLUMNS = ("_product", SLICE, "_opening", "_quantity")
 _TRIAL_SCHEMA = (
     "product bigint, piece bigint, stored bigint, opening bigint, closing bigint, "
     "margin bigint, shortage bigint, recounted bigint"
@@ -52,6 +54,7 @@ def deplete(
     opening: Column,
     attempts: Column,
     per_product: DataFrame | None = None,
+    **other_attempts: Column,
 ) -> DataFrame:
     """Play each product's rows, in order, against its balance.
 
@@ -64,6 +67,8 @@ def deplete(
             or with a null opening, takes no part.
         per_product: One row per product, whose columns the rows get first; ``opening`` and
             ``attempts`` may use them.
+        other_attempts: Further rules to play in the same walk, each on a balance of its own. Its
+            successful tries are added under its keyword.
 
     Returns:
         The rows with ``takes``, the number of successful tries, and ``balance_after``, which is
@@ -71,53 +76,108 @@ def deplete(
     """
     (product,) = groups.by
     playable = F.col(product).isNotNull() & opening.isNotNull() & F.col("quantity").isNotNull()
+    rules = {"takes": attempts, **other_attempts}
+    tries = {f"_tries_{name}": or_zero(F.when(playable, rule)) for name, rule in rules.items()}
+    facts = {"_product": F.col(product), "_opening": opening, "_quantity": F.col("quantity")}
     steps = groups.line_up(rows, per_product).withColumns(
-        {
-            "_product": or_zero(product),
-            "_opening": or_zero(opening),
-            "_attempts": or_zero(F.when(playable, attempts)),
-            "_quantity": or_zero("quantity"),
-        }
+        {name: or_zero(fact) for name, fact in facts.items()} | tries
     )
-    openings = {}
+    openings = dict.fromkeys(rules, {})
     if groups.is_cut:
-        steps = checkpoint(steps)
-        cut = steps.where((F.col(SLICE) >= 0) & (F.col("_attempts") != 0))
-        openings = _openings_at_cuts(cut.select(*_STEP_COLUMNS))
-    schema = StructType(list(steps.schema)).add("takes", "integer").add("balance_after", "long")
+        cut = checkpoint(steps.where(F.col(SLICE) >= 0).select(*_STEP_COLUMNS, *tries))
+        for name in rules:
+            played = cut.select(*_STEP_COLUMNS, F.col(f"_tries_{name}").alias("_tries"))
+            openings[name] = _openings_at_cuts(played.where("_tries != 0"))
+    added = [StructField(name, IntegerType()) for name in rules]
+    schema = StructType([*steps.schema, *added]).add("balance_after", "long")
     return (
         steps.mapInArrow(partial(_walk, openings=openings), schema)
-        .withColumn("balance_after", F.when(F.col("_attempts") != 0, F.col("balance_after")))
-        .drop(*_STEP_COLUMNS)
+        .withColumn("balance_after", F.when(F.col("_tries_takes") != 0, F.col("balance_after")))
+        .drop(*_STEP_COLUMNS, *tries)
     )
 
 
-def _steps(batch: pa.RecordBatch) -> Iterator[tuple[_SliceKey, int, int, int]]:
-    """Each row as ``((product, slice), opening, attempts, quantity)``."""
-    product, piece, *rest = (batch[name].to_numpy().tolist() for name in _STEP_COLUMNS)
-    return zip(zip(product, piece), *rest)
-
-
 def _walk(
-    batches: Iterator[pa.RecordBatch], openings: dict[_SliceKey, int]
+    batches: Iterator[pa.RecordBatch], openings: dict[str, dict[_SliceKey, int]]
 ) -> Iterator[pa.RecordBatch]:
-    """Decide every row of a sorted partition, holding one batch and one balance at a time."""
-    current, balance = None, 0
+    """Decide every row of a sorted partition, holding one batch and one balance per rule."""
+    walks = {name: _Walk(at_cuts) for name, at_cuts in openings.items()}
     for batch in batches:
-        takes, balances = [], []
-        for key, opening, attempts, quantity in _steps(batch):
-            if attempts and key != current:
-                current, balance = key, openings.get(key, opening)
-            if attempts == RECOUNT:
-                balance = quantity
-            taken = 0
-            while taken < attempts and balance >= quantity:
-                balance -= quantity
-                taken += 1
-            takes.append(taken)
-            balances.append(balance)
-        decided = batch.append_column("takes", pa.array(takes, pa.int32()))
-        yield decided.append_column("balance_after", pa.array(balances, pa.int64()))
+        decided = {name: walk.advance(batch, f"_tries_{name}") for name, walk in walks.items()}
+        for name, (takes, _) in decided.items():
+            batch = batch.append_column(name, pa.array(takes, pa.int32()))
+        yield batch.append_column("balance_after", pa.array(decided["takes"][1]))
+
+
+@dataclass
+class _Walk:
+    """The balances at the cuts, and where the last batch ended."""
+
+    at_cuts: dict[_SliceKey, int]
+    last_slice: _SliceKey | None = None
+    balance: int = 0
+
+    def advance(self, batch: pa.RecordBatch, tries_column: str) -> np.ndarray:
+        """Two rows: the successful tries of each of the batch's rows, and the balance after it."""
+        decided = np.zeros((2, len(batch)), np.int64)
+        playing = np.flatnonzero(batch[tries_column].to_numpy())
+        if not len(playing):
+            return decided
+        product, piece, opening, quantity, tries = (
+            batch[name].to_numpy()[playing].astype(np.int64)
+            for name in (*_STEP_COLUMNS, tries_column)
+        )
+        opens = _slice_starts(product, piece)
+        for row in np.flatnonzero(opens & (piece >= 0)):
+            opening[row] = self.at_cuts[product[row], piece[row]]
+        if (product[0], piece[0]) == self.last_slice:
+            opening[0] = self.balance
+        recounts = tries == RECOUNT
+        opens |= recounts
+        openings = np.where(recounts, quantity, opening)[opens]
+        decided[:, playing] = _serve(opens, openings, np.maximum(tries, 0), quantity)
+        self.last_slice, self.balance = (product[-1], piece[-1]), decided[1, playing[-1]]
+        return decided
+
+
+def _slice_starts(product: np.ndarray, piece: np.ndarray) -> np.ndarray:
+    return np.append(True, (product[1:] != product[:-1]) | (piece[1:] != piece[:-1]))
+
+
+def _serve(
+    opens: np.ndarray, openings: np.ndarray, tries: np.ndarray, quantity: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Successful tries and balances, where each row that ``opens`` starts a run from an opening."""
+    run = np.cumsum(opens) - 1
+
+    def so_far(amounts: np.ndarray) -> np.ndarray:
+        sums = np.cumsum(amounts)
+        return sums - (sums - amounts)[opens][run]
+
+    wanted = tries * quantity
+    if_all_served = openings[run] - so_far(wanted)
+    is_short = (tries > 0) & (np.minimum(if_all_served, if_all_served + wanted - quantity) < 0)
+    after_refusal = so_far(is_short) > 0
+    takes = np.where(after_refusal, 0, tries)
+    at_refusal = openings[run] - so_far(takes * quantity)
+    at_most = at_refusal - so_far(np.minimum(wanted, 0) * after_refusal)
+    doubtful = np.flatnonzero(after_refusal & (quantity <= at_most))
+    columns = run, at_refusal, tries, quantity
+    takes[doubtful] = _one_by_one(*(column[doubtful].tolist() for column in columns))
+    return takes, openings[run] - so_far(takes * quantity)
+
+
+def _one_by_one(*columns: list[int]) -> list[int]:
+    takes, current, balance = [], None, 0
+    for run, opening, tries, quantity in zip(*columns):
+        if run != current:
+            current, balance = run, opening
+        taken = 0
+        while taken < tries and balance >= quantity:
+            balance -= quantity
+            taken += 1
+        takes.append(taken)
+    return takes
 
 
 @dataclass
@@ -134,19 +194,16 @@ class _Trial:
     shortage: int = sys.maxsize
     recounted: bool = False
 
-    def advance(self, steps: list[tuple[_SliceKey, int, int, int]]) -> None:
-        balance, margin, shortage = self.closing, self.margin, self.shortage
-        for _, _, attempts, quantity in steps:
-            if attempts == RECOUNT:
-                balance, self.recounted = quantity, True
-            while attempts > 0 and balance >= quantity:
-                balance -= quantity
-                attempts -= 1
-                if balance < margin:
-                    margin = balance
-            if attempts > 0 and quantity - balance < shortage:
-                shortage = quantity - balance
-        self.closing, self.margin, self.shortage = balance, margin, shortage
+    def advance(self, tries: np.ndarray, quantity: np.ndarray) -> None:
+        if len(recounts := np.flatnonzero(tries == RECOUNT)):
+            self.closing, self.recounted = int(quantity[recounts[-1]]), True
+            tries, quantity = np.maximum(tries[recounts[-1] :], 0), quantity[recounts[-1] :]
+        opens = np.arange(len(tries)) == 0
+        takes, balances = _serve(opens, np.array([self.closing]), tries, quantity)
+        lowest = np.minimum(balances, balances + (takes - 1) * quantity)
+        self.margin = int(lowest[takes > 0].min(initial=self.margin))
+        self.shortage = int((quantity - balances)[takes < tries].min(initial=self.shortage))
+        self.closing = int(balances[-1])
 
     def closing_from(self, opening: int) -> int | None:
         """The exact closing balance for another opening, if this trial proves it."""
@@ -162,13 +219,16 @@ def _try_openings(
     """Walk each slice from its guesses; without any, from the stored balance and from empty."""
     trials: dict[tuple[_SliceKey, int], list[_Trial]] = {}
     for batch in batches:
-        for (key, stored), run in groupby(_steps(batch), itemgetter(0, 1)):
+        product, piece, opening, quantity, tries = (
+            column.to_numpy().astype(np.int64) for column in batch.columns
+        )
+        for first, end in pairwise([*np.flatnonzero(_slice_starts(product, piece)), len(batch)]):
+            key, stored = (int(product[first]), int(piece[first])), int(opening[first])
             if (key, stored) not in trials:
                 tried = guesses.get(key, {stored, 0})
                 trials[key, stored] = [_Trial(guess, guess) for guess in tried]
-            steps = list(run)
             for trial in trials[key, stored]:
-                trial.advance(steps)
+                trial.advance(tries[first:end], quantity[first:end])
     rows = [
         (*key, stored, *map(int, vars(trial).values()))
         for (key, stored), tried in trials.items()
