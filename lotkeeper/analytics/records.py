@@ -2,15 +2,17 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotkeeper import tables
+from lotkeeper.functions.calendar import month_label
+from lotkeeper.functions.numbers import from_cents, sum_where, to_cents
 from lotkeeper.operators.keyed import stack
 from lotkeeper.operators.lots import stock_totals
 from lotkeeper.operators.reports import product_totals
 from lotkeeper.operators.retention import with_row_counts
-from lotkeeper.tables import Table
+from lotkeeper.tables import MONEY_SUM, Table
 
 # For each table, the columns that appear as a record's quantity, amount and detail.
 _SHOWN = {
@@ -56,3 +58,35 @@ def product_overview(stored: Mapping[Table, DataFrame]) -> DataFrame:
         .join(product_totals(stored[tables.SALES]), "product_id", "left")
         .fillna(0, ["lot_count", *tables.FIGURES])
     )
+
+
+def archive_totals(
+    kept: Mapping[Table, DataFrame], archived: Mapping[Table, DataFrame]
+) -> DataFrame:
+    """Per stored table and month: the rows, units and revenue in the archive and outside it."""
+
+    def figures(table: Table, rows: DataFrame, place: str) -> DataFrame:
+        units, revenue = _SHOWN[table][0], "total" if table is tables.SALES else "0"
+        return rows.select(
+            F.lit(table.name).alias("table_name"),
+            month_label(table.time).alias("period"),
+            F.lit(place).alias("place"),
+            F.expr(f"bigint({units}) AS units"),
+            to_cents(F.expr(revenue)).alias("cents"),
+        )
+
+    def total(value: Column, place: str) -> Column:
+        return sum_where(F.col("place") == place, value)
+
+    places = {"archived": archived, "kept": kept}
+    rows = (figures(*part, place) for place, stored in places.items() for part in stored.items())
+    revenues = {place: from_cents(total(F.col("cents"), place), MONEY_SUM) for place in places}
+    return (
+        stack(*rows)
+        .groupBy("table_name", "period")
+        .agg(
+            *(total(F.lit(1), place).alias(f"rows_{place}") for place in places),
+            *(total(F.col("units"), place).alias(f"units_{place}") for place in places),
+            *(revenue.alias(f"revenue_{place}") for place, revenue in revenues.items()),
+        )
+    )

@@ -8,7 +8,7 @@ from lotkeeper.functions.numbers import or_zero, sum_where
 from lotkeeper.operators.depletion import deplete
 from lotkeeper.operators.lots import stock_totals
 from lotkeeper.operators.ordered import OrderedGroups, neighbour
-from lotkeeper.operators.requests import BY_TIME, RECOUNT_ORDER, is_accepted, is_sellable, offers
+from lotkeeper.operators.requests import BY_TIME, MIXED_ORDER, is_accepted, is_sellable, offers
 from lotkeeper.rules import Mode
 from lotkeeper.sources.scratch import materialize
 from lotkeeper.tables import MONEY_SUM, MONEY_WIDE
@@ -73,18 +73,15 @@ def double_decrement_audit(requests: DataFrame, products: DataFrame, stock: Data
     Only products with a single, active lot are compared, since for them nothing else differs.
     """
     comparable = offers(products, stock, Mode.LITERAL).where("lot_active")
-    queues, opening = OrderedGroups(requests, ["product_id"], BY_TIME), F.col("on_hand")
-    once = deplete(
+    both = deplete(
         requests.distinct(),
-        queues,
-        opening,
+        OrderedGroups(requests, ["product_id"], BY_TIME),
+        opening=F.col("on_hand"),
         attempts=F.when(is_sellable(), 1),
         per_product=comparable.select("product_id", "price", "on_hand"),
+        literal=F.when(is_sellable(), 2),
     )
-    compared = once.where("balance_after IS NOT NULL").selectExpr(
-        "product_id", *BY_TIME, "quantity", "price", "on_hand", "takes AS intended"
-    )
-    played = deplete(compared, queues, opening, F.lit(2)).withColumnRenamed("takes", "literal")
+    played = both.where("balance_after IS NOT NULL").withColumnRenamed("takes", "intended")
 
     intended, literal, twice = (
         sum_where(F.expr(condition), F.col("quantity"))
@@ -107,7 +104,7 @@ def count_variances(played: DataFrame) -> DataFrame:
     between two counts. The value is at catalogue price, null if the product is unknown.
     """
     steps = materialize(played.where("balance_after IS NOT NULL").drop("payment_method"))
-    timelines = OrderedGroups(steps, ["product_id"], RECOUNT_ORDER)
+    timelines = OrderedGroups(steps, ["product_id"], MIXED_ORDER)
     counts = timelines.scan(steps, earlier=neighbour("balance_after")).where("NOT is_request")
     booked = counts.withColumn("book_quantity", F.coalesce("earlier.balance_after", "on_hand"))
     return booked.selectExpr(

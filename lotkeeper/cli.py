@@ -5,15 +5,16 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from lotkeeper import tables
-from lotkeeper.jobs import catalog, load, periodic, reports, retention, sales, stock
+from lotkeeper.jobs import amendments, catalog, load, periodic, reports, retention, sales, stock
 from lotkeeper.jobs.replay import replay_feeds
-from lotkeeper.plans.index import all_queries
+from lotkeeper.plans.index import all_queries, parse_parameters
 from lotkeeper.rules import Mode
 from lotkeeper.session import build_session
 from lotkeeper.sources.deliveries import read_feed
-from lotkeeper.sources.exports import read_table, verify_schema
+from lotkeeper.sources.exports import LiveTables, read_table, verify_schema
 from lotkeeper.sources.warehouse import Warehouse
 from lotkeeper.streaming import catalog as catalog_streams
 from lotkeeper.streaming import reports as report_streams
@@ -61,6 +62,8 @@ _OPTIONS = {
     "--mode": {"type": Mode, "choices": list(Mode), "default": Mode.INTENDED},
     "--version": {"type": int, "help": "an earlier snapshot; by default the latest"},
     "--inbox": {"required": True, "help": "folder in which the feed's Parquet files arrive"},
+    "--groups": {"required": True, "help": "Parquet files with the columns product_id and group"},
+    "--set": {"action": "append", "metavar": "NAME=VALUE", "help": "a parameter of the query"},
     "--every": {"help": "keep running at an interval such as '1 minute'; else stop when drained"},
 }
 
@@ -84,15 +87,22 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_load, "--input", "--warehouse")
     command(_apply, "--input", "--warehouse", "--mode").add_argument("feed", choices=_FEEDS)
-    command(_schedule, "--input", "--warehouse", "--first-day", "--last-day")
+    command(_restock, "--input", "--warehouse")
+    command(_correct, "--input", "--warehouse")
+    command(_merge, "--groups", "--warehouse", "--as-of")
+    command(_archive, "--warehouse", "--as-of")
+    command(_schedule, "--input", "--warehouse", "--first-day", "--last-day", "--mode")
     command(_replay, "--input", "--warehouse", "--first-day", "--last-day")
     command(_purge, "--warehouse", "--as-of", "--mode")
     command(_stream, "--inbox", "--warehouse", "--every").add_argument("job", choices=_STREAMS)
+    command(_sell, "--inbox", "--warehouse", "--every")
     command(_report, "--warehouse", "--output")
     show = command(_show, "--warehouse", "--version", "--output")
     show.add_argument("table", choices=_KEPT, metavar="table")
     command(_compact, "--warehouse")
-    query = command(_query, "--input", "--output")
+    query = command(_query, "--output", "--set")
+    for source in ("--input", "--warehouse"):
+        query.add_argument(source, help=_OPTIONS[source]["help"])
     query.add_argument("name", choices=all_queries(), metavar="name")
     command(_queries)
     return parser
@@ -110,9 +120,33 @@ def _apply(options: argparse.Namespace) -> None:
     _FEED_JOBS[feed](warehouse, _verified(warehouse, options.input, feed), **mode)
 
 
+def _restock(options: argparse.Namespace) -> None:
+    """Open a lot for each product without one that the stock updates give a quantity."""
+    warehouse = _open(options)
+    stock.restock_products(warehouse, _verified(warehouse, options.input, tables.STOCK_UPDATES))
+
+
+def _correct(options: argparse.Namespace) -> None:
+    """Book the incoming sales that correct a recorded sale or replace a refused one."""
+    warehouse = _open(options)
+    amendments.correct_sales(warehouse, _verified(warehouse, options.input, tables.INCOMING_SALES))
+
+
+def _merge(options: argparse.Namespace) -> None:
+    """Merge each group of products into its lowest id, with their lots and history."""
+    warehouse = _open(options)
+    groups = warehouse.spark.read.parquet(options.groups)
+    amendments.merge_products(warehouse, groups, options.as_of)
+
+
+def _archive(options: argparse.Namespace) -> None:
+    """Move the obsolete products and their history to the archive tables."""
+    amendments.archive_obsolete(_open(options), options.as_of)
+
+
 def _schedule(options: argparse.Namespace) -> None:
     """Do the unfinished scans, weekly reports and cleanups of a date range."""
-    log = periodic.run_due_jobs(_open(options), options.first_day, options.last_day)
+    log = periodic.run_due_jobs(_open(options), options.first_day, options.last_day, options.mode)
     log.orderBy("run_date", "job").show()
 
 
@@ -133,14 +167,27 @@ def _stream(options: argparse.Namespace) -> None:
     warehouse = _open(options)
     feed, job, *followers = _STREAMS[options.job]
     first = job(warehouse, read_feed(warehouse.spark, options.inbox, feed))
-    rest = [follower(warehouse) for follower in followers]
-    if options.every is None:
+    _run_streams(options.every, first, *(follower(warehouse) for follower in followers))
+
+
+def _sell(options: argparse.Namespace) -> None:
+    """Stream the inbox's subfolders incoming_sales and sale_requests against one stock."""
+    warehouse = _open(options)
+    streams = (
+        read_feed(warehouse.spark, f"{options.inbox}/{feed.name}", feed)
+        for feed in (tables.INCOMING_SALES, tables.SALE_REQUESTS)
+    )
+    _run_streams(options.every, sale_streams.sell_side_by_side(warehouse, *streams))
+
+
+def _run_streams(every: str | None, first: DataStreamWriter, *rest: DataStreamWriter) -> None:
+    if every is None:
         drain(first)
         drain(*rest)
         return
     for writer in (first, *rest):
-        writer.trigger(processingTime=options.every).start()
-    warehouse.spark.streams.awaitAnyTermination()
+        writer.trigger(processingTime=every).start()
+    build_session().streams.awaitAnyTermination()
 
 
 def _report(options: argparse.Namespace) -> None:
@@ -162,8 +209,14 @@ def _compact(options: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    """Run a ready-made query on a folder of tables."""
-    _deliver(all_queries()[options.name](build_session(), options.input), options.output)
+    """Run a ready-made query on a folder of tables, or on a warehouse and a folder of feeds."""
+    query, source = all_queries()[options.name], options.input
+    if options.warehouse:
+        source = LiveTables(_open(options).snapshot().read, options.input)
+    if source is None:
+        raise SystemExit("Name the tables with --input, --warehouse or both.")
+    parameters = parse_parameters(query, options.set or ())
+    _deliver(query(build_session(), source, **parameters), options.output)
 
 
 def _queries(_: argparse.Namespace) -> None:

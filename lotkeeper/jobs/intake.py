@@ -7,29 +7,77 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotkeeper.functions.domains import is_valid
-from lotkeeper.operators.keyed import ids_near, stack
+from lotkeeper.operators.keyed import first_per_id, ids_near, rows_near, stack
 from lotkeeper.operators.ordered import OrderedGroups, assign_ids, running_sum
-from lotkeeper.operators.skew import is_small
+from lotkeeper.rules import LAST_DIRECT_SALE_ID
 from lotkeeper.sources.warehouse import Change, Snapshot
-from lotkeeper.tables import JOURNAL, RECEIPTS, Table
+from lotkeeper.tables import (
+    INCOMING_SALES,
+    INGEST_RECEIPTS,
+    JOURNAL,
+    RECEIPTS,
+    RESTOCK_RECEIPTS,
+    SALES,
+    STOCK_UPDATES,
+    Table,
+)
 
 
 def unseen(snapshot: Snapshot, feed: Table, rows: DataFrame) -> DataFrame:
-    """The feed rows whose id no job has accepted or refused yet, a replay included."""
-    receipts = filter(snapshot.holds, (RECEIPTS[feed], RECEIPTS[feed].quarantine))
-    journals = filter(snapshot.holds, (JOURNAL, JOURNAL.quarantine))
-    seen = [snapshot.read(table).select(feed.id) for table in receipts] + [
-        snapshot.read(table).where(F.col("feed") == feed.name).selectExpr(f"row_id AS {feed.id}")
-        for table in journals
-    ]
+    """The first delivery of each id that has not had its feed's main effect, or been refused.
+
+    A sale that was only ingested has not been taken from stock yet, so it is among them, in the
+    version that was ingested.
+    """
+    applied = [RECEIPTS[feed], JOURNAL]
+    if feed is STOCK_UPDATES:
+        applied.append(RESTOCK_RECEIPTS)
+    if feed is not INCOMING_SALES:
+        return without_receipt(snapshot, feed, rows, applied)
+    new = unrecorded_sales(snapshot, rows)
+    if not snapshot.holds(INGEST_RECEIPTS):
+        return new
+    ingested = rows_near(snapshot.read(INGEST_RECEIPTS), rows, feed.id).select(*feed.columns)
+    untaken = without_receipt(snapshot, feed, rows, applied)
+    return stack(new, ingested.join(untaken, feed.id, "left_semi"))
+
+
+def unrecorded_sales(snapshot: Snapshot, incoming: DataFrame) -> DataFrame:
+    """The first delivery of each sale that no job has recorded or refused."""
+    receipts = [RECEIPTS[INCOMING_SALES], JOURNAL, INGEST_RECEIPTS]
+    return without_receipt(snapshot, INCOMING_SALES, incoming, receipts)
+
+
+def not_ingested(snapshot: Snapshot, sales: DataFrame, near: DataFrame) -> DataFrame:
+    """The sales without those, among the ids of ``near``, that were recorded by ingestion."""
+    if not snapshot.holds(INGEST_RECEIPTS):
+        return sales
+    ingested = ids_near(snapshot.read(INGEST_RECEIPTS), near, "sale_id")
+    return sales.join(ingested, "sale_id", "left_anti")
+
+
+def without_receipt(
+    snapshot: Snapshot, feed: Table, rows: DataFrame, receipts: Sequence[Table]
+) -> DataFrame:
+    """The first delivery of each id that is in none of these tables, nor in their quarantines."""
+
+    def ids(table: Table) -> DataFrame:
+        kept = snapshot.read(table)
+        if table.id == "feed":
+            return kept.where(F.col("feed") == feed.name).selectExpr(f"row_id AS {feed.id}")
+        return kept.select(feed.id)
+
+    both = (part for table in receipts for part in (table, table.quarantine))
+    seen = [ids(table) for table in both if snapshot.holds(table)]
+    first = first_per_id(rows, feed)
     if not seen:
-        return rows
-    known = ids_near(stack(*seen), rows, feed.id)
-    if not is_small(rows):
-        # Only the first delivery of an id counts, and its copies must not all meet in one task.
-        first = F.min_by(F.struct(*(name for name in rows.columns if name != feed.id)), feed.time)
-        rows = rows.groupBy(feed.id).agg(first.alias("first")).select(feed.id, "first.*")
-    return rows.join(known, feed.id, "left_anti")
+        return first
+    return first.join(ids_near(stack(*seen), rows, feed.id), feed.id, "left_anti")
+
+
+def last_request_sale_id(change: Change) -> int:
+    """The id after which this change numbers the sales that it makes from requests."""
+    return max(change.highest_id(SALES), LAST_DIRECT_SALE_ID)
 
 
 def append_numbered(

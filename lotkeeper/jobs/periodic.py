@@ -6,44 +6,42 @@ range as often as it likes, because each run is logged in the same commit as its
 
 from collections.abc import Sequence
 from concurrent.futures import Future
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotkeeper.functions.calendar import day_of, days_from, moment, moments, monday_of
-from lotkeeper.functions.numbers import or_zero
+from lotkeeper.functions.calendar import day_of, days_from, moment
 from lotkeeper.jobs.intake import append_numbered
 from lotkeeper.jobs.reports import append_weeks
-from lotkeeper.jobs.retention import purge
+from lotkeeper.jobs.retention import purge_obsolete
+from lotkeeper.jobs.runs import JOBS, claim_run, claim_runs, is_due, run_log, run_name
 from lotkeeper.operators.alerts import scan_alerts
 from lotkeeper.operators.keyed import stack
 from lotkeeper.operators.reports import weekly_totals
-from lotkeeper.rules import LOW_STOCK
-from lotkeeper.sources.exports import conform
+from lotkeeper.rules import LOW_STOCK, Mode
 from lotkeeper.sources.warehouse import Change, Warehouse
 from lotkeeper.tables import JOB_RUNS, PRODUCTS, SALES, SCAN_ALERTS, STOCK
 
-# From a week's Monday to the Sunday on which it is reported: the first Sunday after it is over.
-REPORT_DELAY = timedelta(days=13)
-
-
-def is_due(job: str, day: date) -> bool:
-    """Whether a job runs at the start of a day."""
-    return {"scan": True, "weekly": day.isoweekday() == 7, "purge": day.day == 1}[job]
+# From a week's first day to the Sunday on which it is reported: the first Sunday after it is over,
+# or in literal mode the one on which it begins.
+REPORT_DELAYS = {Mode.INTENDED: timedelta(days=13), Mode.LITERAL: timedelta()}
 
 
 def scan_low_stock(warehouse: Warehouse, as_of: datetime, threshold: int = LOW_STOCK) -> DataFrame:
-    """Run one scan, unless it ran for this very time before, and return its alerts."""
+    """Run and log one scan, unless it ran for this very time before, and return its alerts."""
     with warehouse.change() as change:
-        if claim_runs(change, "scan", [as_of]):
-            store_scan_alerts(change, _scan(change, [as_of], threshold))
+        if claim_run(change, "scan", as_of):
+            alerts = store_scan_alerts(change, _scan(change, [as_of], threshold)).result()
+            change.append(JOB_RUNS, scan_log(alerts, [as_of], run_name("scan", at=as_of)))
     this_run = F.col("lot_id").isNotNull() & (F.col("alerted_at") == moment(as_of))
     return warehouse.read(SCAN_ALERTS).where(this_run)
 
 
-def run_due_jobs(warehouse: Warehouse, first_day: date, last_day: date) -> DataFrame:
-    """Do the unfinished runs from one day through another, and return the range's log.
+def run_due_jobs(
+    warehouse: Warehouse, first_day: date, last_day: date, mode: Mode = Mode.INTENDED
+) -> DataFrame:
+    """Do the unfinished runs from one day through another, and return the log of all that are due.
 
     Only a cleanup changes what the next run sees, so all scans and reports up to one are done in
     a single pass and commit.
@@ -55,26 +53,16 @@ def run_due_jobs(warehouse: Warehouse, first_day: date, last_day: date) -> DataF
                 alerts = _scan(change, scans)
                 store_scan_alerts(change, alerts)
                 log.append(scan_log(alerts, scans))
-            if sundays := claim_runs(change, "weekly", days):
-                log.append(report_due_weeks(change, sales_to_report(change, sundays), sundays))
+            if sundays := claim_runs(change, "weekly", days, mode):
+                sales = sales_to_report(change, sundays, mode)
+                log.append(report_due_weeks(change, sales, sundays, mode))
             if log:
                 change.append(JOB_RUNS, stack(*log))
-        run_due_purge(warehouse, days[-1])
-    return warehouse.read(JOB_RUNS).where(F.col("run_date").between(first_day, last_day))
-
-
-def run_due_purge(warehouse: Warehouse, day: date) -> None:
-    """Run and log the cleanup if it is due on this day and unfinished."""
-    with warehouse.change() as change:
-        if not claim_runs(change, "purge", [day]):
-            return
-        audit, kept = purge(change, day)
-        effects = stack(
-            audit.where("deleted").select(F.lit(1).alias("products_deleted")),
-            change.read(STOCK).select(F.lit(1).alias("lots_deleted")),
-            kept.select(F.lit(-1).alias("lots_deleted")),
-        )
-        change.append(JOB_RUNS, run_log("purge", [day], effects.withColumn("run_date", F.lit(day))))
+        if is_due("purge", days[-1]):
+            purge_obsolete(warehouse, days[-1], mode)
+    is_scheduled = F.col("job").isin([run_name(job, mode) for job in JOBS])
+    in_range = F.col("run_date").between(first_day, last_day)
+    return warehouse.read(JOB_RUNS).where(is_scheduled & in_range)
 
 
 def periods(first_day: date, last_day: date) -> list[list[date]]:
@@ -87,55 +75,33 @@ def periods(first_day: date, last_day: date) -> list[list[date]]:
     return [days for days in runs if days]
 
 
-def claim_runs(change: Change, job: str, days: Sequence[date]) -> list[date]:
-    """The days on which a job is due and unfinished; they count as finished once this commits."""
-    claimed = []
-    for day in days:
-        at = day if isinstance(day, datetime) else datetime.combine(day, time())
-        mark = f"{job} {at.isoformat()}"
-        if is_due(job, day) and change.before.mark(mark) is None:
-            change.set_mark(mark)
-            claimed.append(day)
-    return claimed
-
-
 def store_scan_alerts(change: Change, alerts: DataFrame) -> Future[DataFrame]:
     """Append scan alerts under new ids."""
     return append_numbered(change, SCAN_ALERTS, alerts, ["alerted_at", "lot_id"])
 
 
-def scan_log(alerts: DataFrame, days: Sequence[date]) -> DataFrame:
+def scan_log(alerts: DataFrame, days: Sequence[date], name: str = "scan") -> DataFrame:
     """The log rows of the scans that raised these alerts."""
     effects = alerts.select(day_of("alerted_at").alias("run_date"), F.lit(1).alias("rows_added"))
-    return run_log("scan", days, effects)
+    return run_log(name, days, effects)
 
 
-def sales_to_report(change: Change, sundays: Sequence[date]) -> DataFrame:
+def sales_to_report(
+    change: Change, sundays: Sequence[date], mode: Mode = Mode.INTENDED
+) -> DataFrame:
     """The stored sales of the weeks that are reported on these Sundays."""
-    return change.before.read_between(SALES, sundays[0] - REPORT_DELAY, monday_of(sundays[-1]))
+    first_week, last_week = (sundays[end] - REPORT_DELAYS[mode] for end in (0, -1))
+    return change.before.read_between(SALES, first_week, last_week + timedelta(weeks=1))
 
 
-def report_due_weeks(change: Change, sales: DataFrame, sundays: Sequence[date]) -> DataFrame:
-    """Append each Sunday's last complete week, and return the log rows of those runs."""
-    run_date = F.date_add("week_start", REPORT_DELAY.days)
-    added = append_weeks(change, weekly_totals(sales).where(run_date.isin(*sundays)))
+def report_due_weeks(
+    change: Change, sales: DataFrame, sundays: Sequence[date], mode: Mode = Mode.INTENDED
+) -> DataFrame:
+    """Append the week that each Sunday reports, and return the log rows of those runs."""
+    run_date = F.date_add("week_start", REPORT_DELAYS[mode].days)
+    added = append_weeks(change, weekly_totals(sales, mode).where(run_date.isin(*sundays)), mode)
     effects = added.select(run_date.alias("run_date"), F.lit(1).alias("rows_added"), "revenue")
-    return run_log("weekly", sundays, effects)
-
-
-def run_log(job: str, days: Sequence[date], effects: DataFrame) -> DataFrame:
-    """One log row per day, with that day's effects summed; a run without any still gets its row."""
-    runs = effects.sparkSession.tvf.explode(moments(days)).toDF("run_date")
-    counts = ("rows_added", "products_deleted", "lots_deleted")
-    return (
-        stack(conform(runs, JOB_RUNS.columns), effects)
-        .groupBy("run_date")
-        .agg(
-            F.lit(job).alias("job"),
-            *(or_zero(F.sum(name)).alias(name) for name in counts),
-            F.sum("revenue").alias("revenue"),
-        )
-    )
+    return run_log(run_name("weekly", mode), sundays, effects)
 
 
 def _scan(change: Change, times: Sequence[date], threshold: int = LOW_STOCK) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from lotkeeper import tables
 from lotkeeper.functions.calendar import day_of, days_from, week_start
 from lotkeeper.jobs import periodic
-from lotkeeper.jobs.intake import append_numbered, unseen
+from lotkeeper.jobs.intake import append_numbered, last_request_sale_id, not_ingested, unseen
+from lotkeeper.jobs.runs import JOBS, claim_runs, run_log
 from lotkeeper.jobs.stock import append_alerts
 from lotkeeper.operators.keyed import stack
 from lotkeeper.operators.ordered import assign_ids
@@ -18,6 +19,7 @@ from lotkeeper.operators.sales import ledger_entry
 from lotkeeper.replay.cleanups import apply_cleanups
 from lotkeeper.replay.journal import ORDER, build_journal, comes_from
 from lotkeeper.replay.timelines import play
+from lotkeeper.rules import Mode
 from lotkeeper.sources.scratch import materialize
 from lotkeeper.sources.warehouse import Change, Warehouse
 from lotkeeper.tables import MOVEMENTS, PRODUCTS, SALES, SCAN_ALERTS, STOCK, Table
@@ -37,8 +39,7 @@ def replay_feeds(
     """
     with warehouse.change() as change:
         scan_days, sundays, cleanup_days = (
-            periodic.claim_runs(change, job, days_from(first_day, last_day))
-            for job in ("scan", "weekly", "purge")
+            claim_runs(change, job, days_from(first_day, last_day)) for job in JOBS
         )
         journal = _write_journal(change, feeds)
         played = play(journal, change.read(PRODUCTS), change.read(STOCK), scan_days, cleanup_days)
@@ -59,7 +60,8 @@ def replay_feeds(
             _log_cleanups(change, effects.fates, cleanup_days),
         ]
         if sundays:
-            in_time = day_of("at") < F.date_add(week_start("sold_at"), periodic.REPORT_DELAY.days)
+            delay = periodic.REPORT_DELAYS[Mode.INTENDED]
+            in_time = day_of("at") < F.date_add(week_start("sold_at"), delay.days)
             known = stack(periodic.sales_to_report(change, sundays), sales.where(in_time))
             log.append(periodic.report_due_weeks(change, known, sundays))
         change.append(tables.JOB_RUNS, stack(*log))
@@ -68,9 +70,8 @@ def replay_feeds(
 def _write_journal(change: Change, feeds: Mapping[Table, DataFrame]) -> DataFrame:
     """Write the new feed rows, quarantining invalid ones, and return the valid ones."""
     fresh = {feed: unseen(change.before, feed, rows) for feed, rows in feeds.items()}
-    entries = build_journal(
-        fresh, change.read(SALES), change.highest_id(PRODUCTS), change.highest_id(STOCK)
-    )
+    taken = not_ingested(change.before, change.read(SALES), feeds[tables.INCOMING_SALES])
+    entries = build_journal(fresh, taken, change.highest_id(PRODUCTS), change.highest_id(STOCK))
     journal = change.append(tables.JOURNAL, entries, screened=True).result()
     is_new = comes_from(tables.PRODUCT_IMPORTS, tables.PRODUCT_REQUESTS)
     # Requests are numbered above all direct sales, even those that arrive after them.
@@ -88,9 +89,9 @@ def _record_sales(change: Change, accepted: DataFrame) -> DataFrame:
     """Append the sales and a movement for each; direct sales keep their ids and times."""
     direct = accepted.where(comes_from(tables.INCOMING_SALES)).selectExpr("*", "row_id AS sale_id")
     asked = accepted.where(comes_from(tables.SALE_REQUESTS)).selectExpr("*", "row_id AS request_id")
-    numbered = assign_ids(asked, "sale_id", ORDER, change.highest_id(SALES))
+    numbered = assign_ids(asked, "sale_id", ORDER, last_request_sale_id(change))
     sales = materialize(stack(direct, numbered).withColumnRenamed("stated_at", "sold_at"))
-    change.append(SALES, sales)
+    change.append(SALES, not_ingested(change.before, sales, sales))
     entries = sales.withColumns(ledger_entry(F.col("covered")) | {"moved_at": F.col("at")})
     append_numbered(change, MOVEMENTS, entries, ORDER)
     return sales
@@ -105,4 +106,4 @@ def _log_cleanups(change: Change, fates: DataFrame, days: Sequence[date]) -> Dat
         fates.selectExpr("date(deleted_at) AS run_date", "product_id", "1 AS products_deleted"),
     ).where("run_date IS NOT NULL")
     change.append(tables.REPLAY_REMOVALS, removals.fillna(0))
-    return periodic.run_log("purge", days, removals)
+    return run_log("purge", days, removals)

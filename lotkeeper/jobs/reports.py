@@ -4,10 +4,11 @@ from collections.abc import Callable
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotkeeper import tables
+from lotkeeper.analytics.records import product_records
 from lotkeeper.functions.calendar import monday_of
 from lotkeeper.operators import reports
 from lotkeeper.rules import Mode
@@ -17,6 +18,7 @@ from lotkeeper.tables import PRODUCTS, SALES, STOCK, Table
 WEEKLY_TABLES = {Mode.INTENDED: tables.WEEKLY_REPORTS, Mode.LITERAL: tables.LITERAL_WEEKLY_REPORTS}
 
 _DAY = timedelta(days=1)
+_SALES_REWRITTEN = "sales rewritten"
 
 
 class Reports(NamedTuple):
@@ -35,6 +37,12 @@ def stock_and_sales_reports(snapshot: Snapshot) -> Reports:
     )
 
 
+def look_up_product(spark: SparkSession, root: str, product_id: int | None) -> DataFrame:
+    """Everything that the warehouse in a folder holds about one product, as last written."""
+    snapshot = Warehouse(spark, root).snapshot()
+    return product_records({table: snapshot.read(table) for table in tables.STORED}, product_id)
+
+
 def write_sales_detail(warehouse: Warehouse) -> None:
     """Rebuild the sales detail table, quarantining sales without a date or a known product."""
     with warehouse.change() as change:
@@ -84,11 +92,16 @@ def add_to_totals(change: Change, table: Table, figures: DataFrame) -> None:
     change.upsert(table, reports.added_figures(change.read(table), figures, keys))
 
 
+def note_rewritten_sales(change: Change) -> None:
+    """Have the stored totals recounted at their next refresh, as adding to them will not do."""
+    change.set_mark(_SALES_REWRITTEN, change.before.version + 1)
+
+
 def _refresh(warehouse: Warehouse, table: Table, totals: Callable[[DataFrame], DataFrame]) -> None:
     """Count the whole history the first time, and after that only what was appended."""
     with warehouse.change() as change:
         counted_to = change.before.mark(table.name)
-        if counted_to is None:
+        if counted_to is None or counted_to < (change.before.mark(_SALES_REWRITTEN) or 0):
             change.replace(table, totals(change.read(SALES)))
         elif (new_sales := change.before.appended_since(SALES, counted_to)) is not None:
             add_to_totals(change, table, totals(new_sales))

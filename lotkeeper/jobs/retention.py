@@ -7,12 +7,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotkeeper.functions.calendar import day_of, moment
+from lotkeeper.jobs.runs import claim_run, run_log, run_name
 from lotkeeper.operators import retention
+from lotkeeper.operators.keyed import stack
 from lotkeeper.operators.lots import lots_of
 from lotkeeper.rules import OBSOLETE_MONTHS, Mode
 from lotkeeper.sources.scratch import materialize
 from lotkeeper.sources.warehouse import Change, Warehouse
-from lotkeeper.tables import MOVEMENTS, PRODUCTS, PURGE_AUDIT, SALES, SCAN_ALERTS, STOCK, Table
+from lotkeeper.tables import (
+    JOB_RUNS,
+    MOVEMENTS,
+    PRODUCTS,
+    PURGE_AUDIT,
+    SALES,
+    SCAN_ALERTS,
+    STOCK,
+    Table,
+)
 
 
 class Purge(NamedTuple):
@@ -25,12 +36,17 @@ class Purge(NamedTuple):
 def purge_obsolete(
     warehouse: Warehouse, as_of: date, mode: Mode = Mode.INTENDED, months: int = OBSOLETE_MONTHS
 ) -> DataFrame:
-    """Run the monthly cleanup, once per date and mode, and return that date's audit rows."""
-    mark = f"purge {as_of:%Y-%m-%d} {mode}"
+    """Run and log the monthly cleanup, once per date and mode, and return its audit rows."""
+    day = date(as_of.year, as_of.month, as_of.day)
     with warehouse.change() as change:
-        if change.before.mark(mark) is None:
-            purge(change, as_of, mode, months)
-            change.set_mark(mark)
+        if claim_run(change, "purge", day, mode):
+            audit, kept = purge(change, day, mode, months)
+            effects = stack(
+                audit.where("deleted").selectExpr("1 AS products_deleted"),
+                change.read(STOCK).selectExpr("1 AS lots_deleted"),
+                kept.selectExpr("-1 AS lots_deleted"),
+            ).withColumn("run_date", F.lit(day))
+            change.append(JOB_RUNS, run_log(run_name("purge", mode, day), [day], effects))
     this_run = (F.col("run_date") == day_of(moment(as_of))) & (F.col("mode") == str(mode))
     return warehouse.read(PURGE_AUDIT).where(this_run)
 
@@ -60,7 +76,7 @@ def purge(
     )
     change.append(PURGE_AUDIT, audit)
     if goes_ahead:
-        _delete(change, PRODUCTS, audit.where("deleted"))
+        delete_rows(change, PRODUCTS, audit.where("deleted"))
         stock = _keep_lots_of_active_products(change)
     return Purge(audit, stock)
 
@@ -80,12 +96,13 @@ def delete_products(warehouse: Warehouse, product_ids: DataFrame) -> DataFrame:
         )
         deleted = materialize(blocks.where(~F.col("blocked")).select("product_id"))
         stock = change.read(STOCK)
-        _delete(change, PRODUCTS, deleted)
-        _delete(change, STOCK, lots_of(stock, deleted))
+        delete_rows(change, PRODUCTS, deleted)
+        delete_rows(change, STOCK, lots_of(stock, deleted))
     return retention.cascade(deleted, stock)
 
 
-def _delete(change: Change, table: Table, rows: DataFrame) -> None:
+def delete_rows(change: Change, table: Table, rows: DataFrame) -> None:
+    """Remove rows by their key, whose ids are never given out again."""
     change.note_ids(table)
     change.upsert(table, rows.select(*table.key), removed="true")
 

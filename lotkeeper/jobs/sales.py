@@ -4,17 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotkeeper import tables
-from lotkeeper.jobs.intake import append_numbered, rank_valid, unseen
+from lotkeeper.jobs.intake import (
+    append_numbered,
+    last_request_sale_id,
+    not_ingested,
+    rank_valid,
+    unrecorded_sales,
+    unseen,
+)
 from lotkeeper.jobs.stock import settle_lot_changes
 from lotkeeper.operators import lots, requests, sales
-from lotkeeper.operators.keyed import narrowed
-from lotkeeper.rules import Mode
+from lotkeeper.operators.keyed import narrowed, stack
+from lotkeeper.operators.ordered import assign_ids
+from lotkeeper.rules import LAST_DIRECT_SALE_ID, Mode
 from lotkeeper.sources.warehouse import Change, Warehouse
 from lotkeeper.tables import INCOMING_SALES, MOVEMENTS, PRODUCTS, SALE_REQUESTS, SALES, STOCK
 
 
 def ingest_sales(warehouse: Warehouse, incoming: DataFrame) -> None:
-    """Append each valid sale once and quarantine the rest, for shops that track no stock."""
+    """Append each valid sale once and quarantine the rest; ``apply_sales`` may take it later."""
     with warehouse.change() as change:
         admit_sales(change, incoming)
 
@@ -27,7 +35,9 @@ def apply_sales(warehouse: Warehouse, incoming: DataFrame) -> None:
 
 def admit_sales(change: Change, incoming: DataFrame) -> DataFrame:
     """Append the new, valid sales with their own ids and totals, and return them."""
-    valid = change.append(tables.SALE_RECEIPTS, _screened(change, incoming), screened=True).result()
+    fresh = unrecorded_sales(change.before, incoming)
+    screened = sales.screen_sales(fresh, change.read(PRODUCTS), change.read(SALES), like=incoming)
+    valid = change.append(tables.INGEST_RECEIPTS, screened, screened=True).result()
     change.append(SALES, valid)
     return valid
 
@@ -39,7 +49,7 @@ def take_sales(change: Change, incoming: DataFrame, time: str) -> DataFrame:
     receipts = change.append(tables.SALE_RECEIPTS, covered, screened=True)
     change.note_ids(MOVEMENTS, tables.UPDATE_ALERTS)
     valid = receipts.result()
-    change.append(SALES, valid)
+    change.append(SALES, not_ingested(change.before, valid, incoming))
     append_numbered(change, MOVEMENTS, sales.sale_movements(valid), ["moved_at", "sale_id"])
     return sales.sale_changes(valid)
 
@@ -58,16 +68,60 @@ def process_sales(
         fresh = unseen(change.before, SALE_REQUESTS, calls)
         served = requests.serve_requests(fresh, products, stock, mode, order, like=calls)
         answers = change.append(tables.REQUEST_OUTCOMES, served, screened=True)
-        last_sale_id = change.highest_id(SALES)
+        last_sale_id = last_request_sale_id(change)
         change.note_ids(MOVEMENTS, tables.UPDATE_ALERTS)
         outcomes = answers.result()
 
-        sold = append_numbered(change, SALES, requests.request_sales(outcomes, mode), order)
+        accepted = requests.request_sales(outcomes, mode)
+        sold = change.append(SALES, assign_ids(accepted, "sale_id", order, last_sale_id))
         changes = requests.request_changes(outcomes, mode)
         settle_lot_changes(change, changes, lots.BY_ID if by_id else lots.BY_TIME)
         _log_movements(change, sold.result(), last_sale_id, mode)
 
 
+def sell_side_by_side(warehouse: Warehouse, incoming: DataFrame, calls: DataFrame) -> None:
+    """Record direct sales and answer requests from one stock, in one order of arrival.
+
+    Each has the effects that ``apply_sales`` or ``process_sales`` gives it. A request for an
+    unknown product is quarantined, as a direct sale of one is.
+    """
+    with warehouse.change() as change:
+        arrived = requests.in_one_queue(incoming, calls)
+        products, stock = (narrowed(change.read(table), arrived) for table in (PRODUCTS, STOCK))
+        asked = unseen(change.before, SALE_REQUESTS, calls)
+        queue = requests.in_one_queue(_screened(change, incoming), asked)
+        played = change.hold(requests.play_queue(queue, products, stock, like=arrived))
+
+        direct = sales.with_coverage(played.where("NOT is_request"), "at")
+        unknown = F.when(F.col("outcome") == "not_found", "product_id: unknown")
+        answers = requests.with_answers(played.where("is_request"))
+        answers = answers.withColumn("reason", F.coalesce("reason", unknown))
+        change.append(tables.SALE_RECEIPTS, direct, screened=True)
+        change.append(tables.REQUEST_OUTCOMES, answers, screened=True)
+
+        accepted = answers.where(requests.is_accepted()).withColumns(
+            {"sold_at": F.col("at"), "covered": F.lit(True)}
+        )
+        numbered = assign_ids(accepted, "sale_id", requests.BY_TIME, last_request_sale_id(change))
+        sold = stack(direct.where("covered IS NOT NULL"), numbered)
+        change.append(SALES, not_ingested(change.before, sold, incoming))
+        entries = sold.withColumns(sales.ledger_entry(F.col("covered")) | {"moved_at": F.col("at")})
+        append_numbered(change, MOVEMENTS, entries, requests.MIXED_ORDER, like=played)
+
+        changes = stack(sales.sale_changes(direct), requests.request_changes(answers))
+        in_turn = changes.selectExpr("*", "changed_at AS at", "cause = 'request' AS is_request")
+        settle_lot_changes(change, in_turn, requests.MIXED_ORDER)
+
+
+def keep_ids_free(warehouse: Warehouse, incoming: DataFrame) -> None:
+    """Keep requests off the ids of a backlog of direct sales that exceed their usual range."""
+    beyond = incoming.where(F.col("sale_id") > LAST_DIRECT_SALE_ID)
+    if highest := beyond.agg(F.max("sale_id")).first()[0]:
+        with warehouse.change() as change:
+            change.reserve_ids(SALES, highest)
+            change.set_mark("direct sale ids", highest)
+
+
 def price_sales(warehouse: Warehouse, calls: DataFrame) -> None:
     """Write the sales that the requests would become if stock were no object.
 
@@ -85,7 +139,8 @@ def price_sales(warehouse: Warehouse, calls: DataFrame) -> None:
 
 def _screened(change: Change, incoming: DataFrame) -> DataFrame:
     fresh = unseen(change.before, INCOMING_SALES, incoming)
-    return sales.screen_sales(fresh, change.read(PRODUCTS), change.read(SALES), like=incoming)
+    taken = not_ingested(change.before, change.read(SALES), incoming)
+    return sales.screen_sales(fresh, change.read(PRODUCTS), taken, like=incoming)
 
 
 def _log_movements(change: Change, sold: DataFrame, last_sale_id: int, mode: Mode) -> None:

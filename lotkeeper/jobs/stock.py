@@ -7,14 +7,23 @@ from pyspark.sql import functions as F
 
 from lotkeeper import tables
 from lotkeeper.functions.availability import is_low
-from lotkeeper.jobs.intake import append_numbered, unseen
+from lotkeeper.jobs.intake import append_numbered, unseen, without_receipt
 from lotkeeper.operators import lots
 from lotkeeper.operators.alerts import change_alerts
 from lotkeeper.operators.catalog import screen
 from lotkeeper.operators.keyed import ids_near, narrowed
+from lotkeeper.operators.skew import look_up
 from lotkeeper.sources.scratch import materialize
 from lotkeeper.sources.warehouse import Change, Warehouse
-from lotkeeper.tables import LOT_CHANGES, PRODUCTS, STOCK, STOCK_UPDATES, UPDATE_ALERTS
+from lotkeeper.tables import (
+    LOT_CHANGES,
+    PRODUCTS,
+    RESTOCK_RECEIPTS,
+    STOCK,
+    STOCK_UPDATES,
+    UPDATE_ALERTS,
+    Table,
+)
 
 
 def set_stock(warehouse: Warehouse, updates: DataFrame) -> None:
@@ -25,15 +34,42 @@ def set_stock(warehouse: Warehouse, updates: DataFrame) -> None:
     with warehouse.change() as change:
         changes = admit_updates(change, updates)
         _follow_stock(change, store_closing_lots(change, changes, lots.BY_TIME))
-        alerted = _alerted(change, changes, "source_id")
-        raise_alerts(change, changes.join(alerted, "source_id", "left_anti"))
+        raise_update_alerts(change, changes)
+
+
+def restock_products(warehouse: Warehouse, updates: DataFrame) -> None:
+    """Open a lot for each product that has none, from the updates that name only that product.
+
+    The first opens an active lot, without an alert, a movement or a change of status. Later ones
+    set that lot as in ``set_stock``, which will not apply them again. An update that has hit a lot
+    before opens none, but one that ``set_stock`` found no lot for does.
+    """
+    with warehouse.change() as change:
+        fresh = without_receipt(change.before, STOCK_UPDATES, updates, [RESTOCK_RECEIPTS])
+        unused = fresh.join(_updates_in(change, LOT_CHANGES, updates), "update_id", "left_anti")
+        counts = change.hold(
+            lots.restocking_counts(unused, change.read(PRODUCTS), change.read(STOCK))
+        )
+        opened = change.hold(lots.opened_lots(counts, change.highest_id(STOCK)))
+        openings = opened.selectExpr("product_id", "lot_id", "update_id AS opened_by")
+        receipts = look_up(counts, openings, "update_id").selectExpr(
+            "*", "update_id = opened_by AS opens"
+        )
+        later = change.append(RESTOCK_RECEIPTS, receipts).result().where("NOT opens")
+        new_lots = opened.select(*STOCK.columns)
+        changes = change.append(LOT_CHANGES, lots.update_changes(later, new_lots)).result()
+        closing = lots.stock_after(new_lots, changes)
+        change.append(STOCK, closing)
+        _follow_stock(change, closing)
+        raise_alerts(change, changes)
 
 
 def alert_on_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     """Only raise the alerts of direct updates. ``set_stock`` will not raise them again."""
     with warehouse.change() as change:
         low = updates.where(is_low())
-        fresh = low.distinct().join(_alerted(change, low, "update_id"), "update_id", "left_anti")
+        first = without_receipt(change.before, STOCK_UPDATES, low, [RESTOCK_RECEIPTS])
+        fresh = first.join(_updates_in(change, UPDATE_ALERTS, low), "update_id", "left_anti")
         changes = lots.update_changes(fresh, change.read(STOCK), like=low)
         raise_alerts(change, change.hold(changes))
 
@@ -79,6 +115,12 @@ def raise_alerts(change: Change, changes: DataFrame) -> None:
     append_alerts(change, change_alerts(changes, change.read(PRODUCTS)), like=low)
 
 
+def raise_update_alerts(change: Change, changes: DataFrame) -> None:
+    """``raise_alerts`` for the direct updates on which ``alert_on_updates`` has not alerted."""
+    alerted = _updates_in(change, UPDATE_ALERTS, changes, "source_id")
+    raise_alerts(change, changes.join(alerted, "source_id", "left_anti"))
+
+
 def append_alerts(change: Change, alerts: DataFrame, like: DataFrame | None = None) -> None:
     """Append update alerts under new ids, in time order."""
     order = ["alerted_at", "cause", "source_id", "step", "lot_id"]
@@ -89,7 +131,9 @@ def _follow_stock(change: Change, closing_lots: DataFrame) -> None:
     store_statuses(change, lots.closing_totals(closing_lots).where("touched"))
 
 
-def _alerted(change: Change, rows: DataFrame, update_id: str) -> DataFrame:
-    """The ids, near those of the rows, of the direct updates whose alerts are stored."""
-    raised = change.read(UPDATE_ALERTS).where("cause = 'update'")
-    return ids_near(raised.select(F.col("source_id").alias(update_id)), rows, update_id)
+def _updates_in(
+    change: Change, log: Table, rows: DataFrame, update_id: str = "update_id"
+) -> DataFrame:
+    """The ids, near those of the rows, of the direct updates that have an entry in a log."""
+    entries = change.read(log).where("cause = 'update'")
+    return ids_near(entries.select(F.col("source_id").alias(update_id)), rows, update_id)

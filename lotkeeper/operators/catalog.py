@@ -8,6 +8,8 @@ from lotkeeper.functions.numbers import line_total, or_zero
 from lotkeeper.functions.text import sort_key
 from lotkeeper.operators.keyed import stack
 from lotkeeper.operators.ordered import OrderedGroups, assign_ids, last_known, neighbour, position
+from lotkeeper.operators.skew import look_up
+from lotkeeper.sources.scratch import materialize
 from lotkeeper.tables import MONEY, PRODUCT_EDITS, Table
 
 EDITABLE = ("name", "description", "price", "status")
@@ -45,7 +47,8 @@ def edited_products(products: DataFrame, edits: DataFrame, how: str = "inner") -
     }
     return (
         products.join(latest, "product_id", how)
-        .withColumns(overwritten | {"edits_applied": or_zero("edits_applied") + F.col("new_edits")})
+        .withColumns(overwritten)
+        .withColumn("edits_applied", or_zero("edits_applied") + or_zero("new_edits"))
         .drop("turn", "edit")
     )
 
@@ -104,6 +107,15 @@ def price_as_of(requests: DataFrame, products: DataFrame, edits: DataFrame) -> D
     )
 
 
+def survivors(products: DataFrame, groups: DataFrame) -> DataFrame:
+    """``product_id, survivor_id`` for each listed product whose ``group`` has a lower id."""
+    members = groups.groupBy("product_id").agg(F.min("group").alias("group"))
+    members = materialize(members.join(products, "product_id", "left_semi"))
+    lowest = members.groupBy("group").agg(F.min("product_id").alias("survivor_id"))
+    paired = look_up(members, lowest, "product_id", on="group", how="inner")
+    return paired.where("product_id != survivor_id").select("product_id", "survivor_id")
+
+
 def name_positions(products: DataFrame) -> DataFrame:
     """Number the catalogue from 1 by name, ignoring case and accents, and then by id."""
     keyed = products.select("product_id", "name", sort_key("name").alias("key"))

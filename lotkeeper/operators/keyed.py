@@ -3,6 +3,9 @@
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
+from heapq import nlargest
+from itertools import batched, chain
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +16,10 @@ from lotkeeper.rules import ACTIVE
 from lotkeeper.tables import Table
 
 _FAR_LARGER = 10
+# Blocks of ids are widened until few enough are left; at the last width there cannot be more.
+_BLOCK_BITS = (12, 24, 52)
+_MAX_ID_BLOCKS = 2**12
+_MAX_ID_RANGES = 32
 
 
 def stack(*parts: DataFrame) -> DataFrame:
@@ -28,17 +35,28 @@ def first_per_key(
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
+def first_per_id(rows: DataFrame, feed: Table) -> DataFrame:
+    """The earliest delivery of each id of a feed; on a tie in time, that with the lowest values."""
+    others = [name for name in rows.columns if name not in (feed.id, feed.time)]
+    first = F.min(F.struct(feed.time, *others)).alias("first")
+    return rows.groupBy(feed.id).agg(first).select(feed.id, "first.*").select(*rows.columns)
+
+
 def ids_near(table: DataFrame, rows: DataFrame, id_column: str) -> DataFrame:
-    """A table's ids, to check a batch of rows against; if many, only those in the batch's range.
+    """A table's ids, to check a batch of rows against; if many, only those near the batch's."""
+    return rows_near(table, rows, id_column).select(id_column)
+
+
+def rows_near(table: DataFrame, rows: DataFrame, id_column: str) -> DataFrame:
+    """At least the rows of a table whose id occurs in a batch.
 
-    Ids mostly rise with time, so the bounds let Parquet skip nearly all of a long history.
+    Ids mostly rise with time, so a few ranges let Parquet skip nearly all of a long history, even
+    if the batch repeats some very old ids.
     """
-    ids = table.select(id_column)
     if is_small(table):
-        return ids
-    lowest = rows.agg(F.min(id_column)).scalar()
-    highest = rows.agg(F.max(id_column)).scalar()
-    return ids.where(F.col(id_column).between(lowest, highest))
+        return table
+    inside = [F.col(id_column).between(*ends) for ends in _id_ranges(rows, id_column)]
+    return table.where(reduce(or_, inside, F.lit(False)))
 
 
 def narrowed(table: DataFrame, batch: DataFrame) -> DataFrame:
@@ -77,3 +95,18 @@ def delete_by_key(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The table, whose first column is its id, without the rows whose key is listed."""
     kept = look_up(table, keys.select(key), table.columns[0], key, "left_anti")
     return kept.select(*table.columns)
+
+
+def _id_ranges(rows: DataFrame, id_column: str) -> list[tuple[int, int]]:
+    """A few ranges that hold all ids of the rows, and leave out the widest gaps between them."""
+    known = rows.where(F.isnotnull(id_column))
+    for bits in _BLOCK_BITS:
+        blocks = known.groupBy(F.shiftright(id_column, bits))
+        ends = blocks.agg(F.min(id_column), F.max(id_column)).take(_MAX_ID_BLOCKS + 1)
+        if len(ends) <= _MAX_ID_BLOCKS:
+            break
+    if not ends:
+        return []
+    _, lows, highs = zip(*sorted(ends))
+    widest = nlargest(_MAX_ID_RANGES - 1, zip(highs, lows[1:]), lambda gap: gap[1] - gap[0])
+    return list(batched([lows[0], *chain.from_iterable(sorted(widest)), highs[-1]], 2))

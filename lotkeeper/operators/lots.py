@@ -11,12 +11,26 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotkeeper.functions.availability import active_units, current_lot, is_active, status_for
+from lotkeeper.functions.availability import (
+    active_units,
+    current_lot,
+    is_active,
+    is_low,
+    status_for,
+)
 from lotkeeper.functions.calendar import moment
 from lotkeeper.functions.numbers import or_zero
+from lotkeeper.functions.text import alert_message
 from lotkeeper.operators.keyed import first_per_key, stack, update_by_key
-from lotkeeper.operators.ordered import OrderedGroups, last_known, neighbour, running_sum
+from lotkeeper.operators.ordered import (
+    OrderedGroups,
+    assign_ids,
+    last_known,
+    neighbour,
+    running_sum,
+)
 from lotkeeper.operators.skew import look_up
+from lotkeeper.rules import ACTIVE
 from lotkeeper.tables import TIME
 
 # The orders in which lot changes can apply.
@@ -86,6 +100,22 @@ def last_update_changes(updates: DataFrame, stock: DataFrame, *per: Column) -> D
     return latest.join(_addresses(stock), _ADDRESS).drop(*_ADDRESS)
 
 
+def restocking_counts(updates: DataFrame, products: DataFrame, stock: DataFrame) -> DataFrame:
+    """The updates that give a quantity to all lots of a listed product that has none."""
+    bare = products.select("product_id").join(stock_totals(stock), "product_id", "left_anti")
+    counts = updates.where("lot_id IS NULL AND quantity IS NOT NULL").drop("lot_id")
+    return look_up(counts, bare, "update_id", how="left_semi")
+
+
+def opened_lots(counts: DataFrame, last_lot_id: int) -> DataFrame:
+    """A new active lot per product of ``restocking_counts``, numbered by its first count."""
+    order = ["changed_at", "update_id"]
+    firsts = first_per_key(counts, ["product_id"], order)
+    return assign_ids(firsts, "lot_id", order, last_lot_id, like=counts).withColumns(
+        {"updated_at": F.col("changed_at"), "status": F.lit(ACTIVE)}
+    )
+
+
 def stock_after(stock: DataFrame, changes: DataFrame, order: Sequence[str] = BY_TIME) -> DataFrame:
     """Every lot after its changes, with their number as ``change_count``."""
     closing = changes.groupBy("lot_id").agg(
@@ -132,24 +162,61 @@ def switched_products(products: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def status_switches(products: DataFrame, stock: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per product hit by updates in id order: closing status and total, and how often it switched.
+def lot_steps(stock: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changes of updates in id order, with ``old_quantity`` and, in active lots, ``delta``.
 
-    The status is looked at after each whole update, not between the lots that one update hits.
+    Each stored lot comes first, as a step without a ``source_id``.
     """
-    histories = OrderedGroups(changes, ["product_id"], ["source_id"])
-    steps = histories.scan(
-        histories.pin(_total_steps(stock, changes)),
+    columns = ["lot_id", "product_id", "status", "quantity"]
+    levels = stack(stock.select(*columns), changes.select(*columns, "source_id"))
+    delta = F.when(is_active(), F.col("quantity").cast("bigint") - or_zero("earlier.quantity"))
+    return (
+        OrderedGroups(changes, ["lot_id"], ["source_id"])
+        .scan(levels, earlier=neighbour("quantity"))
+        .withColumns({"old_quantity": F.col("earlier.quantity"), "delta": delta})
+        .drop("earlier", "status")
+    )
+
+
+def running_totals(steps: DataFrame) -> DataFrame:
+    """Per product and update of ``lot_steps``: its ``number``, ``delta`` and new ``active_total``.
+
+    The total is looked at after each whole update, not between the lots that one update hits.
+    """
+    histories = OrderedGroups(steps, ["product_id"], ["source_id"])
+    moves = steps.groupBy("product_id", "source_id").agg(F.sum("delta").alias("delta"))
+    summed = histories.scan(
+        histories.pin(moves),
         units=running_sum(F.col("delta")),
         last_delta=last_known(F.col("delta")),
         number=running_sum(F.expr("IF(source_id IS NULL, 0, 1)")),
     )
-    total = F.expr("IF(last_delta IS NULL, NULL, units)")
+    return summed.where("number > 0").selectExpr(
+        *moves.columns, "number", "IF(last_delta IS NULL, NULL, units) AS active_total"
+    )
+
+
+def update_effects(products: DataFrame, steps: DataFrame, totals: DataFrame) -> DataFrame:
+    """Per update and lot hit: both quantities, any alert, and the product's total and status."""
+    hits = look_up(steps, totals.drop("delta"), "lot_id", ["product_id", "source_id"], "inner")
+    name, total = F.col("name"), F.col("active_total")
+    named = look_up(hits, products.select("product_id", "name"), "source_id", like=steps)
+    return named.withColumns(
+        {
+            "update_id": F.col("source_id"),
+            "message": F.when(is_low(), alert_message(name, F.col("quantity"))),
+            "status": F.when(name.isNotNull(), status_for(total)),
+        }
+    )
+
+
+def status_switches(products: DataFrame, totals: DataFrame) -> DataFrame:
+    """Per product of ``running_totals``: closing status and total, and how often it switched."""
+    total = F.col("active_total")
     after, before = status_for(total), status_for(total - or_zero("delta"))
     is_first = F.expr("number = 1")
     return (
-        steps.where("number > 0")
-        .groupBy("product_id")
+        totals.groupBy("product_id")
         .agg(
             F.max_by(total, "number").alias("active_total"),
             status_for(F.max(F.when(is_first, total))).alias("first_status"),
@@ -176,22 +243,6 @@ def status_drift(products: DataFrame, stock: DataFrame) -> DataFrame:
     return compared.where(~F.col("stored_status").eqNullSafe(F.col("expected_status")))
 
 
-def _total_steps(stock: DataFrame, changes: DataFrame) -> DataFrame:
-    """By how much each update moves its product's active total; null if it hits no active lot.
-
-    The stored lots come first, as one step without a ``source_id``.
-    """
-    columns = ["lot_id", "product_id", "status", "quantity"]
-    levels = stack(stock.select(*columns), changes.select(*columns, "source_id"))
-    delta = F.when(is_active(), F.col("quantity").cast("bigint") - or_zero("earlier.quantity"))
-    return (
-        OrderedGroups(changes, ["lot_id"], ["source_id"])
-        .scan(levels, earlier=neighbour("quantity"))
-        .groupBy("product_id", "source_id")
-        .agg(F.sum(delta).alias("delta"))
-    )
-
-
 def _aimed(updates: DataFrame) -> DataFrame:
     return updates.where("quantity IS NOT NULL").selectExpr(
         "lot_id IS NOT NULL AS names_lot",

@@ -38,8 +38,8 @@ from lotkeeper.tables import SALE_REQUESTS
 # The orders in which requests can be served.
 BY_TIME = ("requested_at", "request_id")
 BY_ID = ("request_id",)
-# Requests and direct updates together go by time; at equal times the updates come first.
-RECOUNT_ORDER = ("at", "is_request", "source_id")
+# Together with direct updates or direct sales, requests go by time, and last at equal times.
+MIXED_ORDER = ("at", "is_request", "source_id")
 
 
 def is_accepted() -> Column:
@@ -120,7 +120,7 @@ def serve_requests(
 
     An accepted request lowers its lot once. In literal mode it lowers an active lot a second time
     if that still holds the quantity. ``decrements`` counts the lowerings, and ``balance_after`` is
-    filled where there was one.
+    filled where there was one; ``lot_balance`` is filled for an insufficient lot too.
 
     Args:
         like: The whole delivery, if ``requests`` is a part of it that is costly to compute.
@@ -133,18 +133,49 @@ def serve_requests(
         attempts=F.when(is_sellable(), tries),
         per_product=offers(products, stock, mode),
     )
-    taken = F.expr("takes > 0")
+    return with_answers(served, mode)
+
+
+def with_answers(served: DataFrame, mode: Mode = Mode.INTENDED) -> DataFrame:
+    """Depleted requests with the columns that ``serve_requests`` describes."""
+    taken, balance = F.expr("takes > 0"), F.col("balance_after")
     return (
         answer(_priced(served), taken, mode)
-        .withColumn("balance_after", F.when(taken, F.col("balance_after")))
+        .withColumns({"balance_after": F.when(taken, balance), "lot_balance": balance})
         .withColumnRenamed("takes", "decrements")
     )
 
 
+def in_one_queue(incoming: DataFrame, requests: DataFrame) -> DataFrame:
+    """Direct sales and requests as one table with the columns of ``MIXED_ORDER``."""
+    return stack(
+        incoming.selectExpr(
+            "*", "received_at AS at", "false AS is_request", "sale_id AS source_id"
+        ),
+        requests.selectExpr(
+            "*", "requested_at AS at", "true AS is_request", "request_id AS source_id"
+        ),
+    )
+
+
+def play_queue(
+    queue: DataFrame, products: DataFrame, stock: DataFrame, like: DataFrame
+) -> DataFrame:
+    """Deplete the current lots by the screened sales and the requests of ``in_one_queue``."""
+    takes_part = F.when(F.col("is_request"), is_sellable()).otherwise(is_valid())
+    return deplete(
+        queue,
+        OrderedGroups(like, ["product_id"], MIXED_ORDER),
+        opening=F.col("on_hand"),
+        attempts=F.when(takes_part, 1),
+        per_product=offers(products, stock),
+    )
+
+
 def play_with_recounts(
     requests: DataFrame, updates: DataFrame, products: DataFrame, stock: DataFrame
 ) -> DataFrame:
-    """Play requests and the direct updates of current lots together, in ``RECOUNT_ORDER``.
+    """Play requests and the direct updates of current lots together, in ``MIXED_ORDER``.
 
     Each row has the ``takes`` and ``balance_after`` of ``deplete`` and its product's ``offers``.
     """
@@ -162,7 +193,7 @@ def play_with_recounts(
         spread = stack(spread, recounts)
     return deplete(
         stack(recounts, as_demands(requests.distinct())),
-        OrderedGroups(spread, ["product_id"], RECOUNT_ORDER),
+        OrderedGroups(spread, ["product_id"], MIXED_ORDER),
         opening=F.col("on_hand"),
         attempts=F.when(~F.col("is_request"), RECOUNT).when(is_sellable(), 1),
         per_product=offers(products, stock).drop("lot_active"),

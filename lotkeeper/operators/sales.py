@@ -76,6 +76,11 @@ def cover_sales(
         attempts=F.when(is_valid(), 1),
         per_product=current_lots(stock).selectExpr("product_id", "lot_id", "quantity AS on_hand"),
     )
+    return with_coverage(played, time)
+
+
+def with_coverage(played: DataFrame, time: str) -> DataFrame:
+    """Depleted sales with the columns that ``cover_sales`` describes."""
     outcome = {
         "lot_id": F.col("lot_id"),
         "covered": is_covered(),

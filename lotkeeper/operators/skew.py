@@ -55,7 +55,8 @@ def fits_in_a_broadcast(table: DataFrame) -> bool:
         return False
     texts = [F.sum(F.octet_length(name)) for name in _text_columns(table)]
     slots = F.count("*") * (8 * len(table.columns))
-    return sum(filter(None, table.agg(slots, *texts).first())) <= limit
+    measured = table.coalesce(1) if is_small(table) else table
+    return sum(filter(None, measured.agg(slots, *texts).first())) <= limit
 
 
 def draw(rows: DataFrame) -> Draw | None:
@@ -106,7 +107,9 @@ class HotKeys:
         """Whether a row has one of these keys."""
         return key_hash(self.columns).isin(list(self.slices))
 
-    def join(self, rows: DataFrame, table: DataFrame, spread_by: str, how: str) -> DataFrame:
+    def join(
+        self, rows: DataFrame, table: DataFrame, spread_by: str | Column, how: str
+    ) -> DataFrame:
         """Join on the key, salting the rows of hot keys and copying only their table rows."""
         if not self.slices:
             return rows.join(table, self.columns, how)
@@ -121,7 +124,7 @@ class HotKeys:
 def look_up(
     rows: DataFrame,
     table: DataFrame,
-    spread_by: str,
+    spread_by: str | Column,
     on: str | list[str] = "product_id",
     how: str = "left",
     like: DataFrame | None = None,

@@ -7,6 +7,9 @@ from lotkeeper import tables
 from lotkeeper.analytics import names, records
 from lotkeeper.functions.domains import is_valid
 from lotkeeper.jobs import catalog as jobs
+from lotkeeper.jobs.reports import look_up_product
+from lotkeeper.jobs.sales import apply_sales, keep_ids_free, process_sales
+from lotkeeper.jobs.stock import set_stock
 from lotkeeper.operators import catalog
 from lotkeeper.plans.shared import (
     ACTIVE_TOTALS,
@@ -157,7 +160,7 @@ def sort_by_name(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _SORT_KEY = "translate(lower(name), 'áéíóúüñ', 'aeiouun')"
-_MATCH_KEY = f"trim(regexp_replace({_SORT_KEY}, ' +', ' ', 'g'), ' ')"
+MATCH_KEY = f"trim(regexp_replace({_SORT_KEY}, ' +', ' ', 'g'), ' ')"
 
 SORT_BY_NAME_SQL = f"""
 SELECT row_number() OVER (ORDER BY {_SORT_KEY}, product_id) AS list_position, product_id, name
@@ -190,6 +193,22 @@ WHERE product_id = (SELECT min(product_id) FROM products)
 """
 
 
+def live_lookup(spark: SparkSession, folder: str, product_id: int | None = None) -> DataFrame:
+    """Apply edits, updates, requests and direct sales in turn; then all about one product."""
+    warehouse = scratch_warehouse(spark, folder)
+    for job, feed in (
+        (keep_ids_free, tables.INCOMING_SALES),
+        (jobs.update_products, PRODUCT_EDITS),
+        (set_stock, tables.STOCK_UPDATES),
+        (process_sales, tables.SALE_REQUESTS),
+        (apply_sales, tables.INCOMING_SALES),
+    ):
+        job(warehouse, read_table(spark, folder, feed))
+    if product_id is None:
+        product_id = read_table(spark, folder, PRODUCTS).agg(F.min("product_id")).first()[0]
+    return look_up_product(spark, warehouse.folder.root, product_id)
+
+
 def duplicate_product_names(spark: SparkSession, folder: str) -> DataFrame:
     """Names that several products share but for case, accents or spacing."""
     return names.shared_names(*read_tables(spark, folder, PRODUCTS, STOCK))
@@ -197,7 +216,7 @@ def duplicate_product_names(spark: SparkSession, folder: str) -> DataFrame:
 
 DUPLICATE_PRODUCT_NAMES_SQL = f"""
 WITH {ACTIVE_TOTALS}
-SELECT {_MATCH_KEY} AS name_key, count(*) AS product_count, min(product_id) AS first_product_id,
+SELECT {MATCH_KEY} AS name_key, count(*) AS product_count, min(product_id) AS first_product_id,
     min(price) AS min_price, max(price) AS max_price,
     coalesce(sum(active_total), 0)::BIGINT AS active_units
 FROM products LEFT JOIN active_totals USING (product_id)

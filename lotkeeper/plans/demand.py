@@ -1,5 +1,6 @@
 """Queries that model demand."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from lotkeeper.analytics import demand
 from lotkeeper.analytics.dormancy import backtest_dormancy
 from lotkeeper.analytics.forecast import backtest_forecast
+from lotkeeper.analytics.replenishment import backtest_reordering
 from lotkeeper.analytics.segments import weekday_segments
 from lotkeeper.plans.shared import EXPORTED_AT
+from lotkeeper.rules import LOW_STOCK
 from lotkeeper.sources.exports import read_table, read_tables
 from lotkeeper.tables import PRODUCTS, SALES
 
@@ -79,3 +82,44 @@ def dormancy_risk(spark: SparkSession, folder: str, cutoff: date = date(2024, 6,
 def demand_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Three groups of products by the weekdays on which they sell."""
     return weekday_segments(read_table(spark, folder, SALES))
+
+
+def replenishment_backtest(
+    spark: SparkSession,
+    folder: str,
+    first_day: date = date(2023, 12, 1),
+    last_day: date = date(2024, 11, 30),
+    thresholds: Sequence[int] = (5, LOW_STOCK, 20, 50),
+    lead_days: int = 7,
+) -> DataFrame:
+    """A year of demand against reordering at several thresholds; sales lost and stock held."""
+    inputs = read_tables(spark, folder, PRODUCTS, SALES)
+    return backtest_reordering(*inputs, first_day, last_day, thresholds, lead_days)
+
+
+REPLENISHMENT_BACKTEST_SQL = """
+WITH RECURSIVE sold AS (
+    SELECT product_id, sold_at::DATE - DATE '2023-12-01' AS day, sum(quantity) AS units
+    FROM product_sales WHERE quantity > 0 GROUP BY ALL),
+days AS MATERIALIZED (
+    SELECT product_id, day, coalesce(units, 0)::BIGINT AS demand,
+        coalesce(sum(units) OVER (PARTITION BY product_id ORDER BY day
+            ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING), 0)::BIGINT AS recent
+    FROM (SELECT product_id, unnest(range(-28, 366)) AS day FROM products)
+    LEFT JOIN sold USING (product_id, day)),
+evenings (product_id, threshold, day, demand, lost, stock, ordered, due) AS (
+    SELECT product_id, threshold, -1::BIGINT, 0::BIGINT, 0::BIGINT,
+        threshold + greatest(recent, threshold), 0::BIGINT, -1::BIGINT
+    FROM (SELECT *, unnest([5, 10, 20, 50]) AS threshold FROM days WHERE day = 0)
+    UNION ALL
+    SELECT product_id, threshold, day, demand, greatest(-rest, 0), greatest(rest, 0),
+        if(rest < threshold AND due <= day, greatest(recent, threshold), ordered),
+        if(rest < threshold AND due <= day, day + 7, due)
+    FROM (
+        SELECT d.*, threshold, ordered, due, stock + if(due = d.day, ordered, 0) - d.demand AS rest
+        FROM evenings e JOIN days d ON d.product_id = e.product_id AND d.day = e.day + 1))
+SELECT product_id, threshold, sum(demand)::BIGINT AS demand_units, sum(lost)::BIGINT AS lost_units,
+    sum(stock)::BIGINT AS unit_days, (count(*) FILTER (lost > 0))::INT AS short_days,
+    (count(*) FILTER (due = day + 7))::INT AS order_count
+FROM evenings WHERE day >= 0 GROUP BY product_id, threshold
+"""

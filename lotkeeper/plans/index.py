@@ -2,8 +2,9 @@
 
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from importlib import import_module
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +32,20 @@ def sql_of(query: Query) -> str | None:
     return getattr(import_module(query.__module__), f"{query.__name__.upper()}_SQL", None)
 
 
+def parse_parameters(query: Query, settings: Iterable[str]) -> dict[str, object]:
+    """A query's further arguments, from texts such as ``product_id=7`` or ``as_of=2024-12-01``."""
+    known = dict(list(inspect.signature(query).parameters.items())[2:])
+    arguments = {}
+    for name, _, text in (setting.partition("=") for setting in settings):
+        if name not in known:
+            raise ValueError(f"{query.__name__} takes {', '.join(known) or 'no parameters'}")
+        kind = (get_args(known[name].annotation) or [known[name].annotation])[0]
+        parse = getattr(kind, "fromisoformat", kind)
+        is_list = get_origin(known[name].annotation) is Sequence
+        arguments[name] = list(map(parse, text.split(","))) if is_list else parse(text)
+    return arguments
+
+
 def _is_query(function: object, module: str) -> bool:
     if not inspect.isfunction(function) or function.__module__ != module:
         return False

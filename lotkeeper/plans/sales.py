@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotkeeper.functions.domains import is_valid
 from lotkeeper.jobs import sales as jobs
+from lotkeeper.jobs.intake import append_numbered
 from lotkeeper.operators import lots, sales
 from lotkeeper.plans.shared import scratch_warehouse, taken_sales_sql
 from lotkeeper.sources.exports import read_table, read_tables
-from lotkeeper.sources.warehouse import Warehouse
 from lotkeeper.tables import INCOMING_SALES, MOVEMENTS, PRODUCTS, SALE_RECEIPTS, SALES, STOCK
 
 LEDGER_ENTRY = """
@@ -17,7 +17,9 @@ LEDGER_ENTRY = """
 
 def apply_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Record the incoming sales with all their effects; whether stock covered each valid one."""
-    valid = _after_sales(spark, folder).read(SALE_RECEIPTS)
+    warehouse = scratch_warehouse(spark, folder)
+    jobs.apply_sales(warehouse, read_table(spark, folder, INCOMING_SALES))
+    valid = warehouse.read(SALE_RECEIPTS)
     return valid.select("sale_id", "product_id", "lot_id", "quantity", "covered", "balance_after")
 
 
@@ -29,8 +31,11 @@ FROM taken
 
 
 def sale_movements(spark: SparkSession, folder: str) -> DataFrame:
-    """Record the incoming sales; the numbered entries that they add to the ledger."""
-    added = _after_sales(spark, folder).read(MOVEMENTS).where("sale_id IS NOT NULL")
+    """Append and return the ledger entries of the incoming sales; no other table is written."""
+    entries = sales.sale_movements(_covered_sales(spark, folder))
+    with scratch_warehouse(spark, folder).change() as change:
+        order = ["moved_at", "sale_id"]
+        added = append_numbered(change, MOVEMENTS, change.hold(entries), order).result()
     return added.select(
         "movement_id", "sale_id", "product_id", "quantity_change", "movement_type", "moved_at"
     )
@@ -47,11 +52,8 @@ FROM taken
 
 def stock_after_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Every lot as the incoming sales would leave it; nothing is recorded."""
-    incoming, stock = read_tables(spark, folder, INCOMING_SALES, STOCK)
-    screened = sales.screen_sales(incoming, *read_tables(spark, folder, PRODUCTS, SALES))
-    valid = screened.where(is_valid()).drop("total", "payment_method", "received_at", "outcome")
-    outcomes = sales.cover_sales(valid, stock, like=incoming)
-    closing = lots.stock_after(stock, sales.sale_changes(outcomes))
+    changes = sales.sale_changes(_covered_sales(spark, folder))
+    closing = lots.stock_after(read_table(spark, folder, STOCK), changes)
     return closing.drop("status").withColumnRenamed("change_count", "covered_sales")
 
 
@@ -66,7 +68,8 @@ FROM stock LEFT JOIN covered USING (lot_id)
 """
 
 
-def _after_sales(spark: SparkSession, folder: str) -> Warehouse:
-    warehouse = scratch_warehouse(spark, folder)
-    jobs.apply_sales(warehouse, read_table(spark, folder, INCOMING_SALES))
-    return warehouse
+def _covered_sales(spark: SparkSession, folder: str) -> DataFrame:
+    incoming, stock = read_tables(spark, folder, INCOMING_SALES, STOCK)
+    screened = sales.screen_sales(incoming, *read_tables(spark, folder, PRODUCTS, SALES))
+    valid = screened.where(is_valid()).drop("total", "payment_method", "received_at", "outcome")
+    return sales.cover_sales(valid, stock, like=incoming)

@@ -4,16 +4,28 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from lotkeeper.sources.exports import LiveTables, read_table
 from lotkeeper.sources.scratch import scratch_folder
 from lotkeeper.sources.warehouse import Warehouse
+from lotkeeper.tables import STORED
 
 # The default clock of the queries: the moment at which the stored tables were exported.
 EXPORTED_AT = datetime(2024, 12, 1)
 
 
-def scratch_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """A new warehouse in the shared checkpoint folder that starts from the tables in ``folder``."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse"), export=folder)
+def scratch_warehouse(spark: SparkSession, folder: str | LiveTables) -> Warehouse:
+    """A new warehouse in the shared checkpoint folder that starts from the tables in ``folder``.
+
+    Live tables are copied, so a query shows what a job would do to them and leaves them alone.
+    """
+    root = scratch_folder(spark, "warehouse")
+    if not isinstance(folder, LiveTables):
+        return Warehouse(spark, root, export=folder)
+    warehouse = Warehouse(spark, root)
+    with warehouse.change() as change:
+        for table in STORED:
+            change.replace(table, read_table(spark, folder, table))
+    return warehouse
 
 
 PAYMENT_IS_KNOWN = "coalesce(payment_method IN ('efectivo', 'tarjeta', 'transferencia'), false)"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotkeeper.jobs import stock as jobs
+from lotkeeper.jobs.retention import purge_inactive_stock
 from lotkeeper.operators import lots
 from lotkeeper.plans.shared import (
     ACTIVE_TOTALS,
@@ -13,7 +14,14 @@ from lotkeeper.plans.shared import (
 )
 from lotkeeper.sources.exports import conform, read_table, read_tables
 from lotkeeper.sources.warehouse import Warehouse
-from lotkeeper.tables import LOT_CHANGES, PRODUCTS, STOCK, STOCK_UPDATES, UPDATE_ALERTS
+from lotkeeper.tables import (
+    LOT_CHANGES,
+    PRODUCTS,
+    RESTOCK_RECEIPTS,
+    STOCK,
+    STOCK_UPDATES,
+    UPDATE_ALERTS,
+)
 
 
 def current_lot(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,6 +67,53 @@ FROM stock LEFT JOIN closing USING (lot_id)
 """
 
 
+def restock_products(spark: SparkSession, folder: str) -> DataFrame:
+    """After a cleanup of lots, restock the products left without one; each new lot's course."""
+    warehouse = scratch_warehouse(spark, folder)
+    purge_inactive_stock(warehouse)
+    jobs.restock_products(warehouse, read_table(spark, folder, STOCK_UPDATES))
+    after = warehouse.snapshot()
+    return spark.sql(
+        """
+        SELECT product_id, lot_id, update_id, changed_at AS opened_at,
+            o.quantity AS opening_quantity, int(s.quantity) AS quantity,
+            coalesce(alert_count, 0) AS alert_count, p.status AS product_status
+        FROM {openings} o
+        JOIN {stock} s USING (lot_id, product_id)
+        LEFT JOIN (SELECT lot_id, count(*) AS alert_count FROM {alerts} GROUP BY lot_id)
+            USING (lot_id)
+        JOIN {products} p USING (product_id)
+        """,
+        openings=after.read(RESTOCK_RECEIPTS).where("opens"),
+        stock=after.read(STOCK),
+        alerts=after.read(UPDATE_ALERTS),
+        products=after.read(PRODUCTS),
+    )
+
+
+RESTOCK_PRODUCTS_SQL = """
+WITH counts AS (
+    SELECT DISTINCT u.*, p.status FROM stock_updates u JOIN products p USING (product_id)
+    WHERE u.lot_id IS NULL AND u.quantity IS NOT NULL
+      AND (p.status IS DISTINCT FROM 'activo' OR product_id NOT IN (SELECT product_id FROM stock))),
+turns AS (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY changed_at, update_id) AS turn
+    FROM counts),
+closings AS (
+    SELECT product_id, max(turn) AS last_turn, last(quantity ORDER BY turn) AS closing,
+        count(*) FILTER (turn > 1 AND quantity < 10) AS alert_count
+    FROM turns GROUP BY product_id)
+SELECT product_id,
+    (SELECT coalesce(max(lot_id), 0) FROM stock)
+        + row_number() OVER (ORDER BY changed_at, update_id) AS lot_id,
+    update_id, changed_at AS opened_at, quantity AS opening_quantity, closing AS quantity,
+    alert_count,
+    CASE WHEN last_turn = 1 THEN status WHEN closing <= 0 THEN 'inactivo'
+        ELSE 'activo' END AS product_status
+FROM turns JOIN closings USING (product_id) WHERE turn = 1
+"""
+
+
 def low_stock_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Append and return an alert for every direct update that leaves a lot low."""
     warehouse = scratch_warehouse(spark, folder)

@@ -3,24 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotkeeper import tables
+from lotkeeper.jobs.sales import keep_ids_free
 from lotkeeper.operators.sales import ledger_entry
 from lotkeeper.plans.catalog import EDITED_CATALOGUE
 from lotkeeper.plans.reports import SALES_REPORT_SQL, WEEKLY_SALES_LITERAL_SQL
 from lotkeeper.plans.sales import LEDGER_ENTRY
 from lotkeeper.plans.shared import (
     ACTIVE_TOTALS,
+    ALERT_MESSAGE,
+    CURRENT_LOTS,
     PAYMENT_IS_KNOWN,
+    PRICED_REQUESTS,
     SALES_FIGURES,
     UPDATE_HITS,
     VALID_SALES,
     scratch_warehouse,
     served_requests_sql,
     taken_sales_sql,
+    walk_sql,
 )
 from lotkeeper.plans.stock import LOW_STOCK_ALERTS_SQL, alerts_of_updates
+from lotkeeper.rules import LAST_DIRECT_SALE_ID
+from lotkeeper.sources.exports import read_table
 from lotkeeper.sources.warehouse import Warehouse
 from lotkeeper.streaming import catalog, reports, sales, stock
-from lotkeeper.streaming.running import StreamJob, backfill, drain
+from lotkeeper.streaming.running import StreamJob, backfill, backfill_jointly, drain
 from lotkeeper.tables import INCOMING_SALES, SALES, STOCK_UPDATES, Table
 
 
@@ -28,7 +35,7 @@ def stream_sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the sales as they arrive; what became of each, and whether it came over a day late."""
     warehouse = _streamed(spark, folder, sales.ingest_sales, INCOMING_SALES, "received_at")
     late = "received_at - sold_at > INTERVAL 24 HOURS AS is_late"
-    receipts = warehouse.snapshot().read_screened(tables.SALE_RECEIPTS)
+    receipts = warehouse.snapshot().read_screened(tables.INGEST_RECEIPTS)
     return receipts.selectExpr("sale_id", "outcome", "quantity", "total", "sold_at", late)
 
 
@@ -106,6 +113,54 @@ SELECT request_id, outcome, total, balance_after FROM served
 """
 
 
+def stream_sales_and_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Take direct sales and requests from one stock as they arrive; the fate of each valid one."""
+    warehouse = scratch_warehouse(spark, folder)
+    keep_ids_free(warehouse, read_table(spark, folder, INCOMING_SALES))
+    feeds = INCOMING_SALES, tables.SALE_REQUESTS
+    backfill_jointly(warehouse, sales.sell_side_by_side, folder, *feeds)
+    after = warehouse.snapshot()
+    return spark.sql(
+        """
+        SELECT 'direct' AS source, sale_id AS source_id, covered AND lot_id IS NOT NULL AS taken,
+            sale_id, total, IF(lot_id IS NULL, NULL, balance_after) AS balance_after
+        FROM {direct}
+        UNION ALL
+        SELECT 'request', request_id, outcome = 'accepted', sale_id, total, lot_balance
+        FROM {answers} LEFT JOIN {numbered} USING (request_id)
+        """,
+        direct=after.read(tables.SALE_RECEIPTS),
+        answers=after.read(tables.REQUEST_OUTCOMES),
+        numbered=after.read(SALES).select("request_id", "sale_id"),
+    )
+
+
+_QUEUED = """SELECT q.*, c.quantity AS opening
+    FROM arrivals q LEFT JOIN current_lots c USING (product_id)"""
+
+STREAM_SALES_AND_REQUESTS_SQL = f"""
+WITH RECURSIVE {VALID_SALES}, {PRICED_REQUESTS}, {CURRENT_LOTS},
+arrivals AS (
+    SELECT 'direct' AS source, sale_id AS source_id, product_id, quantity, total,
+        received_at AS arrived_at
+    FROM valid_sales
+    UNION ALL
+    SELECT 'request', request_id, product_id, quantity, (price * quantity)::DECIMAL(10, 2),
+        requested_at
+    FROM sellable),
+{walk_sql("played", _QUEUED, "arrived_at, source, source_id")},
+decided AS (SELECT *, coalesce(balance >= quantity, false) AS taken FROM played)
+SELECT source, source_id, taken,
+    CASE WHEN source = 'direct' THEN source_id
+        WHEN taken THEN greatest({LAST_DIRECT_SALE_ID}, (SELECT max(sale_id) FROM product_sales),
+                (SELECT max(sale_id) FROM incoming_sales))
+            + row_number() OVER (PARTITION BY source, taken ORDER BY arrived_at, source_id)
+        END AS sale_id,
+    CASE WHEN source = 'direct' OR taken THEN total END AS total, balance_after
+FROM decided
+"""
+
+
 def stream_low_stock_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Raise alerts as the direct updates arrive; all alerts raised."""
     return alerts_of_updates(_streamed(spark, folder, stock.alert_on_updates, STOCK_UPDATES))
@@ -120,8 +175,7 @@ def stream_product_status(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(tables.AVAILABILITY)
 
 
-STREAM_PRODUCT_STATUS_SQL = f"""
-WITH {UPDATE_HITS},
+_STEPS = f"""{UPDATE_HITS},
 lots_then AS (
     SELECT * FROM (SELECT DISTINCT product_id, update_id FROM hits) JOIN stock USING (product_id)),
 steps AS (
@@ -129,7 +183,10 @@ steps AS (
         sum(coalesce(h.quantity, l.quantity)) FILTER (l.status = 'activo') AS total,
         CASE WHEN total <= 0 THEN 'inactivo' ELSE 'activo' END AS new_status
     FROM lots_then l ASOF LEFT JOIN hits h ON h.lot_id = l.lot_id AND h.update_id <= l.update_id
-    GROUP BY l.product_id, l.update_id),
+    GROUP BY l.product_id, l.update_id)"""
+
+STREAM_PRODUCT_STATUS_SQL = f"""
+WITH {_STEPS},
 compared AS (
     SELECT steps.*,
         coalesce(lag(new_status) OVER (PARTITION BY product_id ORDER BY update_id), status) AS was
@@ -141,6 +198,24 @@ FROM compared GROUP BY product_id
 """
 
 
+def stream_stock_triggers(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the direct updates as they arrive; the alert, total and status after each lot hit."""
+    warehouse = _streamed(spark, folder, stock.track_availability, STOCK_UPDATES, "update_id")
+    effects = warehouse.read(tables.UPDATE_EFFECTS)
+    return effects.withColumn("old_quantity", effects["old_quantity"].cast("int"))
+
+
+STREAM_STOCK_TRIGGERS_SQL = f"""
+WITH {_STEPS}
+SELECT update_id, lot_id, product_id,
+    lag(quantity, 1, stored) OVER (PARTITION BY lot_id ORDER BY update_id) AS old_quantity,
+    quantity, CASE WHEN quantity < 10 THEN {ALERT_MESSAGE} END AS message,
+    total::BIGINT AS active_total, CASE WHEN name IS NOT NULL THEN new_status END AS status
+FROM hits JOIN (SELECT lot_id, quantity AS stored FROM stock) USING (lot_id)
+JOIN steps USING (product_id, update_id) LEFT JOIN products USING (product_id)
+"""
+
+
 def stream_alert_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Bundle the alerts of arriving updates; one notice per product and burst."""
     warehouse = _streamed(spark, folder, stock.bundle_alerts, STOCK_UPDATES, "changed_at")

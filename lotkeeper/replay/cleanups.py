@@ -55,9 +55,11 @@ def apply_cleanups(played: Timelines, with_history: DataFrame, days: Sequence[da
     struck = fates.where("cleared_at IS NOT NULL").select("product_id", "cleared_at", "deleted_at")
 
     def while_stocked(rows: DataFrame) -> DataFrame:
-        return look_up(rows, struck, spread_by="at").where(_is_before("cleared_at"))
+        spread_by = F.struct(*ORDER, "lot_id")
+        return look_up(rows, struck, spread_by).where(_is_before("cleared_at"))
 
-    scans = while_stocked(played.sightings.where(F.col("turn") == SCAN_TURN))
+    sightings = while_stocked(played.sightings)
+    scans = sightings.where(F.col("turn") == SCAN_TURN)
     lots = stock_after(played.lots, played.lot_changes, ORDER)
     return Effects(
         fates=fates,
@@ -67,7 +69,7 @@ def apply_cleanups(played: Timelines, with_history: DataFrame, days: Sequence[da
         ),
         demands=_decided(look_up(played.demands, struck, "row_id")),
         lot_changes=while_stocked(played.lot_changes),
-        update_alerts=as_alerts(while_stocked(played.sightings.where("cause IS NOT NULL"))),
+        update_alerts=as_alerts(sightings.where("cause IS NOT NULL")),
         scan_alerts=scans.withColumns(
             {"message": alert_message(F.col("name"), F.col("quantity")), "alerted_at": F.col("at")}
         ),

@@ -123,7 +123,10 @@ def _serve(
     journal: DataFrame, catalogue: DataFrame, edits: DataFrame, recounts: DataFrame, lots: DataFrame
 ) -> DataFrame:
     """Passes 1 and 2."""
-    timelines = OrderedGroups(journal, ["product_id"], ORDER)
+    # An update that names a lot has a product only once it is resolved, as the recounts are.
+    others = journal.where(~comes_from(tables.STOCK_UPDATES))
+    spread = stack(others, recounts.select("product_id", *ORDER))
+    timelines = OrderedGroups(spread, ["product_id"], ORDER)
     is_demand = comes_from(tables.INCOMING_SALES, tables.SALE_REQUESTS)
     wanted = journal.where(is_demand).select(
         "feed", "product_id", *ORDER, "quantity", "total", "payment_method", "stated_at"

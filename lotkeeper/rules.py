@@ -26,6 +26,10 @@ OBSOLETE_MONTHS = 6
 MAX_TEXT_LENGTH = 255
 MONEY_LIMIT = 100_000_000
 
+# Direct sales bring their own ids. Sales made from requests are numbered above this one, so they
+# never take the id of a direct sale that is still on its way.
+LAST_DIRECT_SALE_ID = 10**18
+
 
 class Mode(StrEnum):
     """Which rules apply to sale requests, report weeks and the monthly cleanup.

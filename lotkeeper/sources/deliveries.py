@@ -1,7 +1,7 @@
 """Feeds as streams of Parquet files."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import date
 from uuid import uuid4
 
@@ -9,10 +9,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotkeeper.functions.calendar import moment, seconds_between
+from lotkeeper.operators.keyed import stack
+from lotkeeper.operators.skew import estimated_bytes
 from lotkeeper.sources.exports import ddl, export_path, read_table
 from lotkeeper.sources.files import Folder, write_new
 from lotkeeper.tables import TIME, Table
 
+# Session setting: the size, in bytes of files, of the batches in which a backlog is delivered.
+MAX_BATCH_BYTES = "spark.lotkeeper.maxBatchBytes"
+_DEFAULT_MAX_BATCH_BYTES = 64 * 2**30
+# Even a small backlog is committed in several steps, so that a stop does not lose all progress.
+_MIN_BATCHES = 3
+
 
 def read_feed(
     spark: SparkSession, path: str, feed: Table, max_files: int | None = None
@@ -23,7 +31,12 @@ def read_feed(
 
 
 def deliveries(
-    spark: SparkSession, folder: str, feed: Table, spool: str, arrival: str | None, batches: int
+    spark: SparkSession,
+    folder: str,
+    feed: Table,
+    spool: str,
+    arrival: str | None,
+    batches: int | None = None,
 ) -> Iterator[DataFrame]:
     """Hand an exported feed to a streaming job piece by piece, to catch up on a backlog.
 
@@ -34,32 +47,68 @@ def deliveries(
         spool: A folder for the pieces.
         arrival: The column in whose order rows must arrive. Without one, an export that has enough
             files is streamed where it lies.
-        batches: The number of pieces. Rows with equal ``arrival`` are never separated.
+        batches: The number of pieces; by default as many as the backlog's size calls for. Rows with
+            equal ``arrival`` are never separated.
     """
     rows = read_table(spark, folder, feed)
-    files = len(rows.inputFiles())
+    batches, files = batches or _batches_for(rows), len(rows.inputFiles())
     if arrival is None and files >= max(batches, 2):
         yield read_feed(spark, export_path(folder, feed), feed, math.ceil(files / batches))
         return
+    for inbox in _filling_inbox(rows, arrival or feed.id, batches, spool):
+        yield read_feed(spark, inbox, feed)
+
+
+def joint_deliveries(
+    spark: SparkSession, folder: str, feeds: Sequence[Table], spool: str
+) -> Iterator[list[DataFrame]]:
+    """``deliveries`` of several feeds in order of time, with all of them cut at the same times."""
+    rows = stack(
+        *(
+            read_table(spark, folder, feed).selectExpr(
+                "*", f"'{feed.name}' AS feed", f"{feed.time} AS arrival"
+            )
+            for feed in feeds
+        )
+    )
+    for inbox in _filling_inbox(rows, "arrival", _batches_for(rows), spool, "feed"):
+        yield [read_feed(spark, f"{inbox}/*/feed={feed.name}", feed) for feed in feeds]
+
 
-    pieces = Folder(spark, spool)
+def _batches_for(rows: DataFrame) -> int:
+    limit = int(rows.sparkSession.conf.get(MAX_BATCH_BYTES, str(_DEFAULT_MAX_BATCH_BYTES)))
+    return max(_MIN_BATCHES, math.ceil(estimated_bytes(rows) / limit))
+
+
+def _filling_inbox(
+    rows: DataFrame, arrival: str, batches: int, spool: str, *subfolders: str
+) -> Iterator[str]:
+    """The path of the spool's inbox, as it was left and then after each further piece."""
+    pieces = Folder(rows.sparkSession, spool)
     if not pieces.exists("split"):
-        numbered = rows.withColumn("piece", _piece(rows, feed, arrival or feed.id, batches))
+        numbered = rows.withColumn("piece", _piece(rows, arrival, batches))
         draft = f"_draft-{uuid4().hex}"
-        write_new(numbered, pieces.path(draft), "piece")
+        write_new(numbered, pieces.path(draft), "piece", *subfolders)
         pieces.publish(draft, "split")
     if pieces.exists("inbox"):
-        yield read_feed(spark, pieces.path("inbox"), feed)
+        yield pieces.path("inbox")
     for piece in sorted(int(name.removeprefix("piece=")) for name in pieces.names("split")):
         pieces.publish(f"split/piece={piece}", f"inbox/{piece}")
-        yield read_feed(spark, pieces.path("inbox"), feed)
+        yield pieces.path("inbox")
 
 
-def _piece(rows: DataFrame, feed: Table, arrival: str, batches: int) -> Column:
+def _piece(rows: DataFrame, arrival: str, batches: int) -> Column:
     """The number of a row's piece, for pieces of about equal size."""
     place = F.col(arrival)
-    if feed.columns[arrival] == TIME:
+    if dict(rows.dtypes)[arrival] == TIME:
         place = seconds_between(moment(date.min), place)
     shares = [piece / batches for piece in range(1, batches + 1)]
     ends = rows.agg(F.percentile_approx(place, shares, accuracy=100 * batches)).first()[0] or []
-    return sum(((place > end).cast("int") for end in ends[:-1]), F.lit(0))
+
+    def among(first: int, last: int) -> Column:
+        if first >= last:
+            return F.lit(first)
+        middle = (first + last) // 2
+        return F.when(place > ends[middle], among(middle + 1, last)).otherwise(among(first, middle))
+
+    return among(0, len(ends) - 1)

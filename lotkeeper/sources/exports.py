@@ -1,28 +1,48 @@
 """Tables and feeds as they are handed over: ``<folder>/<name>.parquet``, a file or a folder."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotkeeper.tables import Table
+from lotkeeper.tables import STORED, Table
 
 
 class SchemaMismatch(ValueError):
     """The files of a table lack a declared column or hold it with another type."""
 
 
+@dataclass(frozen=True)
+class LiveTables:
+    """Stands in for the folder of any query, which then sees the tables that jobs have written.
+
+    Attributes:
+        stored: Reads a stored table, such as the ``read`` of a warehouse's snapshot.
+        feeds: The folder of the feeds, if the query reads any.
+    """
+
+    stored: Callable[[Table], DataFrame]
+    feeds: str | None = None
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """Columns as a schema string."""
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
-def export_path(folder: str, table: Table) -> str:
+def export_path(folder: str | LiveTables, table: Table) -> str:
     """Where a folder keeps a table."""
+    if isinstance(folder, LiveTables):
+        if folder.feeds is None or table in STORED:
+            raise ValueError(f"This needs {table.name} as exported files")
+        folder = folder.feeds
     return f"{folder.rstrip('/')}/{table.name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+def read_table(spark: SparkSession, folder: str | LiveTables, table: Table) -> DataFrame:
     """Read one table under its declared schema."""
+    if isinstance(folder, LiveTables) and table in STORED:
+        return folder.stored(table).select(*table.columns)
     return spark.read.schema(ddl(table.columns)).parquet(export_path(folder, table))
 
 

@@ -8,6 +8,7 @@ from lotkeeper import tables
 from lotkeeper.functions.calendar import counts_in_a_week, event_day, event_time, week_end
 from lotkeeper.jobs.reports import add_to_totals
 from lotkeeper.jobs.sales import admit_sales
+from lotkeeper.operators.keyed import stack
 from lotkeeper.operators.reports import sales_figures, weekly_totals
 from lotkeeper.rules import Mode
 from lotkeeper.sources.warehouse import Change, Warehouse
@@ -20,28 +21,33 @@ _WEEK_OFFSETS = {Mode.INTENDED: "4 days", Mode.LITERAL: "3 days"}
 
 
 def total_incoming_weeks(warehouse: Warehouse, incoming: DataFrame) -> DataStreamWriter:
-    """Ingest arriving sales and keep their weekly totals; a late sale corrects its own week."""
+    """Ingest arriving sales and keep their weekly totals; a late sale corrects its own week.
+
+    Direct sales that another job recorded first are counted too, with the next batch.
+    """
 
     def add(warehouse: Warehouse, batch: DataFrame) -> None:
         with warehouse.change() as change:
-            add_to_totals(change, tables.WEEKLY_INTAKE, weekly_totals(admit_sales(change, batch)))
+            table, before = tables.WEEKLY_INTAKE, change.before
+            new = admit_sales(change, batch)
+            by_others = before.appended_since(tables.SALES, before.mark(table.name) or 0)
+            if by_others is not None:
+                new = stack(new, by_others.where("request_id IS NULL"))
+            add_to_totals(change, table, weekly_totals(new))
+            change.set_mark(table.name, before.version + 1)
 
     return each_batch(warehouse, "total_incoming_weeks", incoming, add)
 
 
 def total_weeks(
-    warehouse: Warehouse, sales: DataFrame, mode: Mode = Mode.INTENDED, lateness: str | None = None
+    warehouse: Warehouse, sales: DataFrame, mode: Mode = Mode.INTENDED
 ) -> DataStreamWriter:
     """Keep the weekly totals of a stream of recorded sales, as seven-day event-time windows.
 
-    Args:
-        lateness: How long, such as ``"45 days"``, a week stays open for back-dated sales. By
-            default every week does, which costs one row of state per week.
+    Every week stays open for back-dated sales, which costs one row of state per week.
     """
     table = LIVE_WEEKS[mode]
     timed = sales.where(counts_in_a_week("sold_at", mode)).withColumn("at", event_time("sold_at"))
-    if lateness is not None:
-        timed = timed.withWatermark("at", lateness)
     weeks = (
         timed.groupBy(F.window("at", "7 days", startTime=_WEEK_OFFSETS[mode]))
         .agg(*sales_figures())

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lotkeeper.sources.deliveries import deliveries
+from lotkeeper.sources.deliveries import deliveries, joint_deliveries
 from lotkeeper.sources.warehouse import Change, Warehouse
 from lotkeeper.tables import Table
 
-StreamJob = Callable[[Warehouse, DataFrame], DataStreamWriter]
+# Takes a warehouse, and a stream for each feed that it reads.
+StreamJob = Callable[..., DataStreamWriter]
 Step = Callable[[Change, DataFrame], None]
 
 
@@ -79,7 +80,7 @@ def backfill(
     folder: str,
     feed: Table,
     arrival: str | None = None,
-    batches: int = 3,
+    batches: int | None = None,
 ) -> None:
     """Stream an exported feed through a job in several batches, in order of ``arrival`` if given.
 
@@ -90,6 +91,13 @@ def backfill(
         drain(job(warehouse, stream))
 
 
+def backfill_jointly(warehouse: Warehouse, job: StreamJob, folder: str, *feeds: Table) -> None:
+    """``backfill`` for a job that reads several feeds, which arrive in one order of time."""
+    spool = warehouse.folder.path(f"spool/{job.__name__}")
+    for streams in joint_deliveries(warehouse.spark, folder, feeds, spool):
+        drain(job(warehouse, *streams))
+
+
 def _writer(
     warehouse: Warehouse, name: str, stream: DataFrame, sink: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:

@@ -9,9 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from lotkeeper.functions.availability import status_for
 from lotkeeper.jobs import sales, stock
 from lotkeeper.operators import lots
+from lotkeeper.operators.keyed import stack
 from lotkeeper.sources.warehouse import Change, Warehouse
 from lotkeeper.streaming.running import each_append, each_batch
-from lotkeeper.tables import SALE_LOT_FEED, SOLD_AVAILABILITY, STOCK
+from lotkeeper.tables import INCOMING_SALES, SALE_LOT_FEED, SALE_REQUESTS, SOLD_AVAILABILITY, STOCK
 
 
 def ingest_sales(warehouse: Warehouse, incoming: DataFrame) -> DataStreamWriter:
@@ -56,3 +57,18 @@ def answer_requests(warehouse: Warehouse, requests: DataFrame) -> DataStreamWrit
     """Answer requests in order of id, with all effects of accepted ones; no answer is revised."""
     in_order_of_id = partial(sales.process_sales, by_id=True)
     return each_batch(warehouse, "answer_requests", requests, in_order_of_id)
+
+
+def sell_side_by_side(
+    warehouse: Warehouse, incoming: DataFrame, requests: DataFrame
+) -> DataStreamWriter:
+    """Record direct sales and answer requests from one stock, in one order of arrival."""
+
+    def sell(warehouse: Warehouse, batch: DataFrame) -> None:
+        direct, asked = (
+            batch.where(F.isnotnull(feed.id)).select(*feed.columns)
+            for feed in (INCOMING_SALES, SALE_REQUESTS)
+        )
+        sales.sell_side_by_side(warehouse, direct, asked)
+
+    return each_batch(warehouse, "sell_side_by_side", stack(incoming, requests), sell)

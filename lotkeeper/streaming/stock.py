@@ -5,15 +5,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lotkeeper.functions.availability import is_low
-from lotkeeper.functions.calendar import event_time
 from lotkeeper.functions.numbers import or_zero
 from lotkeeper.jobs import stock
+from lotkeeper.jobs.intake import without_receipt
 from lotkeeper.operators import lots
 from lotkeeper.operators.alerts import merge_bursts
 from lotkeeper.operators.keyed import narrowed
 from lotkeeper.sources.warehouse import Change, Warehouse
-from lotkeeper.streaming.running import each_batch, each_update
-from lotkeeper.tables import ALERT_BURSTS, AVAILABILITY, PRODUCTS, STOCK
+from lotkeeper.streaming.running import each_batch
+from lotkeeper.tables import (
+    ALERT_BURSTS,
+    AVAILABILITY,
+    BURST_RECEIPTS,
+    PRODUCTS,
+    STOCK,
+    STOCK_UPDATES,
+    UPDATE_EFFECTS,
+)
 
 
 def alert_on_updates(warehouse: Warehouse, updates: DataFrame) -> DataStreamWriter:
@@ -22,14 +30,20 @@ def alert_on_updates(warehouse: Warehouse, updates: DataFrame) -> DataStreamWrit
 
 
 def track_availability(warehouse: Warehouse, updates: DataFrame) -> DataStreamWriter:
-    """Apply updates in order of id, keeping statuses current and counting how often they switch."""
+    """Apply updates in order of id. Each batch's stock, alerts and statuses appear together.
+
+    It also logs what every update did, and counts how often each product's status switches.
+    """
 
     def apply(warehouse: Warehouse, batch: DataFrame) -> None:
         with warehouse.change() as change:
-            changes = stock.admit_updates(change, batch)
+            changes, products = stock.admit_updates(change, batch), change.read(PRODUCTS)
             stock.store_closing_lots(change, changes, lots.BY_ID)
-            held = narrowed(change.read(STOCK), changes)
-            switches = change.hold(lots.status_switches(change.read(PRODUCTS), held, changes))
+            stock.raise_update_alerts(change, changes)
+            steps = change.hold(lots.lot_steps(narrowed(change.read(STOCK), changes), changes))
+            totals = change.hold(lots.running_totals(steps))
+            change.append(UPDATE_EFFECTS, lots.update_effects(products, steps, totals))
+            switches = lots.status_switches(products, totals)
             stock.store_statuses(change, switches)
             earlier = change.read(AVAILABILITY).selectExpr("product_id", "status_changes AS so_far")
             counted = switches.join(earlier, "product_id", "left").withColumn(
@@ -41,21 +55,20 @@ def track_availability(warehouse: Warehouse, updates: DataFrame) -> DataStreamWr
 
 
 def bundle_alerts(
-    warehouse: Warehouse, updates: DataFrame, gap_seconds: int = 3600, lateness: str | None = None
+    warehouse: Warehouse, updates: DataFrame, gap_seconds: int = 3600
 ) -> DataStreamWriter:
     """Keep one notice per product and burst of alerts, updating it while the burst goes on.
 
+    Repeats are recognised by their receipts, so the stream has no state and no row is too late.
+
     Args:
         gap_seconds: The longest pause within a burst.
-        lateness: How long, such as ``"30 days"``, to remember update ids for spotting repeats;
-            rows later than that are dropped. By default nothing is forgotten or dropped.
     """
-    low = updates.where(is_low())
-    if lateness is None:
-        low = low.dropDuplicates(["update_id"])
-    else:
-        timed = low.withColumn("at", event_time("changed_at")).withWatermark("at", lateness)
-        low = timed.dropDuplicatesWithinWatermark(["update_id"])
+
+    def bundle(warehouse: Warehouse, low: DataFrame) -> None:
+        with warehouse.change() as change:
+            fresh = without_receipt(change.before, STOCK_UPDATES, low, [BURST_RECEIPTS])
+            extend(change, change.append(BURST_RECEIPTS, fresh).result())
 
     def extend(change: Change, batch: DataFrame) -> None:
         alerts = lots.update_changes(batch, change.read(STOCK)).selectExpr(
@@ -76,4 +89,4 @@ def bundle_alerts(
         rows = merged.join(reopened.select(*ALERT_BURSTS.key), ALERT_BURSTS.key, "full")
         change.upsert(ALERT_BURSTS, rows, removed="alert_count IS NULL")
 
-    return each_update(warehouse, "bundle_alerts", low, extend)
+    return each_batch(warehouse, "bundle_alerts", updates.where(is_low()), bundle)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 MONEY = "decimal(10,2)"
 MONEY_SUM = "decimal(20,2)"
@@ -186,7 +186,7 @@ REQUEST_OUTCOMES = Table(
     SALE_REQUESTS.columns,
     extras=_columns(
         f"outcome string, message string, total {MONEY}, lot_id bigint, lot_active boolean, "
-        "decrements int, balance_after bigint"
+        "decrements int, balance_after bigint, lot_balance bigint"
     ),
 )
 UPDATE_RECEIPTS = Table("update_receipts", STOCK_UPDATES.columns)
@@ -207,6 +207,11 @@ RECEIPTS = {
     PRODUCT_REQUESTS: PRODUCT_RECEIPTS,
     PRODUCT_IMPORTS: IMPORT_RECEIPTS,
 }
+# Jobs with another effect than a feed's main one keep their own, so neither job hides the other's.
+INGEST_RECEIPTS = Table("ingest_receipts", INCOMING_SALES.columns, extras={"outcome": "string"})
+CORRECTION_RECEIPTS = Table("correction_receipts", INCOMING_SALES.columns)
+BURST_RECEIPTS = Table("burst_receipts", STOCK_UPDATES.columns)
+RESTOCK_RECEIPTS = Table("restock_receipts", STOCK_UPDATES.columns, extras={"opens": "boolean"})
 CHECKED_FEEDS = {feed: Table(f"checked_{feed.name}", feed.columns) for feed in TYPED_FEEDS}
 
 # Logs and audits.
@@ -220,6 +225,28 @@ LOT_CHANGES = Table(
     key_size=4,
 )
 SALE_LOT_FEED = Table("sale_lot_feed", LOT_CHANGES.columns, key_size=4)
+UPDATE_EFFECTS = Table(
+    "update_effects",
+    _columns(
+        "update_id bigint, lot_id bigint, product_id bigint, old_quantity bigint, quantity int, "
+        "message string, active_total bigint, status string"
+    ),
+    key_size=2,
+)
+SALE_CORRECTIONS = Table(
+    "sale_corrections",
+    _columns(
+        f"sale_id bigint, received_at {TIME}, action string, product_id bigint, quantity int, "
+        f"total {MONEY}, payment_method string, sold_at {TIME}, old_product_id bigint, "
+        f"old_quantity int, old_total {MONEY}, old_payment_method string"
+    ),
+    extras=SALES.extras,
+    key_size=2,
+)
+PRODUCT_MERGES = Table(
+    "product_merges", _columns(f"product_id bigint, survivor_id bigint, merged_at {TIME}")
+)
+ARCHIVES = {table: replace(table, name=f"archived_{table.name}") for table in STORED}
 PURGE_AUDIT = Table(
     "purge_audit",
     _columns(
@@ -322,8 +349,11 @@ ALERT_BURSTS = Table(
 _WRITTEN = (
     *STORED,
     *RECEIPTS.values(),
+    *(INGEST_RECEIPTS, CORRECTION_RECEIPTS, BURST_RECEIPTS, RESTOCK_RECEIPTS),
     *CHECKED_FEEDS.values(),
-    *(LOT_CHANGES, SALE_LOT_FEED, PURGE_AUDIT, JOB_RUNS),
+    *ARCHIVES.values(),
+    *(LOT_CHANGES, SALE_LOT_FEED, UPDATE_EFFECTS, SALE_CORRECTIONS, PRODUCT_MERGES),
+    *(PURGE_AUDIT, JOB_RUNS),
     *(JOURNAL, REPLAY_OUTCOMES, REPLAY_REMOVALS),
     *(WEEKLY_REPORTS, LITERAL_WEEKLY_REPORTS, WEEKLY_TOTALS, WEEKLY_INTAKE, PRODUCT_TOTALS),
     *(LIVE_WEEKS, LIVE_LITERAL_WEEKS, LIVE_SALES_REPORT, AVAILABILITY, SOLD_AVAILABILITY),

@@ -151,6 +151,7 @@ class Bookkeeper:
             return
         if mode == Mode.LITERAL and serving:
             self.set_lot(serving[0], serving[0].quantity - quantity, at)
+        self.last_ids[tables.SALES] = max(self.last_ids[tables.SALES], 10**18)
         self.insert(tables.SALES, row.product_id, quantity, total, at, row.payment_method)
         self.take(row.product_id, quantity, at)
         if mode == Mode.LITERAL:

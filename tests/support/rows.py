@@ -21,6 +21,7 @@ _ARROW_TYPES = {
     "decimal(10,2)": pa.decimal128(10, 2),
     "decimal(12,2)": pa.decimal128(12, 2),
 }
+_SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
 def product(product_id, name="Taza", price="10.00", status="activo"):
@@ -69,12 +70,13 @@ def write_export(folder, rows_by_name):
 
 
 def run_sql(sql, folder):
-    """The column names and rows of DuckDB SQL over a folder's tables."""
+    """The columns, as Spark's ``dtypes`` lists them, and the rows of DuckDB SQL over a folder."""
     with duckdb.connect() as database:
         for table in (*STORED, *FEEDS):
             database.read_parquet(f"{folder}/{table.name}.parquet").create_view(table.name)
         result = database.sql(sql)
-        return result.columns, result.fetchall()
+        kinds = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
+        return list(zip(result.columns, kinds)), result.fetchall()
 
 
 def ordered(rows):

@@ -43,6 +43,18 @@ def test_queries_are_listed_and_run_by_name(spark, export, capsys):
     assert "accepted" in capsys.readouterr().out
 
 
+def test_a_query_with_parameters_sees_a_sale_that_was_just_applied(spark, export, tmp_path, capsys):
+    target = ["--warehouse", str(tmp_path / "warehouse")]
+    main(["apply", "sale_requests", "--input", export, *target])
+    for product_id, is_shown in ((1, True), (2, False)):
+        main(["query", "product_lookup", *target, "--set", f"product_id={product_id}"])
+        assert ("60.00" in capsys.readouterr().out) == is_shown
+    main(["query", "weekly_sales", *target, "--set", "as_of=2024-12-09"])
+    assert "60.00" in capsys.readouterr().out
+    with pytest.raises(ValueError, match="takes product_id"):
+        main(["query", "product_lookup", *target, "--set", "product=1"])
+
+
 def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(spark, tmp_path):
     with pytest.raises(SystemExit, match="no warehouse"):
         main(["report", "--warehouse", str(tmp_path / "nowhere")])

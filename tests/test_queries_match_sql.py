@@ -1,4 +1,4 @@
-"""Every ready-made query against the SQL that states its result."""
+"""Every ready-made query against the SQL that states its columns, their types and its rows."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -27,7 +27,7 @@ def results(request, spark, slicing_spark, folders):
 
     def run(tables, name):
         rows = QUERIES[name](slicing_spark if tables == "awkward" else spark, folders[tables])
-        return rows.columns, rows.collect()
+        return rows.dtypes, rows.collect()
 
     selected = [
         (item.callspec.params["tables"], item.callspec.params["name"])

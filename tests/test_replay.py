@@ -2,24 +2,34 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import patch
 
 from lotkeeper import Warehouse, tables
+from lotkeeper.jobs.catalog import update_products
 from lotkeeper.jobs.replay import replay_feeds
-from lotkeeper.jobs.sales import process_sales
+from lotkeeper.jobs.sales import ingest_sales, process_sales
+from lotkeeper.operators.ordered import SLICE
 from lotkeeper.plans.periodic import replay_all_changes
-from lotkeeper.sources.exports import read_table
+from lotkeeper.replay import timelines
+from lotkeeper.replay.cleanups import apply_cleanups
+from lotkeeper.replay.journal import build_journal
+from lotkeeper.sources.exports import conform, read_table
+from lotkeeper.sources.scratch import materialize
 from tests.support.awkward import awkward_shop
 from tests.support.bookkeeper import Bookkeeper
 from tests.support.faults import stopped_at_commit
+from tests.support.plans import plan_of
 from tests.support.rows import (
     assert_same_rows,
     cells,
     edit,
     frame,
+    incoming,
     lot,
     product,
     request,
     run_sql,
+    update,
     write_export,
 )
 
@@ -97,3 +107,32 @@ def test_requests_and_alerts_use_the_catalogue_of_their_moment(spark, warehouse_
     names = [message.split('"')[1] for _, message in alerts]
     assert names == ["Vieja", "Nueva"]
     assert cells(warehouse.read(tables.SCAN_ALERTS), "alerted_at") == [(datetime(2024, 12, 4),)]
+
+
+def test_a_replay_builds_on_earlier_edits_and_ingested_sales(spark, warehouse_of):
+    warehouse = warehouse_of(products=[product(1)], stock=[lot(1, 1, 4)])
+    feeds = {feed: frame(spark, feed) for feed in tables.FEEDS}
+    feeds[tables.INCOMING_SALES] = frame(spark, tables.INCOMING_SALES, incoming(1, 1, 4))
+    update_products(warehouse, frame(spark, tables.PRODUCT_EDITS, edit(1, 1)))
+    ingest_sales(warehouse, feeds[tables.INCOMING_SALES])
+    replay_feeds(warehouse, feeds, date(2024, 12, 3), date(2024, 12, 3))
+    assert cells(warehouse.read(tables.PRODUCTS), "status", "edits_applied") == [("inactivo", 1)]
+    assert cells(warehouse.read(tables.SALES), "sale_id") == [(1,)]
+
+
+def test_a_product_that_is_hot_only_by_tied_lot_counts_is_spread(slicing_spark):
+    spark, counts = slicing_spark, [update(number, 5, lot_id=1) for number in range(2000)]
+    feeds = {feed: frame(spark, feed) for feed in tables.FEEDS}
+    feeds[tables.STOCK_UPDATES] = frame(spark, tables.STOCK_UPDATES, *counts)
+    journal = materialize(build_journal(feeds, frame(spark, tables.SALES), 2, 2).drop("reason"))
+    listed = frame(spark, tables.PRODUCTS, product(1), product(2, status="inactivo"))
+    products = conform(listed, tables.PRODUCTS.stored_columns)
+    with patch.object(timelines, "deplete", wraps=timelines.deplete) as deplete:
+        played = timelines.play(
+            journal, products, frame(spark, tables.STOCK, lot(1, 1, 5)), [], [FIRST_DAY]
+        )
+    rows, groups = deplete.call_args.args[:2]
+    assert groups.label(rows).select(SLICE).distinct().count() > 10
+
+    effects = apply_cleanups(played, listed.select("product_id"), [FIRST_DAY])
+    assert "hash(struct(at" in plan_of(effects.lot_changes)

@@ -80,3 +80,14 @@ def test_a_small_batch_narrows_a_table_without_shuffling_it(shuffling):
 def test_a_long_history_is_cut_to_the_ids_of_a_batch(shuffling):
     near = ids_near(sales(shuffling), shuffling.range(10, 14, 3), "id")
     assert cells(near) == [(10,), (11,), (12,), (13,)]
+
+
+def test_one_old_id_does_not_reopen_the_history_after_it(shuffling):
+    batch = shuffling.sql("VALUES (3L), (59000L), (59001L), (NULL)").toDF("id")
+    assert cells(ids_near(sales(shuffling), batch, "id")) == [(3,), (59_000,), (59_001,)]
+
+
+def test_scattered_ids_are_all_found(shuffling):
+    history = shuffling.range(-5_000, 5_000).selectExpr("id * 1000000007 AS id")
+    batch = history.where("id % 2 = 0")
+    assert set(cells(ids_near(history, batch, "id"))) >= set(cells(batch))

@@ -3,7 +3,6 @@
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import partial
-from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
@@ -11,12 +10,13 @@ import pytest
 
 from lotkeeper import tables
 from lotkeeper.plans import streams as plans
-from lotkeeper.sources.deliveries import read_feed
+from lotkeeper.sources.deliveries import MAX_BATCH_BYTES, deliveries
 from lotkeeper.streaming import catalog, reports, sales, stock
 from lotkeeper.streaming.running import backfill, drain
 from lotkeeper.tables import INCOMING_SALES, PRODUCT_EDITS, SALE_REQUESTS, SALES, STOCK_UPDATES
 from tests.support.bookkeeper import Bookkeeper, distinct
 from tests.support.faults import stopped_at_commit
+from tests.support.inbox import deliver
 from tests.support.rows import (
     as_arrow,
     assert_same_rows,
@@ -29,15 +29,6 @@ from tests.support.rows import (
 )
 
 
-def deliver(warehouse, job, feed, rows=None):
-    """Drop a file into the inbox, if rows are given, and run the job from its checkpoint."""
-    inbox = Path(warehouse.folder.root).with_name("inbox")
-    inbox.mkdir(exist_ok=True)
-    if rows is not None:
-        pq.write_table(as_arrow(feed, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
-    drain(job(warehouse, read_feed(warehouse.spark, str(inbox), feed)))
-
-
 def deliver_roughly(warehouse, job, feed, shop, arrival=None):
     """Deliver a feed in two pieces, the second with repeats of the first, and stop the job twice.
 
@@ -138,7 +129,7 @@ def test_a_stopped_backfill_goes_on_with_the_next_delivery(shop_folder, shop_war
     with stopped_at_commit(2):
         run("received_at")
     run("received_at")
-    receipts = shop_warehouse.snapshot().read_screened(tables.SALE_RECEIPTS)
+    receipts = shop_warehouse.snapshot().read_screened(tables.INGEST_RECEIPTS)
     _, expected = run_sql(plans.STREAM_SALES_INGEST_SQL, shop_folder)
     assert_same_rows(cells(receipts, "sale_id", "outcome"), [row[:2] for row in expected])
     assert shop_warehouse.snapshot().version == 3
@@ -163,20 +154,26 @@ def test_a_product_leaves_the_report_and_returns_with_its_full_sums(warehouse_of
         assert cells(warehouse.read(tables.LIVE_SALES_REPORT), "units_sold", "revenue") == expected
 
 
-@pytest.mark.parametrize(("lateness", "counted"), [(None, 2), ("1 day", 1)])
-def test_a_week_closes_only_if_a_lateness_is_set(warehouse_of, lateness, counted):
-    warehouse, job = warehouse_of(), partial(reports.total_weeks, lateness=lateness)
+def test_a_large_backlog_is_cut_by_its_size(spark, shop, shop_folder, tmp_path):
+    session = spark.newSession()
+    session.conf.set(MAX_BATCH_BYTES, "500")
+    steps = list(deliveries(session, shop_folder, SALE_REQUESTS, str(tmp_path), "request_id"))
+    pieces = [pq.read_table(tmp_path / "inbox" / str(number)) for number in range(len(steps))]
+    ids = [number for piece in pieces for number in sorted(piece["request_id"].to_pylist())]
+    assert len(steps) > 5 and ids == sorted(row[0] for row in shop[SALE_REQUESTS.name])
+
+
+def test_a_week_stays_open_however_late_a_sale_comes(warehouse_of):
+    warehouse, job = warehouse_of(), reports.total_weeks
     sunday_night = datetime(2024, 10, 6, 23, 59, 59)
     for number, at in enumerate([sunday_night, datetime(2024, 11, 4), sunday_night]):
         deliver(warehouse, job, SALES, [sale(number, 1, at=at)])
     weeks = cells(warehouse.read(tables.LIVE_WEEKS), "week_start", "sale_count")
-    assert weeks == [(date(2024, 9, 30), counted), (date(2024, 11, 4), 1)]
+    assert weeks == [(date(2024, 9, 30), 2), (date(2024, 11, 4), 1)]
 
 
-@pytest.mark.parametrize("lateness", [None, "1 day"])
-def test_a_late_alert_joins_the_bursts_on_either_side(warehouse_of, lateness):
-    warehouse = warehouse_of(stock=[lot(1, 1, 5)])
-    job = partial(stock.bundle_alerts, lateness=lateness)
+def test_a_late_alert_joins_the_bursts_on_either_side_without_stream_state(warehouse_of):
+    warehouse, job = warehouse_of(stock=[lot(1, 1, 5)]), stock.bundle_alerts
     times = [datetime(2024, 12, 2) + timedelta(seconds=s) for s in (0, 7200, 10_801, 3600)]
     counts = [update(number, 9 - number, lot_id=1, at=at) for number, at in enumerate(times)]
     deliver(warehouse, job, STOCK_UPDATES, counts[:3])
@@ -186,3 +183,4 @@ def test_a_late_alert_joins_the_bursts_on_either_side(warehouse_of, lateness):
         (1, times[0], times[1], 3, 6),
         (1, times[2], times[2], 1, 7),
     ]
+    assert "state" not in warehouse.folder.names("checkpoints/bundle_alerts")
