@@ -1,11 +1,24 @@
 """The command line, from an export to reports."""
 
+from datetime import datetime
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from lotkeeper import Warehouse
 from lotkeeper.cli import main
-from lotkeeper.tables import INCOMING_SALES
-from tests.support.rows import as_arrow, cells, incoming, lot, product, request, write_export
+from lotkeeper.tables import INCOMING_SALES, PRODUCTS, SALE_REQUESTS, STOCK
+from tests.support.rows import (
+    as_arrow,
+    cells,
+    incoming,
+    lot,
+    product,
+    request,
+    update,
+    write_export,
+)
 
 
 @pytest.fixture
@@ -36,6 +49,33 @@ def test_load_apply_stream_schedule_and_report(spark, export, tmp_path, capsys):
     assert cells(spark.read.parquet(str(tmp_path / "out" / "sales")), "units_sold") == [(9,)]
 
 
+def test_restock_sell_correct_merge_and_archive(spark, tmp_path):
+    rows = {
+        "products": [product(1), product(2), product(3, status="inactivo")],
+        "stock_updates": [update(1, 20, product_id=2)],
+        "incoming_sales": [incoming(5, 2, 3), incoming(5, 2, 4, received_at=datetime(2025, 1, 1))],
+        "sale_requests": [request(1, 2, 6)],
+    }
+    target, as_of = ["--warehouse", str(tmp_path / "warehouse")], ["--as-of", "2025-02-01"]
+    both = ["--input", write_export(tmp_path, rows), *target]
+    for feed in (INCOMING_SALES, SALE_REQUESTS):
+        (tmp_path / feed.name).mkdir()
+        pq.write_table(as_arrow(feed, rows[feed.name]), tmp_path / feed.name / "a.parquet")
+    pq.write_table(pa.table({"product_id": [1, 2], "group": [7, 7]}), tmp_path / "groups")
+
+    main(["restock", *both])
+    main(["sell", "--inbox", str(tmp_path), *target])
+    main(["correct", *both])
+    main(["merge", "--groups", str(tmp_path / "groups"), *as_of, *target])
+    main(["archive", *as_of, *target])
+    main(["query", "sales_detail", "--output", str(tmp_path / "out"), *target])
+
+    assert cells(spark.read.parquet(str(tmp_path / "out")), "units_sold") == [(4,), (6,)]
+    warehouse = Warehouse(spark, target[1])
+    assert cells(warehouse.read(PRODUCTS), "product_id") == [(1,)]
+    assert cells(warehouse.read(STOCK), "product_id", "quantity") == [(1, 11)]
+
+
 def test_queries_are_listed_and_run_by_name(spark, export, capsys):
     main(["queries"])
     assert "check_sale_requests" in capsys.readouterr().out

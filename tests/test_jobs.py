@@ -20,6 +20,7 @@ from tests.support.rows import (
     frame,
     lot,
     product,
+    request,
     sale,
     write_export,
 )
@@ -122,6 +123,28 @@ def test_stored_totals_equal_a_recount_after_overlapping_merges(spark, shop_fold
         assert cells(shop_warehouse.read(table)) == cells(recount(history), *table.columns)
 
 
+def test_the_sales_detail_quarantines_undated_and_orphaned_sales_once(warehouse_of):
+    sold = [sale(1, 1), sale(2, 1, at=None), sale(3, 9)]
+    warehouse = warehouse_of(products=[product(1)], product_sales=sold)
+    for _ in range(2):
+        reports.write_sales_detail(warehouse)
+    assert cells(warehouse.read(tables.SALES_DETAIL), "sale_id") == [(1,)]
+    refused = cells(warehouse.read(tables.SALES_DETAIL.quarantine), "sale_id", "reason")
+    assert refused == [(2, "sold_at: missing"), (3, "product_id: unknown")]
+
+
+def test_pricing_quarantines_the_requests_that_it_cannot_price(spark, warehouse_of):
+    warehouse = warehouse_of(products=[product(1, price="10.00")])
+    calls = [request(1, 1, 10**7), request(2, 9, 1), request(3, 1, None), request(4, 1, 1)]
+    sales.price_sales(warehouse, frame(spark, tables.SALE_REQUESTS, *calls))
+    assert cells(warehouse.read(tables.PRICED_SALES), "request_id") == [(4,)]
+    assert cells(warehouse.read(tables.PRICED_SALES.quarantine), "request_id", "reason") == [
+        (1, "total: out_of_range"),
+        (2, "product_id: unknown"),
+        (3, "quantity: missing"),
+    ]
+
+
 def test_weekly_reports_catch_up_without_repeating_a_week(shop_warehouse):
     for as_of in (date(2024, 10, 7), date(2024, 12, 1), date(2024, 12, 1)):
         reports.report_weeks(shop_warehouse, as_of)

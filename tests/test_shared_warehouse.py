@@ -86,6 +86,12 @@ def test_both_kinds_of_sale_stream_side_by_side_through_a_stop(shop, shop_folder
     books.assert_matches(shop_warehouse)
 
 
+def test_requests_stream_although_no_direct_sale_ever_comes(spark, tmp_path):
+    rows = {"products": [product(1)], "stock": [lot(1, 1, 5)], "sale_requests": [request(1, 1, 2)]}
+    served = plans.stream_sales_and_requests(spark, write_export(tmp_path, rows))
+    assert cells(served, "source", "balance_after") == [("request", 3)]
+
+
 def test_tracked_updates_alert_once_beside_the_alert_stream(shop, shop_warehouse):
     updates = sorted(shop[STOCK_UPDATES.name], key=lambda row: row[0])
     deliver(shop_warehouse, stock_streams.alert_on_updates, STOCK_UPDATES, updates[:100])
