@@ -16,7 +16,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,32 +62,47 @@ class _Table(NamedTuple):
 
 
 @dataclass(frozen=True)
-class UrlModel:
-    """The two character models, and the curve from their ratio to the probability of rejection.
+class CharacterModel:
+    """A Markov model of variable order.
 
     Attributes:
-        tables: For accepted and then rejected URLs: the share of each gram in its context, and
-            the sum of those shares for each context. The rest falls to the next shorter context.
+        shares: The probability that each kept gram takes in its context.
+        taken: The sum of those for each context. The rest falls to the next shorter context.
     """
 
     order: int
-    tables: Broadcast
+    shares: _Table
+    taken: _Table
+
+    def predict(self, longest: np.ndarray) -> np.ndarray:
+        """The probability of each gram's last symbol after the others."""
+        probability = np.full(len(longest), 1 / _SYMBOLS)
+        for grams in _endings(longest, self.order):
+            left_over = 1 - self.taken.get(grams >> _SYMBOL_BITS)
+            probability = self.shares.get(grams) + left_over * probability
+        return probability
+
+
+@dataclass(frozen=True)
+class UrlModel:
+    """Two character models, and the curve from their ratio to the probability of rejection."""
+
+    accepted: CharacterModel
+    rejected: CharacterModel
     slope: float = 0.0
     intercept: float = 0.0
 
     def log_ratio(self, url: str = "url") -> Column:
         """How much likelier a whole URL is under the model of rejected ones, in nats per byte."""
-        order, tables = self.order, self.tables
 
         @F.arrow_udf("double")
         def log_ratio(urls: pa.Array) -> pa.Array:
             ratios = np.zeros(len(urls))
             for rows in chunks(urls, _CHUNK_BYTES):
-                owners, longest = _longest_grams(urls[rows], order)
+                owners, longest = _longest_grams(urls[rows], self.accepted.order)
                 distinct, places = np.unique_inverse(longest)
-                accepted, rejected = (_predict(distinct, order, *model) for model in tables.value)
-                total = np.bincount(owners, np.log(rejected / accepted)[places])
-                ratios[rows] = total / np.bincount(owners)
+                odds = self.rejected.predict(distinct) / self.accepted.predict(distinct)
+                ratios[rows] = np.bincount(owners, np.log(odds)[places]) / np.bincount(owners)
             return pa.array(ratios)
 
         return log_ratio(_model_input(url))
@@ -154,8 +168,8 @@ def train_url_model(examples: DataFrame, order: int = 6, max_grams: int = MAX_GR
     is_held_out = F.pmod(F.xxhash64("url"), _HELD_OUT_ONE_IN) == 0
     with temporary(distinct, spark) as known:
         models = _count_models(known.where(~is_held_out), order, max_grams)
-        model = UrlModel(order, spark.sparkContext.broadcast(models))
-        if not all(len(grams) for (grams, _), _ in models):
+        model = UrlModel(*models)
+        if not all(len(each.shares.keys) for each in models):
             return model
         ratio = F.round(model.log_ratio(), _RATIO_DIGITS).alias("ratio")
         bins = known.where(is_held_out).groupBy(ratio, "rejected").count().collect()
@@ -163,7 +177,8 @@ def train_url_model(examples: DataFrame, order: int = 6, max_grams: int = MAX_GR
     return replace(model, slope=slope, intercept=intercept)
 
 
-def _count_models(examples: DataFrame, order: int, max_grams: int) -> list[tuple[tuple, tuple]]:
+def _count_models(examples: DataFrame, order: int, max_grams: int) -> list[CharacterModel]:
+    """The model of the accepted examples, and that of the rejected ones."""
     counted = (
         examples.select("rejected", _model_input("url").alias("url"))
         .mapInArrow(partial(_count_grams, order=order), "rejected boolean, gram bigint, met bigint")
@@ -181,7 +196,8 @@ def _count_models(examples: DataFrame, order: int, max_grams: int) -> list[tuple
             kept = grams.where((F.col("rejected") == rejected) & often).toArrow().sort_by("gram")
             keys, shares = kept["gram"].to_numpy(), kept["share"].to_numpy()
             contexts, places = np.unique_inverse(keys >> _SYMBOL_BITS)
-            models.append(((keys, shares), (contexts, np.bincount(places, shares))))
+            taken = _Table(contexts, np.bincount(places, shares))
+            models.append(CharacterModel(order, _Table(keys, shares), taken))
     return models
 
 
@@ -213,15 +229,6 @@ def _endings(longest: np.ndarray, order: int) -> Iterator[np.ndarray]:
     return (longest & (2 ** (_SYMBOL_BITS * size) - 1) for size in range(1, order + 2))
 
 
-def _predict(longest: np.ndarray, order: int, shares: tuple, context_sums: tuple) -> np.ndarray:
-    """The probability of each gram's last symbol after the others."""
-    probability = np.full(len(longest), 1 / _SYMBOLS)
-    for grams in _endings(longest, order):
-        left_over = 1 - _Table(*context_sums).get(grams >> _SYMBOL_BITS)
-        probability = _Table(*shares).get(grams) + left_over * probability
-    return probability
-
-
 def _fit_curve(ratios: np.ndarray, rejected: np.ndarray, counts: np.ndarray) -> list[float]:
     """Slope and intercept by Newton's method. Without examples, the ratio stands as it is."""
     rejections, acceptances = counts @ rejected, counts @ (1 - rejected)

@@ -98,7 +98,7 @@ def test_the_ratio_is_that_of_plainly_counted_models(spark):
 
 def test_the_models_stay_within_their_bound(spark):
     small = train_url_model(examples(spark, [*map(example, range(300))]), max_grams=500)
-    assert all(0 < len(grams) <= 500 for (grams, _), _ in small.tables.value)
+    assert all(0 < len(each.shares.keys) <= 500 for each in (small.accepted, small.rejected))
 
 
 @pytest.mark.parametrize("rows", [[], [example(3 * n) for n in range(20)]])
