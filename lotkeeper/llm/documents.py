@@ -18,7 +18,8 @@ def doc_id() -> Column:
 
 def identity() -> Column:
     """``document``: a join key that tells different texts apart even if ids repeat or are null."""
-    return F.struct(doc_id(), F.xxhash64(text_bytes()).alias("text_hash")).alias("document")
+    # With the very type that stored keys have, a join needs no cast, and so no second shuffle.
+    return F.struct(doc_id(), F.xxhash64(text_bytes())).cast(IDENTITY_TYPE).alias("document")
 
 
 def identified(documents: DataFrame) -> DataFrame:

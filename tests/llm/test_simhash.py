@@ -1,6 +1,7 @@
 """SimHash groups, against a comparison of all pairs."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -9,6 +10,7 @@ import xxhash
 
 from lotkeeper.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links
 from tests.llm.support import bag, documents, odd_rows, prose, with_clashing_columns
+from tests.support.plans import plan_of
 
 LONG = prose(2000, "original")
 ROWS = [
@@ -66,6 +68,7 @@ def test_one_row_of_each_group_stays(slicing_spark, expected):
     rows = with_clashing_columns(documents(slicing_spark, ROWS))
     kept = drop_near_duplicates(rows)
     assert kept.dtypes == rows.dtypes
+    assert len(re.findall(r"\) Exchange\nInput .*\brow#", plan_of(kept))) == 1
     assert bag(kept, "doc_id") == Counter((first,) for _, first in {row[2:] for row in expected})
 
 
