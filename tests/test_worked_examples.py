@@ -133,6 +133,11 @@ CASES = {
         products=[*map(product, range(1, 6), ["Taza añil", " TAZA  ANIL ", "Taza\tañil", "", " "])],
         stock=[lot(1, 1, 5), lot(2, 2, -2), lot(3, 2, 9, status="inactivo")],
     ),
+    "feed_health": case(
+        "feed arrival_date new_ids redeliveries invalid_ids",
+        [("incoming_sales", day("2024-11-18"), 2, 1, 1)],
+        incoming_sales=[incoming(1, 1, at=NOON), incoming(1, None), incoming(2, 1, at=NOON)],
+    ),
     "intermittent_demand": case(
         "selling_weeks demand_size demand_interval weekly_demand",
         [(2, 12.0, 1.2, 10.0)],
