@@ -35,18 +35,24 @@ class Substrings:
         """
         order, places = strings.copy(), np.arange(len(strings))
         sizes, depths = np.array([len(strings)]), np.array([0])
+        keys = self._keys(strings, np.zeros_like(strings))
         random = np.random.default_rng(0)
         while len(places):
-            unsettled, ranges = order[places], np.repeat(np.arange(len(sizes)), sizes)
-            keys = self._keys(unsettled, depths[ranges])
+            ranges = np.repeat(np.arange(len(sizes)), sizes)
             pivots = keys[bounds_of(sizes)[:-1] + random.integers(sizes)]
-            parts = 3 * ranges + (keys >= pivots[ranges]) + (keys > pivots[ranges])
-            order[places] = unsettled[np.argsort(parts, kind="stable")]
+            own_pivots = pivots[ranges]
+            parts = 3 * ranges + (keys >= own_pivots) + (keys > own_pivots)
+            moved = np.argsort(parts.astype(np.min_scalar_type(3 * len(sizes))), kind="stable")
+            order[places] = order[places[moved]]
             sizes = np.bincount(parts, minlength=3 * len(sizes))
             depths = (depths[:, None] + [0, _STEP, 0]).ravel()
             is_open = sizes > 1
             is_open[1::3] &= _size_of(pivots) == _STEP
-            places = places[np.repeat(is_open, sizes)]
+            stays = np.repeat(is_open, sizes)
+            places, moved = places[stays], moved[stays]
+            middle = np.flatnonzero((keys == own_pivots)[moved])
+            keys = keys[moved]
+            keys[middle] = self._keys(order[places[middle]], depths[parts[moved[middle]]])
             sizes, depths = sizes[is_open], depths[is_open]
         return order
 
@@ -65,6 +71,10 @@ class Substrings:
         """The common prefix of each string with the one before it; 0 for the first."""
         return np.append(0, self.common_prefixes(order[:-1], order[1:]))[: len(order)]
 
+    def leading_keys(self) -> np.ndarray:
+        """A number per string. Where two of them differ, they order their strings."""
+        return self._keys(np.arange(len(self.starts)), np.zeros_like(self.starts))
+
     def _keys(self, strings: np.ndarray, depths: np.ndarray) -> np.ndarray:
         """Up to seven bytes and then their number, so that a string sorts before its extensions."""
         sizes = np.minimum(self.lengths[strings] - depths, _STEP)

@@ -5,9 +5,9 @@ corpus ``min_bytes`` times over, so each window picks an *anchor* inside itself
 alone, where a hash is lowest. Equal windows pick the same place and neighbouring ones mostly share
 an anchor. Only the suffixes at anchors are sorted, each carrying the bytes that its windows span.
 
-Sampled splitters range-partition the suffixes by their leading bytes, and each bucket is sorted by
-multikey quicksort. Two windows are equal if their suffixes agree far enough ahead, and the bytes
-behind the anchors agree too.
+Sampled splitters range-partition the suffixes by their leading bytes, and the distinct ones of each
+bucket are sorted by multikey quicksort. Two windows are equal if their suffixes agree far enough
+ahead, and the bytes behind the anchors agree too.
 
 Splitters fall wherever they balance the load, even through a million copies of one passage. A
 window can equal one in another bucket only if, from its anchor on, it is a prefix of a splitter.
@@ -19,6 +19,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,9 @@ MAX_BUCKETS = 2**19
 
 _DRAWS_PER_BUCKET = 32
 _WINDOWS_PER_STRETCH = 2**16
+# Anchors are found in chunks that fit the cache; all later steps take many chunks at once.
 _CHUNK_BYTES = 2**16
+_BATCH_BYTES = 2**21
 _ROW_OVERHEAD_BYTES = 64
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SUFFIX_TYPE = f"document {IDENTITY_TYPE}, start bigint, lead int, text binary, echoes_end bigint"
@@ -55,13 +58,104 @@ class _Anchoring:
     choices: int
 
     def anchors(self, data: np.ndarray) -> np.ndarray:
-        """The anchor of the window at each offset: the leftmost choice with the lowest hash."""
+        """The anchor of the window at each offset: the leftmost choice with the lowest hash.
+
+        Hash and offset share 32 bits. Offsets always get the room that the largest chunk needs, so
+        that a window hashes alike in every chunk.
+        """
+        offset_bits = (_CHUNK_BYTES + _WINDOWS_PER_STRETCH + self.length).bit_length()
         ignored_bits = 8 * max(0, 8 - (self.length - self.choices + 1))
-        hashes = (words_at_every_byte(data) >> ignored_bits) * _ODD_MULTIPLIER
-        lowest, covered = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), 1
+        products = words_at_every_byte(data).view("<u8") * (_ODD_MULTIPLIER << ignored_bits)
+        lowest = products.view(np.uint32)[1::2] & np.uint32(2**32 - 2**offset_bits)
+        lowest |= np.arange(len(lowest), dtype=np.uint32)
+        covered = 1
         while step := min(covered, self.choices - covered):
             lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-        return lowest.astype(np.uint32)
+        return lowest & np.uint32(2**offset_bits - 1)
+
+
+@dataclass(frozen=True)
+class _Suffixes:
+    """The suffixes of a batch of stretches as offsets into its bytes, which stay where they are.
+
+    A suffix's windows span from its start to its end. In periodic text one suffix follows another
+    just like it. Only the first is listed, and its echo end says how far the others, which make it
+    a repeat, reach.
+    """
+
+    stretches: pa.RecordBatch
+    data: np.ndarray
+    offsets: np.ndarray
+    starts: np.ndarray
+    anchors: np.ndarray
+    ends: np.ndarray
+    echo_ends: np.ndarray
+
+    @classmethod
+    def of(cls, stretches: pa.RecordBatch, anchoring: _Anchoring) -> Self:
+        data, offsets = flatten(stretches["text"])
+        parts = [
+            _anchored_spans(*flatten(stretches["text"][rows]), anchoring) + offsets[rows.start]
+            for rows in chunks(stretches["text"], _CHUNK_BYTES)
+        ]
+        starts, anchors, ends = np.concatenate(parts, axis=1)
+        sizes, overlaps = ends - starts, starts[1:] < ends[:-1]
+        alike = np.flatnonzero(overlaps & (np.diff(sizes) == 0) & (np.diff(anchors - starts) == 0))
+        is_echo = np.zeros(len(starts), bool)
+        earlier, later = (_slices(data, starts[side], ends[side]) for side in (alike, alike + 1))
+        is_echo[alike + 1] = earlier == later
+        first = np.flatnonzero(~is_echo)
+        last = np.append(first[1:], len(starts)) - 1
+        return cls(stretches, data, offsets, starts[first], anchors[first], ends[first], ends[last])
+
+    def rows(self, which: np.ndarray) -> pa.RecordBatch:
+        """Some of them with their ``text``, its ``start``, and the ``lead`` before the anchor."""
+        starts, ends, echo_ends = self.starts[which], self.ends[which], self.echo_ends[which]
+        documents, shift = self._origins(starts)
+        return pa.record_batch(
+            {
+                "document": documents,
+                "start": starts + shift,
+                "lead": (self.anchors[which] - starts).astype(np.int32),
+                "text": pa.array(_slices(self.data, starts, ends), pa.binary()),
+                "echoes_end": np.where(echo_ends > ends, echo_ends + shift, 0),
+            }
+        )
+
+    def salts(self, which: np.ndarray) -> np.ndarray:
+        """For some of them, a hash of their place in the corpus."""
+        documents, shift = self._origins(self.starts[which])
+        doc_id, text_hash = (part.fill_null(0).to_numpy() for part in documents.flatten())
+        place = scramble(doc_id) + scramble(text_hash + self.starts[which] + shift)
+        return scramble(place).view(np.int64)
+
+    def _origins(self, starts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """The document at each offset, and what turns the offset into one within that document."""
+        row = np.searchsorted(self.offsets, starts, "right") - 1
+        shifts = self.stretches["start"].to_numpy() - self.offsets[:-1]
+        return self.stretches["document"].take(row), shifts[row]
+
+
+class _Splitters:
+    """The sorted suffixes that lie between the buckets."""
+
+    def __init__(self, suffixes: list[bytes]) -> None:
+        self.suffixes = np.array(suffixes, dtype=object)
+        data, offsets = flatten(pa.array(suffixes, pa.large_binary()))
+        self._keys = _leading_keys(data, offsets[:-1], offsets[1:])
+
+    def buckets(self, suffixes: _Suffixes) -> np.ndarray:
+        """The bucket of each suffix. One that equals splitters goes to any bucket beside them.
+
+        The leading bytes decide, unless a splitter has the same; only then is the rest compared.
+        """
+        keys = _leading_keys(suffixes.data, suffixes.anchors, suffixes.ends)
+        buckets = self._keys.searchsorted(keys, "left")
+        tied = np.flatnonzero(buckets < self._keys.searchsorted(keys, "right"))
+        ahead = _slices(suffixes.data, suffixes.anchors[tied], suffixes.ends[tied])
+        lowest, highest = (self.suffixes.searchsorted(ahead, side) for side in ("left", "right"))
+        buckets[tied] = lowest + suffixes.salts(tied) % (highest - lowest + 1)
+        return buckets
 
 
 def remove_repeated_passages(
@@ -136,7 +230,7 @@ def _sort_suffixes(
     volume = later_windows + suffixes * (anchoring.length + _ROW_OVERHEAD_BYTES)
     wanted = min(math.ceil(volume / bucket_bytes), MAX_BUCKETS)
     splitters = _splitters(stretches, anchoring, wanted, count, suffixes) if wanted > 1 else []
-    shared = spark.sparkContext.broadcast(np.array(splitters, dtype=object))
+    shared = spark.sparkContext.broadcast(_Splitters(splitters))
     buckets = range(len(splitters) + 1)
     at_once = max(math.ceil(len(buckets) / passes), spark.sparkContext.defaultParallelism)
     findings = []
@@ -157,10 +251,10 @@ def _splitters(
     """Evenly spaced suffixes of a sorted random draw. A frequent one is there several times."""
     draws = min(buckets * _DRAWS_PER_BUCKET, suffixes)
     share = min(1.0, draws / count)
+    draw = partial(_draw, anchoring=anchoring, share=draws / (suffixes * share))
     drawn = (
         stretches.sample(share, seed=0)
-        .mapInArrow(partial(_suffixes, anchoring=anchoring), _SUFFIX_TYPE)
-        .sample(min(1.0, draws / (suffixes * share)), seed=1)
+        .mapInArrow(draw, _SUFFIX_TYPE)
         .selectExpr("substring(text, lead + 1) AS suffix", "xxhash64(document, start) AS place")
     )
     ranked = assign_ids(materialize(drawn), "rank", ["suffix", "place"])
@@ -168,85 +262,77 @@ def _splitters(
     return sorted(bytes(row.suffix) for row in chosen.select("suffix").collect())
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch], anchoring: _Anchoring) -> Iterator[pa.RecordBatch]:
-    """Per anchor: the ``text`` that its windows span, its ``start``, and the ``lead`` before it.
+def _anchored_spans(data: np.ndarray, offsets: np.ndarray, anchoring: _Anchoring) -> np.ndarray:
+    """Rows of starts, anchors and ends, for the runs of windows that share a text and an anchor."""
+    anchors = anchoring.anchors(data)
+    past_last_window = offsets[1:] - anchoring.length + 1
+    is_border = run_starts(anchors)
+    is_border[offsets[:-1]] = is_border[past_last_window] = True
+    borders = np.flatnonzero(is_border[: past_last_window[-1] + 1])
+    row = np.searchsorted(offsets, borders[:-1], "right") - 1
+    inside = np.flatnonzero(borders[:-1] < past_last_window[row])
+    starts = borders[inside]
+    return np.stack([starts, anchors[starts], borders[inside + 1] + anchoring.length - 1])
 
-    In periodic text one suffix follows another just like it. Only the first is kept, and
-    ``echoes_end`` says how far the others, which make it a repeat, reach.
-    """
+
+def _suffixes(batches: Iterator[pa.RecordBatch], anchoring: _Anchoring) -> Iterator[_Suffixes]:
     for batch in batches:
-        for rows in chunks(batch["text"], _CHUNK_BYTES):
-            data, offsets = flatten(batch["text"][rows])
-            anchors = anchoring.anchors(data)
-            past_last_window = offsets[1:] - anchoring.length + 1
-            is_border = run_starts(anchors)
-            is_border[offsets[:-1]] = is_border[past_last_window] = True
-            borders = np.flatnonzero(is_border[: past_last_window[-1] + 1])
-            row = np.searchsorted(offsets, borders[:-1], "right") - 1
-            inside = np.flatnonzero(borders[:-1] < past_last_window[row])
-            row, starts = row[inside], borders[inside]
-            ends = borders[inside + 1] + anchoring.length - 1
-            texts = _slices(data, starts, ends)
-            first = np.flatnonzero(run_starts(row) | run_starts(texts))
-            last = np.append(first[1:], len(row)) - 1
-            shift = (batch["start"][rows].to_numpy() - offsets[:-1])[row[first]]
-            yield pa.record_batch(
-                {
-                    "document": batch["document"][rows].take(row[first]),
-                    "start": starts[first] + shift,
-                    "lead": (anchors[starts] - starts)[first].astype(np.int32),
-                    "text": pa.array(texts[first], pa.binary()),
-                    "echoes_end": np.where(last > first, ends[last] + shift, 0),
-                }
-            )
+        for rows in chunks(batch["text"], _BATCH_BYTES):
+            yield _Suffixes.of(batch[rows], anchoring)
+
+
+def _draw(
+    batches: Iterator[pa.RecordBatch], anchoring: _Anchoring, share: float
+) -> Iterator[pa.RecordBatch]:
+    """A share of the suffixes, chosen by a hash of their place."""
+    for suffixes in _suffixes(batches, anchoring):
+        salts = suffixes.salts(np.arange(len(suffixes.starts)))
+        yield suffixes.rows(np.flatnonzero(salts % 2**32 < share * 2**32))
 
 
 def _route(
     batches: Iterator[pa.RecordBatch], anchoring: _Anchoring, splitters: Broadcast, buckets: range
 ) -> Iterator[pa.RecordBatch]:
-    """The suffixes of some buckets. One that equals splitters goes to any bucket beside them."""
-    for batch in batches:
-        routed = []
-        for suffixes in _suffixes([batch], anchoring):
-            data, offsets = flatten(suffixes["text"])
-            ahead = _slices(data, offsets[:-1] + suffixes["lead"].to_numpy(), offsets[1:])
-            lowest = splitters.value.searchsorted(ahead, "left")
-            highest = splitters.value.searchsorted(ahead, "right")
-            doc_id, text_hash = (
-                part.fill_null(0).to_numpy() for part in suffixes["document"].flatten()
-            )
-            salt = scramble(scramble(doc_id) + scramble(text_hash + suffixes["start"].to_numpy()))
-            bucket = lowest + salt.view(np.int64) % (highest - lowest + 1)
-            addressed = suffixes.append_column("bucket", pa.array(bucket, pa.int32()))
-            routed.append(addressed.filter((bucket >= buckets.start) & (bucket < buckets.stop)))
-        yield from (pa.concat_batches(routed[at : at + 64]) for at in range(0, len(routed), 64))
+    """The suffixes of some buckets. The bytes of all others are never copied."""
+    for suffixes in _suffixes(batches, anchoring):
+        bucket = splitters.value.buckets(suffixes)
+        wanted = np.flatnonzero((bucket >= buckets.start) & (bucket < buckets.stop))
+        yield suffixes.rows(wanted).append_column("bucket", pa.array(bucket[wanted], pa.int32()))
 
 
 def _compare_in_bucket(
     batches: Iterator[pa.RecordBatch], anchoring: _Anchoring, splitters: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    """A bucket's repeated spans, its periodic ones, and one copy of each stretch at a boundary."""
+    """A bucket's repeated spans, and one copy of each stretch at a boundary.
+
+    Suffixes with the very same text repeat from end to end, and one stands for them in the sort.
+    """
     if not (batches := list(batches)):
         return
     rows = pa.Table.from_batches(batches)
-    bucket = rows["bucket"][0].as_py()
-    beside = pa.array(splitters.value[max(bucket - 1, 0) : bucket + 1], pa.large_binary())
-    data, offsets = flatten(pa.concat_arrays([*rows["text"].cast(beside.type).chunks, beside]))
     start, lead, echoes_end = (rows[name].to_numpy() for name in ("start", "lead", "echoes_end"))
+    documents = rows["document"].combine_chunks()
+    coded = rows["text"].cast(pa.large_binary()).dictionary_encode().combine_chunks()
+    _, distinct, text_of, copies = np.unique_all(coded.indices.to_numpy())
+    bucket = rows["bucket"][0].as_py()
+    beside = pa.array(splitters.value.suffixes[max(bucket - 1, 0) : bucket + 1], pa.large_binary())
+    data, offsets = flatten(pa.concat_arrays([coded.dictionary, beside]))
+
+    which = np.flatnonzero((copies[text_of] > 1) | (echoes_end > 0))
+    end = np.maximum(start + np.diff(offsets)[text_of], echoes_end)
+    yield _findings(documents, which, start[which], end[which])
+
+    start, lead, count = start[distinct], lead[distinct], len(distinct)
+    found = partial(_findings, documents.take(distinct))
     anchors = offsets[:-1] + np.pad(lead, (0, len(beside)))
     ahead = Substrings(words_at_every_byte(data), anchors, offsets[1:] - anchors)
-    behind = Substrings(words_at_every_byte(data[::-1]), len(data) - anchors[: len(rows)], lead)
-    found = partial(_findings, rows["document"].combine_chunks())
-
+    behind = Substrings(words_at_every_byte(data[::-1]), len(data) - anchors[:count], lead)
     which, first_window, last_window = _repeated_windows(ahead, behind, anchoring)
     yield found(which, start[which] + first_window, start[which] + last_window + anchoring.length)
 
-    which = np.flatnonzero(echoes_end)
-    yield found(which, start[which], echoes_end[which])
-
-    everyone, reach = np.arange(len(rows)), np.zeros(len(rows), np.int64)
-    for splitter in range(len(rows), len(anchors)):
-        shared = ahead.common_prefixes(everyone, np.full(len(rows), splitter))
+    everyone, reach = np.arange(count), np.zeros(count, np.int64)
+    for splitter in range(count, len(anchors)):
+        shared = ahead.common_prefixes(everyone, np.full(count, splitter))
         reach = np.maximum(reach, lead + shared)
     which = np.flatnonzero(reach >= anchoring.length)
     at_boundary = _slices(data, offsets[which], offsets[which] + reach[which])
@@ -297,9 +383,13 @@ def _repeated_windows(
     return order[first >= 0], first[first >= 0], last[first >= 0]
 
 
+def _leading_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return Substrings(words_at_every_byte(data), starts, ends - starts).leading_keys()
+
+
 def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     whole = data.tobytes()
-    pieces = (whole[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
+    pieces = [whole[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
     return np.fromiter(pieces, object, len(starts))
 
 
