@@ -128,8 +128,10 @@ def write_training_shards(
         raise FileExistsError(f"{path} is not empty")
     folder.create("index")
     encoder = DocumentEncoder(spark, tokenizer_file, end_id)
-    in_order = documents.select(doc_id(), valid_text().alias("text")).orderBy(
-        "doc_id", F.xxhash64("text")
+    in_order = (
+        documents.select(doc_id(), "text")
+        .orderBy("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))))
+        .withColumn("text", valid_text())
     )
     encoded = in_order.mapInArrow(partial(_encode_part, encoder=encoder), _STREAM_TYPE)
     with releasing_shuffles(spark), temporary(encoded, spark, compression="zstd") as stream:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lotkeeper.llm.arrays import PerWorker, bounds_of, chunks, cut, flatten
+from lotkeeper.llm.ranked_bpe import SETTLED_CHARACTERS, equivalent_ranks, ranked_encoding
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -27,7 +28,6 @@ _CHUNK_BYTES = 8 * 2**20
 _MAX_REMEMBERED_BYTES = 256 * 2**20
 _ENTRY_OVERHEAD_BYTES = 112
 _WORDS_PER_PHRASE = 16
-_PHRASES_AT_ONCE = 256
 # In UTF-8, the last byte but one of every white space character beyond ASCII is among these.
 _BEFORE_END_OF_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 _IS_ASCII_LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
@@ -112,7 +112,9 @@ class DocumentEncoder:
         self.end_id = end_id
         self.id_type = id_type = "<u2" if highest < 2**16 else "<u4"
         self._memo = PerWorker(
-            spark, definition, lambda given: WordMemo(_WordIds(given, id_type), pa.large_binary())
+            spark,
+            (definition, equivalent_ranks(definition)),
+            lambda given: WordMemo(_WordIds(*given, id_type), pa.large_binary()),
         )
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -125,15 +127,19 @@ class DocumentEncoder:
 
 
 class _WordIds:
-    """Each word's ids as raw bytes. The library is fastest on short phrases of several words."""
+    """Each word's ids as raw bytes. The libraries are fastest on short phrases of several words."""
 
-    def __init__(self, definition: str, id_type: str) -> None:
+    def __init__(self, definition: str, ranks: dict[bytes, int] | None, id_type: str) -> None:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._id_type = id_type
         self._tokenizer = Tokenizer.from_str(definition)
+        self._ranked = ranked_encoding(ranks) if ranks else None
+        special = self._tokenizer.get_added_tokens_decoder()
+        strings = (re.escape(added.content) for added in special.values())
+        self._unusual = re.compile("|".join([f"[^{SETTLED_CHARACTERS}]", *strings]))
         sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
-        for number, added in self._tokenizer.get_added_tokens_decoder().items():
+        for number, added in special.items():
             sizes[number] = len(added.content.encode())
         self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
@@ -142,15 +148,14 @@ class _WordIds:
         starts_phrase = ~_word_borders(data)[offsets]
         starts_phrase[::_WORDS_PER_PHRASE] = True
         phrases = cut(data, offsets[starts_phrase]).view(pa.large_string()).to_pylist()
-        encodings = chain.from_iterable(
-            self._tokenizer.encode_batch_fast(
-                phrases[first : first + _PHRASES_AT_ONCE], add_special_tokens=False
-            )
-            for first in range(0, len(phrases), _PHRASES_AT_ONCE)
-        )
-        ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), self._id_type)
+        ids = np.fromiter(chain.from_iterable(map(self._encode, phrases)), self._id_type)
         return cut(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), offsets))
 
+    def _encode(self, phrase: str) -> list[int]:
+        if self._ranked and not self._unusual.search(phrase):
+            return self._ranked.encode_ordinary(phrase)
+        return self._tokenizer.encode_batch_fast([phrase], add_special_tokens=False)[0].ids
+
 
 def _word_borders(data: np.ndarray) -> np.ndarray:
     """For each offset, the end included: whether a word is sure to start there."""

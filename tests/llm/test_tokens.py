@@ -1,14 +1,18 @@
 """Token counts and ids, against the tokenizer library on whole texts."""
 
+import json
 import os
 import random
+import re
 import sys
 from collections import Counter
 
 import pyarrow as pa
 import pytest
+from tokenizers.pre_tokenizers import ByteLevel
 
 from lotkeeper.llm import tokenizer
+from lotkeeper.llm.ranked_bpe import SETTLED_CHARACTERS, equivalent_ranks, ranked_encoding
 from lotkeeper.llm.token_counts import count_merges, count_tokens
 from lotkeeper.llm.tokenizer import DocumentEncoder, read_definition
 from tests.llm.support import bag, documents, library_ids, odd_rows, with_clashing_columns
@@ -57,3 +61,25 @@ def test_ids_are_those_of_the_library(spark, monkeypatch, remembered_bytes):
 def test_a_tokenizer_that_words_cannot_stand_for_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def test_both_libraries_agree_around_every_settled_character():
+    settled = re.findall(f"[{SETTLED_CHARACTERS}]", "".join(map(chr, range(2**16))))
+    texts = [f"a{c}b 1{c}2 !{c}'s {c}{c}  {c}\n\n{c} the{c}" for c in settled]
+    ranked = ranked_encoding(equivalent_ranks(read_definition()))
+    assert list(map(ranked.encode_ordinary, texts)) == list(map(library_ids, texts))
+
+
+@pytest.mark.parametrize(
+    ("merges", "tokens"),
+    [(["b c", "a b", "ab c"], ["bc", "ab", "abc"]), (["b c", "a b"], ["ab", "bc"])],
+    ids=["a token that is never reached", "ids out of merge order"],
+)
+def test_ranks_are_not_used_where_they_would_merge_otherwise(spark, tmp_path, merges, tokens):
+    settings = json.loads(read_definition()) | {"added_tokens": []}
+    ids = {token: number for number, token in enumerate([*ByteLevel.alphabet(), *tokens])}
+    settings["model"] |= {"vocab": ids, "merges": merges}
+    file = tmp_path / "tokenizer.json"
+    file.write_text(json.dumps(settings))
+    ((_, encoded, _),) = DocumentEncoder(spark, str(file), end_id=0).encode(pa.array(["abc"]))
+    assert encoded.tolist() == [ids["a"], ids["bc"], 0]
