@@ -23,11 +23,10 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotkeeper.llm.arrays import chunks, flatten, run_starts, scramble
+from lotkeeper.llm.arrays import PerWorker, chunks, flatten, run_starts, scramble
 from lotkeeper.llm.documents import IDENTITY_TYPE, attach, identity, text_bytes
 from lotkeeper.llm.substrings import Substrings, words_at_every_byte
 from lotkeeper.operators.keyed import stack
@@ -230,7 +229,7 @@ def _sort_suffixes(
     volume = later_windows + suffixes * (anchoring.length + _ROW_OVERHEAD_BYTES)
     wanted = min(math.ceil(volume / bucket_bytes), MAX_BUCKETS)
     splitters = _splitters(stretches, anchoring, wanted, count, suffixes) if wanted > 1 else []
-    shared = spark.sparkContext.broadcast(_Splitters(splitters))
+    shared = PerWorker(spark, splitters, _Splitters)
     buckets = range(len(splitters) + 1)
     at_once = max(math.ceil(len(buckets) / passes), spark.sparkContext.defaultParallelism)
     findings = []
@@ -291,17 +290,17 @@ def _draw(
 
 
 def _route(
-    batches: Iterator[pa.RecordBatch], anchoring: _Anchoring, splitters: Broadcast, buckets: range
+    batches: Iterator[pa.RecordBatch], anchoring: _Anchoring, splitters: PerWorker, buckets: range
 ) -> Iterator[pa.RecordBatch]:
     """The suffixes of some buckets. The bytes of all others are never copied."""
     for suffixes in _suffixes(batches, anchoring):
-        bucket = splitters.value.buckets(suffixes)
+        bucket = splitters.get().buckets(suffixes)
         wanted = np.flatnonzero((bucket >= buckets.start) & (bucket < buckets.stop))
         yield suffixes.rows(wanted).append_column("bucket", pa.array(bucket[wanted], pa.int32()))
 
 
 def _compare_in_bucket(
-    batches: Iterator[pa.RecordBatch], anchoring: _Anchoring, splitters: Broadcast
+    batches: Iterator[pa.RecordBatch], anchoring: _Anchoring, splitters: PerWorker
 ) -> Iterator[pa.RecordBatch]:
     """A bucket's repeated spans, and one copy of each stretch at a boundary.
 
@@ -315,7 +314,7 @@ def _compare_in_bucket(
     coded = rows["text"].cast(pa.large_binary()).dictionary_encode().combine_chunks()
     _, distinct, text_of, copies = np.unique_all(coded.indices.to_numpy())
     bucket = rows["bucket"][0].as_py()
-    beside = pa.array(splitters.value.suffixes[max(bucket - 1, 0) : bucket + 1], pa.large_binary())
+    beside = pa.array(splitters.get().suffixes[max(bucket - 1, 0) : bucket + 1], pa.large_binary())
     data, offsets = flatten(pa.concat_arrays([coded.dictionary, beside]))
 
     which = np.flatnonzero((copies[text_of] > 1) | (echoes_end > 0))
