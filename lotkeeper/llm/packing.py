@@ -14,12 +14,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotkeeper.llm.arrays import bounds_of, cut, members
 from lotkeeper.llm.documents import doc_id
 from lotkeeper.llm.tokenizer import DocumentEncoder, valid_text
+from lotkeeper.operators.skew import HotKeys
 from lotkeeper.sources.scratch import materialize
 
 GROUP_SIZE = 2**15
@@ -48,8 +49,9 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_size: int = GROUP_SIZE)
     """The pieces with a ``sequence_id`` and their ``offset`` in it, which is gapless from 0.
 
     Pieces of equal length are placed in order of ``doc_id, piece``, null ids last, so the result
-    does not depend on the layout of the input. Repeated rows are each placed. No pieces give no
-    rows, and a length that is null or outside 1 to ``capacity`` is an error.
+    does not depend on the layout of the input. Repeated rows are each placed; only if one repeats
+    too often for a task are its copies dealt by where they lie. No pieces give no rows, and a
+    length that is null or outside 1 to ``capacity`` is an error.
 
     Args:
         pieces: Rows with ``doc_id, piece, length``. Further columns travel along.
@@ -70,7 +72,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_size: int = GROUP_SIZE)
         return pa.table({"row": group["row"], "sequence_id": numbers, "offset": offsets})
 
     dealt = pieces.select(
-        F.pmod(F.xxhash64("doc_id", "piece", "length"), groups).alias("group"),
+        F.pmod(_draw(pieces), groups).alias("group"),
         *("doc_id", "piece", "length"),
         F.struct("*").alias("row"),
     )
@@ -106,6 +108,13 @@ def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
     return sequences[slots], offsets[slots]
 
 
+def _draw(pieces: DataFrame) -> Column:
+    """A hash of each stored piece. A crowd that agrees in all of its key is salted by position."""
+    key = ["doc_id", "piece", "length"]
+    salted = F.xxhash64(F.monotonically_increasing_id())
+    return F.when(HotKeys.find(pieces, key).matches(), salted).otherwise(F.xxhash64(*key))
+
+
 class _Unpacked:
     """The lengths still to be packed, with bit sets of those present, forwards and mirrored."""
 

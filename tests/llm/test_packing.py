@@ -48,6 +48,16 @@ def test_the_layout_of_the_input_does_not_matter(spark):
     assert bag(one, "*") == bag(other, "*")
 
 
+def test_a_crowd_of_equal_pieces_is_spread_over_all_groups(slicing_spark):
+    pieces = slicing_spark.range(3000).selectExpr(
+        "IF(id % 3 = 0, NULL, id) AS doc_id", "0 AS piece", "id % 3 + 1 AS length"
+    )
+    packed = pack(pieces, 10, group_size=300)
+    assert bag(packed, "doc_id", "length") == bag(pieces, "doc_id", "length")
+    crowd = bag(packed.where("doc_id IS NULL"), packed.sequence_id % 10)
+    assert len(crowd) == 10 and max(crowd.values()) < 150
+
+
 def test_two_pieces_replace_the_shortest_where_greedy_filling_leaves_a_gap():
     sequences, _ = best_two_fit(np.array([4, 4, 3, 3, 3, 3]), 10)
     assert sequences.tolist() == [0, 1, 0, 0, 1, 1]
