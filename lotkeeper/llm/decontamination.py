@@ -2,7 +2,10 @@
 
 Both sides are normalised alike: A-Z are lower-cased, and a word is a run of digits, letters and
 non-ASCII characters. A *window* is a run of consecutive words of a benchmark item. The automaton
-holds every window, and each text passes through it once, so the corpus is never shuffled.
+holds every window, and each text passes through it once, so the corpus is not shuffled.
+
+A benchmark too large for one automaton is dealt into parts. The scans for the further parts store
+only what they find, and one join brings that back to the documents, however many parts there are.
 """
 
 import math
@@ -15,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotkeeper.llm.arrays import PerWorker, bounds_of
-from lotkeeper.llm.documents import text_bytes
-from lotkeeper.sources.scratch import checkpoint, materialize
+from lotkeeper.llm.documents import identified, text_bytes
+from lotkeeper.operators.keyed import stack
+from lotkeeper.sources.scratch import materialize
 
 # An automaton takes about 60 bytes of memory for each byte of its windows.
 MAX_WINDOW_BYTES = 8 * 2**20
@@ -26,6 +30,7 @@ _NORMALISED = bytes(
     code if code > 127 or bytes([code]).isalnum() else _SPACE for code in range(256)
 ).lower()
 _SPAN_FIELDS = ("first_word", "end_word", "start", "end")
+_FOUND_FIELDS = ("spans", "item_ids")
 _HITS = pa.struct(
     {
         "n_words": pa.int64(),
@@ -94,16 +99,29 @@ def _with_hits(
     size = windows.agg(F.sum(F.octet_length("window"))).first()[0] or 1
     parts = math.ceil(size / max_window_bytes)
     part_of = F.pmod(F.xxhash64("window", "item_id"), parts)
-    rows = documents.select(F.struct("*").alias("row"))
-    rows = rows.withColumn("hits", _scan(windows.where(part_of == 0)))
-    for part in range(1, parts):
-        rows = checkpoint(rows).withColumn("more", _scan(windows.where(part_of == part)))
-        merged = (
-            F.array_sort(F.array_union(f"hits.{name}", f"more.{name}")).alias(name)
-            for name in ("spans", "item_ids")
-        )
-        rows = rows.select("row", F.struct("hits.n_words", *merged).alias("hits"))
-    return rows
+    first, *further = (windows.where(part_of == part) for part in range(parts))
+    if not further:
+        return documents.select(F.struct("*").alias("row")).withColumn("hits", _scan(first))
+    rows = identified(documents)
+    rows = rows.join(_findings(rows, further).hint("shuffle_hash"), "document", "left")
+    merged = (
+        F.array_sort(F.array_union(f"hits.{name}", F.coalesce(name, F.array()))).alias(name)
+        for name in _FOUND_FIELDS
+    )
+    scanned = rows.withColumn("hits", _scan(first))
+    return scanned.select("row", F.struct("hits.n_words", *merged).alias("hits"))
+
+
+def _findings(rows: DataFrame, parts: list[DataFrame]) -> DataFrame:
+    """``document, spans, item_ids`` for just the documents that hold a window of these parts."""
+
+    def found_by(windows: DataFrame) -> DataFrame:
+        # A filter on the rows would repeat the scan, in a second worker with its own automaton.
+        if_any = F.filter(F.array(_scan(windows)), lambda hits: F.size(hits.spans) > 0)
+        return materialize(rows.select("document", F.inline(if_any)))
+
+    gathered = (F.flatten(F.collect_set(name)).alias(name) for name in _FOUND_FIELDS)
+    return materialize(stack(*map(found_by, parts)).groupBy("document").agg(*gathered))
 
 
 def _windows(benchmark: DataFrame, length: int) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from lotkeeper.llm.decontamination import drop_contaminated, find_contamination
+from lotkeeper.sources.scratch import materialize
 from tests.llm.support import bag, documents, odd_rows, prose, with_clashing_columns
 
 # Questions and answers made up for the test.
@@ -28,6 +29,9 @@ ROWS = [
     (4, "BLUE\ngreen; forty_two, blue greenish"),
     (5, "la la la la la"),
     (6, "a nameless item"),
+    *[(7, QUESTION)] * 2,
+    (7, "the same id, but clean"),
+    (None, f"{QUESTION} blue green"),
     *odd_rows(),
 ]
 
@@ -70,13 +74,23 @@ def test_spans_point_into_the_original_text(spark):
     assert [text[span.start : span.end] for span in found.spans] == ["BLUE,\n  Green", "forty-two"]
 
 
-def test_only_contaminated_documents_are_dropped(spark):
+@pytest.mark.parametrize("max_window_bytes", [2**20, 600], ids=["one automaton", "in parts"])
+def test_only_contaminated_documents_are_dropped(spark, max_window_bytes):
     rows = with_clashing_columns(documents(spark, ROWS))
-    kept = drop_contaminated(rows, benchmark(spark))
+    kept = drop_contaminated(rows, benchmark(spark), 10, max_window_bytes)
     assert kept.dtypes == rows.dtypes
     assert bag(kept, "doc_id", "text") == Counter(r for r in ROWS if not brute_force(r[1])[1])
 
 
+def test_further_parts_store_their_findings_but_no_texts(spark):
+    rows = materialize(documents(spark, ROWS))
+    found = find_contamination(rows, benchmark(spark), 10, 600)
+    assert set(rows.inputFiles()) < set(found.inputFiles())
+    stored = spark.read.parquet(*set(found.inputFiles()) - set(rows.inputFiles()))
+    assert stored.columns == ["document", "spans", "item_ids"]
+    assert 0 < stored.count() <= len({row for row in ROWS if brute_force(row[1])[1]})
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark)).collect() == []
     assert drop_contaminated(documents(spark, ROWS), benchmark(spark, [])).count() == len(ROWS)
