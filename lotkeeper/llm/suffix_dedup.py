@@ -34,8 +34,8 @@ from lotkeeper.operators.ordered import assign_ids
 from lotkeeper.sources.scratch import materialize, releasing_shuffles
 
 BUCKET_BYTES = 16 * 2**20
-# Buckets grow rather than multiply beyond this number, which bounds the broadcast of splitters.
-MAX_BUCKETS = 2**19
+# A pass broadcasts only the splitters of its own buckets, so this bounds the broadcast.
+MAX_BUCKETS_PER_PASS = 2**19
 
 _DRAWS_PER_BUCKET = 32
 _WINDOWS_PER_STRETCH = 2**16
@@ -136,23 +136,34 @@ class _Suffixes:
 
 
 class _Splitters:
-    """The sorted suffixes that lie between the buckets."""
+    """The suffixes that border a range of buckets. Splitter ``n`` lies just before bucket ``n``."""
 
-    def __init__(self, suffixes: list[bytes]) -> None:
-        self.suffixes = np.array(suffixes, dtype=object)
+    def __init__(self, numbered: list[tuple[int, int, bytes]]) -> None:
+        """Take the distinct splitters in order, each after the first and last of its numbers."""
+        firsts, lasts, suffixes = zip(*numbered) if numbered else ([1], [], [])
+        self._suffixes = np.array(suffixes, dtype=object)
+        self._bucket_before = np.array([firsts[0] - 1, *lasts])
         data, offsets = flatten(pa.array(suffixes, pa.large_binary()))
         self._keys = _leading_keys(data, offsets[:-1], offsets[1:])
 
+    def beside(self, bucket: int) -> pa.Array:
+        """The distinct splitters at the two ends of a bucket."""
+        lower, upper = self._bucket_before.searchsorted([bucket, bucket + 1])
+        return pa.array(self._suffixes[max(lower - 1, 0) : upper], pa.large_binary())
+
     def buckets(self, suffixes: _Suffixes) -> np.ndarray:
         """The bucket of each suffix. One that equals splitters goes to any bucket beside them.
 
         The leading bytes decide, unless a splitter has the same; only then is the rest compared.
+        A suffix that belongs outside the range gets some bucket outside it.
         """
         keys = _leading_keys(suffixes.data, suffixes.anchors, suffixes.ends)
-        buckets = self._keys.searchsorted(keys, "left")
-        tied = np.flatnonzero(buckets < self._keys.searchsorted(keys, "right"))
+        places = self._keys.searchsorted(keys, "left")
+        tied = np.flatnonzero(places < self._keys.searchsorted(keys, "right"))
         ahead = _slices(suffixes.data, suffixes.anchors[tied], suffixes.ends[tied])
-        lowest, highest = (self.suffixes.searchsorted(ahead, side) for side in ("left", "right"))
+        ends = [self._suffixes.searchsorted(ahead, side) for side in ("left", "right")]
+        lowest, highest = self._bucket_before[np.stack(ends)]
+        buckets = self._bucket_before[places]
         buckets[tied] = lowest + suffixes.salts(tied) % (highest - lowest + 1)
         return buckets
 
@@ -169,7 +180,8 @@ def remove_repeated_passages(
     Args:
         bucket_bytes: The size of the suffixes that one task sorts.
         passes: The buckets are sorted in so many ranges, one after the other. All suffixes take
-            about four times the size of the texts, and only one range is on disk at a time.
+            about four times the size of the texts, and only one range is on disk at a time. More
+            passes are made if one would have over ``MAX_BUCKETS_PER_PASS`` buckets.
 
     Returns:
         The documents with ``removed``, the maximal removed runs as byte offsets ``start, end``,
@@ -227,15 +239,15 @@ def _sort_suffixes(
     later_windows = (size or 0) - count * anchoring.length
     suffixes = count + later_windows * 2 // (anchoring.choices + 1)
     volume = later_windows + suffixes * (anchoring.length + _ROW_OVERHEAD_BYTES)
-    wanted = min(math.ceil(volume / bucket_bytes), MAX_BUCKETS)
-    splitters = _splitters(stretches, anchoring, wanted, count, suffixes) if wanted > 1 else []
-    shared = PerWorker(spark, splitters, _Splitters)
-    buckets = range(len(splitters) + 1)
+    wanted = math.ceil(volume / bucket_bytes)
+    splitters = _splitters(stretches, anchoring, wanted, count, suffixes) if wanted > 1 else None
+    buckets = _buckets_between(splitters)
     at_once = max(math.ceil(len(buckets) / passes), spark.sparkContext.defaultParallelism)
-    findings = []
+    at_once, findings = min(at_once, MAX_BUCKETS_PER_PASS), []
     with releasing_shuffles(spark):
         for first in buckets[::at_once]:
             some = buckets[first : first + at_once]
+            shared = PerWorker(spark, _bordering(splitters, some), _Splitters)
             route = partial(_route, anchoring=anchoring, splitters=shared, buckets=some)
             compare = partial(_compare_in_bucket, anchoring=anchoring, splitters=shared)
             routed = stretches.mapInArrow(route, f"{_SUFFIX_TYPE}, bucket int")
@@ -246,8 +258,11 @@ def _sort_suffixes(
 
 def _splitters(
     stretches: DataFrame, anchoring: _Anchoring, buckets: int, count: int, suffixes: int
-) -> list[bytes]:
-    """Evenly spaced suffixes of a sorted random draw. A frequent one is there several times."""
+) -> DataFrame:
+    """Evenly spaced suffixes of a sorted random draw, numbered from 1.
+
+    A frequent ``suffix`` is chosen several times, and has the numbers from ``first`` to ``last``.
+    """
     draws = min(buckets * _DRAWS_PER_BUCKET, suffixes)
     share = min(1.0, draws / count)
     draw = partial(_draw, anchoring=anchoring, share=draws / (suffixes * share))
@@ -257,8 +272,24 @@ def _splitters(
         .selectExpr("substring(text, lead + 1) AS suffix", "xxhash64(document, start) AS place")
     )
     ranked = assign_ids(materialize(drawn), "rank", ["suffix", "place"])
-    chosen = ranked.where(F.col("rank") % max(1, draws // buckets) == 0)
-    return sorted(bytes(row.suffix) for row in chosen.select("suffix").collect())
+    step = max(1, draws // buckets)
+    chosen, number = ranked.where(F.col("rank") % step == 0), F.expr(f"rank DIV {step}")
+    return materialize(
+        chosen.groupBy("suffix").agg(F.min(number).alias("first"), F.max(number).alias("last"))
+    )
+
+
+def _buckets_between(splitters: DataFrame | None) -> range:
+    last = None if splitters is None else splitters.agg(F.max("last")).first()[0]
+    return range((last or 0) + 1)
+
+
+def _bordering(splitters: DataFrame | None, buckets: range) -> list[tuple[int, int, bytes]]:
+    """The splitters around and between some buckets, at most one more than there are buckets."""
+    if splitters is None:
+        return []
+    near = splitters.where((F.col("last") >= buckets.start) & (F.col("first") <= buckets.stop))
+    return sorted((first, last, bytes(suffix)) for suffix, first, last in near.collect())
 
 
 def _anchored_spans(data: np.ndarray, offsets: np.ndarray, anchoring: _Anchoring) -> np.ndarray:
@@ -313,8 +344,7 @@ def _compare_in_bucket(
     documents = rows["document"].combine_chunks()
     coded = rows["text"].cast(pa.large_binary()).dictionary_encode().combine_chunks()
     _, distinct, text_of, copies = np.unique_all(coded.indices.to_numpy())
-    bucket = rows["bucket"][0].as_py()
-    beside = pa.array(splitters.get().suffixes[max(bucket - 1, 0) : bucket + 1], pa.large_binary())
+    beside = splitters.get().beside(rows["bucket"][0].as_py())
     data, offsets = flatten(pa.concat_arrays([coded.dictionary, beside]))
 
     which = np.flatnonzero((copies[text_of] > 1) | (echoes_end > 0))

@@ -9,7 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lotkeeper.llm.arrays import bounds_of
+from lotkeeper.llm import suffix_dedup
+from lotkeeper.llm.arrays import PerWorker, bounds_of
 from lotkeeper.llm.substrings import Substrings, words_at_every_byte
 from lotkeeper.llm.suffix_dedup import remove_repeated_passages
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
@@ -62,6 +63,22 @@ def test_exactly_the_repeated_bytes_go(spark, bucket_bytes):
     assert_exact(frame, rows, 200, bucket_bytes=bucket_bytes)
 
 
+def test_more_buckets_take_more_passes_and_no_larger_broadcast(spark, monkeypatch):
+    broadcasts = []
+
+    def noting(session, splitters, build):
+        broadcasts.append(splitters)
+        return PerWorker(session, splitters, build)
+
+    monkeypatch.setattr(suffix_dedup, "MAX_BUCKETS_PER_PASS", 3)
+    monkeypatch.setattr(suffix_dedup, "PerWorker", noting)
+    crowd = prose(100, "crowd").encode()[:203].decode(errors="ignore")
+    rows = [*planted_rows(), *[(1000 + n, crowd) for n in range(4000)]]
+    assert_exact(documents(spark, rows), rows, 200, bucket_bytes=2**17, passes=1)
+    assert max(map(len, broadcasts)) == 4
+    assert any(last - first > 3 for splitters in broadcasts for first, last, _ in splitters)
+
+
 @pytest.mark.parametrize(("length", "alphabet"), [(1, "abcdefghijklmnopqrstuvwxyz"), (7, "a\0")])
 def test_windows_are_compared_across_crowded_boundaries(spark, length, alphabet):
     draw = random.Random(length)
