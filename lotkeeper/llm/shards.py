@@ -19,6 +19,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
+from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
@@ -156,7 +157,7 @@ def write_training_shards(
 
 def read_layout(path: str) -> ShardLayout:
     """The layout of a complete set of shards. Needs no Spark."""
-    files, root = FileSystem.from_uri(path)
+    files, root = _file_system(path)
     with files.open_input_stream(f"{root}/{_MANIFEST}") as manifest:
         return ShardLayout(**json.loads(manifest.read()))
 
@@ -164,7 +165,7 @@ def read_layout(path: str) -> ShardLayout:
 def read_sequences(path: str, first_slot: int = 0) -> Iterator[np.ndarray]:
     """The sequences in training order, from any slot on, with a single seek. Needs no Spark."""
     layout = read_layout(path)
-    files, root = FileSystem.from_uri(path)
+    files, root = _file_system(path)
     for shard in range(first_slot // layout.sequences_per_shard, layout.shards):
         slots = layout.slots(shard)
         skipped = min(max(first_slot - slots.start, 0), len(slots))
@@ -253,12 +254,20 @@ def _write_shard(
 
 def _publish(path: str, name: str, content: bytes) -> None:
     """Write a file that appears whole. A task that runs twice publishes the same bytes twice."""
-    files, root = FileSystem.from_uri(path)
+    files, root = _file_system(path)
     draft = f"{root}/_draft-{uuid4().hex}"
     with files.open_output_stream(draft) as file:
         file.write(content)
     files.move(draft, f"{root}/{name}")
 
 
+def _file_system(path: str) -> tuple[FileSystem, str]:
+    """Arrow's access to a path as Spark spells it: nothing is escaped, and S3 is ``s3a``."""
+    if path.startswith("/"):
+        return FileSystem.from_uri(path)
+    scheme, _, rest = path.partition(":")
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
 def _file_name(shard: int) -> str:
     return f"shard-{shard:06d}.bin"

@@ -87,3 +87,11 @@ def test_existing_shards_are_never_overwritten(spark, written):
 def test_no_documents(spark, tmp_path):
     assert write(documents(spark, []), tmp_path).collect() == []
     assert list(read_sequences(str(tmp_path))) == []
+
+
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_tasks_read_a_path_as_spark_does(spark, tmp_path, scheme):
+    folder = tmp_path / "año 1%20#a"
+    index = write_training_shards(documents(spark, [(1, "")]), f"{scheme}{folder}", "key", 7, 2)
+    assert index.count() == 1 and (folder / "shard-000000.bin").exists()
+    assert [ids.tolist() for ids in read_sequences(f"{scheme}{folder}")] == [[7, 7]]
