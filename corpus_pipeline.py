@@ -3,8 +3,13 @@
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder with
 the labels and the benchmark. All stages but the last return their input's columns, extra ones too.
 Nulls, empty texts, repeated rows and empty tables are treated as each stage's operator states.
+
+As a script, it keeps the result of every stage, and resumes if it is started again after a stop.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +17,8 @@ from lotkeeper.llm import queries
 from lotkeeper.llm.decontamination import drop_contaminated
 from lotkeeper.llm.line_dedup import drop_repeated_lines
 from lotkeeper.llm.simhash import drop_near_duplicates
-from lotkeeper.sources.scratch import materialize, releasing_shuffles
+from lotkeeper.llm.stages import run_stages, store_stages
+from lotkeeper.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +68,20 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents. Each result is written as Parquet and read back."""
-    docs = queries.read_corpus_table(spark, sf_dir, "documents")
-    with releasing_shuffles(spark):
-        for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return run_stages(STAGES, queries.read_corpus_table(spark, sf_dir, "documents"), sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Store the result of every stage, and print how many rows it has and where it is."""
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("corpus", help="the folder with the documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder, or that of a run to resume")
+    given = parser.parse_args(arguments)
+    spark = build_session()
+    docs = queries.read_corpus_table(spark, given.corpus, "documents")
+    for (name, _), path in zip(STAGES, store_stages(STAGES, docs, given.corpus, given.output)):
+        print(name, spark.read.parquet(path).count(), path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
