@@ -72,3 +72,12 @@ def test_the_pipeline_takes_empty_tables(spark, folder, tmp_path):
         empty = queries.read_corpus_table(spark, folder, table).limit(0)
         empty.write.parquet(str(tmp_path / f"{table}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_script_stores_what_the_pipeline_returns(spark, folder, tmp_path, capsys):
+    corpus_pipeline.main([folder, str(tmp_path)])
+    names, counts, paths = zip(*(line.split("\t") for line in capsys.readouterr().out.splitlines()))
+    assert list(names) == [name for name, _ in corpus_pipeline.STAGES]
+    pieces = bag(spark.read.parquet(paths[-1]), "*")
+    assert pieces == bag(corpus_pipeline.run(spark, folder), "*")
+    assert pieces.total() == int(counts[-1]) > 0
