@@ -1,14 +1,17 @@
 """Judging URLs by explicit rules, and all others by how much they read like rejected ones.
 
 One character model is counted from accepted URLs and one from rejected URLs. Each predicts a byte
-from the longest context that it met often enough, blended with the shorter ones by Witten-Bell
+from the longest gram that it met at least twice, blended with the shorter ones by Witten-Bell
 smoothing. The difference of the two log-likelihoods per byte is turned into a probability by a
 logistic curve, which is fitted on examples that the models have not seen (Platt, 1999).
+
+The models grow with the examples. Those too large to broadcast stay in tables and score by joins.
 """
 
 from __future__ import annotations
 
 import string
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -21,7 +24,8 @@ from pyspark.sql import functions as F
 
 from lotkeeper.llm.arrays import chunks, flatten, members, sigmoid
 from lotkeeper.llm.documents import text_bytes
-from lotkeeper.sources.scratch import temporary
+from lotkeeper.operators.skew import look_up
+from lotkeeper.sources.scratch import materialize, releasing_shuffles, temporary
 
 ALLOW, BLOCK = "allow", "block"
 MAX_GRAMS = 1_000_000
@@ -30,6 +34,7 @@ MAX_GRAMS = 1_000_000
 _SYMBOL_BITS = 9
 _EDGE = _SYMBOLS = 257
 _MAX_ORDER = 6
+_MIN_TIMES_MET = 2
 _HELD_OUT_ONE_IN = 5
 _RATIO_DIGITS = 3
 _CHUNK_BYTES = 2**19
@@ -83,15 +88,43 @@ class CharacterModel:
         return probability
 
 
-@dataclass(frozen=True)
-class UrlModel:
+@dataclass(frozen=True, kw_only=True)
+class UrlModel(ABC):
     """Two character models, and the curve from their ratio to the probability of rejection."""
 
-    accepted: CharacterModel
-    rejected: CharacterModel
     slope: float = 0.0
     intercept: float = 0.0
 
+    @abstractmethod
+    def with_log_ratio(self, pages: DataFrame, name: str) -> DataFrame:
+        """The pages with the log-likelihood ratio of their ``url``, in a column of this name."""
+
+    def with_rejection(self, pages: DataFrame) -> DataFrame:
+        """The pages with ``rejection``: the calibrated probability that a URL is one to reject."""
+        margin = self.slope * F.col("rejection") + self.intercept
+        scored = self.with_log_ratio(pages, "rejection")
+        return scored.withColumn("rejection", 1 / (1 + F.exp(-margin)))
+
+
+@dataclass(frozen=True)
+class BroadcastUrlModel(UrlModel):
+    """Models small enough to travel with the tasks, so that scoring shuffles nothing."""
+
+    accepted: CharacterModel
+    rejected: CharacterModel
+
+    @classmethod
+    def of(cls, grams: DataFrame, order: int) -> BroadcastUrlModel:
+        """Collect the grams of both verdicts."""
+        models = []
+        for rejected in (False, True):
+            kept = grams.where(F.col("rejected") == rejected).toArrow().sort_by("gram")
+            keys, shares, taken = (kept[name].to_numpy() for name in ("gram", "share", "taken"))
+            contexts, firsts = np.unique(keys >> _SYMBOL_BITS, return_index=True)
+            tables = _Table(keys, shares), _Table(contexts, taken[firsts])
+            models.append(CharacterModel(order, *tables))
+        return cls(*models)
+
     def log_ratio(self, url: str = "url") -> Column:
         """How much likelier a whole URL is under the model of rejected ones, in nats per byte."""
 
@@ -107,9 +140,80 @@ class UrlModel:
 
         return log_ratio(_model_input(url))
 
-    def rejection(self, url: str = "url") -> Column:
-        """The calibrated probability that a URL is one to reject."""
-        return 1 / (1 + F.exp(-(self.slope * self.log_ratio(url) + self.intercept)))
+    def with_log_ratio(self, pages: DataFrame, name: str) -> DataFrame:
+        """Score each row where it is."""
+        return pages.withColumn(name, self.log_ratio())
+
+
+@dataclass(frozen=True)
+class JoinedUrlModel(UrlModel):
+    """Models of any size, in tables that last until the application ends.
+
+    Attributes:
+        shares: ``gram``, ``allow_share`` and ``block_share``, as in ``CharacterModel``.
+        taken: ``context``, ``allow_taken`` and ``block_taken``, likewise.
+    """
+
+    order: int
+    shares: DataFrame
+    taken: DataFrame
+
+    @classmethod
+    def of(cls, grams: DataFrame, order: int) -> JoinedUrlModel:
+        """Store the grams of both verdicts side by side."""
+
+        def table(key: Column, value: str) -> DataFrame:
+            allow = F.max(F.when(~F.col("rejected"), F.col(value))).alias(f"{ALLOW}_{value}")
+            block = F.max(F.when(F.col("rejected"), F.col(value))).alias(f"{BLOCK}_{value}")
+            return materialize(grams.groupBy(key).agg(allow, block))
+
+        shares = table(F.col("gram"), "share")
+        return cls(order, shares, table(_context().alias("context"), "taken"))
+
+    def with_log_ratio(self, pages: DataFrame, name: str) -> DataFrame:
+        """Score each distinct URL now, and join the ratios back. The pages are read again."""
+        rows = pages.select(_model_input("url").alias("url"), F.struct("*").alias("row"))
+        ratios = self._ratios(rows.select("url").distinct())
+        # Pages need have no id, so the copies of a URL are spread by where they were read.
+        scored = look_up(rows, ratios, F.spark_partition_id(), "url")
+        row = F.col("row").withField(name, F.col("ratio"))
+        return scored.select(row.alias("row")).select("row.*")
+
+    def _ratios(self, urls: DataFrame) -> DataFrame:
+        """Each distinct ``url`` with its ``ratio``."""
+        spark = urls.sparkSession
+        list_grams = partial(_list_grams, order=self.order)
+        # A number stands for the URL beside each of its grams. Once stored, it cannot change.
+        with (
+            releasing_shuffles(spark),
+            temporary(urls.withColumn("number", F.monotonically_increasing_id()), spark) as known,
+            temporary(known.mapInArrow(list_grams, "number bigint, longest bigint"), spark) as uses,
+            temporary(uses.select("longest").distinct(), spark) as grams,
+            temporary(self._log_odds(grams), spark) as odds,
+        ):
+            ratio = (F.sum("log_odds").cast("double") / F.count("*")).alias("ratio")
+            ratios = look_up(uses, odds, "number", "longest").groupBy("number").agg(ratio)
+            return materialize(known.join(ratios, "number").drop("number"))
+
+    def _log_odds(self, grams: DataFrame) -> DataFrame:
+        """Each distinct ``longest`` gram with the ``log_odds`` of its last symbol."""
+        gram = F.explode(F.array(*map(F.col("longest").bitwiseAND, _ending_masks(self.order))))
+        endings = grams.withColumn("gram", gram).withColumn("context", _context())
+        found = look_up(endings, self.shares, "longest", "gram")
+        found = look_up(found, self.taken, "longest", "context", like=endings).fillna(0)
+        # A longer ending is a larger number.
+        step = F.struct("gram", *self.shares.columns[1:], *self.taken.columns[1:])
+        chains = found.groupBy("longest").agg(F.sort_array(F.collect_list(step)).alias("steps"))
+
+        def predict(verdict: str) -> Column:
+            def blend(shorter: Column, step: Column) -> Column:
+                return step[f"{verdict}_share"] + (1 - step[f"{verdict}_taken"]) * shorter
+
+            return F.aggregate("steps", F.lit(1 / _SYMBOLS), blend)
+
+        # Decimals add up to the same sum in any order.
+        log_odds = F.log(predict(BLOCK) / predict(ALLOW)).cast("decimal(18, 15)")
+        return chains.select("longest", log_odds.alias("log_odds"))
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -141,7 +245,7 @@ def judge_urls(
     Where no rule fits, a probability above the threshold blocks; a tie allows. A null URL is
     scored as the empty one. Each row is judged on its own, however often it repeats.
     """
-    scored = apply_rules(pages, rules).withColumn("rejection", model.rejection())
+    scored = model.with_rejection(apply_rules(pages, rules))
     by_model = F.when(F.col("rejection") > threshold, BLOCK).otherwise(ALLOW)
     return scored.withColumn("verdict", F.coalesce("verdict", by_model))
 
@@ -155,8 +259,8 @@ def train_url_model(examples: DataFrame, order: int = 6, max_grams: int = MAX_GR
     Args:
         examples: ``url`` and a ``verdict`` of ``ALLOW`` or ``BLOCK``.
         order: The longest context, in bytes; at most 6.
-        max_grams: Bounds each model, and so the broadcast. A gram is kept if it was met twice and
-            makes up one in so many of all grams met; rarer ones back off to a shorter context.
+        max_grams: The most grams per model to broadcast. Larger models are kept whole and score by
+            joins, so this decides how the work is done and not its result.
     """
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"The order must be between 0 and {_MAX_ORDER}")
@@ -167,18 +271,20 @@ def train_url_model(examples: DataFrame, order: int = 6, max_grams: int = MAX_GR
     ).distinct()
     is_held_out = F.pmod(F.xxhash64("url"), _HELD_OUT_ONE_IN) == 0
     with temporary(distinct, spark) as known:
-        models = _count_models(known.where(~is_held_out), order, max_grams)
-        model = UrlModel(*models)
-        if not all(len(each.shares.keys) for each in models):
+        with temporary(_kept_grams(known.where(~is_held_out), order), spark) as grams:
+            sizes = [size for _, size in grams.groupBy("rejected").count().collect()]
+            fits = all(size <= max_grams for size in sizes)
+            model = (BroadcastUrlModel if fits else JoinedUrlModel).of(grams, order)
+        if len(sizes) < 2:
             return model
-        ratio = F.round(model.log_ratio(), _RATIO_DIGITS).alias("ratio")
-        bins = known.where(is_held_out).groupBy(ratio, "rejected").count().collect()
+        held_out = model.with_log_ratio(known.where(is_held_out), "ratio")
+        bins = held_out.groupBy(F.round("ratio", _RATIO_DIGITS), "rejected").count().collect()
     slope, intercept = _fit_curve(*np.array(sorted(bins), float).reshape(-1, 3).T)
     return replace(model, slope=slope, intercept=intercept)
 
 
-def _count_models(examples: DataFrame, order: int, max_grams: int) -> list[CharacterModel]:
-    """The model of the accepted examples, and that of the rejected ones."""
+def _kept_grams(examples: DataFrame, order: int) -> DataFrame:
+    """Per value of ``rejected``: each ``gram``, its ``share``, and all ``taken`` in its context."""
     counted = (
         examples.select("rejected", _model_input("url").alias("url"))
         .mapInArrow(partial(_count_grams, order=order), "rejected boolean, gram bigint, met bigint")
@@ -186,19 +292,12 @@ def _count_models(examples: DataFrame, order: int, max_grams: int) -> list[Chara
         .agg(F.sum("met").alias("met"))
     )
     # A context has at most one row per symbol.
-    context = Window.partitionBy("rejected", F.shiftright("gram", _SYMBOL_BITS))
-    share = F.col("met") / (F.sum("met").over(context) + F.count("*").over(context))
-    models = []
-    with temporary(counted.withColumn("share", share), examples.sparkSession) as grams:
-        totals = dict(grams.groupBy("rejected").sum("met").collect())
-        for rejected in (False, True):
-            often = F.col("met") >= max(2, totals.get(rejected, 0) / max_grams)
-            kept = grams.where((F.col("rejected") == rejected) & often).toArrow().sort_by("gram")
-            keys, shares = kept["gram"].to_numpy(), kept["share"].to_numpy()
-            contexts, places = np.unique_inverse(keys >> _SYMBOL_BITS)
-            taken = _Table(contexts, np.bincount(places, shares))
-            models.append(CharacterModel(order, _Table(keys, shares), taken))
-    return models
+    context = Window.partitionBy("rejected", _context())
+    whole = F.sum("met").over(context) + F.count("*").over(context)
+    is_kept = F.col("met") >= _MIN_TIMES_MET
+    taken = F.sum(F.when(is_kept, F.col("met"))).over(context)
+    shared = counted.withColumns({"share": F.col("met") / whole, "taken": taken / whole})
+    return shared.where(is_kept).drop("met")
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
@@ -213,6 +312,14 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
                 yield pa.record_batch({"rejected": verdicts, "gram": grams, "met": met})
 
 
+def _list_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in chunks(batch["url"], _CHUNK_BYTES):
+            owners, longest = _longest_grams(batch["url"][rows], order)
+            numbers = batch["number"][rows].to_numpy()[owners]
+            yield pa.record_batch({"number": numbers, "longest": longest})
+
+
 def _longest_grams(urls: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """For each byte and each end of some URLs: the URL's number, and the gram that ends there."""
     data, offsets = flatten(urls)
@@ -226,7 +333,15 @@ def _longest_grams(urls: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _endings(longest: np.ndarray, order: int) -> Iterator[np.ndarray]:
     """The last symbol of each gram, then its last two, and so on."""
-    return (longest & (2 ** (_SYMBOL_BITS * size) - 1) for size in range(1, order + 2))
+    return (longest & mask for mask in _ending_masks(order))
+
+
+def _ending_masks(order: int) -> list[int]:
+    return [2 ** (_SYMBOL_BITS * size) - 1 for size in range(1, order + 2)]
+
+
+def _context() -> Column:
+    return F.shiftright("gram", _SYMBOL_BITS)
 
 
 def _fit_curve(ratios: np.ndarray, rejected: np.ndarray, counts: np.ndarray) -> list[float]:

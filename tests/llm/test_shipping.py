@@ -6,7 +6,7 @@ import sys
 
 from pyspark import cloudpickle
 
-from lotkeeper.llm import line_dedup, packing, shards, simhash, suffix_dedup
+from lotkeeper.llm import line_dedup, packing, shards, simhash, suffix_dedup, url_filter
 from lotkeeper.llm.tokenizer import DocumentEncoder
 from tests.llm.support import documents, prose
 
@@ -28,6 +28,8 @@ def test_task_code_travels_whole():
         simhash._compare_tiles,
         suffix_dedup._route,
         suffix_dedup._compare_in_bucket,
+        url_filter.BroadcastUrlModel,
+        url_filter._list_grams,
     ]
     assert_loads_without_library(cloudpickle.dumps(code))
 

@@ -9,7 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotkeeper.llm.queries import URL_RULES
-from lotkeeper.llm.url_filter import ALLOW, BLOCK, apply_rules, judge_urls, train_url_model
+from lotkeeper.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    MAX_GRAMS,
+    apply_rules,
+    judge_urls,
+    train_url_model,
+)
 from tests.llm.support import bag, prose, with_clashing_columns
 
 # All addresses are made up for the test.
@@ -96,14 +103,36 @@ def test_the_ratio_is_that_of_plainly_counted_models(spark):
     assert examples(spark, [(url, None)]).select(ratio).first()[0] == pytest.approx(expected)
 
 
-def test_the_models_stay_within_their_bound(spark):
-    small = train_url_model(examples(spark, [*map(example, range(300))]), max_grams=500)
-    assert all(0 < len(each.shares.keys) <= 500 for each in (small.accepted, small.rejected))
+def test_a_crowded_host_costs_the_others_no_grams(spark):
+    rows = examples(spark, [*map(example, range(300))])
+    url = F.concat(F.lit("https://crowded.example.net/articles/"), "id").alias("url")
+    crowd = spark.range(20_000).select(url, F.lit(BLOCK))
+    alone, crowded = train_url_model(rows), train_url_model(rows.union(crowd))
+    assert len(alone.rejected.shares.keys) > 0
+    assert len(np.setdiff1d(alone.rejected.shares.keys, crowded.rejected.shares.keys)) == 0
 
 
+@pytest.mark.parametrize("session", ["spark", "slicing_spark"])
+def test_models_beyond_the_bound_are_not_collected_and_judge_alike(request, monkeypatch, session):
+    spark = request.getfixturevalue(session)
+    rows = examples(spark, [*map(example, range(300))])
+    urls = [row[0] for row in (*RULED, *map(example, [*range(1000, 1100), *[999] * 100]))]
+    unseen = with_clashing_columns(examples(spark, [(url, None) for url in urls]).select("url"))
+    expected = judge_urls(unseen, URL_RULES, train_url_model(rows)).toArrow().sort_by("url")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(rows), "toArrow", lambda _: pytest.fail("The grams were collected"))
+        judged = judge_urls(unseen, URL_RULES, train_url_model(rows, max_grams=500))
+    judged = judged.toArrow().sort_by("url")
+    assert judged.column_names == expected.column_names
+    assert judged.drop("rejection").to_pylist() == expected.drop("rejection").to_pylist()
+    np.testing.assert_allclose(judged["rejection"], expected["rejection"], rtol=1e-8)
+
+
+@pytest.mark.parametrize("max_grams", [MAX_GRAMS, 0])
 @pytest.mark.parametrize("rows", [[], [example(3 * n) for n in range(20)]])
-def test_without_examples_of_both_kinds_the_model_allows(spark, rows):
-    undecided = train_url_model(examples(spark, rows))
+def test_without_examples_of_both_kinds_the_model_allows(spark, rows, max_grams):
+    undecided = train_url_model(examples(spark, rows), max_grams=max_grams)
     judged = judge_urls(pages(spark), [], undecided)
     assert set(bag(judged, "rejection", "verdict")) == {(0.5, ALLOW)}
     assert judge_urls(examples(spark, []), URL_RULES, undecided).collect() == []
