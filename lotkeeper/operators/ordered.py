@@ -124,13 +124,13 @@ class OrderedGroups:
         """
         keys = self._slice_keys
         if table is None:
-            return self.label(rows).repartition(*keys).sortWithinPartitions(*keys, *self.order)
+            together = self._spread(self.label(rows).repartition(*keys))
+            return together.sortWithinPartitions(*keys, *self.order)
         heads = table.withColumns({SLICE: self._every_slice(), "_is_head": F.lit(True)})
         so_far = _so_far(_window(keys, self.order, backwards=False))
         added = [name for name in table.columns if name not in self.by]
         return (
-            self.label(rows)
-            .unionByName(heads, allowMissingColumns=True)
+            self._spread(self.label(rows).unionByName(heads, allowMissingColumns=True))
             .withColumns({name: F.first(name).over(so_far) for name in added})
             .where("_is_head IS NULL")
             .drop("_is_head")
@@ -149,7 +149,7 @@ class OrderedGroups:
         """Add one column per measure, under its keyword."""
         keys = self._slice_keys
         if not self.is_cut:
-            return rows.withColumns(self._within(keys, measures))
+            return self._spread(rows).withColumns(self._within(keys, measures))
         same_slice = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in keys]
         merged = {
             name: measure.merge(F.col(name), F.col(f"_carry_{name}"))
@@ -158,7 +158,7 @@ class OrderedGroups:
         # At most two rows per cut, and cuts are bounded by skew.MAX_SLICES whatever the data.
         carries = F.broadcast(self._carries(rows, measures))
         return (
-            self.label(rows)
+            self._spread(self.label(rows))
             .withColumns(self._within(keys, measures))
             .join(carries, same_slice, "left")
             .withColumns(merged)
@@ -169,6 +169,12 @@ class OrderedGroups:
     def _slice_keys(self) -> list[str]:
         return [*self.by, SLICE] if self.is_cut else self.by
 
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Shuffle a large table by slice into enough partitions; a window then needs no other."""
+        if self._hot.partitions is None or not self._slice_keys:
+            return rows
+        return rows.repartition(self._hot.partitions, *self._slice_keys)
+
     def _every_slice(self) -> Column:
         """One row per slice number that ``label`` can give the rows of a group."""
         if not self.is_cut:
@@ -231,7 +237,7 @@ def _choose_cuts(like: DataFrame, by: list[str], place: Column) -> tuple[HotKeys
         .where(F.col("rank") % drawn.per_slice == 0)
         .collect()
     )
-    hot = HotKeys.among(by, Counter(cut.hashed for cut in candidates))
+    hot = HotKeys.among(by, Counter(cut.hashed for cut in candidates), drawn.partitions)
     cuts = sorted(cut for cut in candidates if cut.hashed in hot.slices)
     kind = ArrayType(places.schema["place"].dataType)
     levels = []

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 # Session setting: a table with no more rows than this is never sliced, as one task can take it.
 MIN_SLICE_ROWS = "spark.lotkeeper.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 200_000
+# Session setting: the rows that a task sorts on average, at most. A larger table gets more tasks.
+MAX_SORT_ROWS = "spark.lotkeeper.maxSortRows"
+_DEFAULT_MAX_SORT_ROWS = 500_000
 # Session setting: the largest lookup table to broadcast, by the measured size of its rows.
 MAX_BROADCAST_BYTES = "spark.lotkeeper.maxBroadcastBytes"
 _DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
@@ -32,10 +35,11 @@ _BYTES_PER_ROW = 40
 
 
 class Draw(NamedTuple):
-    """Randomly drawn rows, and how many of them stand for one slice."""
+    """Randomly drawn rows, how many stand for one slice, and the table's ``sort_partitions``."""
 
     rows: DataFrame
     per_slice: int
+    partitions: int | None
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -64,10 +68,24 @@ def draw(rows: DataFrame) -> Draw | None:
     per_task = _rows_per_task(rows)
     if is_small(rows) or (total := rows.count()) <= per_task:
         return None
-    tasks = min(shuffle_partitions(rows), math.ceil(total / per_task))
+    partitions = sort_partitions(rows, total)
+    tasks = min(max(shuffle_partitions(rows), partitions or 0), math.ceil(total / per_task))
     slice_rows = math.ceil(total / min(tasks * _SLICES_PER_PARTITION, MAX_SLICES))
     per_slice = min(_DRAWS_PER_SLICE, slice_rows)
-    return Draw(rows.sample(per_slice / slice_rows, seed=0), per_slice)
+    return Draw(rows.sample(per_slice / slice_rows, seed=0), per_slice, partitions)
+
+
+def sort_partitions(rows: DataFrame, total: int) -> int | None:
+    """The partitions in which to sort ``total`` rows, or None if Spark's own choice will do.
+
+    Spark never exceeds the session's number, and merges partitions by their compressed size, down
+    to one per core. A sort holds its rows uncompressed, which may take ten times as much.
+    """
+    needed = math.ceil(total / _setting(rows, MAX_SORT_ROWS, _DEFAULT_MAX_SORT_ROWS))
+    configured = shuffle_partitions(rows)
+    if needed <= min(configured, rows.sparkSession.sparkContext.defaultParallelism):
+        return None
+    return min(needed, max(configured, MAX_SLICES))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -82,10 +100,16 @@ def key_hash(columns: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The oversized values of some key columns: how many slices each fills, by its hash."""
+    """The oversized values of some key columns.
+
+    Attributes:
+        slices: How many slices each fills, by its hash.
+        partitions: The ``sort_partitions`` of the table that they were found in.
+    """
 
     columns: list[str]
     slices: Mapping[int, int]
+    partitions: int | None = None
 
     @classmethod
     def find(cls, rows: DataFrame, columns: list[str]) -> HotKeys:
@@ -95,13 +119,16 @@ class HotKeys:
             return cls(columns, {})
         counts = drawn.rows.groupBy(key_hash(columns)).count()
         large = counts.where(F.col("count") >= drawn.per_slice).collect()
-        return cls.among(columns, {key: count // drawn.per_slice for key, count in large})
+        slices = {key: count // drawn.per_slice for key, count in large}
+        return cls.among(columns, slices, drawn.partitions)
 
     @classmethod
-    def among(cls, columns: list[str], slices: Mapping[int, int]) -> HotKeys:
+    def among(
+        cls, columns: list[str], slices: Mapping[int, int], partitions: int | None = None
+    ) -> HotKeys:
         """Those of the hashed keys that fill enough slices to be hot."""
         hot = {key: filled for key, filled in slices.items() if filled >= _SLICES_PER_PARTITION}
-        return cls(columns, hot)
+        return cls(columns, hot, partitions)
 
     def matches(self) -> Column:
         """Whether a row has one of these keys."""

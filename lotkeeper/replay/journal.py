@@ -9,7 +9,7 @@ from lotkeeper import tables
 from lotkeeper.functions.domains import is_valid, rejection_reason
 from lotkeeper.operators.catalog import screen
 from lotkeeper.operators.imports import parse_lines
-from lotkeeper.operators.keyed import ids_near, stack
+from lotkeeper.operators.keyed import first_per_id, ids_near, stack
 from lotkeeper.operators.ordered import OrderedGroups, running_sum
 from lotkeeper.operators.sales import first_deliveries
 from lotkeeper.sources.exports import conform
@@ -62,13 +62,15 @@ def build_journal(
     new = materialize(stack(imported, screened(tables.PRODUCT_REQUESTS)))
     incoming, requests = feeds[tables.INCOMING_SALES], feeds[tables.SALE_REQUESTS]
     direct = first_deliveries(incoming, ids_near(sales, incoming, "sale_id"))
+    # Rows that are already in id order stream through this, where ``distinct`` would hold them all.
+    asked = first_per_id(requests, tables.SALE_REQUESTS)
     fault = rejection_reason(tables.SALE_REQUESTS, unchecked=["product_id"])
     return stack(
         _with_new_ids(new, last_product_id, last_lot_id),
         screened(tables.PRODUCT_EDITS),
         screened(tables.STOCK_UPDATES),
         entries(tables.INCOMING_SALES, direct, "sold_at"),
-        entries(tables.SALE_REQUESTS, requests.distinct().withColumn("reason", fault)),
+        entries(tables.SALE_REQUESTS, asked.withColumn("reason", fault)),
     )
 
 

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -12,7 +14,7 @@ SETTINGS = {
     # Sketch aggregates have one group per day or month; keep them hashed rather than sorted.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Write valid and rejected rows side by side, rather than sort each task's rows to part them.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    OPEN_FILES: "4",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

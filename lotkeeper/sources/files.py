@@ -1,16 +1,54 @@
 """Small file operations on any file system that Spark can reach."""
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotkeeper.session import OPEN_FILES, SETTINGS
+
+
+class _SideBySide:
+    """Lets a task fill a few folders at once, where Spark would first sort all its rows by folder.
+
+    Spark offers this only as a session setting. A session without a value of its own borrows one,
+    and as writes overlap, gives it back when the last of them has ended.
+    """
+
+    def __init__(self) -> None:
+        self._lock = threading.Lock()
+        self._writes = 0
+        self._borrowers: list[SparkSession] = []
+
+    @contextmanager
+    def writing(self, spark: SparkSession) -> Iterator[None]:
+        """Keep the setting in force for the length of a block."""
+        with self._lock:
+            if spark.conf.get(OPEN_FILES, None) is None:
+                spark.conf.set(OPEN_FILES, SETTINGS[OPEN_FILES])
+                self._borrowers.append(spark)
+            self._writes += 1
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._writes -= 1
+                while self._borrowers and not self._writes:
+                    self._borrowers.pop().conf.unset(OPEN_FILES)
+
+
+_SIDE_BY_SIDE = _SideBySide()
+
 
 def write_new(
     rows: DataFrame, path: str, *partition_by: str, compression: str | None = None
 ) -> None:
     """Write Parquet to an unused path. No success marker is left, as no reader looks for one."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.parquet(path, partitionBy=list(partition_by) or None, compression=compression)
+    with _SIDE_BY_SIDE.writing(rows.sparkSession) if partition_by else nullcontext():
+        writer.parquet(path, partitionBy=list(partition_by) or None, compression=compression)
 
 
 class Folder:
