@@ -139,13 +139,21 @@ class HotKeys:
     ) -> DataFrame:
         """Join on the key, salting the rows of hot keys and copying only their table rows."""
         if not self.slices:
-            return rows.join(table, self.columns, how)
+            return self._shuffled_join(rows, table, self.columns, how)
         salts = _SLICES_PER_PARTITION * max(self.slices.values())
         salt = F.when(self.matches(), F.pmod(F.hash(spread_by), salts)).otherwise(0)
         last_salt = F.when(self.matches(), salts - 1).otherwise(0)
         copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
         salted = rows.withColumn("_salt", salt)
-        return salted.join(copies, [*self.columns, "_salt"], how).drop("_salt")
+        return self._shuffled_join(salted, copies, [*self.columns, "_salt"], how).drop("_salt")
+
+    def _shuffled_join(
+        self, rows: DataFrame, table: DataFrame, on: list[str], how: str
+    ) -> DataFrame:
+        """Join in more partitions than the session has, if it has too few to sort the rows."""
+        if (self.partitions or 0) > shuffle_partitions(rows):
+            rows, table = (side.repartition(self.partitions, *on) for side in (rows, table))
+        return rows.join(table, on, how)
 
 
 def look_up(

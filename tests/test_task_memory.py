@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from lotkeeper import tables
+from lotkeeper import Warehouse, tables
 from lotkeeper.jobs.intake import unseen
+from lotkeeper.jobs.reports import write_sales_detail
 from lotkeeper.operators.ordered import OrderedGroups, assign_ids, position
-from lotkeeper.operators.skew import MIN_SLICE_ROWS
+from lotkeeper.operators.reports import sales_detail
+from lotkeeper.operators.skew import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS
 from lotkeeper.replay.journal import build_journal
 from lotkeeper.sources.exports import read_table
 from lotkeeper.sources.files import write_new
@@ -98,3 +100,33 @@ def test_a_session_keeps_its_own_number_of_open_files(untuned, tmp_path):
     untuned.conf.set(OPEN_FILES, "9")
     write_new(untuned.range(4).selectExpr("id", "id % 2 AS side"), str(tmp_path / "out"), "side")
     assert untuned.conf.get(OPEN_FILES) == "9"
+
+
+def test_the_sales_detail_is_written_without_a_sort(untuned, shop_folder, tmp_path, monkeypatch):
+    write, seen = DataFrameWriter.parquet, []
+
+    def parquet(writer, path, **options):
+        seen.append(untuned.conf.get(OPEN_FILES))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    write_sales_detail(Warehouse(untuned, str(tmp_path / "warehouse"), shop_folder))
+    assert seen == ["4"]
+
+
+@pytest.mark.parametrize("product", ["id % 2000", "IF(id % 3 = 0, 7, id % 2000)"])
+def test_sales_meet_a_large_catalogue_in_more_tasks(untuned, product):
+    untuned.conf.set(MAX_BROADCAST_BYTES, "0")
+    untuned.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    products = untuned.range(2000).selectExpr("id AS product_id", "string(id) AS name")
+    sales = untuned.range(ROWS).selectExpr(
+        "id AS sale_id",
+        f"{product} AS product_id",
+        "1 AS quantity",
+        "1.50 AS total",
+        "TIMESTAMP_NTZ '2024-11-01' AS sold_at",
+        "'efectivo' AS payment_method",
+    )
+    detail = sales_detail(products, sales)
+    assert cells(detail, "sale_id", "name") == cells(sales, "sale_id", F.expr("string(product_id)"))
+    assert busiest(detail) < 3 * SORT_ROWS
